@@ -2,7 +2,7 @@
 
 import string
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -27,10 +27,11 @@ def ascii_lower(text: ColumnOrName) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def evaluated_once(expression: Column) -> Column:
-    """Pin an expensive expression to one evaluation per row.
+def fence(rows: DataFrame, *names: str) -> DataFrame:
+    """Keep later filters on the named columns from repeating the work that made them.
 
-    The optimizer copies a projected expression into every filter that reads it, but it cannot see
-    through a generator. The result must be selected as a column of its own.
+    The optimizer copies a column's expression into every filter that it pushes down, which would
+    parse each message twice or more. It cannot push through a generator, even one of a single row.
     """
-    return F.explode(F.array(expression))
+    others = (name for name in rows.columns if name not in names)
+    return rows.select(*others, F.inline(F.array(F.struct(*names))))

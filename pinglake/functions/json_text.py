@@ -1,28 +1,29 @@
 """Strict reading of JSON objects whose members may have any type.
 
-Spark's typed parser is too forgiving for validation: it ignores text after the object and keeps
-an earlier copy of a repeated member when the last one is mistyped. Reading every member as text
-avoids the latter, but makes ``200`` and ``"200"`` look alike. So string values are *tagged* with a
-leading space before parsing. No other JSON value starts with one, and the functions that take a
+`parse_object` is the fast way, for objects that fit a schema. Any other object has to be read with
+its members as text, which would make ``200`` and ``"200"`` look alike. So string values are *tagged*
+with a leading space first. No other JSON value starts with one, and the functions that take a
 ``tagged`` value use it to recover the type.
+
+The ``parse_`` functions reject trailing text, which Spark's parser would ignore. Give their results
+columns of their own, so that each text is parsed once.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StringType, TimestampType
+from pyspark.sql.types import DataType, NumericType, StringType, StructType
 
-from pinglake.functions.columns import ColumnOrName, as_column, evaluated_once
-from pinglake.functions.times import event_time
+from pinglake.functions.columns import ColumnOrName, as_column
 from pinglake.schemas import record
 
 _TAG = " "
-_MALFORMED = "_malformed"
+_MISFIT = "_misfit"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": _MALFORMED,
+    "columnNameOfCorruptRecord": _MISFIT,
 }
 
 
@@ -31,31 +32,37 @@ def utf8_text(data: ColumnOrName) -> Column:
     return F.try_validate_utf8(as_column(data).cast("string"))
 
 
-def parse_object(text: ColumnOrName, names: Sequence[str] = ()) -> Column:
-    """Parse the named top-level members, for `is_object` and `member`.
+def parse_object(text: ColumnOrName, schema: StructType) -> Column:
+    """Parse the members that ``schema`` declares. A string field takes any value, as JSON text."""
+    text = as_column(text)
+    parsed = F.from_json(text, record(schema, **{_MISFIT: StringType()}), _STRICT)
+    return F.when(_ends_with_its_first_value(text), parsed)
 
-    The result must be selected as a column of its own.
-    """
-    schema = record(**dict.fromkeys([*names, _MALFORMED], StringType()))
-    return evaluated_once(_parse_tagged(as_column(text), schema))
 
+def parse_tagged(text: ColumnOrName, names: Sequence[str]) -> Column:
+    """`parse_object` with the named members as tagged values, which every object fits."""
+    return parse_object(_tag_strings(text), record(**dict.fromkeys(names, StringType())))
 
-def is_object(parsed: Column) -> Column:
-    """Whether the text given to `parse_object` was exactly one valid JSON object."""
-    return parsed.isNotNull() & parsed[_MALFORMED].isNull()
 
+def parse_members(text: ColumnOrName) -> Column:
+    """Every top-level member in order, as ``key`` and tagged ``value``; null if not an object."""
+    members = F.map_entries(F.from_json(_tag_strings(text), "map<string, string>", _STRICT))
+    return F.when(_ends_with_its_first_value(as_column(text)), members)
 
-def member(parsed: Column, name: str) -> Column:
-    """The tagged value of a member's last occurrence; null if it is absent or JSON null."""
-    return F.when(parsed[_MALFORMED].isNull(), parsed[name])
 
+def fits(parsed: Column) -> Column:
+    """Whether the text was exactly one valid JSON object, with members of the declared types."""
+    return parsed.isNotNull() & misfit_text(parsed).isNull()
 
-def parse_members(text: ColumnOrName) -> Column:
-    """Every top-level member in order, as ``key`` and tagged ``value``; null if not an object.
 
-    The result must be selected as a column of its own.
-    """
-    return evaluated_once(F.map_entries(_parse_tagged(as_column(text), "map<string, string>")))
+def misfit_text(parsed: Column) -> Column:
+    """The text itself if the parser gave up on any part of it, else null."""
+    return parsed[_MISFIT]
+
+
+def member(parsed: Column, name: str) -> Column:
+    """A member's last value; null if it is absent or JSON null, or if the text did not fit."""
+    return F.when(misfit_text(parsed).isNull(), parsed[name])
 
 
 def last_occurrences(members: Column) -> Column:
@@ -87,30 +94,24 @@ def json_type(tagged: Column) -> Column:
 
 def as_text(tagged: Column) -> Column:
     """A string's content, or any other value as compact JSON text."""
+    content = F.substr(tagged, F.lit(len(_TAG) + 1))
     without_nested_tags = F.replace(tagged, F.lit(f'":"{_TAG}'), F.lit('":"'))
-    return F.coalesce(_string_content(tagged), without_nested_tags)
+    return F.when(is_string(tagged), content).otherwise(without_nested_tags)
 
 
 def as_type(tagged: Column, kind: DataType) -> Column:
     """The value as a column of that type, or null if it has the wrong JSON type or does not fit."""
     if isinstance(kind, StringType):
         return as_text(tagged)
-    if isinstance(kind, TimestampType):
-        return event_time(_string_content(tagged))
     if isinstance(kind, NumericType):
         # The parser renders a number beyond the range of doubles as a quoted Infinity.
         return F.when(~is_string(tagged), F.replace(tagged, F.lit('"'))).try_cast(kind)
     raise TypeError(f"JSON members cannot be read as {kind.simpleString()}")
 
 
-def _string_content(tagged: Column) -> Column:
-    return F.when(is_string(tagged), F.substr(tagged, F.lit(len(_TAG) + 1)))
-
-
-def _parse_tagged(text: Column, schema: DataType | str) -> Column:
+def _tag_strings(text: ColumnOrName) -> Column:
     # Inside a string, a colon can only be followed by the closing quote, where a space is harmless.
-    tagged = F.regexp_replace(text, r':\s*+"', f"$0{_TAG}")
-    return F.when(_ends_with_its_first_value(text), F.from_json(tagged, schema, _STRICT))
+    return F.regexp_replace(text, r':\s*+"', f"$0{_TAG}")
 
 
 def _ends_with_its_first_value(text: Column) -> Column:
@@ -119,8 +120,7 @@ def _ends_with_its_first_value(text: Column) -> Column:
     That is evident when the first closing brace is the last character. Other texts must fit both
     into an array and into an object as a single value, which no trailing text allows.
     """
-    trimmed = F.rtrim(text, F.lit(" \t\r\n"))
-    flat = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(trimmed)
+    flat = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
     fits_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     fits_object = F.json_object_keys(F.concat(F.lit('{"":'), text, F.lit("}"))).isNotNull()
     return flat | (fits_array & fits_object)

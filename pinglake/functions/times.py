@@ -17,10 +17,17 @@ MONITOR_ZONE = "America/Santiago"
 
 _ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxxxx"
 _USUAL_ISO_TEXT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{6}[+-]\d\d:\d\d\z"
-# Groups: date, hours and minutes, seconds, fraction, offset.
 _ANY_ISO_TEXT = (
-    r"\A(\d{4}-\d\d-\d\d)"
-    r"(?:[T ](\d\d:\d\d)(?::(\d\d)(?:[.,](\d+))?)?(Z|[+-]\d\d(?::?\d\d){0,2})?)?\z"
+    r"\A(?<date>\d{4}-\d\d-\d\d)"
+    r"(?:[T ](?<time>\d\d:\d\d)(?::(?<seconds>\d\d)(?:[.,](?<fraction>\d+))?)?"
+    r"(?<offset>Z|[+-]\d\d(?::?\d\d){0,2})?)?\z"
+)
+# Rewrites that spell out every part, then fill in a missing time, seconds and offset.
+_ISO_COMPLETIONS = (
+    (_ANY_ISO_TEXT, "${date}T${time}:${seconds}.${fraction}0${offset}"),
+    ("T:", "T00:00:"),
+    (r":\.", ":00."),
+    (r"\.\d+\z", "$0Z"),
 )
 
 
@@ -87,16 +94,12 @@ def event_time(text: ColumnOrName) -> Column:
     A bare cast would also accept fragments such as ``2024`` or ``12:30``, and would read text
     without an offset in the session's zone.
     """
-    text = as_column(text)
-
-    def part(group: int, default: str) -> Column:
-        found = F.regexp_extract(text, _ANY_ISO_TEXT, group)
-        return F.when(found != "", found).otherwise(default)
-
-    parts = [part(1, ""), part(2, "00:00"), part(3, "00"), part(4, "0"), part(5, "Z")]
+    text = completed = as_column(text)
+    for pattern, replacement in _ISO_COMPLETIONS:
+        completed = F.regexp_replace(completed, pattern, replacement)
     return (
         F.when(text.rlike(_USUAL_ISO_TEXT), text)
-        .when(text.rlike(_ANY_ISO_TEXT), F.format_string("%sT%s:%s.%s%s", *parts))
+        .when(text.rlike(_ANY_ISO_TEXT), completed)
         .try_cast("timestamp")
     )
 

@@ -7,10 +7,13 @@ hangs, or answers with an HTML error page, leaves no trace, so uptime can be ove
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from pinglake.functions.columns import fence
 from pinglake.functions.health import NO_CONNECTION_CODE
-from pinglake.functions.json_text import as_text, is_object, member, parse_object
+from pinglake.functions.json_text import fits, member, parse_object
 from pinglake.functions.times import elapsed_ms
+from pinglake.schemas import record
 
 # Outcomes of a request.
 RESPONSE = "response"
@@ -33,19 +36,20 @@ def db_status(
 ) -> Column:
     """What a parsed body says under ``key``: ``default`` if it is absent, null if it is null."""
     absent = ~F.array_contains(F.json_object_keys(body), key)
-    return F.coalesce(as_text(member(parsed, key)), F.when(absent, default))
+    return F.coalesce(member(parsed, key), F.when(absent, default))
 
 
 def inspect_probes(probes: DataFrame, key: str = DATABASE_MEMBER) -> DataFrame:
     """Add ``usable``, whether the probe yields a ping, and the ``db_status`` that ping carries."""
     parsed, failed = F.col("_body"), has_outcome(CONNECTION_ERROR)
     reported = db_status(F.col("body"), parsed, key)
-    return (
-        probes.withColumn("_body", parse_object("body", [key]))
-        .withColumn("usable", failed | (has_outcome(RESPONSE) & is_object(parsed)))
+    inspected = (
+        probes.withColumn("_body", parse_object("body", record(**{key: StringType()})))
+        .withColumn("usable", failed | (has_outcome(RESPONSE) & fits(parsed)))
         .withColumn("db_status", F.when(failed, DATABASE_DISCONNECTED).otherwise(reported))
         .drop("_body")
     )
+    return fence(inspected, "usable")
 
 
 def usable_probes(probes: DataFrame) -> DataFrame:

@@ -45,9 +45,10 @@ def wire_schema_drift(messages: DataFrame) -> DataFrame:
         return F.struct(name.alias("key"), kind.alias("json_type"))
 
     shape = F.transform("members", lambda entry: typed(entry.key, json_type(entry.value)))
+    # Messages that are no object share a null shape, which has no members to list.
     shapes = (
-        messages.select("received_at", parse_members(utf8_text("value")).alias("members"))
-        .where(F.col("members").isNotNull())
+        messages.withColumn("text", utf8_text("value"))
+        .withColumn("members", parse_members("text"))
         .groupBy(shape.alias("shape"))
         .agg(
             F.count("*").alias("messages"),

@@ -4,13 +4,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from pinglake.functions.columns import evaluated_once, is_finite
+from pinglake.functions.columns import fence, is_finite
 from pinglake.functions.health import NO_CONNECTION_CODE
-from pinglake.functions.json_text import as_type, is_object, member, parse_object, utf8_text
-from pinglake.functions.times import MONITOR_ZONE, iso_json_options
-from pinglake.schemas import PINGS, record
+from pinglake.functions.json_text import (
+    as_type,
+    fits,
+    member,
+    misfit_text,
+    parse_object,
+    parse_tagged,
+    utf8_text,
+)
+from pinglake.functions.times import MONITOR_ZONE, event_time, iso_json_options
+from pinglake.schemas import PINGS, WIRE_MEMBERS
 
 _HTTP_STATUS_RANGE = (100, 599)
 
@@ -32,9 +39,8 @@ def decode_pings(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def published_members(messages: DataFrame) -> DataFrame:
     """Messages from `encode_pings` as text, beside their members with the time left as text."""
-    types = {field.name: field.dataType for field in PINGS} | {"timestamp": StringType()}
     text = F.col("value").cast("string")
-    members = evaluated_once(F.from_json(text, record(**types))).alias("members")
+    members = F.from_json(text, WIRE_MEMBERS).alias("members")
     return messages.select(text.alias("value"), members).select("value", "members.*")
 
 
@@ -46,19 +52,31 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     status, latency = F.col("status_code"), F.col("latency_ms")
     requirements = {
         "empty": F.octet_length("value") > 0,
-        "not_json_object": is_object(F.col("_message")),
+        "not_json_object": F.col("_is_object"),
         "bad_timestamp": F.col("timestamp").isNotNull(),
         "bad_url": F.col("url") != "",
         "bad_status": (status == NO_CONNECTION_CODE) | status.between(*_HTTP_STATUS_RANGE),
         "bad_latency": (latency >= 0) & is_finite(latency),
     }
     faults = (F.when(~met.eqNullSafe(True), reason) for reason, met in requirements.items())
-    return _with_ping(messages).withColumn("reason", F.coalesce(*faults)).drop("_message")
+    return _with_ping(messages).withColumn("reason", F.coalesce(*faults)).drop("_is_object")
 
 
 def _with_ping(messages: DataFrame) -> DataFrame:
-    parsed = F.col("_message")
-    columns = {field.name: as_type(member(parsed, field.name), field.dataType) for field in PINGS}
-    columns["timestamp"] = evaluated_once(columns["timestamp"])
-    message = parse_object(utf8_text("value"), PINGS.names)
-    return messages.withColumn("_message", message).withColumns(columns)
+    """Parse by the declared schema, and read the few messages that do not fit member by member."""
+    declared, misfit = F.col("_declared"), F.col("_misfit")
+    members = {
+        field.name: F.coalesce(
+            member(declared, field.name), as_type(member(misfit, field.name), field.dataType)
+        )
+        for field in WIRE_MEMBERS
+    }
+    decoded = (
+        messages.withColumn("_text", utf8_text("value"))
+        .withColumn("_declared", parse_object("_text", WIRE_MEMBERS))
+        .withColumn("_misfit", parse_tagged(misfit_text(declared), WIRE_MEMBERS.names))
+        .withColumns({**members, "_is_object": fits(declared) | fits(misfit)})
+        .withColumn("timestamp", event_time("timestamp"))
+        .drop("_text", "_declared", "_misfit")
+    )
+    return fence(decoded, *PINGS.names)

@@ -8,7 +8,7 @@ from pinglake.sources.tables import read_table
 
 def true_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far uptime is overstated because timeouts and non-JSON responses yield no ping."""
-    return monitors.true_availability(read_table(spark, data_dir, "probes"))
+    return monitors.true_availability(read_table(spark, data_dir, "probes", spread=True))
 
 
 def health_body_states(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,12 +35,12 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wire_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the topic's messages depart from the declared schema, and since when."""
-    return topic_audit.wire_schema_drift(read_table(spark, data_dir, "ping_messages"))
+    return topic_audit.wire_schema_drift(read_table(spark, data_dir, "ping_messages", spread=True))
 
 
 def lateness_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pings the metrics would lose at worst under each candidate lateness."""
-    return topic_audit.lateness_by_delay(read_table(spark, data_dir, "ping_messages"))
+    return topic_audit.lateness_by_delay(read_table(spark, data_dir, "ping_messages", spread=True))
 
 
 def lake_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

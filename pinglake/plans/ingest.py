@@ -18,24 +18,24 @@ from pinglake.workspace import new_run_folder
 
 def publish_probe_pings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish a ping for every usable probe to the topic ``output``, and read the topic back."""
-    pings = probe_pings(read_table(spark, data_dir, "probes"))
+    pings = probe_pings(read_table(spark, data_dir, "probes", spread=True))
     return _publish_and_read_back(pings, output).drop("value")
 
 
 def republish_raw_lake(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the raw lake to the topic ``output``, to replay history through a new processor."""
-    return _publish_and_read_back(read_table(spark, data_dir, "pings"), output)
+    return _publish_and_read_back(read_table(spark, data_dir, "pings", spread=True), output)
 
 
 def decode_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the topic as a typed ping, with the partition and offset that it came from."""
-    messages = read_table(spark, data_dir, "ping_messages")
+    messages = read_table(spark, data_dir, "ping_messages", spread=True)
     return wire.decode_pings(messages, keep=["partition_id", "record_offset"])
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the topic's valid pings and its faulty messages apart, and list the faulty ones."""
-    messages = read_table(spark, data_dir, "ping_messages")
+    messages = read_table(spark, data_dir, "ping_messages", spread=True)
     tables = quarantine.quarantine_messages(messages, output or new_run_folder(spark, "quarantine"))
     size = F.octet_length("value").cast("long")
     return tables.rejected.withColumn("value_bytes", size).drop("value")
@@ -45,7 +45,7 @@ def probes_to_current_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole system once: probes, topic, both lakes, and each url's latest closed window."""
     processor = Processor(new_run_folder(spark, "end-to-end"))
     topic = FolderTopic(f"{processor.root}/topic")
-    publish_pings(probe_pings(read_table(spark, data_dir, "probes")), topic)
+    publish_pings(probe_pings(read_table(spark, data_dir, "probes", spread=True)), topic)
     processor.run(spark, topic, EARLIEST, UNTIL_CAUGHT_UP)
 
     figures = F.struct("end_time", "avg_latency", "total_pings", "error_count")

@@ -37,7 +37,7 @@ def stream_processor_restart(
     """
     processor = Processor(new_run_folder(spark, "restart"))
     topic = FolderTopic(f"{processor.root}/topic")
-    messages = read_table(spark, data_dir, "ping_messages")
+    messages = read_table(spark, data_dir, "ping_messages", spread=True)
     for delivery in deliveries(messages, "received_at", [stop_at]):
         topic.publish(delivery)
         processor.run(spark, topic, EARLIEST, UNTIL_CAUGHT_UP)
@@ -59,7 +59,7 @@ def stream_bounded_lateness(
 ) -> DataFrame:
     """The metrics lake under real arrival order: pings for closed windows are dropped."""
     processor = Processor(new_run_folder(spark, "lateness"))
-    messages = read_table(spark, data_dir, "ping_messages")
+    messages = read_table(spark, data_dir, "ping_messages", spread=True)
     _replay(
         periodic_deliveries(messages, "received_at", period_s),
         processor.root,
@@ -81,7 +81,7 @@ def stream_from_latest(
     """
     root = new_run_folder(spark, "consumer")
     topic, table = FolderTopic(f"{root}/topic"), f"{root}/table"
-    messages = read_table(spark, data_dir, "ping_messages")
+    messages = read_table(spark, data_dir, "ping_messages", spread=True)
     backlog, while_running, while_down = deliveries(messages, "received_at", [attach_at, stop_at])
 
     def consume() -> DataFrame:
@@ -108,7 +108,7 @@ def stream_metrics_upsert(
     """Windows that are published at once and corrected as late pings arrive."""
     root = new_run_folder(spark, "live-metrics")
     table = LiveMetrics(spark, f"{root}/table")
-    messages = read_table(spark, data_dir, "ping_messages")
+    messages = read_table(spark, data_dir, "ping_messages", spread=True)
     _replay_into(
         periodic_deliveries(messages, "received_at", period_s),
         root,

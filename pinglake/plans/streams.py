@@ -17,7 +17,7 @@ from pinglake.workspace import new_run_folder
 def stream_raw_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archive every message of the topic in a raw lake, malformed and late ones included."""
     processor = Processor(output or new_run_folder(spark, "processor"))
-    messages = stream_table(spark, data_dir, "ping_messages")
+    messages = stream_table(spark, data_dir, "ping_messages", spread=True)
     await_writers(processor.start_raw(messages, UNTIL_CAUGHT_UP))
     return raw_scan(spark, processor.raw_lake)
 
@@ -27,7 +27,7 @@ def stream_window_metrics(
 ) -> DataFrame:
     """Condense the topic into one-minute windows, and append the closed ones to a metrics lake."""
     processor = Processor(output or new_run_folder(spark, "processor"))
-    messages = stream_table(spark, data_dir, "ping_messages")
+    messages = stream_table(spark, data_dir, "ping_messages", spread=True)
     await_writers(processor.start_metrics(messages, UNTIL_CAUGHT_UP))
     return metrics_scan(spark, processor.metrics_lake)
 

@@ -46,7 +46,16 @@ MESSAGES = record(
     value=BinaryType(),
 )
 
-# One ping: the members of a message, and a row of the raw lake.
+# The members of a message's JSON object. The time is ISO-8601 text with an offset.
+WIRE_MEMBERS = record(
+    timestamp=StringType(),
+    url=StringType(),
+    status_code=IntegerType(),
+    latency_ms=DoubleType(),
+    db_status=StringType(),
+)
+
+# One decoded ping, and a row of the raw lake.
 PINGS = record(
     timestamp=TimestampType(),
     url=StringType(),

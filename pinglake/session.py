@@ -3,21 +3,22 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 # Spark's default INT96 timestamps carry no statistics, so time filters could skip no row group.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
-# No result depends on these; they only suit the workload.
-_SESSION_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+# Fixed when the session starts.
+_STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+}
+# Used unless the cluster or the caller sets them. No result depends on them.
+_SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     **PARQUET_SETTINGS,
 }
 
@@ -26,8 +27,11 @@ def build_session(
     app_name: str = "pinglake", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session tuned for these jobs. ``settings`` override the defaults."""
-    conf = SparkConf().setAll([*_SESSION_DEFAULTS.items(), *(settings or {}).items()])
-    return SparkSession.builder.config(conf=conf).appName(app_name).getOrCreate()
+    builder = SparkSession.builder.appName(app_name)
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, default in _SQL_DEFAULTS.items():
+        spark.conf.set(name, spark.conf.get(name, default))
+    return spark
 
 
 @contextmanager

@@ -19,13 +19,25 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A whole table, with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """A whole table, with its declared schema.
 
+    ``spread`` suits work that is costly per row, such as parsing: see `over_all_cores`.
+    """
+    table = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return over_all_cores(table) if spread else table
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """A table as a stream: first everything it holds, then files as they are added."""
     # A file stream accepts a single file only when a pattern matches it.
     pattern = table_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(TABLES[name]).parquet(pattern)
+    stream = spark.readStream.schema(TABLES[name]).parquet(pattern)
+    return over_all_cores(stream, sized_as=read_table(spark, data_dir, name)) if spread else stream
+
+
+def over_all_cores(rows: DataFrame, sized_as: DataFrame | None = None) -> DataFrame:
+    """Split a scan that is so small that most cores would idle. A larger one is not shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = (rows if sized_as is None else sized_as).rdd.getNumPartitions()
+    return rows.repartition(cores) if 2 * tasks <= cores else rows
