@@ -4,25 +4,26 @@ A replay shows what a live job would have written under the real order of arriva
 restarts in between. Each starts from a new folder.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pinglake.distributed.joins import join_null_safe
-from pinglake.functions.times import MINUTE, floor_time
+from pinglake.functions.times import MINUTE, floor_time, period_number
 from pinglake.operators.recent import REPORT_COLUMNS
 from pinglake.operators.wire import decode_pings
 from pinglake.schemas import METRICS
 from pinglake.sources.lakes import metrics_scan, raw_scan, scan
 from pinglake.sources.tables import read_table
-from pinglake.sources.topics import EARLIEST, LATEST, FolderTopic
+from pinglake.sources.topics import EARLIEST, LATEST
 from pinglake.streaming.live_tables import HealthBoard, LiveMetrics
 from pinglake.streaming.processor import Processor
-from pinglake.streaming.replay import deliveries, periodic_deliveries
-from pinglake.streaming.sinks import UNTIL_CAUGHT_UP, await_writers, batch_sink, parquet_sink
+from pinglake.streaming.replay import Replay, cut_at
+from pinglake.streaming.sinks import UNTIL_CAUGHT_UP, batch_sink, parquet_sink
 from pinglake.streaming.status_alerts import StatusAlerts
+from pinglake.streaming.windows import ALLOWED_LATENESS
 from pinglake.workspace import new_run_folder
 
 _HALF_HOUR = 30 * MINUTE
@@ -35,18 +36,16 @@ def stream_processor_restart(
 
     Pings for minutes that the first run had closed reach only the raw lake.
     """
-    processor = Processor(new_run_folder(spark, "restart"))
-    topic = FolderTopic(f"{processor.root}/topic")
-    messages = read_table(spark, data_dir, "ping_messages", spread=True)
-    for delivery in deliveries(messages, "received_at", [stop_at]):
-        topic.publish(delivery)
-        processor.run(spark, topic, EARLIEST, UNTIL_CAUGHT_UP)
+    replay = _replay_topic(spark, data_dir, cut_at("received_at", [stop_at]))
+    processor = Processor(replay.root)
+    for delivery in (0, 1):
+        replay.deliver(delivery)
+        processor.run(spark, replay.topic, EARLIEST, UNTIL_CAUGHT_UP)
 
     archived = (
         raw_scan(spark, processor.raw_lake)
         .groupBy(floor_time("timestamp", MINUTE).alias("start_time"), "url")
-        .count()
-        .withColumnRenamed("count", "raw_rows")
+        .agg(F.count("*").alias("raw_rows"))
     )
     metrics = metrics_scan(spark, processor.metrics_lake)
     return join_null_safe(archived, metrics, ["start_time", "url"], "left").select(
@@ -55,16 +54,12 @@ def stream_processor_restart(
 
 
 def stream_bounded_lateness(
-    spark: SparkSession, data_dir: str, period_s: int = _HALF_HOUR
+    spark: SparkSession, data_dir: str, period_s: int = _HALF_HOUR, delay: str = ALLOWED_LATENESS
 ) -> DataFrame:
     """The metrics lake under real arrival order: pings for closed windows are dropped."""
-    processor = Processor(new_run_folder(spark, "lateness"))
-    messages = read_table(spark, data_dir, "ping_messages", spread=True)
-    _replay(
-        periodic_deliveries(messages, "received_at", period_s),
-        processor.root,
-        lambda stream: processor.start_metrics(stream, UNTIL_CAUGHT_UP),
-    )
+    replay = _replay_topic(spark, data_dir, period_number("received_at", period_s))
+    processor = Processor(replay.root, lateness=delay)
+    replay.feed(processor.start_metrics(replay.subscribe()))
     return metrics_scan(spark, processor.metrics_lake)
 
 
@@ -79,26 +74,18 @@ def stream_from_latest(
 
     It skips the backlog from before ``attach_at``, but not what arrives while it is down.
     """
-    root = new_run_folder(spark, "consumer")
-    topic, table = FolderTopic(f"{root}/topic"), f"{root}/table"
-    messages = read_table(spark, data_dir, "ping_messages", spread=True)
-    backlog, while_running, while_down = deliveries(messages, "received_at", [attach_at, stop_at])
-
-    def consume() -> DataFrame:
-        stream = topic.subscribe(spark, f"{root}/position", starting)
-        return decode_pings(stream, keep=["partition_id", "record_offset"])
-
-    topic.publish(backlog)
-    consumer = parquet_sink(consume(), table, f"{root}/checkpoint")
-    try:
-        topic.publish(while_running)
-        consumer.processAllAvailable()
-    finally:
-        consumer.stop()
-
-    topic.publish(while_down)
-    pings = consume()
-    await_writers(parquet_sink(pings, table, f"{root}/checkpoint", UNTIL_CAUGHT_UP))
+    replay = _replay_topic(spark, data_dir, cut_at("received_at", [attach_at, stop_at]))
+    backlog, while_running, while_down = range(3)
+    table = f"{replay.root}/table"
+
+    def subscribe() -> DataFrame:
+        return decode_pings(replay.subscribe(starting), keep=["partition_id", "record_offset"])
+
+    replay.deliver(backlog)
+    replay.feed(parquet_sink(subscribe(), table, _checkpoint(replay)), [while_running])
+    replay.deliver(while_down)
+    pings = subscribe()
+    parquet_sink(pings, table, _checkpoint(replay), UNTIL_CAUGHT_UP).awaitTermination()
     return scan(spark, table, pings.schema)
 
 
@@ -106,14 +93,9 @@ def stream_metrics_upsert(
     spark: SparkSession, data_dir: str, period_s: int = _HALF_HOUR
 ) -> DataFrame:
     """Windows that are published at once and corrected as late pings arrive."""
-    root = new_run_folder(spark, "live-metrics")
-    table = LiveMetrics(spark, f"{root}/table")
-    messages = read_table(spark, data_dir, "ping_messages", spread=True)
-    _replay_into(
-        periodic_deliveries(messages, "received_at", period_s),
-        root,
-        lambda batch, batch_id: table.apply(decode_pings(batch), batch_id),
-    )
+    replay = _replay_topic(spark, data_dir, period_number("received_at", period_s))
+    table = LiveMetrics(spark, f"{replay.root}/table")
+    replay.feed(batch_sink(decode_pings(replay.subscribe()), table.apply, _checkpoint(replay)))
     return table.read()
 
 
@@ -123,9 +105,9 @@ def stream_current_health(
     cuts: Sequence[datetime] = (datetime(2024, 4, 6, 22, tzinfo=UTC),),
 ) -> DataFrame:
     """Follow the metrics lake as it grows, keeping a table of each endpoint's current health."""
-    root = new_run_folder(spark, "health-board")
-    board = HealthBoard(spark, f"{root}/table")
-    _replay_into(_metric_deliveries(spark, data_dir, cuts), root, board.apply)
+    replay = _replay_metrics(spark, data_dir, cuts)
+    board = HealthBoard(spark, f"{replay.root}/table")
+    replay.feed(batch_sink(replay.subscribe(), board.apply, _checkpoint(replay)))
     return board.read().select("url", *REPORT_COLUMNS, "status")
 
 
@@ -137,32 +119,24 @@ def stream_status_alerts(
         datetime(2024, 4, 6, 22, tzinfo=UTC),
     ),
 ) -> DataFrame:
-    """An alert for every change of an endpoint's status, with a restart at each of the ``cuts``."""
-    root = new_run_folder(spark, "status-alerts")
-    alerts = StatusAlerts(spark, root)
-    _replay_into(_metric_deliveries(spark, data_dir, cuts), root, alerts.apply)
+    """An alert for every change of an endpoint's status, with a restart at the last cut."""
+    replay = _replay_metrics(spark, data_dir, cuts)
+    before_stop, after_restart = range(len(cuts)), [len(cuts)]
+    for deliveries in (before_stop, after_restart):
+        alerts = StatusAlerts(spark, replay.root)
+        replay.feed(batch_sink(replay.subscribe(), alerts.apply, _checkpoint(replay)), deliveries)
     return alerts.read()
 
 
-def _metric_deliveries(
-    spark: SparkSession, data_dir: str, cuts: Sequence[datetime]
-) -> list[DataFrame]:
-    metrics = read_table(spark, data_dir, "metric_windows").select(*METRICS.names)
-    return deliveries(metrics, "start_time", cuts)
+def _replay_topic(spark: SparkSession, data_dir: str, delivery: Column) -> Replay:
+    messages = read_table(spark, data_dir, "ping_messages", spread=True)
+    return Replay(messages, delivery, new_run_folder(spark, "topic-replay"))
 
 
-def _replay(
-    parts: Iterable[DataFrame], root: str, start: Callable[[DataFrame], StreamingQuery]
-) -> None:
-    """Publish each part in turn, and let a writer resume from its checkpoint to take it in."""
-    for part in parts:
-        topic = FolderTopic(f"{root}/topic", part.schema)
-        topic.publish(part)
-        await_writers(start(topic.subscribe(part.sparkSession, f"{root}/position", EARLIEST)))
+def _replay_metrics(spark: SparkSession, data_dir: str, cuts: Sequence[datetime]) -> Replay:
+    metrics = read_table(spark, data_dir, "metric_windows").select(*METRICS.names)
+    return Replay(metrics, cut_at("start_time", cuts), new_run_folder(spark, "metrics-replay"))
 
 
-def _replay_into(
-    parts: Iterable[DataFrame], root: str, apply: Callable[[DataFrame, int], None]
-) -> None:
-    checkpoint = f"{root}/checkpoint"
-    _replay(parts, root, lambda stream: batch_sink(stream, apply, checkpoint, UNTIL_CAUGHT_UP))
+def _checkpoint(replay: Replay) -> str:
+    return f"{replay.root}/checkpoint"

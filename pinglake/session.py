@@ -29,11 +29,16 @@ def build_session(
     """A session tuned for these jobs. ``settings`` override the defaults."""
     builder = SparkSession.builder.appName(app_name)
     spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    for name, default in _SQL_DEFAULTS.items():
-        spark.conf.set(name, spark.conf.get(name, default))
+    for name, default in unless_set(spark, _SQL_DEFAULTS).items():
+        spark.conf.set(name, default)
     return spark
 
 
+def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of the SQL settings for which the session has no value of its own."""
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block only. A stream started there keeps them for life."""

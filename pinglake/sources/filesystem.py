@@ -30,10 +30,19 @@ class FileSystem:
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self.hadoop = self.hadoop_path(location).getFileSystem(configuration)
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether this is a local or network disk, as opposed to HDFS or an object store."""
+        return self.hadoop.getUri().getScheme() == "file"
+
     def exists(self, path: str) -> bool:
         """Whether a file or folder is there."""
         return self.hadoop.exists(self.hadoop_path(path))
 
+    def is_folder(self, path: str) -> bool:
+        """Whether a folder is there."""
+        return self.hadoop.isDirectory(self.hadoop_path(path))
+
     def names(self, folder: str, prefix: str = "") -> list[str]:
         """The sorted names in a folder that start with ``prefix``; none if it is missing."""
         names = (status.getPath().getName() for status in self._statuses(folder))

@@ -30,9 +30,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """A table as a stream: first everything it holds, then files as they are added."""
-    # A file stream accepts a single file only when a pattern matches it.
-    pattern = table_path(data_dir, f"{{{name}}}")
-    stream = spark.readStream.schema(TABLES[name]).parquet(pattern)
+    path = table_path(data_dir, name)
+    if not FileSystem(spark, path).is_folder(path):
+        # A file stream accepts a single file only when a pattern matches it.
+        path = table_path(data_dir, f"{{{name}}}")
+    stream = spark.readStream.schema(TABLES[name]).parquet(path)
     return over_all_cores(stream, sized_as=read_table(spark, data_dir, name)) if spread else stream
 
 

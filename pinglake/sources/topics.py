@@ -18,8 +18,10 @@ from pinglake.sources.lakes import scan, write_parquet
 
 EARLIEST, LATEST = START_POSITIONS = ("earliest", "latest")
 
+# The partition column that numbers the deliveries of a folder.
+DELIVERY = "delivery"
+
 _KAFKA_SCHEME = "kafka://"
-_DELIVERY = "delivery"
 
 
 class Topic(Protocol):
@@ -111,8 +113,13 @@ class FolderTopic(Topic):
         # Readers ignore names with a leading underscore, so the delivery appears all at once.
         draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
         write_parquet(messages, draft)
-        files = FileSystem(messages.sparkSession, self.path)
-        files.move(draft, f"{self.path}/{_DELIVERY}={self._next_delivery(files)}")
+        self.publish_folder(messages.sparkSession, draft)
+
+    def publish_folder(self, spark: SparkSession, folder: str) -> None:
+        """Move a folder of Parquet files on the same file system in as the next delivery."""
+        files = FileSystem(spark, self.path)
+        files.make_folder(self.path)
+        files.move(folder, f"{self.path}/{DELIVERY}={self._next_delivery(files)}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         return scan(spark, self.path, self.schema)
@@ -120,9 +127,9 @@ class FolderTopic(Topic):
     def subscribe(self, spark: SparkSession, checkpoint: str, starting: str = LATEST) -> DataFrame:
         FileSystem(spark, self.path).make_folder(self.path)
         first = self._first_delivery(spark, f"{checkpoint}/first-delivery", starting)
-        reader = spark.readStream.schema(record(self.schema, **{_DELIVERY: LongType()}))
+        reader = spark.readStream.schema(record(self.schema, **{DELIVERY: LongType()}))
         deliveries = reader.option("ignoreMissingFiles", True).parquet(self.path)
-        return deliveries.where(F.col(_DELIVERY) >= first).drop(_DELIVERY)
+        return deliveries.where(F.col(DELIVERY) >= first).drop(DELIVERY)
 
     def _first_delivery(self, spark: SparkSession, position_file: str, starting: str) -> int:
         """Where the subscriber began, which is decided and saved at its first start."""
@@ -134,9 +141,13 @@ class FolderTopic(Topic):
         return int(saved.read_text(position_file))
 
     def _next_delivery(self, files: FileSystem) -> int:
-        prefix = f"{_DELIVERY}="
-        numbers = (int(name.removeprefix(prefix)) for name in files.names(self.path, prefix))
-        return max(numbers, default=-1) + 1
+        return max(delivery_numbers(files, self.path), default=-1) + 1
+
+
+def delivery_numbers(files: FileSystem, folder: str) -> list[int]:
+    """The numbers of the deliveries in a folder, in ascending order."""
+    prefix = f"{DELIVERY}="
+    return sorted(int(name.removeprefix(prefix)) for name in files.names(folder, prefix))
 
 
 def _checked_start(starting: str) -> str:

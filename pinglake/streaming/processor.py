@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pinglake.operators.metrics import WINDOW_LENGTH
 from pinglake.operators.wire import decode_pings
+from pinglake.sources.tables import table_path
 from pinglake.sources.topics import LATEST, Topic
 from pinglake.streaming.sinks import (
     NONSTOP,
@@ -25,6 +26,9 @@ class Processor:
 
     They read the topic separately. That costs a second read, but keeps both lakes free of losses
     and repeats across restarts. ``by_date`` partitions both lakes by event date.
+
+    The lakes are the tables ``pings`` and ``metric_windows``, so ``root`` is a data folder that the
+    ready-made jobs can read while the processor runs.
     """
 
     root: str
@@ -35,12 +39,12 @@ class Processor:
     @property
     def raw_lake(self) -> str:
         """The folder of decoded pings."""
-        return f"{self.root}/raw"
+        return table_path(self.root, "pings")
 
     @property
     def metrics_lake(self) -> str:
         """The folder of closed windows."""
-        return f"{self.root}/metrics"
+        return table_path(self.root, "metric_windows")
 
     def start_raw(self, messages: DataFrame, trigger: Trigger = NONSTOP) -> StreamingQuery:
         """Start archiving every message as a ping."""

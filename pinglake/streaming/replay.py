@@ -1,26 +1,55 @@
-"""Cutting a captured table into the deliveries in which it once arrived, to stream it again."""
+"""Streaming a captured table again, in the deliveries in which it once arrived."""
 
-from collections.abc import Sequence
-from datetime import UTC, datetime
-from itertools import pairwise
+from collections.abc import Iterable, Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from pinglake.functions.times import period_number
+from pinglake.sources.filesystem import FileSystem
+from pinglake.sources.lakes import write_parquet
+from pinglake.sources.topics import DELIVERY, EARLIEST, FolderTopic, delivery_numbers
 
 
-def deliveries(rows: DataFrame, instant: str, cuts: Sequence[datetime]) -> list[DataFrame]:
-    """All rows in one more part than there are ``cuts``. The column ``instant`` has no nulls."""
-    parts = []
-    for start, end in pairwise([None, *sorted(cuts), None]):
-        part = rows if start is None else rows.where(F.col(instant) >= start)
-        parts.append(part if end is None else part.where(F.col(instant) < end))
-    return parts
+def cut_at(instant: str, cuts: Sequence[datetime]) -> Column:
+    """Delivery numbers by time: 0 before the first cut, 1 from there to the second, and so on."""
+    return sum(((F.col(instant) >= cut).cast("int") for cut in cuts), F.lit(0))
 
 
-def periodic_deliveries(rows: DataFrame, instant: str, seconds: int) -> list[DataFrame]:
-    """All rows in time order, as one part for each UTC period of that length that has any."""
-    periods = sorted(rows.select(period_number(instant, seconds)).distinct().collect())
-    cuts = [datetime.fromtimestamp(period * seconds, UTC) for (period,) in periods[1:]]
-    return deliveries(rows, instant, cuts)
+class Replay:
+    """A ``topic`` under the new folder ``root`` that receives a table one delivery at a time.
+
+    ``delivery`` gives each row the number of its delivery, and must not be null. The table is read
+    and written once, however many deliveries there are; delivering only renames a folder.
+    """
+
+    def __init__(self, rows: DataFrame, delivery: Column, root: str) -> None:
+        self.root = root
+        self.topic = FolderTopic(f"{root}/topic", rows.schema)
+        self._spark = rows.sparkSession
+        self._waiting = f"{root}/undelivered"
+        write_parquet(rows.withColumn(DELIVERY, delivery), self._waiting, [DELIVERY])
+        self._numbers = delivery_numbers(FileSystem(self._spark, root), self._waiting)
+
+    def subscribe(self, starting: str = EARLIEST) -> DataFrame:
+        """The topic as a stream. ``starting`` counts only the first time."""
+        return self.topic.subscribe(self._spark, f"{self.root}/position", starting)
+
+    def deliver(self, number: int) -> None:
+        """Put one delivery on the topic. Nothing happens if no row belongs to it."""
+        if number in self._numbers:
+            self.topic.publish_folder(self._spark, f"{self._waiting}/{DELIVERY}={number}")
+            self._numbers.remove(number)
+
+    def feed(self, writer: StreamingQuery, numbers: Iterable[int] | None = None) -> None:
+        """Give a running writer those deliveries, or all that are left, and then stop it.
+
+        Each becomes one batch, and whatever it closes is written before the next arrives.
+        """
+        try:
+            for number in list(self._numbers if numbers is None else numbers):
+                self.deliver(number)
+                writer.processAllAvailable()
+        finally:
+            writer.stop()

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pinglake.functions.times import utc_date
 from pinglake.schemas import METRICS, PINGS
-from pinglake.session import PARQUET_SETTINGS, scoped_settings
+from pinglake.session import PARQUET_SETTINGS, scoped_settings, unless_set
+from pinglake.sources.filesystem import FileSystem
 
 # Arguments for ``DataStreamWriter.trigger``, such as ``{"processingTime": "30 seconds"}``.
 Trigger = Mapping[str, str | bool]
@@ -23,6 +24,15 @@ _STREAM_SETTINGS = {
     # Without it, session windows send every row of a url to one task instead of merging first.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# On a mounted disk Hadoop keeps checksums of its own, and each rename through the default file
+# manager starts several processes. Without both, a batch commits with a third of the file work.
+_MOUNTED_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
 _POLL_SECONDS = 0.05
 
 
@@ -87,5 +97,7 @@ def await_writers(*writers: StreamingQuery, wait_for_all: bool = True) -> None:
 def _start(
     rows: DataFrame, writer: DataStreamWriter, checkpoint: str, trigger: Trigger
 ) -> StreamingQuery:
-    with scoped_settings(rows.sparkSession, _STREAM_SETTINGS):
+    spark = rows.sparkSession
+    tuning = _MOUNTED_DISK_SETTINGS if FileSystem(spark, checkpoint).is_mounted else {}
+    with scoped_settings(spark, _STREAM_SETTINGS | unless_set(spark, tuning)):
         return writer.trigger(**trigger).start(outputMode="append", checkpointLocation=checkpoint)
