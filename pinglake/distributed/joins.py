@@ -18,10 +18,13 @@ _WORD_BYTES = 8
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join in which null keys match each other. Keys appear once."""
+    """An ``inner``, ``left`` or ``full`` join in which null keys match. Keys appear once."""
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    joined = left.join(right.withColumnsRenamed(renamed), matches, how)
+    if how == "full":
+        joined = joined.withColumns({key: F.coalesce(key, other) for key, other in renamed.items()})
+    return joined.drop(*renamed.values())
 
 
 class Lookup:

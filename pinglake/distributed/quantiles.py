@@ -1,21 +1,26 @@
 """Exact quantiles for groups of any size.
 
-Spark's ``percentile`` holds all of a group's values in one task, so it is used only for groups
-that are counted and found small. In a *crowded* group each wanted rank is tracked by a bracket of
-values known to contain it. Every pass builds a histogram of the bracket and keeps the bin with the
-rank, until the bracket is a single value. The passes shuffle histograms, never the rows.
+A group that is counted and found small has its values sorted in one task. In a crowded group each
+wanted rank is tracked by a *bracket* of values known to contain it. Every pass builds a histogram
+of the bracket and keeps the bin with the rank, until the bracket is a single value. The passes
+shuffle histograms, never the rows.
+
+Values must be neither null nor NaN. A quantile ``p`` is interpolated linearly at position
+``p * (n - 1)`` of the sorted values; without ``interpolate`` it is the lower of the two there.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pinglake.distributed.crowding import by_key_size
 from pinglake.distributed.joins import Lookup, join_null_safe
 from pinglake.distributed.limits import task_rows
-from pinglake.workspace import materialize
+from pinglake.workspace import materialize, stage
 
 _BINS = 4096
+_MEDIAN = 0.5
 
 
 def exact_quantiles(
@@ -26,106 +31,121 @@ def exact_quantiles(
     aggregates: Sequence[Column] = (),
     interpolate: bool = True,
 ) -> DataFrame:
-    """One row per group, with a quantile of ``value`` under each name in ``fractions``.
+    """One row per group, with ``aggregates`` of ``value`` and a quantile for each of ``fractions``."""
 
-    ``value`` must be neither null nor NaN. A quantile ``p`` is interpolated linearly at position
-    ``p * (n - 1)``, or without ``interpolate`` is the least value that at least that share of the
-    group does not exceed. ``aggregates`` are computed alongside.
-    """
-    rows = rows.withColumn("_value", F.col(value).cast("double"))
-    extent = [
-        F.count("*").alias("_size"),
-        F.min("_value").alias("_low"),
-        F.max("_value").alias("_high"),
-    ]
-    is_crowded = F.col("_size") > task_rows(rows.sparkSession)
-    crowded = materialize(rows.groupBy(*keys).agg(*extent).where(is_crowded))
-    in_task = _in_task_quantiles(fractions, interpolate)
-    if crowded.isEmpty():
-        return rows.groupBy(*keys).agg(*aggregates, *in_task)
-
-    marked = Lookup(crowded.select(*keys, "_size"), keys).attach_to(rows, "left")
-    groups = (
-        marked.withColumn("_value", F.when(F.col("_size").isNull(), F.col("_value")))
-        .groupBy(*keys)
-        .agg(*aggregates, *in_task)
-    )
-    positions = {name: _position(fraction, interpolate) for name, fraction in fractions.items()}
-    searched = _search(rows.select(*keys, "_value"), crowded, keys, positions)
-    return (
-        join_null_safe(groups, searched, keys, "left")
-        .withColumns({name: F.coalesce(name, F.col("_searched")[name]) for name in fractions})
-        .drop("_searched")
-    )
+    def sort(part: DataFrame) -> DataFrame:
+        quantiles = {name: _of_sorted("_sorted", p, interpolate) for name, p in fractions.items()}
+        groups = part.groupBy(*keys).agg(*aggregates, _sorted(value).alias("_sorted"))
+        return groups.withColumns(quantiles).drop("_sorted")
+
+    def search(part: DataFrame) -> DataFrame:
+        return search_quantiles(stage(part), keys, value, fractions, aggregates, interpolate)
+
+    return by_key_size(rows.select(*keys, value), keys, small=sort, crowded=search)
 
 
-def _in_task_quantiles(fractions: Mapping[str, float], interpolate: bool) -> list[Column]:
-    if interpolate:
-        quantiles = F.percentile("_value", list(fractions.values()))
-        return [quantiles[index].alias(name) for index, name in enumerate(fractions)]
-    return [
-        F.expr(f"percentile_disc({fraction}) WITHIN GROUP (ORDER BY _value)").alias(name)
-        for name, fraction in fractions.items()
-    ]
+def median_and_deviation(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each group's ``median``, and as its ``deviation`` the median distance of its values from it."""
+    median = F.col("median")
+
+    def sort(part: DataFrame) -> DataFrame:
+        distances = F.transform("_sorted", lambda number: F.abs(number - median))
+        return (
+            part.groupBy(*keys)
+            .agg(_sorted(value).alias("_sorted"))
+            .withColumn("median", _of_sorted("_sorted", _MEDIAN))
+            .withColumn("_distances", F.sort_array(distances))
+            .select(*keys, median, _of_sorted("_distances", _MEDIAN).alias("deviation"))
+        )
 
+    def search(part: DataFrame) -> DataFrame:
+        part = stage(part)
+        medians = materialize(search_quantiles(part, keys, value, {"median": _MEDIAN}))
+        centred = Lookup(medians, keys).attach_to(part)
+        distances = centred.withColumn(value, F.abs(F.col(value) - median))
+        return search_quantiles(distances, [*keys, "median"], value, {"deviation": _MEDIAN})
 
-def _position(fraction: float, interpolate: bool) -> Column:
-    """Where a quantile lies among the ``_total`` sorted values of a group, counting from zero."""
-    if interpolate:
-        return (F.col("_total") - 1) * float(fraction)
-    return F.greatest(F.ceil(F.col("_total") * fraction) - 1, F.lit(0)).cast("double")
+    return by_key_size(rows.select(*keys, value), keys, small=sort, crowded=search)
 
 
-def _search(
-    values: DataFrame, crowded: DataFrame, keys: Sequence[str], positions: Mapping[str, Column]
+def search_quantiles(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    fractions: Mapping[str, float],
+    aggregates: Sequence[Column] = (),
+    interpolate: bool = True,
 ) -> DataFrame:
-    """The quantiles of the crowded groups, as a struct ``_searched``."""
-    ranks = [edge(position) for position in positions.values() for edge in (F.floor, F.ceil)]
-    brackets = crowded.withColumn("_total", F.col("_size")).withColumns(
-        {"_below": F.lit(0).cast("long"), "_ranks": F.array_distinct(F.array(*ranks))}
+    """`exact_quantiles` by brackets alone, for groups that are all expected to be crowded."""
+    rows = rows.withColumn("_value", F.col(value).cast("double"))
+    extent = {"_total": F.count("*"), "_low": F.min("_value"), "_high": F.max("_value")}
+    groups = materialize(
+        rows.groupBy(*keys).agg(*aggregates, *(end.alias(name) for name, end in extent.items()))
     )
+
+    total = F.col("_total")
+    positions = {name: _position(total, p, interpolate) for name, p in fractions.items()}
+    ranks = F.array(*(edge(at) for at in positions.values() for edge in (F.floor, F.ceil)))
+    below, size = F.col("_below"), F.col("_size")
+    held_ranks = F.filter(F.array_distinct(ranks), lambda at: at.between(below, below + size - 1))
+
     is_open = F.col("_low") < F.col("_high")
+    nothing_below = F.lit(0).cast("long").alias("_below")
+    brackets = groups.select(*keys, *extent, total.alias("_size"), nothing_below)
     while not (pending := Lookup(brackets.where(is_open), keys)).is_empty:
-        narrowed = _narrow(pending.attach_to(values), keys)
+        narrowed = _bins(pending.attach_to(rows), keys).where(F.size(held_ranks) > 0)
         brackets = materialize(brackets.where(~is_open).unionByName(narrowed))
 
-    def value_at(position: Column) -> Column:
-        lower, upper = (F.col("_by_rank")[edge(position)] for edge in (F.floor, F.ceil))
-        share = position - F.floor(position)
-        return F.when(lower == upper, lower).otherwise((1 - share) * lower + share * upper)
-
-    quantiles = (value_at(position).alias(name) for name, position in positions.items())
-    return (
-        brackets.withColumn("_rank", F.explode("_ranks"))
-        .groupBy(*keys, "_total")
+    found = (
+        brackets.withColumn("_rank", F.explode(held_ranks))
+        .groupBy(*keys)
         .agg(F.map_from_entries(F.collect_list(F.struct("_rank", "_low"))).alias("_by_rank"))
-        .select(*keys, F.struct(*quantiles).alias("_searched"))
     )
+    quantiles = {
+        name: _between_ranks(lambda rank: F.col("_by_rank")[rank], position)
+        for name, position in positions.items()
+    }
+    return join_null_safe(groups, found, keys).withColumns(quantiles).drop(*extent, "_by_rank")
+
+
+def _sorted(value: str) -> Column:
+    return F.sort_array(F.collect_list(F.col(value).cast("double")))
+
+
+def _of_sorted(values: str, fraction: float, interpolate: bool = True) -> Column:
+    position = _position(F.size(values), fraction, interpolate)
+    return _between_ranks(lambda rank: F.get(values, rank.cast("int")), position)
+
 
+def _position(count: Column, fraction: float, interpolate: bool) -> Column:
+    """Where a quantile lies among ``count`` sorted values, counting from zero."""
+    position = (count - 1) * float(fraction)
+    return position if interpolate else F.floor(position)
 
-def _narrow(bracketed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace each bracket by those of its bins that hold a wanted rank."""
+
+def _between_ranks(value_at: Callable[[Column], Column], position: Column) -> Column:
+    lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
+    share = position - F.floor(position)
+    return F.when(lower == upper, lower).otherwise((1 - share) * lower + share * upper)
+
+
+def _bins(bracketed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cut each bracket into smaller ones, each with its ``_size`` and the count ``_below`` it."""
     value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
     fits_task = F.col("_size") <= task_rows(bracketed.sparkSession)
     # The two ends get bins of their own, so even a bracket with infinite ends always shrinks.
     stands_alone = fits_task | (value == low) | (value == high)
-    bins = (
+    up_to_here = F.sum("_size").over(Window.partitionBy(*keys, "_below").orderBy("_low"))
+    return (
         bracketed.where(value.between(low, high))
         .groupBy(
             *keys,
             "_total",
             "_below",
-            "_ranks",
             F.when(stands_alone, value).alias("_single"),
             F.width_bucket(value, low, high, F.lit(_BINS)).alias("_bin"),
         )
         .agg(F.count("*").alias("_size"), F.min(value).alias("_low"), F.max(value).alias("_high"))
         .drop("_single", "_bin")
-    )
-    up_to_here = F.sum("_size").over(Window.partitionBy(*keys, "_below").orderBy("_low"))
-    below, size = F.col("_below"), F.col("_size")
-    return (
-        bins.withColumn("_below", below + up_to_here - size)
-        .withColumn("_ranks", F.filter("_ranks", lambda at: at.between(below, below + size - 1)))
-        .where(F.size("_ranks") > 0)
+        .withColumn("_below", F.col("_below") + up_to_here - F.col("_size"))
     )

@@ -5,9 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pinglake.distributed.joins import Lookup
+from pinglake.distributed.crowding import by_key_size
 from pinglake.distributed.limits import task_rows
-from pinglake.workspace import materialize
+from pinglake.workspace import stage
 
 
 def with_preceding(
@@ -23,51 +23,58 @@ def with_preceding(
     share a position, ``merge`` gives the aggregates that make one row of them first. Keys must not
     be null.
 
-    The keys are counted first. A crowded key is cut into blocks of positions that are sorted
-    apart, and a table with one row per block hands the last values on from block to block.
+    A crowded key is cut into blocks of positions that are sorted apart, and a table with one row
+    per block hands the last values on from block to block.
     """
-    block_size = task_rows(rows.sparkSession)
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-    crowded = materialize(sizes.where(F.col("_size") > block_size))
-    any_crowded = not crowded.isEmpty()
-
-    rows = rows.withColumn("_position", position)
-    if not any_crowded:
-        # Then one shuffle can serve both the merge and the sort.
-        rows = rows.repartition(*keys)
-    if merge:
-        rows = rows.groupBy(*keys, "_position").agg(*merge)
-    rows = rows.withColumns(dict(values))
-
-    if any_crowded:
-        block = F.col("_position") - F.pmod("_position", F.lit(block_size))
-        marked = Lookup(crowded, keys).attach_to(rows, "left")
-        blocked = marked.withColumn("_block", F.when(F.col("_size").isNull(), 0).otherwise(block))
-        rows = _look_back_across_blocks(blocked, keys, list(values))
-    else:
-        rows = rows.withColumns({name: _last_before(name, keys, "_position") for name in values})
-    return rows.drop("_position")
-
-
-def _last_before(name: str, group: Sequence[str], order: str) -> Column:
-    earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    return F.last(name, ignorenulls=True).over(earlier)
-
-
-def _look_back_across_blocks(rows: DataFrame, keys: Sequence[str], names: list[str]) -> DataFrame:
+    names, width = list(values), task_rows(rows.sparkSession)
+
+    def prepared(part: DataFrame) -> DataFrame:
+        merged = part.groupBy(*keys, "_position").agg(*merge) if merge else part
+        return merged.withColumns(dict(values))
+
+    def whole(part: DataFrame) -> DataFrame:
+        # One shuffle serves both the merge and the sort.
+        return _look_back(prepared(part.repartition(*keys)), keys, names)
+
+    def in_blocks(part: DataFrame) -> DataFrame:
+        # The rows are read twice, which should not repeat the merge.
+        part = stage(prepared(part)) if merge else prepared(part)
+        return _look_back_in_blocks(part, keys, names, width)
+
+    positioned = rows.withColumn("_position", position)
+    return by_key_size(positioned, keys, small=whole, crowded=in_blocks).drop("_position")
+
+
+def _look_back(rows: DataFrame, group: Sequence[str], names: Sequence[str]) -> DataFrame:
+    in_order = Window.partitionBy(*group).orderBy("_position")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumns({name: F.last(name, ignorenulls=True).over(earlier) for name in names})
+
+
+def _look_back_in_blocks(
+    rows: DataFrame, keys: Sequence[str], names: Sequence[str], width: int, levels: int = 2
+) -> DataFrame:
+    """`_look_back` within blocks of ``width`` positions, whose own rows are blocked in turn.
+
+    With microseconds as positions, the default width makes blocks of a second and then of twelve
+    days, so the last level has some thirty rows per key and year.
+    """
+    if levels == 0:
+        return _look_back(rows, keys, names)
+
     def last_of_block(name: str) -> Column:
         return F.max_by(name, F.when(F.col(name).isNotNull(), F.col("_position"))).alias(name)
 
-    block = [*keys, "_block"]
-    handed = {name: f"_handed_{name}" for name in names}
-    handovers = (
-        rows.groupBy(*block)
-        .agg(*map(last_of_block, names))
-        .select(*block, *(_last_before(name, keys, "_block").alias(handed[name]) for name in names))
+    block, handed = [*keys, "_block"], {name: f"_handed_{name}" for name in names}
+    block_start = F.col("_position") - F.pmod("_position", F.lit(width))
+    rows = rows.withColumn("_block", F.call_function("div", block_start, F.lit(width)))
+    ends = materialize(rows.groupBy(*block).agg(*map(last_of_block, names)))
+    handovers = _look_back_in_blocks(
+        ends.withColumnRenamed("_block", "_position"), keys, names, width, levels - 1
     )
     return (
-        rows.withColumns({name: _last_before(name, block, "_position") for name in names})
-        .join(handovers, block)
+        _look_back(rows, block, names)
+        .join(handovers.withColumnsRenamed({"_position": "_block", **handed}), block)
         .withColumns({name: F.coalesce(name, handed[name]) for name in names})
-        .drop("_size", "_block", *handed.values())
+        .drop("_block", *handed.values())
     )

@@ -13,7 +13,7 @@ NO_CONNECTION_CODE = 0
 FULL_UPTIME_PCT = 100
 SLOW_MS = 300
 
-# Health states from best to worst. A state's index is its severity.
+# Health states from best to worst.
 OK, SLOW, DOWN = STATUSES = ("OK", "SLOW", "DOWN")
 
 
@@ -43,19 +43,14 @@ def uptime_pct(pings: ColumnOrName = "total_pings", errors: ColumnOrName = "erro
     return F.try_divide(pings - as_column(errors), pings) * 100
 
 
-def severity(down: Column, slow_ms: float = SLOW_MS) -> Column:
-    """A window's state as an index into `STATUSES`, so that the worst of several is a ``max``."""
-    slow = (F.col("avg_latency") > slow_ms) & ~F.isnan("avg_latency")
-    return (
-        F.when(down, STATUSES.index(DOWN))
-        .when(slow, STATUSES.index(SLOW))
-        .otherwise(STATUSES.index(OK))
-    )
+def is_slow(slow_ms: float = SLOW_MS) -> Column:
+    """Windows whose mean latency is above the threshold. Spark would rank NaN above it too."""
+    return (F.col("avg_latency") > slow_ms) & ~F.isnan("avg_latency")
 
 
-def status_name(level: ColumnOrName) -> Column:
-    """The state that a `severity` stands for."""
-    return F.get(F.lit(list(STATUSES)), as_column(level))
+def health_status(down: Column, slow: Column) -> Column:
+    """The worst state that applies. A condition that is null does not."""
+    return F.when(down, DOWN).when(slow, SLOW).otherwise(OK)
 
 
 def host_of(url: ColumnOrName = "url") -> Column:

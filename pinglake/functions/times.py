@@ -43,6 +43,11 @@ def add_seconds(instant: ColumnOrName, seconds: Column | int) -> Column:
     return F.timestamp_micros(F.unix_micros(instant) + shift)
 
 
+def add_minutes(instant: ColumnOrName, minutes: Column | int) -> Column:
+    """The instant that many whole minutes later."""
+    return add_seconds(instant, F.lit(minutes).cast("long") * MINUTE)
+
+
 def period_number(instant: ColumnOrName, seconds: int) -> Column:
     """How many whole periods of that many seconds lie between 1970 and the instant."""
     return F.floor(F.unix_seconds(instant) / seconds)

@@ -4,15 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
-from pinglake.maintenance.compaction import with_event_date
-from pinglake.operators.metrics import (
-    WINDOW_KEY,
-    best_versions,
-    union_metrics,
-    window_figures,
-    window_metrics,
-)
+from pinglake.distributed.joins import join_null_safe
+from pinglake.operators.metrics import WINDOW_KEY, best_versions, window_figures, window_metrics
 from pinglake.schemas import METRICS, record
+from pinglake.sources.lakes import gathered_by_hour, with_event_date
 from pinglake.sources.versioned import VersionedTable
 from pinglake.workspace import materialize
 
@@ -28,7 +23,7 @@ def history_table(spark: SparkSession, path: str) -> VersionedTable:
 def load_history(history: VersionedTable, metrics: DataFrame) -> None:
     """Start a history from a metrics lake, taking the most complete row of each window."""
     stored = best_versions(metrics).withColumn("action", F.lit("kept"))
-    history.overwrite(with_event_date(stored, "start_time"))
+    history.overwrite(_by_date(stored))
 
 
 def backfill_history(history: VersionedTable, pings: DataFrame) -> None:
@@ -38,19 +33,22 @@ def backfill_history(history: VersionedTable, pings: DataFrame) -> None:
     makes a second merge change nothing. Only dates that have pings are rewritten.
     """
     recomputed = materialize(with_event_date(window_metrics(pings), "start_time"))
-    history.rewrite(recomputed, lambda stored: _merge(stored, recomputed))
+    history.rewrite(recomputed, lambda stored: _by_date(_merge(stored, recomputed)))
 
 
 def _merge(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
-    keys, old, new = [*WINDOW_KEY, "event_date"], F.col("old"), F.col("new")
-    both = union_metrics(
-        stored.select(*keys, window_figures().alias("old"), "action"),
-        recomputed.select(*keys, window_figures().alias("new")),
+    old, new = F.col("old"), F.col("new")
+    both = join_null_safe(
+        stored.select(*WINDOW_KEY, window_figures().alias("old"), "action"),
+        recomputed.select(*WINDOW_KEY, window_figures().alias("new")),
+        WINDOW_KEY,
+        "full",
     )
     change = F.when(old.isNull(), "inserted").when(new.total_pings > old.total_pings, "updated")
-    return (
-        both.groupBy(*keys)
-        .agg(*(F.max(name).alias(name) for name in ("old", "new", "action")))
-        .withColumn("winner", F.when(change.isNull(), old).otherwise(new))
-        .select(*keys, "winner.*", F.coalesce(change, "action").alias("action"))
+    return both.withColumn("winner", F.when(change.isNull(), old).otherwise(new)).select(
+        *WINDOW_KEY, "winner.*", F.coalesce(change, "action").alias("action")
     )
+
+
+def _by_date(windows: DataFrame) -> DataFrame:
+    return with_event_date(gathered_by_hour(windows, "start_time"), "start_time")

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType
 
 from pinglake.distributed.joins import join_null_safe
-from pinglake.functions.times import utc_date
 from pinglake.operators.metrics import best_versions
 from pinglake.schemas import METRICS, PINGS, record
+from pinglake.sources.lakes import gathered_by_hour, with_event_date
 from pinglake.sources.versioned import VersionedTable
 
 COMPACT_METRICS = record(METRICS, versions=LongType(), event_date=DateType())
@@ -22,15 +22,11 @@ def dated_ping_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, DATED_PINGS, partition_by="event_date")
 
 
-def with_event_date(rows: DataFrame, instant: str) -> DataFrame:
-    """Add ``event_date``, the UTC date of the column ``instant``."""
-    return rows.withColumn("event_date", utc_date(instant))
-
-
 def compact_metrics(metrics: DataFrame, path: str) -> VersionedTable:
     """Write each window once, as its most complete row."""
     table = VersionedTable(metrics.sparkSession, path, COMPACT_METRICS, partition_by="event_date")
-    table.overwrite(with_event_date(best_versions(metrics), "start_time"))
+    kept = gathered_by_hour(best_versions(metrics), "start_time")
+    table.overwrite(with_event_date(kept, "start_time"))
     return table
 
 
@@ -39,7 +35,7 @@ def compact_pings(pings: DataFrame, path: str) -> VersionedTable:
     pings, dated = pings.select(*PINGS.names), F.col("timestamp").isNotNull()
     kept = pings.where(dated).distinct().unionByName(pings.where(~dated))
     table = dated_ping_table(pings.sparkSession, path)
-    table.overwrite(with_event_date(kept, "timestamp"))
+    table.overwrite(with_event_date(gathered_by_hour(kept, "timestamp"), "timestamp"))
     return table
 
 

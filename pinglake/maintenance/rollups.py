@@ -9,6 +9,7 @@ from pinglake.functions.health import uptime_pct
 from pinglake.functions.times import HOUR, floor_time, utc_date
 from pinglake.operators.lake_audit import whole_files, windows_in
 from pinglake.schemas import TOTALS, record
+from pinglake.sources.lakes import gathered_by_hour
 from pinglake.sources.versioned import VersionedTable
 from pinglake.workspace import materialize
 
@@ -59,9 +60,12 @@ class HourlyRollup:
         lowest, highest = files.agg(F.min("file_id"), F.max("file_id")).first()
         windows = windows_in(metrics.where(F.col("file_id").between(lowest, highest)), files)
         added = materialize(_hourly_sums(windows))
-        self.hours.rewrite(
-            added, lambda old: old.unionByName(added).groupBy(*_KEYS).agg(*sums(*_SUMS.names)), run
-        )
+
+        def add_to(stored: DataFrame) -> DataFrame:
+            merged = stored.unionByName(added).groupBy(*_KEYS).agg(*sums(*_SUMS.names))
+            return gathered_by_hour(merged, "hour_start")
+
+        self.hours.rewrite(added, add_to, run)
 
 
 def _hourly_sums(windows: DataFrame) -> DataFrame:

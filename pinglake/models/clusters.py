@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pinglake.functions.columns import is_finite
-from pinglake.functions.health import SLOW_MS, has_errors
+from pinglake.functions.health import has_errors, is_slow
 from pinglake.operators.minutes import with_url
 from pinglake.workspace import materialize
 
@@ -16,7 +16,7 @@ _FEATURES = ("mean_ms", "down_share", "slow_share")
 
 def endpoint_behaviour(metrics: DataFrame) -> DataFrame:
     """Per url, the mean latency and the shares of its windows that were down and that were slow."""
-    slow = ~has_errors() & (F.col("avg_latency") > SLOW_MS)
+    slow = ~has_errors() & is_slow()
     return (
         with_url(metrics)
         .where(is_finite("avg_latency"))

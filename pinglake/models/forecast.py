@@ -7,16 +7,16 @@ several summaries of the recent past lie from that previous value.
 
 from datetime import datetime
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pinglake.models.linear import LinearModel
+from pinglake.models.linear import LinearModel, fit_ridge
 from pinglake.operators.minutes import clean_latencies, so_far, timeline
 from pinglake.workspace import materialize
 
+# The summaries are the last latency but one, the median of the last three, and these means.
 _MEAN_SPANS = (5, 15, 60)
+_FEATURES = 2 + len(_MEAN_SPANS)
 
 
 def forecast_cases(metrics: DataFrame) -> DataFrame:
@@ -54,11 +54,7 @@ def forecast_cases(metrics: DataFrame) -> DataFrame:
 
 def fit_forecast(cases: DataFrame) -> LinearModel:
     """Fit on `forecast_cases`. Without any, the model predicts no change."""
-    if cases.isEmpty():
-        return LinearModel()
-    training = cases.select(array_to_vector("features").alias("features"), "label")
-    fitted = LinearRegression(solver="normal", regParam=0.001).fit(training)
-    return LinearModel(fitted.intercept, tuple(fitted.coefficients))
+    return fit_ridge(cases, _FEATURES)
 
 
 def latency_forecast(metrics: DataFrame, test_from: datetime) -> DataFrame:

@@ -1,8 +1,10 @@
-"""Fitted linear models as plain numbers, which score rows without leaving generated code."""
+"""Linear models as plain numbers, which score rows without leaving generated code."""
 
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
-from pyspark.sql import Column
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,5 +17,24 @@ class LinearModel:
 
     def score(self, features: str) -> Column:
         """The model's value for an array column of features."""
-        terms = (F.col(features)[index] * float(weight) for index, weight in enumerate(self.weights))
+        terms = (F.col(features)[at] * float(weight) for at, weight in enumerate(self.weights))
         return sum(terms, F.lit(float(self.intercept)))
+
+
+def fit_ridge(cases: DataFrame, width: int, penalty: float = 0.001) -> LinearModel:
+    """Least squares for ``label`` from ``width`` ``features``, in one pass over the cases.
+
+    Spark reduces the cases to their sums of products, and only those are solved locally.
+    ``penalty`` is relative to each feature's scale. Without cases, all weights are 0.
+    """
+    terms = [F.lit(1.0), *(F.col("features")[at] for at in range(width)), F.col("label")]
+    pairs = list(combinations_with_replacement(range(len(terms)), 2))
+    sums = cases.agg(*(F.sum(terms[row] * terms[column]) for row, column in pairs)).first()
+
+    products = np.zeros((len(terms), len(terms)))
+    for (row, column), total in zip(pairs, sums, strict=True):
+        products[row, column] = products[column, row] = total or 0.0
+    gram, with_label = products[:-1, :-1], products[:-1, -1]
+    solution, *_ = np.linalg.lstsq(gram + penalty * np.diag(np.diag(gram)), with_label, rcond=None)
+    intercept, *weights = solution.tolist()
+    return LinearModel(intercept, tuple(weights))

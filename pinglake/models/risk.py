@@ -13,16 +13,18 @@ from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pinglake.functions.health import is_clean
+from pinglake.functions.aggregates import sum_where
+from pinglake.functions.health import has_errors, is_clean
 from pinglake.models.linear import LinearModel
-from pinglake.operators.minutes import minute_states, so_far, timeline, trailing
-from pinglake.operators.outages import with_onset
+from pinglake.operators.minutes import per_minute, so_far, timeline, trailing_sum
 from pinglake.workspace import materialize
 
 HORIZON_MINUTES = 5
 
 # A new endpoint is assumed to have failed once in this many minutes.
 _PRIOR_MINUTES = 50
+# For training, features are rounded to multiples of this.
+_FEATURE_STEP = 0.1
 
 
 def risk_cases(metrics: DataFrame, horizon_minutes: int = HORIZON_MINUTES) -> DataFrame:
@@ -30,34 +32,50 @@ def risk_cases(metrics: DataFrame, horizon_minutes: int = HORIZON_MINUTES) -> Da
 
     ``features`` use nothing after the case's own minute.
     """
-    minutes = minute_states(
+    minutes = per_minute(
         metrics,
+        F.bool_or(has_errors()).alias("down"),
         F.asinh(F.avg(F.when(is_clean(), F.col("avg_latency")))).alias("level"),
         F.max("total_pings").alias("pings"),
     )
-    went_down = F.bool_or("down").over(timeline().rangeBetween(1, horizon_minutes))
+    down, minute = F.col("down"), F.col("minute")
+    was_down = F.lag(F.when(down, minute)).over(timeline()).eqNullSafe(minute - 1)
+    went_down = F.bool_or(down).over(timeline().rangeBetween(1, horizon_minutes))
     features = F.array(*map(F.zeroifnull, _warning_signs()))
     return (
-        with_onset(minutes)
+        minutes.withColumn("onset", (down & ~was_down).cast("int"))
         .withColumns({"went_down": went_down, "features": features})
-        .where(~F.col("down") & F.col("went_down").isNotNull())
+        .where(~down & F.col("went_down").isNotNull())
         .select("url", "start_time", "went_down", "features")
     )
 
 
 def fit_risk(cases: DataFrame) -> LinearModel:
-    """Fit log-odds on `risk_cases`. Unless both outcomes occur, every case gets the base rate."""
-    failures, total = cases.agg(F.count_if("went_down"), F.count("*")).first()
-    if failures in (0, total):
-        return LinearModel(math.log((failures + 1) / (total - failures + 1)))
-    training = cases.select(
-        array_to_vector("features").alias("features"), F.col("went_down").cast("int").alias("label")
+    """Fit log-odds on `risk_cases`. Unless both outcomes occur, every case gets the base rate.
+
+    Cases with nearly the same features become one weighted row, so the optimizer's many passes
+    read a table that hardly grows with the fleet.
+    """
+    signs = len(_warning_signs())
+    rounded = (F.rint(F.col("features")[at] / _FEATURE_STEP) * _FEATURE_STEP for at in range(signs))
+    kinds = materialize(
+        cases.groupBy("went_down", F.array(*rounded).alias("features")).agg(
+            F.count("*").alias("cases")
+        )
+    )
+    went_down = F.col("went_down")
+    failed, lasted = kinds.agg(sum_where(went_down, "cases"), sum_where(~went_down, "cases")).first()
+    if not (failed and lasted):
+        return LinearModel(math.log((failed + 1) / (lasted + 1)))
+
+    training = kinds.withColumns(
+        {"features": array_to_vector("features"), "label": went_down.cast("int")}
     )
     # A warning sign may not lower the risk, which keeps a short history from teaching nonsense.
-    signs = len(_warning_signs())
     floor = Matrices.dense(1, signs, [0.0] * signs)
-    estimator = LogisticRegression(regParam=0.001, tol=1e-4, lowerBoundsOnCoefficients=floor)
-    fitted = estimator.fit(training)
+    fitted = LogisticRegression(
+        weightCol="cases", regParam=0.001, tol=1e-4, lowerBoundsOnCoefficients=floor
+    ).fit(training)
     return LinearModel(fitted.intercept, tuple(fitted.coefficients))
 
 
@@ -74,17 +92,22 @@ def outage_risk(
 
 
 def _warning_signs() -> list[Column]:
-    usual = F.avg("level").over(timeline().rangeBetween(-60, -1))
+    level = F.col("level")
+    measured = level.isNotNull().cast("int")
+    # The mean level of the hour before this minute.
+    usual = F.try_divide(
+        trailing_sum(level, 61) - F.zeroifnull(level), trailing_sum(measured, 61) - measured
+    )
 
-    def rise(level: Column) -> Column:
-        return F.least(F.greatest(level - usual, F.lit(0.0)), F.lit(1.0))
+    def rise(recent: Column) -> Column:
+        return F.least(F.greatest(recent - usual, F.lit(0.0)), F.lit(1.0))
 
-    outages, observed = F.count_if("onset").over(so_far()), F.count("*").over(so_far())
+    outages, observed = F.sum("onset").over(so_far()), F.count("*").over(so_far())
     return [
-        rise(F.col("level")),
-        rise(F.min("level").over(trailing(2))),
-        F.log1p(F.count_if("onset").over(trailing(15))),
-        F.log1p(F.count_if("onset").over(trailing(60))),
+        rise(level),
+        rise(F.min(level).over(timeline().rangeBetween(-1, 0))),
+        F.log1p(trailing_sum("onset", 15)),
+        F.log1p(trailing_sum("onset", 60)),
         F.log((outages + 1) / (observed + _PRIOR_MINUTES)),
         F.log1p("pings"),
     ]

@@ -26,24 +26,28 @@ def smoothed_latency(metrics: DataFrame, alpha: float = 0.1) -> DataFrame:
         raise ValueError(f"alpha must lie strictly between 0 and 1, not {alpha}")
     stretch_minutes = min(DAY // MINUTE, math.floor(math.log(_LEAST_DECAY, 1 - alpha)))
 
-    running = Window.unboundedPreceding, Window.currentRow
-    in_stretch = Window.partitionBy("url", "stretch").orderBy("minute").rowsBetween(*running)
-    step = alpha * (F.col("latency_ms") - F.col("origin")) / F.col("decay")
+    in_stretch = Window.partitionBy("url", "stretch").orderBy("start_time")
+    running = in_stretch.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    pull = F.sum(alpha * (F.col("latency_ms") - F.col("origin")) / F.col("decay")).over(running)
+    # Both uses of the points need the same rows and columns, so Spark shuffles them only once.
     points = (
-        clean_latencies(metrics)
+        clean_latencies(metrics.where(F.col("start_time").isNotNull()))
         .withColumn("stretch", F.floor(F.col("minute") / stretch_minutes))
-        .withColumn("origin", F.first("latency_ms").over(in_stretch))
-        .withColumn("decay", F.pow(1 - alpha, F.row_number().over(in_stretch)))
-        .withColumn("terms", F.struct("origin", "decay", F.sum(step).over(in_stretch).alias("pull")))
+        .withColumns(
+            {
+                "origin": F.first("latency_ms").over(running),
+                "decay": F.pow(1 - alpha, F.row_number().over(in_stretch)),
+                "is_last": F.lead("start_time").over(in_stretch).isNull(),
+            }
+        )
+        .withColumn("terms", F.struct("origin", "decay", pull.alias("pull")))
     )
 
     in_order = Window.partitionBy("url").orderBy("stretch")
     earlier = F.collect_list("terms").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     first_latency = F.first("terms.origin").over(in_order)
-    starting_levels = (
-        points.groupBy("url", "stretch")
-        .agg(F.max_by("terms", "minute").alias("terms"))
-        .select("url", "stretch", F.aggregate(earlier, first_latency, _advance).alias("level"))
+    starting_levels = points.where("is_last").select(
+        "url", "stretch", F.aggregate(earlier, first_latency, _advance).alias("level")
     )
     smoothed = _advance(F.col("level"), F.col("terms")).alias("smoothed_ms")
     return points.join(starting_levels, ["url", "stretch"]).select(

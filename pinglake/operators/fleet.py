@@ -6,18 +6,12 @@ from pyspark.sql import functions as F
 from pinglake.distributed.joins import join_null_safe
 from pinglake.distributed.ranking import top_rows
 from pinglake.functions.aggregates import latency_from_totals, latency_totals, mean_uptime_pct, sums
+from pinglake.functions.bits import without_bits
 from pinglake.functions.columns import is_finite
-from pinglake.functions.health import (
-    SLOW,
-    STATUSES,
-    has_errors,
-    host_of,
-    is_clean,
-    severity,
-    uptime_pct,
-)
+from pinglake.functions.health import has_errors, host_of, is_clean, is_slow, uptime_pct
 from pinglake.functions.times import HOUR, MONITOR_ZONE, floor_time, local_hour, utc_date
-from pinglake.operators.minutes import minute_states, with_url
+from pinglake.operators.minutes import with_url
+from pinglake.operators.spells import hour_masks
 
 # The levels of a cube over date and url, in the order of Spark's grouping ids.
 _REPORT_LEVELS = ["day_url", "day", "url", "all"]
@@ -32,7 +26,7 @@ def daily_uptime_report(metrics: DataFrame) -> DataFrame:
     totals = {
         "windows": F.count("*"),
         "down_windows": F.count_if(has_errors()),
-        "slow_windows": F.count_if(severity(has_errors()) == STATUSES.index(SLOW)),
+        "slow_windows": F.count_if(~has_errors() & is_slow()),
         "uptime_sum": F.sum(uptime_pct()),
         "uptime_count": F.count(uptime_pct()),
         "pings": F.sum("total_pings"),
@@ -114,23 +108,25 @@ def local_hour_profile(metrics: DataFrame, zone: str = MONITOR_ZONE) -> DataFram
 
 
 def host_health(metrics: DataFrame) -> DataFrame:
-    """Uptime per host, and the minutes in which some and in which all of its endpoints were down."""
+    """Uptime per host, and the minutes in which some and in which all of its urls were down."""
     host = host_of().alias("host")
-    counts = sums("total_pings", "error_count")
     urls = with_url(metrics).select("url").distinct()
     endpoints = urls.groupBy(host).agg(F.count("*").alias("endpoints"))
+
+    counts = sums("total_pings", "error_count")
+    seen, any_up = F.bit_or("seen"), F.bit_or(without_bits("seen", "down"))
+    minutes = {
+        "minutes": seen,
+        "any_down_minutes": F.bit_or("down"),
+        "all_down_minutes": without_bits(seen, any_up),
+    }
+    uptime = uptime_pct(F.sum("total_pings"), F.sum("error_count")).alias("uptime_pct")
     health = (
-        minute_states(metrics, *counts)
-        .groupBy(host, "start_time")
-        .agg(*counts, F.bool_or("down").alias("any_down"), F.bool_and("down").alias("all_down"))
+        hour_masks(metrics, *counts)
+        .groupBy(host, "hour_start")
+        .agg(*counts, *(F.bit_count(mask).alias(name) for name, mask in minutes.items()))
         .groupBy("host")
-        .agg(
-            *counts,
-            uptime_pct(F.sum("total_pings"), F.sum("error_count")).alias("uptime_pct"),
-            F.count("*").alias("minutes"),
-            F.count_if("any_down").alias("any_down_minutes"),
-            F.count_if("all_down").alias("all_down_minutes"),
-        )
+        .agg(*counts, uptime, *sums(*minutes))
     )
     return join_null_safe(endpoints, health, ["host"])
 

@@ -11,8 +11,8 @@ from pinglake.functions.health import (
     FULL_UPTIME_PCT,
     SLOW_MS,
     STATUSES,
-    severity,
-    status_name,
+    health_status,
+    is_slow,
     uptime_pct,
 )
 
@@ -31,7 +31,7 @@ def with_status(
     DOWN and exactly 300 ms is still OK.
     """
     down = F.col("uptime_pct") < min_uptime
-    return with_uptime(metrics).withColumn("status", status_name(severity(down, slow_ms)))
+    return with_uptime(metrics).withColumn("status", health_status(down, is_slow(slow_ms)))
 
 
 def with_latency_label(judged: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pinglake.distributed.joins import Lookup
 from pinglake.distributed.ranking import numbered
 from pinglake.functions.aggregates import sum_where, sums
 from pinglake.functions.times import minutes_between
@@ -20,7 +19,7 @@ def whole_files(files: DataFrame) -> DataFrame:
 
 def windows_in(metrics: DataFrame, files: DataFrame) -> DataFrame:
     """The windows that lie in the listed files."""
-    return Lookup(files.select("file_id"), ["file_id"]).attach_to(metrics)
+    return metrics.join(files, "file_id", "left_semi")
 
 
 def lake_file_audit(files: DataFrame, metrics: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pinglake.distributed.joins import Lookup
-from pinglake.distributed.quantiles import exact_quantiles
+from pinglake.distributed.quantiles import exact_quantiles, median_and_deviation
 from pinglake.functions.health import SLOW_MS, is_answered, is_clean
 from pinglake.functions.times import HOUR, floor_time
 from pinglake.operators.minutes import with_url
@@ -38,17 +38,15 @@ def latency_outliers(pings: DataFrame, min_score: float = 10) -> DataFrame:
     A url whose deviation is 0 has no scale to measure by and gives no rows.
     """
     answered = with_url(pings).where(is_answered()).select("url", "timestamp", "latency_ms")
-    excess = F.col("latency_ms") - F.col("median_ms")
-
-    def answered_with(per_url: DataFrame) -> DataFrame:
-        return Lookup(materialize(per_url), ["url"]).attach_to(answered)
-
-    medians = exact_quantiles(answered, ["url"], "latency_ms", {"median_ms": 0.5})
-    distances = answered_with(medians).withColumn("distance", F.abs(excess))
-    median = F.max("median_ms").alias("median_ms")
-    scales = exact_quantiles(distances, ["url"], "distance", {"mad_ms": 0.5}, [median])
-    scored = answered_with(scales).withColumn("score", F.try_divide(excess, "mad_ms"))
-    return scored.where(F.col("score") > min_score + _SCORE_MARGIN)
+    scales = median_and_deviation(answered, ["url"], "latency_ms").withColumnsRenamed(
+        {"median": "median_ms", "deviation": "mad_ms"}
+    )
+    return (
+        Lookup(materialize(scales), ["url"])
+        .attach_to(answered)
+        .withColumn("score", F.try_divide(F.col("latency_ms") - F.col("median_ms"), "mad_ms"))
+        .where(F.col("score") > min_score + _SCORE_MARGIN)
+    )
 
 
 def latency_baselines(metrics: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Each endpoint's history as one row per minute: the base of every job that walks through time.
+"""Each endpoint's figures as one row per minute: the base of trailing sums and latency models.
 
 Collapsing to minutes combines on the map side, so a hot url's rows never meet in one task. What is
 left is bounded by the calendar, at 1,440 rows per url and day however much traffic the url has,
@@ -10,7 +10,8 @@ Windows without a url belong to no endpoint and are left out.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pinglake.functions.health import has_errors, is_clean, severity
+from pinglake.functions.columns import ColumnOrName
+from pinglake.functions.health import is_clean
 from pinglake.functions.times import MINUTE, period_number
 
 
@@ -20,17 +21,11 @@ def with_url(rows: DataFrame) -> DataFrame:
 
 
 def per_minute(metrics: DataFrame, *aggregates: Column) -> DataFrame:
-    """The aggregates for each ``url`` and ``start_time``, also numbered since 1970 in ``minute``."""
+    """The aggregates per ``url`` and ``start_time``, also numbered since 1970 in ``minute``."""
     minutes = with_url(metrics).groupBy("url", "start_time").agg(*aggregates)
     return minutes.withColumn("minute", period_number("start_time", MINUTE))
 
 
-def minute_states(metrics: DataFrame, *aggregates: Column) -> DataFrame:
-    """`per_minute` with ``down``, whether any row had errors, and the rows' worst ``severity``."""
-    down = F.bool_or(has_errors()).alias("down")
-    return per_minute(metrics, down, F.max(severity(has_errors())).alias("severity"), *aggregates)
-
-
 def clean_latencies(metrics: DataFrame) -> DataFrame:
     """Each url's ``latency_ms`` per minute, from windows without errors; others are skipped."""
     return per_minute(metrics.where(is_clean()), F.avg("avg_latency").alias("latency_ms"))
@@ -46,6 +41,11 @@ def so_far() -> WindowSpec:
     return timeline().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def trailing(minutes: int) -> WindowSpec:
-    """The last ``minutes`` by the clock, the current one included. Gaps leave fewer rows."""
-    return timeline().rangeBetween(1 - minutes, 0)
+def trailing_sum(amount: ColumnOrName, minutes: int) -> Column:
+    """The sum over a url's last ``minutes`` by the clock, the current one included.
+
+    Spark adds a sliding frame up anew for every row. The difference of two running sums costs the
+    same for any length, and is exact for counts.
+    """
+    too_old = timeline().rangeBetween(Window.unboundedPreceding, -minutes)
+    return F.sum(amount).over(so_far()) - F.coalesce(F.sum(amount).over(too_old), F.lit(0))

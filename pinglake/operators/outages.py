@@ -7,15 +7,17 @@ ends it, since nothing is known about that minute.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pinglake.distributed.joins import Lookup
 from pinglake.distributed.sequences import with_preceding
 from pinglake.functions.aggregates import sum_where
-from pinglake.functions.health import is_clean, is_error
-from pinglake.functions.times import MINUTE, add_seconds
-from pinglake.operators.minutes import minute_states, so_far, timeline
+from pinglake.functions.health import has_errors, is_clean, is_error
+from pinglake.functions.times import HOUR, add_minutes, minutes_between, period_number
+from pinglake.operators.spells import in_turn, spells
+from pinglake.workspace import materialize
 
 
 def outage_episodes(metrics: DataFrame) -> DataFrame:
-    """One row per outage. Its ``ending`` is ``recovered``, a monitoring ``gap``, or still ``open``."""
+    """One row per outage. Its ``ending`` is ``recovered``, a monitoring ``gap``, or ``open``."""
     next_seen = F.col("next_seen")
     ending = (
         F.when(next_seen.isNull(), "open")
@@ -23,27 +25,32 @@ def outage_episodes(metrics: DataFrame) -> DataFrame:
         .otherwise("gap")
     )
     return (
-        _minutes_with_outage(metrics)
-        .withColumn("next_seen", F.lead("start_time").over(timeline()))
+        _spells_with_outage(metrics)
+        .withColumn("next_seen", F.lead("start_time").over(in_turn()))
         .where("down")
         .groupBy("url", "outage")
         .agg(
             F.min("start_time").alias("started_at"),
-            add_seconds(F.max("start_time"), MINUTE).alias("ended_at"),
-            F.count("*").alias("minutes"),
-            F.max_by(next_seen, "minute").alias("next_seen"),
+            F.max("end_time").alias("ended_at"),
+            F.sum("minutes").alias("minutes"),
+            F.max_by(next_seen, "start_time").alias("next_seen"),
         )
         .select("url", "started_at", "ended_at", "minutes", ending.alias("ending"))
     )
 
 
+def outage_times(metrics: DataFrame) -> DataFrame:
+    """Each outage's start and length alone, for which the healthy windows need not be read."""
+    return outage_episodes(metrics.where(has_errors())).select("url", "started_at", "minutes")
+
+
 def reliability_summary(metrics: DataFrame) -> DataFrame:
     """Per endpoint: its outages, mean time to recover and mean time between failures."""
     down, up_minutes = F.col("down"), F.col("observed_minutes") - F.col("down_minutes")
     return (
-        _minutes_with_outage(metrics)
+        _spells_with_outage(metrics)
         .groupBy("url", "outage", "down")
-        .agg(F.count("*").alias("minutes"))
+        .agg(F.sum("minutes").alias("minutes"))
         .groupBy("url")
         .agg(
             F.sum("minutes").alias("observed_minutes"),
@@ -56,38 +63,39 @@ def reliability_summary(metrics: DataFrame) -> DataFrame:
     )
 
 
-def with_onset(minutes: DataFrame) -> DataFrame:
-    """Add ``onset`` to `minute_states`: whether an outage begins in that minute."""
-    last_down = F.lag(F.when(F.col("down"), F.col("minute"))).over(timeline())
-    return minutes.withColumn("onset", F.col("down") & ~last_down.eqNullSafe(F.col("minute") - 1))
-
-
 def latency_before_outage(
     metrics: DataFrame, lead_minutes: int = 5, base_minutes: int = 60
 ) -> DataFrame:
     """For each outage, the latency in the minutes just before it against that of the time before.
 
-    A ``slowdown`` well above 1 marks a failure that announced itself.
+    A ``slowdown`` well above 1 marks a failure that announced itself. Each outage is filed under
+    the hours that it looks back on, which turns the range join into one on url and hour.
     """
-    minutes = minute_states(
-        metrics,
-        F.count_if(is_clean()).alias("clean_windows"),
-        F.sum(F.when(is_clean(), F.col("avg_latency"))).alias("clean_sum"),
+    earliest, latest = (
+        period_number(add_minutes("started_at", -back), HOUR) for back in (base_minutes, 1)
     )
-    periods = {
-        "lead": timeline().rangeBetween(-lead_minutes, -1),
-        "base": timeline().rangeBetween(-base_minutes, -lead_minutes - 1),
-    }
-    figures = {}
-    for name, period in periods.items():
-        windows = F.sum("clean_windows").over(period)
-        figures[f"{name}_windows"] = F.coalesce(windows, F.lit(0))
-        figures[f"{name}_ms"] = F.try_divide(F.sum("clean_sum").over(period), windows)
+    hours = F.explode(F.sequence(earliest, latest)).alias("hour")
+    outages = materialize(outage_times(metrics).select("url", "started_at", hours))
+    clean = metrics.where(is_clean()).select(
+        "url", "start_time", "avg_latency", period_number("start_time", HOUR).alias("hour")
+    )
+
+    age = minutes_between("start_time", "started_at")
+    lead = F.when(age.between(1, lead_minutes), F.col("avg_latency"))
+    base = F.when(age.between(lead_minutes + 1, base_minutes), F.col("avg_latency"))
     return (
-        with_onset(minutes)
-        .withColumns(figures)
-        .where("onset")
-        .select("url", F.col("start_time").alias("started_at"), *figures)
+        Lookup(outages, ["url", "hour"])
+        .attach_to(clean)
+        .where(age.between(1, base_minutes))
+        # An outage that no clean window precedes still gets its row.
+        .unionByName(outages, allowMissingColumns=True)
+        .groupBy("url", "started_at")
+        .agg(
+            F.count(lead).alias("lead_windows"),
+            F.avg(lead).alias("lead_ms"),
+            F.count(base).alias("base_windows"),
+            F.avg(base).alias("base_ms"),
+        )
         .withColumn("slowdown", F.try_divide("lead_ms", "base_ms"))
     )
 
@@ -118,8 +126,9 @@ def failure_streaks(pings: DataFrame, min_failures: int = 3) -> DataFrame:
     )
 
 
-def _minutes_with_outage(metrics: DataFrame) -> DataFrame:
-    """`minute_states` with ``outage``, a number that the down minutes of one outage share."""
-    # The clock and the count of down minutes advance in step for exactly as long as an outage lasts.
-    outage = F.col("minute") - F.count_if("down").over(so_far())
-    return minute_states(metrics).withColumn("outage", F.when(F.col("down"), outage))
+def _spells_with_outage(metrics: DataFrame) -> DataFrame:
+    """`spells` with ``outage``, a value that the down spells of one outage share."""
+    # The clock and the sum of down minutes advance in step for exactly as long as an outage lasts.
+    down_so_far = F.sum(F.when(F.col("down"), F.col("minutes"))).over(in_turn())
+    outage = F.when(F.col("down"), add_minutes("end_time", -down_so_far))
+    return spells(metrics).withColumn("outage", outage)

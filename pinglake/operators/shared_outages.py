@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from pinglake.distributed.components import connected_components
 from pinglake.distributed.joins import Lookup
 from pinglake.distributed.ranking import numbered
+from pinglake.functions.bits import MASK_BITS, set_bits, single_bit, without_bits
 from pinglake.operators.minutes import with_url
-from pinglake.operators.outages import outage_episodes
+from pinglake.operators.outages import outage_times
 from pinglake.workspace import materialize, stage
 
-_MASK_BITS = 64
-
 
 def shared_outage_groups(
     metrics: DataFrame, min_minutes: int = 3, wide_above: int = 256
@@ -30,7 +29,7 @@ def shared_outage_groups(
     the cost but not the result.
     """
     histories = (
-        outage_episodes(metrics)
+        outage_times(metrics)
         .where(F.col("minutes") >= min_minutes)
         .groupBy("url")
         .agg(F.collect_list(F.struct("started_at", "minutes")).alias("outages"))
@@ -65,38 +64,42 @@ def shared_outage_groups(
 
 def _links(hits: DataFrame, wide_above: int) -> tuple[DataFrame, DataFrame]:
     """Each node's number of ``links``, and masks of nodes that are all ``linked`` to some node."""
-    offset = F.col("node") % _MASK_BITS
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), offset.cast("int"))
+    offset = F.col("node") % MASK_BITS
     masks = hits.groupBy("outage", (F.col("node") - offset).alias("base")).agg(
-        F.bit_or(bit).alias("mask")
+        F.bit_or(single_bit(offset)).alias("mask")
     )
-    wide = hits.groupBy("outage").agg((F.count("*") > wide_above).alias("wide")).where("wide")
-    hits = stage(Lookup(wide, ["outage"]).attach_to(hits, "left"))
-    cohort_of, cohort_hits = _cohorts(hits.where("wide"))
+    widths = hits.groupBy("outage").agg((F.count("*") > wide_above).alias("wide"))
+    wide = Lookup(widths.where("wide"), ["outage"])
+    if wide.is_empty:
+        link_masks = materialize(_linked(_overlaps(hits, "node", masks), "node", F.col("twice")))
+        found = link_masks.select("node", F.bit_count("linked").alias("found"))
+    else:
+        found, link_masks = _links_by_cohort(stage(wide.attach_to(hits, "left")), masks)
+    # Every node has two outages in common with itself.
+    return found.groupBy("node").agg((F.sum("found") - 1).alias("links")), link_masks
 
+
+def _links_by_cohort(hits: DataFrame, masks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Counts of the links ``found`` for each node, and their masks, given some ``wide`` outages."""
+    cohort_of, cohort_hits = _cohorts(hits.where("wide"))
     shared = stage(_overlaps(cohort_hits, "cohort", masks))
-    own = _overlaps(hits.where(F.col("wide").isNull()), "node", masks)
-    by_cohort = shared.toDF("cohort", "base", "wide_once", "wide_twice")
+    by_cohort = shared.withColumnsRenamed({"once": "wide_once", "twice": "wide_twice"})
+
+    own = _overlaps(hits.where(F.col("wide").isNull()), "node", masks).join(cohort_of, "node", "left")
+    both = Lookup(by_cohort, ["cohort", "base"]).attach_to(own, "left").fillna(0)
     # What a node's narrow outages add to the links that it has through its cohort.
-    added = (
-        F.col("twice")
-        .bitwiseOR(F.col("once").bitwiseAND(F.col("wide_once")))
-        .bitwiseAND(F.bitwise_not("wide_twice"))
-    )
-    own_links = materialize(
-        Lookup(by_cohort, ["cohort", "base"])
-        .attach_to(own.join(cohort_of, "node", "left"), "left")
-        .fillna(0, ["wide_once", "wide_twice"])
-        .select("node", "base", added.alias("linked"))
-    )
+    one_of_each = F.col("once").bitwiseAND(F.col("wide_once"))
+    added = without_bits(F.col("twice").bitwiseOR(one_of_each), "wide_twice")
+    own_links = materialize(_linked(both, "node", added))
 
     per_cohort = shared.groupBy("cohort").agg(F.sum(F.bit_count("twice")).alias("found"))
     found = Lookup(per_cohort, ["cohort"]).attach_to(cohort_of).select("node", "found")
     found = found.unionByName(own_links.select("node", F.bit_count("linked").alias("found")))
-    # Every node has two outages in common with itself.
-    counts = found.groupBy("node").agg((F.sum("found") - 1).alias("links"))
-    cohort_links = shared.select("cohort", "base", "twice").toDF(*own_links.columns)
-    return counts, own_links.union(cohort_links).where(F.col("linked") != 0)
+    return found, own_links.union(_linked(shared, "cohort", F.col("twice")))
+
+
+def _linked(overlaps: DataFrame, owner: str, mask: Column) -> DataFrame:
+    return overlaps.where(mask != 0).select(F.col(owner).alias("node"), "base", mask.alias("linked"))
 
 
 def _cohorts(wide_hits: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -128,6 +131,4 @@ def _edges(link_masks: DataFrame) -> DataFrame:
 
 
 def _linked_nodes() -> Column:
-    offsets = F.sequence(F.lit(0), F.lit(_MASK_BITS - 1))
-    present = F.filter(offsets, lambda offset: F.getbit("linked", offset) == 1)
-    return F.transform(present, lambda offset: F.col("base") + offset)
+    return F.transform(set_bits("linked"), lambda offset: F.col("base") + offset)

@@ -17,6 +17,8 @@ LATENCY_SUMMARIES = record(
     url=StringType(), hour_start=TimestampType(), bins=MapType(DoubleType(), LongType())
 )
 
+# The rank error of a KLL sketch is about this number divided by its size.
+_KLL_SIZE_TIMES_ERROR = 3
 # HyperLogLog with 2**14 registers has a standard error of 0.8%.
 _HLL_BITS = 14
 # A frequent-items sketch miscounts by at most 3.5 / counters of the total.
@@ -26,19 +28,16 @@ _COUNTERS_PER_SOURCE = 32
 def approx_latency_percentiles(pings: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Percentiles of the answered pings per url, and under a null url for the whole fleet.
 
-    Each estimate is a real latency whose rank is off by about ``rank_error`` of the group at most.
+    They come from KLL sketches (Karnin, Lang and Liberty, FOCS 2016). Each estimate is a real
+    latency, and in 99 cases of 100 its rank is off by less than ``rank_error`` of the group.
     """
-    accuracy = math.ceil(1 / rank_error)
-    estimates = F.percentile_approx("latency_ms", list(PERCENTILES.values()), accuracy)
-    return (
-        with_url(pings)
-        .where(is_answered())
-        .rollup("url")
-        .agg(
-            F.count("*").alias("answered"),
-            *(estimates[index].alias(name) for index, name in enumerate(PERCENTILES)),
-        )
+    sketch = F.kll_sketch_agg_double("latency_ms", math.ceil(_KLL_SIZE_TIMES_ERROR / rank_error))
+    estimates = (
+        F.kll_sketch_get_quantile_double(sketch, F.lit(fraction)).alias(name)
+        for name, fraction in PERCENTILES.items()
     )
+    answered = with_url(pings).where(is_answered())
+    return answered.rollup("url").agg(F.count("*").alias("answered"), *estimates)
 
 
 def latency_summaries(pings: DataFrame, relative_error: float = 0.01) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pinglake.distributed.quantiles import exact_quantiles
+from pinglake.distributed.quantiles import search_quantiles
 from pinglake.functions.columns import is_finite
 from pinglake.functions.display import format_metric
 from pinglake.functions.health import uptime_pct
@@ -37,7 +37,7 @@ def describe_metrics(metrics: DataFrame) -> DataFrame:
         F.min("value").alias("minimum"),
         F.max("value").alias("maximum"),
     ]
-    described = exact_quantiles(values, ["column_name"], "value", _QUARTILES, moments)
+    described = search_quantiles(values, ["column_name"], "value", _QUARTILES, moments)
     columns = metrics.sparkSession.range(1).select(F.explode(F.lit(names)).alias("column_name"))
     return columns.join(described, "column_name", "left").select(
         "column_name",

@@ -3,22 +3,22 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pinglake.functions.aggregates import sums
-from pinglake.functions.health import STATUSES, status_name, uptime_pct
-from pinglake.functions.times import DAY, HOUR, MINUTE, add_seconds, floor_time, period_number
-from pinglake.operators.minutes import minute_states, per_minute, so_far, timeline, trailing
+from pinglake.functions.aggregates import sum_where, sums
+from pinglake.functions.health import STATUSES, uptime_pct
+from pinglake.functions.times import DAY, HOUR, MINUTE, add_minutes, floor_time, minutes_between
+from pinglake.operators.minutes import per_minute, trailing_sum
+from pinglake.operators.spells import in_turn, spells
+
+_WHOLE_HISTORY = Window.unboundedPreceding, Window.unboundedFollowing
 
 
 def fleet_status_timeline(metrics: DataFrame) -> DataFrame:
     """For each minute, how many endpoints reported and how many were down, slow and healthy."""
-    counts = [
-        F.count_if(F.col("severity") == level).alias(status.lower())
-        for level, status in enumerate(STATUSES)
-    ]
+    counts = (F.count_if(F.col("status") == name).alias(name.lower()) for name in STATUSES[::-1])
     return (
-        minute_states(metrics)
-        .groupBy("start_time")
-        .agg(F.count("*").alias("endpoints"), *reversed(counts))
+        _with_each_minute(spells(metrics), "minutes")
+        .groupBy(add_minutes("start_time", F.col("elapsed")).alias("start_time"))
+        .agg(F.count("*").alias("endpoints"), *counts)
         .withColumn("down_pct", F.col("down") / F.col("endpoints") * 100)
     )
 
@@ -28,57 +28,54 @@ def displayed_status_timeline(metrics: DataFrame) -> DataFrame:
 
     A board keeps showing an endpoint's last status for as long as no new window comes.
     """
-    after_last = metrics.agg(period_number(F.max("start_time"), MINUTE) + 1).scalar()
-    replaced_in = F.coalesce(F.lead("minute").over(timeline()), after_last)
-    # A long silence is unrolled a day at a time, which bounds the size of each sequence.
-    step, first_age, last_age = DAY // MINUTE, F.col("first_age"), F.col("last_age")
-    ages = F.sequence(first_age, F.least(first_age + step - 1, last_age))
-    return (
-        minute_states(metrics)
-        .withColumn("last_age", replaced_in - F.col("minute") - 1)
-        .withColumn("first_age", F.explode(F.sequence(F.lit(0), last_age, F.lit(step))))
-        .withColumn("age_minutes", F.explode(ages))
-        .select(
-            "url",
-            add_seconds("start_time", F.col("age_minutes") * MINUTE).alias("start_time"),
-            status_name("severity").alias("status"),
-            "age_minutes",
-        )
+    lake_end = metrics.agg(add_minutes(F.max("start_time"), 1)).scalar()
+    replaced_at = F.coalesce(F.lead("start_time").over(in_turn()), lake_end)
+    shown = spells(metrics).withColumn("shown_minutes", minutes_between("start_time", replaced_at))
+    elapsed = F.col("elapsed")
+    return _with_each_minute(shown, "shown_minutes").select(
+        "url",
+        add_minutes("start_time", elapsed).alias("start_time"),
+        "status",
+        F.greatest(elapsed - (F.col("minutes") - 1), F.lit(0)).alias("age_minutes"),
     )
 
 
 def status_history(metrics: DataFrame) -> DataFrame:
-    """One row per spell of an endpoint in one state. Gaps in monitoring change no state."""
-    changed = ~F.col("severity").eqNullSafe(F.lag("severity").over(timeline()))
-    spells = (
-        minute_states(metrics)
-        .withColumn("changed", changed)
-        .withColumn("spell", F.count_if("changed").over(so_far()))
-        .groupBy("url", "spell", "severity")
-        .agg(F.min("start_time").alias("valid_from"), F.count("*").alias("observed_minutes"))
-        .withColumn("status", status_name("severity"))
-    )
-    in_order = Window.partitionBy("url").orderBy("spell")
-    return spells.select(
-        "url",
-        "valid_from",
-        F.lead("valid_from").over(in_order).alias("valid_to"),
-        "status",
-        F.lag("status").over(in_order).alias("previous_status"),
-        "observed_minutes",
+    """One row for each time that an endpoint entered a state. Gaps in monitoring change none."""
+    observed_so_far = F.sum("minutes").over(in_turn())
+    observed_in_all = F.sum("minutes").over(in_turn().rowsBetween(*_WHOLE_HISTORY))
+    remaining = F.col("remaining")
+    return (
+        spells(metrics)
+        .withColumns(
+            {
+                "previous_status": F.lag("status").over(in_turn()),
+                "remaining": observed_in_all - observed_so_far + F.col("minutes"),
+            }
+        )
+        .where(~F.col("status").eqNullSafe(F.col("previous_status")))
+        .select(
+            "url",
+            F.col("start_time").alias("valid_from"),
+            F.lead("start_time").over(in_turn()).alias("valid_to"),
+            "status",
+            "previous_status",
+            (remaining - F.lead(remaining, default=0).over(in_turn())).alias("observed_minutes"),
+        )
     )
 
 
 def flapping_endpoints(metrics: DataFrame, min_switches: int = 4) -> DataFrame:
     """The hours in which a url switched between down and up at least ``min_switches`` times."""
+    down = F.col("down")
     return (
-        minute_states(metrics)
-        .withColumn("switched", F.col("down") != F.lag("down").over(timeline()))
+        spells(metrics)
+        .withColumn("switched", down != F.lag(down).over(in_turn()))
         .groupBy("url", floor_time("start_time", HOUR).alias("hour_start"))
         .agg(
             F.count_if("switched").alias("switches"),
-            F.count("*").alias("observed_minutes"),
-            F.count_if("down").alias("down_minutes"),
+            F.sum("minutes").alias("observed_minutes"),
+            sum_where(down, "minutes").alias("down_minutes"),
         )
         .where(F.col("switches") >= min_switches)
     )
@@ -86,13 +83,14 @@ def flapping_endpoints(metrics: DataFrame, min_switches: int = 4) -> DataFrame:
 
 def monitoring_gaps(metrics: DataFrame) -> DataFrame:
     """The stretches between a url's windows that have none, and its state on either side."""
-    gaps = minute_states(metrics).select(
+    next_start = F.lead("start_time").over(in_turn())
+    gaps = spells(metrics).select(
         "url",
-        add_seconds("start_time", MINUTE).alias("gap_start"),
-        F.lead("start_time").over(timeline()).alias("gap_end"),
-        (F.lead("minute").over(timeline()) - F.col("minute") - 1).alias("missing_minutes"),
+        F.col("end_time").alias("gap_start"),
+        next_start.alias("gap_end"),
+        minutes_between("end_time", next_start).alias("missing_minutes"),
         F.col("down").alias("down_before"),
-        F.lead("down").over(timeline()).alias("down_after"),
+        F.lead("down").over(in_turn()).alias("down_after"),
     )
     return gaps.where(F.col("missing_minutes") > 0)
 
@@ -103,7 +101,7 @@ def rolling_uptime_burn(metrics: DataFrame, error_budget: float = 0.001) -> Data
     ``error_budget`` is the share of pings that may fail. A rate of 1 uses it up exactly.
     """
     totals = {
-        f"{name}_{minutes}m": F.sum(column).over(trailing(minutes))
+        f"{name}_{minutes}m": trailing_sum(column, minutes)
         for minutes in (60, 5)
         for name, column in (("pings", "total_pings"), ("errors", "error_count"))
     }
@@ -120,3 +118,14 @@ def rolling_uptime_burn(metrics: DataFrame, error_budget: float = 0.001) -> Data
             (F.try_divide("errors_60m", "pings_60m") * (1 / error_budget)).alias("burn_rate"),
         )
     )
+
+
+def _with_each_minute(rows: DataFrame, length: str) -> DataFrame:
+    """Repeat each row ``length`` times, counting the minutes ``elapsed`` from 0."""
+    # A long silence is unrolled a day at a time, which bounds the size of each sequence.
+    step, first, last = DAY // MINUTE, F.col("_first"), F.col(length) - 1
+    return (
+        rows.withColumn("_first", F.explode(F.sequence(F.lit(0), last, F.lit(step))))
+        .withColumn("elapsed", F.explode(F.sequence(first, F.least(first + step - 1, last))))
+        .drop("_first")
+    )

@@ -9,7 +9,7 @@ from pinglake.maintenance import backfill, compaction, retention
 from pinglake.maintenance.rollups import HourlyRollup
 from pinglake.operators.lake_audit import whole_files, windows_in
 from pinglake.operators.recent import chronological
-from pinglake.sources.lakes import scan, write_parquet
+from pinglake.sources.lakes import scan, with_event_date, write_parquet
 from pinglake.sources.tables import read_table
 from pinglake.workspace import new_run_folder
 
@@ -63,7 +63,7 @@ def expire_raw_pings(
     lake = compaction.dated_ping_table(spark, f"{root}/raw")
     archive = retention.archive_table(spark, f"{root}/archive")
     if not lake.exists():
-        lake.append(compaction.with_event_date(read_table(spark, data_dir, "pings"), "timestamp"))
+        lake.append(with_event_date(read_table(spark, data_dir, "pings"), "timestamp"))
     retention.expire_pings(lake, archive, cutoff)
     return retention.hourly_history(lake, archive)
 

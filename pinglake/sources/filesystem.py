@@ -22,6 +22,11 @@ class Entry:
         return self.path.rsplit("/", 1)[-1]
 
 
+def draft_beside(path: str) -> str:
+    """An unused path in the same folder, which readers ignore because of its leading underscore."""
+    return f"{path.rsplit('/', 1)[0]}/_draft-{uuid.uuid4().hex}"
+
+
 class FileSystem:
     """The Hadoop file system that serves ``location``, with the session's credentials."""
 
@@ -79,7 +84,7 @@ class FileSystem:
 
     def create_text(self, path: str, text: str) -> None:
         """Create a small UTF-8 file that appears whole or not at all, and replaces nothing."""
-        draft = f"{path.rsplit('/', 1)[0]}/_draft-{uuid.uuid4().hex}"
+        draft = draft_beside(path)
         with closing(self.hadoop.create(self.hadoop_path(draft), False)) as stream:
             stream.write(text.encode())
         self.move(draft, path)

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from pinglake.functions.times import HOUR, period_number, utc_date
 from pinglake.schemas import METRICS, PINGS, record
 from pinglake.session import PARQUET_SETTINGS, scoped_settings
-from pinglake.sources.filesystem import FileSystem
+from pinglake.sources.filesystem import FileSystem, draft_beside
 
 _SKIP_DAMAGED = {"ignoreCorruptFiles": "true", "ignoreMissingFiles": "true"}
 # The error class under which Spark reports a file that a scan could not read.
@@ -33,6 +34,30 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
         rows.write.parquet(path, partitionBy=list(partition_by))
 
 
+def write_once(rows: DataFrame, path: str) -> None:
+    """Write a Parquet folder that appears whole or not at all, unless it is there already."""
+    files = FileSystem(rows.sparkSession, path)
+    if not files.exists(path):
+        draft = draft_beside(path)
+        write_parquet(rows, draft)
+        files.move(draft, path)
+
+
+def with_event_date(rows: DataFrame, instant: str) -> DataFrame:
+    """Add ``event_date``, the UTC date of the column ``instant``."""
+    return rows.withColumn("event_date", utc_date(instant))
+
+
+def gathered_by_hour(rows: DataFrame, instant: str) -> DataFrame:
+    """Bring each hour's rows together, so that a write by date makes few and large files.
+
+    Spark merges small hours and splits large ones between tasks. Rows that come straight from a
+    lake are close to time order already, and need none of this.
+    """
+    hourly = rows.withColumn("_hour", period_number(instant, HOUR))
+    return hourly.hint("rebalance", "_hour").drop("_hour")
+
+
 def scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The declared columns of a Parquet folder; no rows if nothing has been written there yet.
 

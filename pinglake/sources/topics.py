@@ -4,7 +4,6 @@ Both kinds publish a table with a binary ``value`` column, and are read in the s
 `pinglake.schemas.MESSAGES`.
 """
 
-import uuid
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from pinglake.schemas import MESSAGES, record
-from pinglake.sources.filesystem import FileSystem
+from pinglake.sources.filesystem import FileSystem, draft_beside
 from pinglake.sources.lakes import scan, write_parquet
 
 EARLIEST, LATEST = START_POSITIONS = ("earliest", "latest")
@@ -110,8 +109,7 @@ class FolderTopic(Topic):
         self.schema = schema
 
     def publish(self, messages: DataFrame) -> None:
-        # Readers ignore names with a leading underscore, so the delivery appears all at once.
-        draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
+        draft = draft_beside(f"{self.path}/{DELIVERY}")
         write_parquet(messages, draft)
         self.publish_folder(messages.sparkSession, draft)
 

@@ -137,9 +137,7 @@ class VersionedTable:
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"{WRITE_ID}={uuid.uuid4().hex}"
         partition_by = [self.partition_by] if self.partition_by else []
-        # Rebalancing merges small partitions into few files and splits large ones between tasks.
-        balanced = rows.select(*self.schema.names).hint("rebalance", *partition_by)
-        write_parquet(balanced, f"{self.path}/{write}", partition_by)
+        write_parquet(rows.select(*self.schema.names), f"{self.path}/{write}", partition_by)
         folders = self._folders_of(write)
         self._own_folders.update(folders)
         return folders

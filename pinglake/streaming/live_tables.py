@@ -6,10 +6,10 @@ reduced to its changed keys first, and only the partitions that hold them are re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StringType, TimestampType
+from pyspark.sql.types import IntegerType, LongType, StringType, TimestampType
 
 from pinglake.functions.aggregates import merged_totals
-from pinglake.functions.times import utc_date
+from pinglake.functions.times import HOUR, period_number
 from pinglake.operators.health import with_status
 from pinglake.operators.metrics import WINDOW_KEY, WINDOW_LENGTH, metrics_from_totals, window_totals
 from pinglake.operators.recent import recent_windows
@@ -17,30 +17,34 @@ from pinglake.schemas import METRICS, TOTALS, record
 from pinglake.sources.versioned import VersionedTable
 from pinglake.workspace import cached
 
+# ``event_hour`` counts hours since 1970.
 _WINDOW_TOTALS = record(
     TOTALS,
     start_time=TimestampType(),
     end_time=TimestampType(),
     url=StringType(),
-    event_date=DateType(),
+    event_hour=LongType(),
 )
 
 
 class LiveMetrics:
-    """Windows that are published at once and corrected as late pings arrive."""
+    """Windows that are published at once and corrected as late pings arrive.
+
+    The table is partitioned by hour, so a batch costs the same however long the history grows.
+    """
 
     def __init__(self, spark: SparkSession, path: str, duration: str = WINDOW_LENGTH) -> None:
-        self.table = VersionedTable(spark, path, _WINDOW_TOTALS, partition_by="event_date")
+        self.table = VersionedTable(spark, path, _WINDOW_TOTALS, partition_by="event_hour")
         self.duration = duration
 
     def apply(self, pings: DataFrame, batch_id: int) -> None:
         """Add a batch of pings to their windows, unless that batch is already in the table."""
-        totals = window_totals(pings, self.duration)
-        with cached(totals.withColumn("event_date", utc_date("start_time"))) as changes:
+        hour = period_number("start_time", HOUR)
+        with cached(window_totals(pings, self.duration).withColumn("event_hour", hour)) as changes:
 
             def add_changes(stored: DataFrame) -> DataFrame:
-                grouped = stored.unionByName(changes).groupBy(*WINDOW_KEY, "end_time", "event_date")
-                return grouped.agg(*merged_totals())
+                grouped = stored.unionByName(changes).groupBy(*WINDOW_KEY, "end_time", "event_hour")
+                return grouped.agg(*merged_totals()).hint("rebalance", "event_hour")
 
             self.table.rewrite(changes, add_changes, batch_id)
 
@@ -60,8 +64,13 @@ class HealthBoard:
     def apply(self, metrics: DataFrame, batch_id: int) -> None:
         """Upsert the urls of a batch. An older window never replaces a newer one."""
         bucket = F.pmod(F.hash("url"), F.lit(self.buckets))
-        with cached(_newest(metrics.select(*METRICS.names)).withColumn("bucket", bucket)) as changes:
-            self.table.rewrite(changes, lambda old: _newest(old.unionByName(changes)), batch_id)
+        newest = _newest(metrics.select(*METRICS.names))
+        with cached(newest.withColumn("bucket", bucket)) as changes:
+
+            def take_newer(stored: DataFrame) -> DataFrame:
+                return _newest(stored.unionByName(changes)).hint("rebalance", "bucket")
+
+            self.table.rewrite(changes, take_newer, batch_id)
 
     def read(self) -> DataFrame:
         """Each url's newest window with its uptime and status."""

@@ -6,10 +6,10 @@ from types import MappingProxyType
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pinglake.functions.times import utc_date
 from pinglake.schemas import METRICS, PINGS
 from pinglake.session import PARQUET_SETTINGS, scoped_settings, unless_set
 from pinglake.sources.filesystem import FileSystem
+from pinglake.sources.lakes import with_event_date
 
 # Arguments for ``DataStreamWriter.trigger``, such as ``{"processingTime": "30 seconds"}``.
 Trigger = Mapping[str, str | bool]
@@ -45,7 +45,7 @@ def parquet_sink(
 ) -> StreamingQuery:
     """Append each row exactly once, in ``event_date`` partitions if ``date_of`` names a column."""
     if date_of:
-        rows = rows.withColumn("event_date", utc_date(date_of))
+        rows = with_event_date(rows, date_of)
     writer = rows.writeStream.format("parquet").option("path", path)
     return _start(rows, writer.partitionBy("event_date") if date_of else writer, checkpoint, trigger)
 

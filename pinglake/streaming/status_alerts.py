@@ -1,16 +1,17 @@
 """Alerts on changes of health status, from a stream of windows.
 
 Each url's state lives in a table rather than in a per-key state function. That way a batch is first
-collapsed to one row per url and minute on the map side, and a hot url's rows never meet in one task.
+reduced to spells on the map side, and a hot url's rows never meet in one task.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampType
 
-from pinglake.functions.health import OK, status_name
-from pinglake.operators.minutes import minute_states, timeline
+from pinglake.functions.health import OK
+from pinglake.operators.spells import in_turn, spells
 from pinglake.schemas import record
+from pinglake.sources.lakes import scan, write_once
 from pinglake.sources.versioned import VersionedTable
 from pinglake.workspace import cached
 
@@ -21,9 +22,9 @@ ALERTS = record(
     previous_status=StringType(),
     previous_since=TimestampType(),
 )
-# A url's status as of the last minute seen, and the time of its last alert.
+# The end of a url's last window, its status then, and the time of its last alert.
 _STATES = record(
-    url=StringType(), last_seen=TimestampType(), last_status=StringType(), since=TimestampType()
+    url=StringType(), seen_until=TimestampType(), last_status=StringType(), since=TimestampType()
 )
 
 
@@ -35,38 +36,40 @@ class StatusAlerts:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.alerts = VersionedTable(spark, f"{path}/alerts", ALERTS)
         self.states = VersionedTable(spark, f"{path}/states", _STATES)
+        self._spark = spark
+        self._alerts = f"{path}/alerts"
 
     def apply(self, metrics: DataFrame, batch_id: int) -> None:
         """Append a batch's alerts and then advance the states; a replay skips what is done."""
         states = self.states.read()
-        with cached(_transitions(states, metrics)) as minutes:
-            self.alerts.append(minutes.where("changed"), batch_id)
-            self.states.overwrite(_advance(states, minutes), batch_id)
+        with cached(_transitions(states, metrics)) as transitions:
+            alerts = transitions.where("changed").select(*ALERTS.names)
+            write_once(alerts, f"{self._alerts}/batch={batch_id}")
+            self.states.overwrite(_advance(states, transitions), batch_id)
 
     def read(self) -> DataFrame:
         """Every alert: the new status, the one before it and when that had been announced."""
-        return self.alerts.read()
+        return scan(self._spark, self._alerts, ALERTS)
 
 
 def _transitions(states: DataFrame, metrics: DataFrame) -> DataFrame:
-    """Each new minute with the url's state just before it, and whether it ``changed`` that."""
-    previous_status = F.coalesce(F.lag("status").over(timeline()), "last_status", F.lit(OK))
-    earlier = timeline().rowsBetween(Window.unboundedPreceding, -1)
+    """Each new spell with the url's state just before it, and whether it ``changed`` that."""
+    previous_status = F.coalesce(F.lag("status").over(in_turn()), "last_status", F.lit(OK))
+    earlier = in_turn().rowsBetween(Window.unboundedPreceding, -1)
     last_alert = F.max(F.when(F.col("changed"), F.col("start_time"))).over(earlier)
     return (
-        states.join(minute_states(metrics), "url", "right")
-        .where(F.col("last_seen").isNull() | (F.col("start_time") > F.col("last_seen")))
-        .withColumn("status", status_name("severity"))
+        states.join(spells(metrics), "url", "right")
+        .withColumn("start_time", F.greatest("start_time", "seen_until"))
+        .where(F.col("start_time") < F.col("end_time"))
         .withColumn("previous_status", previous_status)
         .withColumn("changed", F.col("status") != F.col("previous_status"))
         .withColumn("previous_since", F.coalesce(last_alert, "since"))
     )
 
 
-def _advance(states: DataFrame, minutes: DataFrame) -> DataFrame:
+def _advance(states: DataFrame, transitions: DataFrame) -> DataFrame:
     since = F.when(F.col("changed"), F.col("start_time")).otherwise(F.col("previous_since"))
-    reached = minutes.select("url", "start_time", "status", since)
-    latest = F.max_by(F.struct(*_STATES.names), "last_seen").alias("state")
-    return states.union(reached).groupBy("url").agg(latest).select("state.*")
+    reached = transitions.select("url", "end_time", "status", since).toDF(*_STATES.names)
+    latest = F.max_by(F.struct(*_STATES.names), "seen_until").alias("state")
+    return states.unionByName(reached).groupBy("url").agg(latest).select("state.*")
