@@ -59,7 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("settings", nargs="*", metavar="name=value", help="the job's settings")
     run.add_argument("--show", type=int, default=60, metavar="ROWS", help="how many rows to show")
     destination = run.add_mutually_exclusive_group()
-    destination.add_argument("--save", metavar="PATH", help="write all rows to a new Parquet folder")
+    destination.add_argument("--save", metavar="PATH", help="write all rows to a new folder")
     destination.add_argument("--every", type=int, help="show again after this many seconds")
     run.set_defaults(command=_run, fail=run.error)
 

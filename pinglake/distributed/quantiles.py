@@ -31,7 +31,7 @@ def exact_quantiles(
     aggregates: Sequence[Column] = (),
     interpolate: bool = True,
 ) -> DataFrame:
-    """One row per group, with ``aggregates`` of ``value`` and a quantile for each of ``fractions``."""
+    """One row per group, with ``aggregates`` of ``value`` and its quantiles at ``fractions``."""
 
     def sort(part: DataFrame) -> DataFrame:
         quantiles = {name: _of_sorted("_sorted", p, interpolate) for name, p in fractions.items()}
@@ -45,7 +45,7 @@ def exact_quantiles(
 
 
 def median_and_deviation(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each group's ``median``, and as its ``deviation`` the median distance of its values from it."""
+    """Each group's ``median``, and as its ``deviation`` its values' median distance from that."""
     median = F.col("median")
 
     def sort(part: DataFrame) -> DataFrame:

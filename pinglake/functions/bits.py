@@ -24,6 +24,12 @@ def set_bits(mask: ColumnOrName) -> Column:
     return F.filter(offsets, lambda offset: has_bit(mask, offset))
 
 
+def next_bit_above(mask: ColumnOrName, offset: ColumnOrName) -> Column:
+    """The offset of the first set bit above that one. There must be one, below bit 63."""
+    above = without_bits(mask, single_bit(as_column(offset) + 1) - 1)
+    return F.bit_count(without_bits(above - 1, above))
+
+
 def changed_bits(mask: ColumnOrName) -> Column:
     """The bits that differ from the one below them: where a run starts, and just past its end."""
     return as_column(mask).bitwiseXOR(F.shiftleft(mask, 1))

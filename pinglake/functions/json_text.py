@@ -1,9 +1,9 @@
 """Strict reading of JSON objects whose members may have any type.
 
 `parse_object` is the fast way, for objects that fit a schema. Any other object has to be read with
-its members as text, which would make ``200`` and ``"200"`` look alike. So string values are *tagged*
-with a leading space first. No other JSON value starts with one, and the functions that take a
-``tagged`` value use it to recover the type.
+its members as text, which would make ``200`` and ``"200"`` look alike. So string values are
+*tagged* with a leading space first. No other JSON value starts with one, and the functions that
+take a ``tagged`` value use it to recover the type.
 
 The ``parse_`` functions reject trailing text, which Spark's parser would ignore. Give their results
 columns of their own, so that each text is parsed once.

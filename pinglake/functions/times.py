@@ -58,6 +58,11 @@ def utc_date(instant: ColumnOrName) -> Column:
     return F.date_from_unix_date(period_number(instant, DAY).cast("int"))
 
 
+def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
+    """Seconds from one instant to another, with their fraction."""
+    return (F.unix_micros(later) - F.unix_micros(earlier)) / MICROS_PER_SECOND
+
+
 def minutes_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """Whole minutes from one instant to another."""
     micros = F.unix_micros(later) - F.unix_micros(earlier)

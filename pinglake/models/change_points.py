@@ -1,18 +1,29 @@
 """Lasting shifts in an endpoint's latency level, found by binary segmentation.
 
-With running sums in place, what a cut saves follows from one point and its segment's two ends. So
-each pass scores every cut of every open segment of the whole fleet in one join and one aggregation.
-A cut must save a fixed share of its series' cost, which bounds the number of passes by the inverse
-of that share.
+With running sums in place, what a cut saves follows from one point and its segment's two ends. An
+ordinary url is segmented in one task. A crowded one is never gathered in memory: each pass scores
+every cut of its open segments in one join and one aggregation. A cut must save a fixed share of
+the series' cost, which bounds the number of passes by the inverse of that share.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, TimestampType
 
+from pinglake.distributed.crowding import by_key_size
+from pinglake.distributed.in_task import solve_per_key
 from pinglake.distributed.joins import Lookup
+from pinglake.functions.display import round_metric
 from pinglake.operators.minutes import clean_latencies, so_far, timeline
+from pinglake.schemas import record
 from pinglake.workspace import materialize
 
+_SEGMENTS = record(
+    first_time=TimestampType(), last_time=TimestampType(), minutes=LongType(), mean_ms=DoubleType()
+)
 # Savings that agree to this many digits are a tie, whatever the rounding of the running sums.
 _TIE_DIGITS = 10
 
@@ -23,13 +34,52 @@ def latency_change_points(
     """Each url's latency history as segments of steady level.
 
     A segment costs its sum of squared deviations. It is cut where that saves most, at the earliest
-    such place, as long as both sides keep ``min_minutes`` values and the saving exceeds both
-    ``min_saving`` and ``min_share`` of the whole series' cost.
+    such place, as long as both sides keep ``min_minutes`` values and the saving exceeds the *bar*:
+    both ``min_saving`` and ``min_share`` of the whole series' cost.
     """
+    rules = {"min_minutes": min_minutes, "min_share": min_share, "min_saving": min_saving}
+
+    def in_task(windows: DataFrame) -> DataFrame:
+        series = clean_latencies(windows).drop("minute")
+        return solve_per_key(series, "url", _segment_series, _SEGMENTS, **rules)
+
+    def in_passes(windows: DataFrame) -> DataFrame:
+        return _segment_in_passes(clean_latencies(windows), **rules)
+
+    return by_key_size(metrics, ["url"], small=in_task, crowded=in_passes)
+
+
+def _segment_series(
+    start_time: np.ndarray,
+    latency_ms: np.ndarray,
+    min_minutes: int,
+    min_share: float,
+    min_saving: float,
+) -> Iterator[tuple]:
+    order = np.argsort(start_time)
+    times, series = start_time[order], latency_ms[order]
+    bar = max(series.var() * len(series) * min_share, min_saving)
+
+    pending = [(0, len(series))]
+    while pending:
+        start, end = pending.pop()
+        count, mean = end - start, series[start:end].mean()
+        left = np.arange(min_minutes, count - min_minutes + 1)
+        excess = np.cumsum(series[start:end] - mean)[left - 1]
+        merits = np.round(excess**2 * count / (left * (count - left)) / bar, _TIE_DIGITS)
+        if merits.max(initial=0) > 1:
+            cut = start + int(left[merits.argmax()])
+            pending += [(start, cut), (cut, end)]
+        else:
+            yield times[start].item(), times[end - 1].item(), count, mean
+
+
+def _segment_in_passes(
+    series: DataFrame, min_minutes: int, min_share: float, min_saving: float
+) -> DataFrame:
     # Sums are taken from each url's first latency, which keeps them small and precise.
     points = materialize(
-        clean_latencies(metrics)
-        .withColumn("origin", F.first("latency_ms").over(so_far()))
+        series.withColumn("origin", F.first("latency_ms").over(so_far()))
         .withColumn("index", F.row_number().over(timeline()).cast("long"))
         .withColumn("next_time", F.lead("start_time").over(timeline()))
         .withColumn("sum", F.sum(F.col("latency_ms") - F.col("origin")).over(so_far()))
@@ -54,7 +104,7 @@ def latency_change_points(
         segments = materialize(_split(segments, cuts))
 
     mean = F.col("origin") + F.col("total") / F.col("minutes")
-    return segments.select("url", "first_time", "last_time", "minutes", mean.alias("mean_ms"))
+    return segments.withColumn("mean_ms", mean).select("url", *_SEGMENTS.names)
 
 
 def _best_cuts(points: DataFrame, min_minutes: int) -> DataFrame:
@@ -64,10 +114,11 @@ def _best_cuts(points: DataFrame, min_minutes: int) -> DataFrame:
     left_total = F.col("sum") - F.col("sum_before")
     imbalance = left_total * count - total * left_count
     saving = F.try_divide(imbalance * imbalance / count, left_count * (count - left_count))
-    merit = F.rint(F.try_divide(saving, "bar") * 10**_TIE_DIGITS)
-    cut = F.struct(left_count.alias("minutes"), left_total.alias("total"), "start_time", "next_time")
+    merit = round_metric(F.try_divide(saving, "bar"), _TIE_DIGITS)
+    left = left_count.alias("minutes"), left_total.alias("total")
+    cut = F.struct(*left, "start_time", "next_time")
     return (
-        points.where(left_count.between(min_minutes, count - min_minutes) & (saving > F.col("bar")))
+        points.where(left_count.between(min_minutes, count - min_minutes) & (merit > 1))
         .groupBy("url", "index_before")
         .agg(F.max_by(cut, F.struct(merit, -left_count)).alias("cut"))
     )

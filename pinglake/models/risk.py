@@ -64,7 +64,8 @@ def fit_risk(cases: DataFrame) -> LinearModel:
         )
     )
     went_down = F.col("went_down")
-    failed, lasted = kinds.agg(sum_where(went_down, "cases"), sum_where(~went_down, "cases")).first()
+    outcomes = kinds.agg(sum_where(went_down, "cases"), sum_where(~went_down, "cases"))
+    failed, lasted = outcomes.first()
     if not (failed and lasted):
         return LinearModel(math.log((failed + 1) / (lasted + 1)))
 

@@ -29,9 +29,8 @@ def smoothed_latency(metrics: DataFrame, alpha: float = 0.1) -> DataFrame:
     in_stretch = Window.partitionBy("url", "stretch").orderBy("start_time")
     running = in_stretch.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     pull = F.sum(alpha * (F.col("latency_ms") - F.col("origin")) / F.col("decay")).over(running)
-    # Both uses of the points need the same rows and columns, so Spark shuffles them only once.
     points = (
-        clean_latencies(metrics.where(F.col("start_time").isNotNull()))
+        clean_latencies(metrics)
         .withColumn("stretch", F.floor(F.col("minute") / stretch_minutes))
         .withColumns(
             {
@@ -50,7 +49,8 @@ def smoothed_latency(metrics: DataFrame, alpha: float = 0.1) -> DataFrame:
         "url", "stretch", F.aggregate(earlier, first_latency, _advance).alias("level")
     )
     smoothed = _advance(F.col("level"), F.col("terms")).alias("smoothed_ms")
-    return points.join(starting_levels, ["url", "stretch"]).select(
+    # An inner join would add a filter to one use of the points, and the two could share no shuffle.
+    return points.join(starting_levels, ["url", "stretch"], "left").select(
         "url", "start_time", "latency_ms", smoothed
     )
 

@@ -1,37 +1,48 @@
 """A latency trend per endpoint that spikes cannot drag: a line fitted under the Huber loss.
 
-All endpoints are fitted at once. A pass joins a few trial lines per url to the windows and reduces
-them to sums, so no url's rows are ever gathered. The best trial proposes the next ones, and a url
-drops out once a lower bound proves its loss close enough to the least possible.
+The fit starts from least squares. Each pass tries a few steps and keeps the best, until a lower
+bound proves the loss close enough to the least possible. A residual's *pull* is the slope of its
+loss: the residual clipped to the threshold.
 
-During the fit, time is ``z``: centred and scaled per url, which keeps the equations well
-conditioned. A residual's *pull* is the slope of its loss, the residual clipped to the threshold.
+An ordinary url is fitted in one task. A crowded one is never gathered: each pass joins its trial
+lines to its windows and reduces them to sums.
 """
 
 import warnings
+from collections.abc import Iterator
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType
 
+from pinglake.distributed.crowding import by_key_size
+from pinglake.distributed.in_task import solve_per_key
 from pinglake.distributed.joins import Lookup
 from pinglake.functions.health import is_clean
 from pinglake.functions.times import DAY
 from pinglake.operators.minutes import with_url
-from pinglake.workspace import materialize
-
+from pinglake.schemas import record
+from pinglake.workspace import materialize, stage
+
+_TRENDS = record(
+    windows=LongType(),
+    latest_ms=DoubleType(),
+    slope_ms_per_day=DoubleType(),
+    mean_loss=DoubleType(),
+)
 # How much the outliers count towards the curvature of a step. At 1 the step is reweighted least
 # squares, which never raises the loss; near 0 it is Newton's, which is exact close to the optimum.
 _DAMPINGS = (1.0, 0.25, 0.03, 0.001)
 # A loss this small is a perfect fit up to rounding.
 _NEGLIGIBLE_LOSS = 1e-12
+# A handful of passes is usual. A fit that uses up all of them keeps its best line, with a warning.
+_MOST_PASSES = 200
+_UNPROVEN = f"A latency trend was not proven optimal in {_MOST_PASSES} passes"
 
 
 def robust_latency_trend(
-    metrics: DataFrame,
-    threshold_ms: float = 20,
-    min_minutes: int = 30,
-    tolerance: float = 0.0005,
-    max_passes: int = 200,
+    metrics: DataFrame, threshold_ms: float = 20, min_minutes: int = 30, tolerance: float = 0.0005
 ) -> DataFrame:
     """Per url, the fitted latency at its latest window and the drift per day.
 
@@ -41,12 +52,60 @@ def robust_latency_trend(
     """
     seconds = F.unix_seconds("start_time").alias("seconds")
     points = with_url(metrics).where(is_clean()).select("url", seconds, "avg_latency")
+    rules = {"threshold_ms": threshold_ms, "min_minutes": min_minutes, "tolerance": tolerance}
+    return by_key_size(
+        points,
+        ["url"],
+        small=lambda part: solve_per_key(part, "url", _fit_series, _TRENDS, **rules),
+        crowded=lambda part: _fit_in_passes(stage(part), **rules),
+    )
+
+
+def _fit_series(
+    seconds: np.ndarray,
+    avg_latency: np.ndarray,
+    threshold_ms: float,
+    min_minutes: int,
+    tolerance: float,
+) -> Iterator[tuple]:
+    if len(np.unique(seconds)) < min_minutes:
+        return
+    basis = np.stack([np.ones(len(seconds)), (seconds - seconds.max()) / DAY])
+    least_squares = np.linalg.pinv(basis)
+
+    def loss(line: np.ndarray) -> float:
+        residuals = avg_latency - line @ basis
+        pulls = residuals.clip(-threshold_ms, threshold_ms)
+        return pulls @ (residuals - pulls / 2) / len(pulls)
+
+    line = avg_latency @ least_squares
+    for _ in range(_MOST_PASSES):
+        residuals = avg_latency - line @ basis
+        weights = threshold_ms / np.maximum(np.abs(residuals), threshold_ms)
+        pulls = weights * residuals
+        # The bound of `_least_possible_loss`.
+        balanced = pulls - pulls @ least_squares @ basis
+        balanced /= max(np.abs(balanced).max() / threshold_ms, 1)
+        bound = balanced @ (residuals - balanced / 2) / len(pulls)
+        if (1 - tolerance) * loss(line) <= bound + _NEGLIGIBLE_LOSS:
+            break
+        damped = (np.where(weights < 1, damping * weights, 1) for damping in _DAMPINGS)
+        steps = (np.linalg.lstsq(basis * each @ basis.T, basis @ pulls)[0] for each in damped)
+        line = min((line + step for step in steps), key=loss)
+    else:
+        warnings.warn(_UNPROVEN, stacklevel=1)
+    yield len(seconds), *line, loss(line)
+
+
+def _fit_in_passes(
+    points: DataFrame, threshold_ms: float, min_minutes: int, tolerance: float
+) -> DataFrame:
     sums, trials = _trial_sums(threshold_ms), _next_trials()
     gap = F.col("mean_loss") - _least_possible_loss(threshold_ms)
     is_open = gap > tolerance * F.col("mean_loss") + _NEGLIGIBLE_LOSS
 
     fits = materialize(_least_squares(points, min_minutes))
-    for _ in range(max_passes):
+    for _ in range(_MOST_PASSES):
         unsettled = fits.where(F.col("trials").isNotNull()).select("url", "series", "trials")
         pending = Lookup(unsettled, ["url"])
         if pending.is_empty:
@@ -56,7 +115,7 @@ def robust_latency_trend(
         )
         fits = materialize(fits.where(F.col("trials").isNull()).unionByName(improved))
     else:
-        warnings.warn(f"Some trends were not proven optimal in {max_passes} passes", stacklevel=2)
+        warnings.warn(_UNPROVEN, stacklevel=1)
 
     series, line = F.col("series"), F.col("line")
     return fits.select(
@@ -69,6 +128,7 @@ def robust_latency_trend(
 
 
 def _z(seconds: Column) -> Column:
+    """Time centred and scaled per url, which keeps the sums well conditioned."""
     return (seconds - F.col("series.centre")) / F.col("series.spread")
 
 

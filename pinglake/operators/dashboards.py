@@ -16,7 +16,7 @@ from pinglake.schemas import METRICS
 
 
 def health_report(metrics: DataFrame, n: int = REPORT_WINDOWS) -> DataFrame:
-    """The last ``n`` windows, oldest first. The newest carries the status, judged before rounding."""
+    """The last ``n`` windows, oldest first. The newest has the status, judged before rounding."""
     judged = with_latency_label(with_status(last_windows(metrics, n)))
     is_newest = F.col("recency") == 1
     return round_figures(judged).select(

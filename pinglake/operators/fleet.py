@@ -32,9 +32,12 @@ def daily_uptime_report(metrics: DataFrame) -> DataFrame:
         "pings": F.sum("total_pings"),
         "errors": F.sum("error_count"),
     }
+    # Gives the fleet its row even when the lake is empty.
+    no_windows = metrics.sparkSession.range(1).select(*(F.lit(0).alias(name) for name in totals))
     return (
         metrics.groupBy(_event_date(), "url")
         .agg(*(total.alias(name) for name, total in totals.items()))
+        .unionByName(no_windows, allowMissingColumns=True)
         .cube("event_date", "url")
         .agg(F.grouping_id().cast("int").alias("pooled"), *sums(*totals))
         .select(
@@ -47,6 +50,7 @@ def daily_uptime_report(metrics: DataFrame) -> DataFrame:
             F.try_divide("uptime_sum", "uptime_count").alias("mean_uptime_pct"),
             uptime_pct("pings", "errors").alias("ping_uptime_pct"),
         )
+        .where((F.col("windows") > 0) | (F.col("level") == "all"))
     )
 
 

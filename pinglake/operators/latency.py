@@ -26,8 +26,9 @@ def latency_percentiles(pings: DataFrame, slow_ms: float = SLOW_MS) -> DataFrame
         F.max("latency_ms").alias("max_ms"),
         F.count_if(F.col("latency_ms") > slow_ms).alias("slow_pings"),
     ]
-    return exact_quantiles(hourly, ["url", "hour_start"], "latency_ms", PERCENTILES, figures).select(
-        "url", "hour_start", "answered", "mean_ms", *PERCENTILES, "max_ms", "slow_pings"
+    keys = ["url", "hour_start"]
+    return exact_quantiles(hourly, keys, "latency_ms", PERCENTILES, figures).select(
+        *keys, "answered", "mean_ms", *PERCENTILES, "max_ms", "slow_pings"
     )
 
 
@@ -56,7 +57,7 @@ def latency_baselines(metrics: DataFrame) -> DataFrame:
 
 
 def baseline_breaches(pings: DataFrame, baselines: DataFrame, factor: float = 4) -> DataFrame:
-    """The answered pings, of a table or a stream, that took over ``factor`` times their baseline."""
+    """The answered pings of a table or stream that took over ``factor`` times their baseline."""
     answered = pings.where(is_answered()).select("url", "timestamp", "latency_ms")
     return (
         Lookup(materialize(baselines), ["url"])

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pinglake.distributed.joins import Lookup
 from pinglake.distributed.sequences import with_preceding
 from pinglake.functions.aggregates import sums
-from pinglake.functions.health import is_error, uptime_pct
+from pinglake.functions.health import SUCCESS_CODE, is_error, uptime_pct
 from pinglake.functions.json_text import as_text, is_string, last_occurrences, parse_members
-from pinglake.functions.times import MICROS_PER_SECOND, minutes_between
+from pinglake.functions.times import MINUTE, minutes_between, period_number, seconds_between
 from pinglake.operators.probes import (
     CONNECTION_ERROR,
     READ_TIMEOUT,
@@ -15,6 +16,7 @@ from pinglake.operators.probes import (
     has_outcome,
     inspect_probes,
 )
+from pinglake.workspace import materialize, stage
 
 # Seconds that a monitor pauses after each request unless it is told otherwise.
 DEFAULT_SLEEP_S = 1
@@ -95,8 +97,7 @@ def probe_cadence(probes: DataFrame, starts: DataFrame) -> DataFrame:
             "paused_at": F.col("finished_at"),
         },
     )
-    micros = F.unix_micros("started_at") - F.unix_micros("paused_at")
-    pause = F.when(F.col("follows_probe"), micros / MICROS_PER_SECOND)
+    pause = F.when(F.col("follows_probe"), seconds_between("paused_at", "started_at"))
     stalls = F.count_if(pause > 2.0 * F.col("sleep_s"))
     return (
         in_context.where(is_probe)
@@ -110,6 +111,39 @@ def probe_cadence(probes: DataFrame, starts: DataFrame) -> DataFrame:
     )
 
 
+def monitor_disagreement(probes: DataFrame, quorum: int = 3) -> DataFrame:
+    """For urls that several monitors watch, how often each monitor stood against the majority.
+
+    A monitor fails a minute if any of its requests then got no status 200. Minutes are compared
+    when at least ``quorum`` monitors asked. Many ``lone_failures`` point to the monitor's own
+    network rather than to the service, yet they lower the url's uptime all the same.
+    """
+    keys = ["url", "minute"]
+    succeeded = has_outcome(RESPONSE) & F.col("status_code").eqNullSafe(SUCCESS_CODE)
+    votes = stage(
+        probes.withColumn("minute", period_number("finished_at", MINUTE))
+        .groupBy(*keys, "monitor_id")
+        .agg(F.bool_or(~succeeded).alias("failed"))
+    )
+    tallies = materialize(
+        votes.groupBy(*keys)
+        .agg(F.count("*").alias("voters"), F.count_if("failed").alias("failures"))
+        .where(F.col("voters") >= quorum)
+    )
+    failed, failing_share = F.col("failed"), F.col("failures") / F.col("voters")
+    return (
+        Lookup(tallies, keys)
+        .attach_to(votes)
+        .groupBy("url", "monitor_id")
+        .agg(
+            F.count("*").alias("compared_minutes"),
+            F.count_if(failed).alias("failed_minutes"),
+            F.count_if(failed & (failing_share < 0.5)).alias("lone_failures"),
+            F.count_if(~failed & (failing_share > 0.5)).alias("missed_failures"),
+        )
+    )
+
+
 def silent_endpoints(starts: DataFrame, metrics: DataFrame, grace_minutes: int = 5) -> DataFrame:
     """Every url that is watched as of the lake's newest window: live, silent or never seen."""
     now = metrics.agg(F.max("end_time")).scalar()

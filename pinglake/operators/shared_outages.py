@@ -85,7 +85,8 @@ def _links_by_cohort(hits: DataFrame, masks: DataFrame) -> tuple[DataFrame, Data
     shared = stage(_overlaps(cohort_hits, "cohort", masks))
     by_cohort = shared.withColumnsRenamed({"once": "wide_once", "twice": "wide_twice"})
 
-    own = _overlaps(hits.where(F.col("wide").isNull()), "node", masks).join(cohort_of, "node", "left")
+    narrow_hits = hits.where(F.col("wide").isNull())
+    own = _overlaps(narrow_hits, "node", masks).join(cohort_of, "node", "left")
     both = Lookup(by_cohort, ["cohort", "base"]).attach_to(own, "left").fillna(0)
     # What a node's narrow outages add to the links that it has through its cohort.
     one_of_each = F.col("once").bitwiseAND(F.col("wide_once"))
@@ -99,7 +100,7 @@ def _links_by_cohort(hits: DataFrame, masks: DataFrame) -> tuple[DataFrame, Data
 
 
 def _linked(overlaps: DataFrame, owner: str, mask: Column) -> DataFrame:
-    return overlaps.where(mask != 0).select(F.col(owner).alias("node"), "base", mask.alias("linked"))
+    return overlaps.where(mask != 0).select(owner, "base", mask).toDF("node", "base", "linked")
 
 
 def _cohorts(wide_hits: DataFrame) -> tuple[DataFrame, DataFrame]:

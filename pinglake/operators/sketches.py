@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, MapType, StringType, TimestampType
 
@@ -23,6 +23,8 @@ _KLL_SIZE_TIMES_ERROR = 3
 _HLL_BITS = 14
 # A frequent-items sketch miscounts by at most 3.5 / counters of the total.
 _COUNTERS_PER_SOURCE = 32
+# Sketches are merged for this many tasks at a time first, so no task merges those of a whole scan.
+_MERGE_FAN_IN = 1000
 
 
 def approx_latency_percentiles(pings: DataFrame, rank_error: float = 0.001) -> DataFrame:
@@ -31,17 +33,27 @@ def approx_latency_percentiles(pings: DataFrame, rank_error: float = 0.001) -> D
     They come from KLL sketches (Karnin, Lang and Liberty, FOCS 2016). Each estimate is a real
     latency, and in 99 cases of 100 its rank is off by less than ``rank_error`` of the group.
     """
-    sketch = F.kll_sketch_agg_double("latency_ms", math.ceil(_KLL_SIZE_TIMES_ERROR / rank_error))
+    size = math.ceil(_KLL_SIZE_TIMES_ERROR / rank_error)
+    merged = F.kll_merge_agg_double("sketch", size)
     estimates = (
-        F.kll_sketch_get_quantile_double(sketch, F.lit(fraction)).alias(name)
+        F.kll_sketch_get_quantile_double(merged, F.lit(fraction)).alias(name)
         for name, fraction in PERCENTILES.items()
     )
-    answered = with_url(pings).where(is_answered())
-    return answered.rollup("url").agg(F.count("*").alias("answered"), *estimates)
+    return (
+        with_url(pings)
+        .where(is_answered())
+        .groupBy("url", _merge_group())
+        .agg(
+            F.count("*").alias("answered"),
+            F.kll_sketch_agg_double("latency_ms", size).alias("sketch"),
+        )
+        .rollup("url")
+        .agg(F.sum("answered").alias("answered"), *estimates)
+    )
 
 
 def latency_summaries(pings: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """One histogram of answered latencies per url and hour, with bins of geometrically rising width.
+    """One histogram of answered latencies per url and hour, in bins of geometrically rising width.
 
     This is the DDSketch of Masson et al. (VLDB 2019). Every latency is within ``relative_error`` of
     its bin's value. The size depends only on the range of the latencies, never on their number: at
@@ -128,18 +140,21 @@ def frequent_error_sources(pings: DataFrame, min_share: float = 0.002) -> DataFr
     that. A count is off by at most a ninth of ``min_share`` of all errors.
     """
     sources = math.ceil(1 / min_share)
-    sketch = F.call_function(
-        "approx_top_k",
-        F.concat_ws(" ", "status_code", "url"),
-        F.lit(2 * sources),
-        F.lit(_COUNTERS_PER_SOURCE * sources),
-    )
+    counters = F.lit(_COUNTERS_PER_SOURCE * sources)
+    source = F.concat_ws(" ", "status_code", "url")
+    sketch = F.call_function("approx_top_k_accumulate", source, counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * sources))
     code_and_url = F.split("item", " ", 2)
     return (
         with_url(pings)
         .where(is_error())
-        .agg(sketch.alias("frequent"), F.count("*").alias("all_errors"))
-        .select(F.inline("frequent"), "all_errors")
+        .groupBy(_merge_group())
+        .agg(sketch.alias("sketch"), F.count("*").alias("errors"))
+        # A constant key, because without any there would be a row even when nothing can be merged.
+        .groupBy(F.lit("fleet"))
+        .agg(merged.alias("sketch"), F.sum("errors").alias("all_errors"))
+        .select(F.inline(frequent), "all_errors")
         .where(F.col("count") >= 0.75 * min_share * F.col("all_errors"))
         .select(
             code_and_url[1].alias("url"),
@@ -148,3 +163,7 @@ def frequent_error_sources(pings: DataFrame, min_share: float = 0.002) -> DataFr
             "all_errors",
         )
     )
+
+
+def _merge_group() -> Column:
+    return F.floor(F.spark_partition_id() / _MERGE_FAN_IN).alias("merge_group")

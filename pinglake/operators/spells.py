@@ -2,7 +2,7 @@
 
 An hour of a url packs into three masks with one bit per minute. Masks combine on the map side, so
 the shuffle carries one row per url and hour instead of sixty, and a hot url's windows never meet in
-one task. Health rarely changes, so jobs that walk through time then sort only a few spells per hour.
+one task. Health rarely changes, so jobs that walk through time sort only a few spells per hour.
 
 Windows must be one minute long. Those without a url belong to no endpoint and are left out.
 """
@@ -10,18 +10,20 @@ Windows must be one minute long. Those without a url belong to no endpoint and a
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pinglake.functions.bits import changed_bits, has_bit, set_bits, single_bit, without_bits
+from pinglake.functions.bits import changed_bits, has_bit, next_bit_above, single_bit, without_bits
 from pinglake.functions.health import has_errors, health_status, is_slow
 from pinglake.functions.times import HOUR, MINUTE, add_minutes, floor_time, period_number
 from pinglake.operators.minutes import with_url
 
+_HOUR_MINUTES = HOUR // MINUTE
+
 
 def hour_masks(metrics: DataFrame, *aggregates: Column) -> DataFrame:
     """Per ``url`` and ``hour_start``, the minutes that were ``seen``, ``down`` and ``slow``.
 
     A minute with several windows takes the worst of their states, so none is both down and slow.
     """
-    bit = single_bit(F.pmod(period_number("start_time", MINUTE), F.lit(HOUR // MINUTE)))
+    bit = single_bit(F.pmod(period_number("start_time", MINUTE), F.lit(_HOUR_MINUTES)))
     seen, down, slow = (
         F.bit_or(F.when(condition, bit).otherwise(0))
         for condition in (F.lit(True), has_errors(), is_slow())
@@ -37,12 +39,12 @@ def spells(metrics: DataFrame) -> DataFrame:
     A spell ends where the state changes, where windows are missing, and at every full hour.
     """
     changes = changed_bits("seen").bitwiseOR(changed_bits("down")).bitwiseOR(changed_bits("slow"))
-    first, after_last = F.col("offset"), F.get("offsets", F.col("index") + 1)
+    first, after_last = F.col("first"), next_bit_above("changes", "first")
     return (
         hour_masks(metrics)
-        .withColumn("offsets", set_bits(changes))
-        .select("*", F.posexplode_outer("offsets").alias("index", "offset"))
-        .where(has_bit("seen", first))
+        .withColumn("changes", changes)
+        .withColumn("first", F.explode(F.sequence(F.lit(0), F.lit(_HOUR_MINUTES - 1))))
+        .where(has_bit("changes", first) & has_bit("seen", first))
         .select(
             "url",
             add_minutes("hour_start", first).alias("start_time"),

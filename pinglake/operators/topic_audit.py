@@ -1,4 +1,4 @@
-"""Auditing the topic: lost records, changing messages and late arrivals."""
+"""Auditing the topic: lost records, changing messages, wrong clocks and late arrivals."""
 
 import math
 from collections.abc import Sequence
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pinglake.distributed.joins import Lookup
 from pinglake.distributed.sequences import with_preceding
 from pinglake.functions.json_text import json_type, last_occurrences, parse_members, utf8_text
-from pinglake.functions.times import MINUTE, add_seconds, floor_time, period_number
+from pinglake.functions.times import MINUTE, add_seconds, floor_time, period_number, seconds_between
 from pinglake.operators.wire import decode_pings
 from pinglake.schemas import PINGS
 from pinglake.workspace import materialize, stage
@@ -70,6 +70,29 @@ def wire_schema_drift(messages: DataFrame) -> DataFrame:
     )
 
 
+def clock_skew(messages: DataFrame, delay_s: int = MINUTE) -> DataFrame:
+    """Per url, how its pings' own times compare with the broker's clock when they arrived.
+
+    No ping can arrive before it was sent, so one that seems to is ``ahead``: its monitor's clock is
+    fast. All urls share one watermark, so a lead of over ``delay_s``, the allowed lateness, is
+    ``harmful``: it closes every url's current window early, and the metrics seem to freeze.
+    """
+    lead = seconds_between("received_at", "timestamp")
+    return (
+        decode_pings(messages, keep=["received_at"])
+        .dropna(subset="timestamp")
+        .groupBy("url")
+        .agg(
+            F.count("*").alias("total_pings"),
+            F.count_if(lead > 0).alias("ahead"),
+            F.count_if(lead > delay_s).alias("harmful"),
+            F.count_if(-lead > delay_s).alias("late"),
+            F.max(F.when(lead > 0, lead)).alias("max_lead_s"),
+            F.max(F.when(lead < 0, -lead)).alias("max_lag_s"),
+        )
+    )
+
+
 def lateness_by_delay(
     messages: DataFrame, delays_s: Sequence[int] = (0, 30, 60, 300, 900)
 ) -> DataFrame:

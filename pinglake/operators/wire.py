@@ -45,7 +45,7 @@ def published_members(messages: DataFrame) -> DataFrame:
 
 
 def validate_messages(messages: DataFrame) -> DataFrame:
-    """Add each message's ping and a ``reason``: its first fault, or null if a monitor could send it.
+    """Add each message's ping and a ``reason``: its first fault, or null if it has none.
 
     Lateness, repeats, extra members and a missing database status are no faults.
     """

@@ -22,6 +22,11 @@ def probe_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitors.probe_cadence(probes, read_table(spark, data_dir, "monitor_starts"))
 
 
+def monitor_disagreement(spark: SparkSession, data_dir: str, quorum: int = 3) -> DataFrame:
+    """Which monitors of a shared endpoint see failures that most of the others do not."""
+    return monitors.monitor_disagreement(read_table(spark, data_dir, "probes"), quorum)
+
+
 def silent_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every watched endpoint, marked where its displayed status is stale or absent."""
     starts = read_table(spark, data_dir, "monitor_starts")
@@ -38,6 +43,12 @@ def wire_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_audit.wire_schema_drift(read_table(spark, data_dir, "ping_messages", spread=True))
 
 
+def clock_skew(spark: SparkSession, data_dir: str, delay_s: int = 60) -> DataFrame:
+    """Whose pings are stamped ahead of the broker's clock, which closes all windows too early."""
+    messages = read_table(spark, data_dir, "ping_messages", spread=True)
+    return topic_audit.clock_skew(messages, delay_s)
+
+
 def lateness_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pings the metrics would lose at worst under each candidate lateness."""
     return topic_audit.lateness_by_delay(read_table(spark, data_dir, "ping_messages", spread=True))

@@ -65,6 +65,22 @@ SELECT monitor_id, run_started_at, sleep_s, count(*) AS probe_count, avg(pause)
 FROM paced GROUP BY monitor_id, run_started_at, sleep_s
 """
 
+MONITOR_DISAGREEMENT = f"""
+WITH votes AS (
+    SELECT url, monitor_id, date_trunc('minute', finished_at) AS minute,
+        bool_or(outcome <> 'response' OR status_code IS DISTINCT FROM 200) AS failed
+    FROM (SELECT {utc("finished_at")} FROM probes) GROUP BY ALL
+),
+compared AS (
+    SELECT *, sum(if(failed, 1, -1)) OVER together AS margin
+    FROM votes WINDOW together AS (PARTITION BY url, minute) QUALIFY count(*) OVER together >= 3
+)
+SELECT url, monitor_id, count(*) AS compared_minutes, count(*) FILTER (failed) AS failed_minutes,
+    count(*) FILTER (failed AND margin < 0) AS lone_failures,
+    count(*) FILTER (NOT failed AND margin > 0) AS missed_failures
+FROM compared GROUP BY url, monitor_id
+"""
+
 SILENT_ENDPOINTS = f"""
 WITH {_STARTS}, {STORED},
 watching AS (
@@ -106,6 +122,16 @@ SELECT name AS member_name,
 FROM members FULL JOIN expected USING (row_id, name) JOIN objects USING (row_id) GROUP BY ALL
 """
 
+CLOCK_SKEW = f"""
+WITH {DECODED}
+SELECT url, count(*) AS total_pings, count(*) FILTER (timestamp > received_at) AS ahead,
+    count(*) FILTER (timestamp > received_at + INTERVAL 1 MINUTE) AS harmful,
+    count(*) FILTER (timestamp < received_at - INTERVAL 1 MINUTE) AS late,
+    max(epoch(timestamp - received_at)) FILTER (timestamp > received_at) AS max_lead_s,
+    max(epoch(received_at - timestamp)) FILTER (timestamp < received_at) AS max_lag_s
+FROM decoded WHERE timestamp IS NOT NULL GROUP BY url
+"""
+
 LATENESS_BY_DELAY = f"""
 WITH {DECODED},
 marked AS (

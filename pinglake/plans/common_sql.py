@@ -58,8 +58,9 @@ stored AS (
 )"""
 
 READABLE = f"""{STORED},
-readable AS (SELECT stored.* FROM stored JOIN metric_files USING (file_id) WHERE file_state = 'whole')
-"""
+readable AS (
+    SELECT stored.* FROM stored JOIN metric_files USING (file_id) WHERE file_state = 'whole'
+)"""
 
 MINUTES = f"""{STORED},
 minutes AS (

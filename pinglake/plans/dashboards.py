@@ -1,7 +1,6 @@
-"""One refresh of each dashboard, straight from the folder of a live metrics lake.
+"""Reading straight from the folder of a live metrics lake, where a writer may be mid-file.
 
-A refresh reads only the newest files, so its cost does not grow with the history. A writer may be
-in the middle of one of them. A missing or empty folder gives no rows.
+A dashboard's refresh opens only the newest files. A missing or empty folder gives no rows.
 """
 
 import logging
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pinglake.operators.dashboards import dashboard_series, headline_figures, health_report
 from pinglake.schemas import METRICS
-from pinglake.sources.lakes import is_damaged_file_error, no_rows, recent_files_scan
+from pinglake.sources.lakes import is_damaged_file_error, no_rows, recent_files_scan, tolerant_scan
 from pinglake.workspace import materialize
 
 # How many of the newest files a refresh reads.
@@ -22,7 +21,9 @@ WEB_FILES = 50
 _log = logging.getLogger(__name__)
 
 
-def terminal_health_report(spark: SparkSession, lake: str, files: int = TERMINAL_FILES) -> DataFrame:
+def terminal_health_report(
+    spark: SparkSession, lake: str, files: int = TERMINAL_FILES
+) -> DataFrame:
     """The last ten windows and the current status; no rows if one of the files is unreadable.
 
     Dropping the refresh is safer than showing an older window's status as the current one.
@@ -44,3 +45,8 @@ def web_dashboard_kpis(spark: SparkSession, lake: str, files: int = WEB_FILES) -
 def web_dashboard_series(spark: SparkSession, lake: str, files: int = WEB_FILES) -> DataFrame:
     """The data behind both charts and the table of recent rows. Unreadable files are skipped."""
     return dashboard_series(recent_files_scan(spark, lake, files, skip_damaged=True))
+
+
+def tolerant_lake_scan(spark: SparkSession, lake: str) -> DataFrame:
+    """Every window of the lake, however old, with its file. Unreadable files are skipped."""
+    return tolerant_scan(spark, lake)

@@ -5,11 +5,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pinglake.maintenance import backfill, compaction, retention
+from pinglake.maintenance import backfill, compaction, export, retention
 from pinglake.maintenance.rollups import HourlyRollup
 from pinglake.operators.lake_audit import whole_files, windows_in
-from pinglake.operators.recent import chronological
-from pinglake.sources.lakes import scan, with_event_date, write_parquet
+from pinglake.sources.lakes import with_event_date
 from pinglake.sources.tables import read_table
 from pinglake.workspace import new_run_folder
 
@@ -18,10 +17,8 @@ def chronological_export(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Export the metrics history as numbered rows, in files whose name order is time order."""
-    path = output or new_run_folder(spark, "export")
-    history = chronological(read_table(spark, data_dir, "metric_windows"))
-    write_parquet(history, path)
-    return scan(spark, path, history.schema)
+    metrics = read_table(spark, data_dir, "metric_windows")
+    return export.export_history(metrics, output or new_run_folder(spark, "export"))
 
 
 def compact_metrics_lake(
@@ -74,7 +71,7 @@ def incremental_hourly_rollup(
     output: str | None = None,
     first_run_at: datetime = datetime(2024, 4, 6, 21, 35, tzinfo=UTC),
 ) -> DataFrame:
-    """Build an hourly table from the files of ``first_run_at``, then merge in only the newer ones."""
+    """Build an hourly table from the files of ``first_run_at``, then merge in the newer ones."""
     rollup = HourlyRollup(spark, output or new_run_folder(spark, "hourly"))
     metrics = read_table(spark, data_dir, "metric_windows")
     files = read_table(spark, data_dir, "metric_files")

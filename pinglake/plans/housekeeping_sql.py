@@ -28,8 +28,8 @@ QUALIFY row_number() OVER (PARTITION BY url, start_time ORDER BY {FULLEST_FIRST}
 RAW_COMPACTION_SUMMARY = f"""
 WITH {RAW}
 SELECT CAST(timestamp AS DATE) AS event_date, url, count(*) AS rows_before,
-    if(event_date IS NULL, count(*), count(DISTINCT (timestamp, status_code, latency_ms, db_status)))
-        AS rows_after,
+    if(event_date IS NULL, count(*),
+        count(DISTINCT (timestamp, status_code, latency_ms, db_status))) AS rows_after,
     min(timestamp) AS first_ping, max(timestamp) AS last_ping
 FROM raw GROUP BY event_date, url
 """

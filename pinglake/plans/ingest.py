@@ -28,7 +28,7 @@ def republish_raw_lake(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def decode_pings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of the topic as a typed ping, with the partition and offset that it came from."""
+    """Every record of the topic as a typed ping, with the partition and offset it came from."""
     messages = read_table(spark, data_dir, "ping_messages", spread=True)
     return wire.decode_pings(messages, keep=["partition_id", "record_offset"])
 

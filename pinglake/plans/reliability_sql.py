@@ -119,7 +119,8 @@ instants AS (
     WHERE url IS NOT NULL AND timestamp IS NOT NULL AND status_code IS NOT NULL GROUP BY ALL
 ),
 runs AS (
-    SELECT *, count(*) FILTER (NOT failed) OVER in_time AS run, lead(start_time) OVER in_time AS next
+    SELECT *, count(*) FILTER (NOT failed) OVER in_time AS run,
+        lead(start_time) OVER in_time AS next
     FROM instants {_IN_TIME}
 )
 SELECT url, min(start_time) AS first_failure, max(start_time) AS last_failure, count(*) AS failures,

@@ -41,7 +41,8 @@ failed AS (
     FROM raw WHERE status_code <> 200 AND timestamp IS NOT NULL AND url IS NOT NULL
 ),
 labelled AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY url ORDER BY timestamp) AS burst FROM failed
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY url ORDER BY timestamp) AS burst
+    FROM failed
 )
 SELECT url, min(timestamp) AS first_error, max(timestamp) AS last_error, count(*) AS errors,
     count(*) FILTER (status_code = 0) AS no_connection

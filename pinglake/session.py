@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 # Spark's default INT96 timestamps carry no statistics, so time filters could skip no row group.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
@@ -29,11 +31,22 @@ def build_session(
     """A session tuned for these jobs. ``settings`` override the defaults."""
     builder = SparkSession.builder.appName(app_name)
     spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    for name, default in unless_set(spark, _SQL_DEFAULTS).items():
+    for name, default in unless_set(spark, _SQL_DEFAULTS | machine_defaults(spark)).items():
         spark.conf.set(name, default)
     return spark
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs without a cluster."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def machine_defaults(spark: SparkSession) -> dict[str, str]:
+    """One shuffle partition per core on a single machine, since streams never merge small ones."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {SHUFFLE_PARTITIONS_SETTING: cores} if is_single_machine(spark) else {}
+
+
 def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
     """Those of the SQL settings for which the session has no value of its own."""
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}

@@ -1,26 +1,21 @@
 """Folder listings and small metadata files, on any store that the session can reach."""
 
+import bisect
 import uuid
 from collections.abc import Iterator
 from contextlib import closing
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
-@dataclass(frozen=True)
-class Entry:
-    """A file or folder in a listing."""
+class File(NamedTuple):
+    """A file in a listing."""
 
     path: str
     size: int
     modified_ms: int
 
-    @property
-    def name(self) -> str:
-        """The last part of the path."""
-        return self.path.rsplit("/", 1)[-1]
-
 
 def draft_beside(path: str) -> str:
     """An unused path in the same folder, which readers ignore because of its leading underscore."""
@@ -53,18 +48,23 @@ class FileSystem:
         names = (status.getPath().getName() for status in self._statuses(folder))
         return sorted(name for name in names if name.startswith(prefix))
 
-    def files(self, folder: str) -> Iterator[Entry]:
-        """Every file under a folder, empty ones included, except those that Spark hides."""
-        for status in self._statuses(folder):
-            entry = Entry(
-                status.getPath().toString(), status.getLen(), status.getModificationTime()
-            )
-            if entry.name.startswith(("_", ".")):
+    def newest_files(self, folder: str, suffix: str, n: int) -> list[File]:
+        """The ``n`` last modified files under a folder, newest first and then in name order.
+
+        Unlike Spark's own listings, this one includes files without bytes. It is read as a stream
+        and holds ``n`` entries at most.
+        """
+        newest: list[File] = []
+        for status in self._files(folder):
+            modified_ms = status.getModificationTime()
+            if newest and len(newest) == n and modified_ms < newest[-1].modified_ms:
                 continue
-            if status.isDirectory():
-                yield from self.files(entry.path)
-            else:
-                yield entry
+            path = status.getPath().toString()
+            if path.endswith(suffix) and not _is_hidden(path):
+                file = File(path, status.getLen(), modified_ms)
+                bisect.insort(newest, file, key=lambda file: (-file.modified_ms, file.path))
+                del newest[n:]
+        return newest
 
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, unless they exist."""
@@ -89,8 +89,19 @@ class FileSystem:
             stream.write(text.encode())
         self.move(draft, path)
 
+    def _files(self, folder: str) -> Iterator:
+        for status in self._statuses(folder):
+            if not status.isDirectory():
+                yield status
+            elif not _is_hidden(path := status.getPath().toString()):
+                yield from self._files(path)
+
     def _statuses(self, folder: str) -> Iterator:
         if self.exists(folder):
             listing = self.hadoop.listStatusIterator(self.hadoop_path(folder))
             while listing.hasNext():
                 yield listing.next()
+
+
+def _is_hidden(path: str) -> bool:
+    return path.rsplit("/", 1)[-1].startswith(("_", "."))

@@ -1,6 +1,5 @@
 """Reading and writing plain Parquet folders: the raw lake, the metrics lake and job outputs."""
 
-import heapq
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +22,8 @@ class EmptyFileError(OSError):
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    return spark.range(1).select(
-        *(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    ).limit(0)
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(1).select(*nulls).limit(0)
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -98,9 +96,7 @@ def recent_files_scan(
     Without ``skip_damaged``, a damaged file raises an error that `is_damaged_file_error` accepts,
     here or when the rows are read.
     """
-    # Spark's own listings leave out files without bytes, so the folder is listed directly.
-    listing = (file for file in FileSystem(spark, path).files(path) if _is_parquet(file.name))
-    newest = heapq.nsmallest(n, listing, key=lambda file: (-file.modified_ms, file.name))
+    newest = FileSystem(spark, path).newest_files(path, ".parquet", n)
     if not skip_damaged and (empty := [file.path for file in newest if file.size == 0]):
         raise EmptyFileError(empty[0])
     if not newest:
@@ -112,7 +108,3 @@ def recent_files_scan(
 def is_damaged_file_error(error: Exception) -> bool:
     """Whether a failure comes from an unreadable file rather than from the job or the cluster."""
     return isinstance(error, EmptyFileError) or _FAILED_READ in str(error)
-
-
-def _is_parquet(name: str) -> bool:
-    return name.endswith(".parquet")

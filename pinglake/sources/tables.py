@@ -25,7 +25,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
 
     ``spread`` suits work that is costly per row, such as parsing: see `over_all_cores`.
     """
-    table = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    schema = TABLES[name]
+    table = spark.read.schema(schema).parquet(table_path(data_dir, name)).to(schema)
     return over_all_cores(table) if spread else table
 
 
@@ -35,7 +36,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = F
     if not FileSystem(spark, path).is_folder(path):
         # A file stream accepts a single file only when a pattern matches it.
         path = table_path(data_dir, f"{{{name}}}")
-    stream = spark.readStream.schema(TABLES[name]).parquet(path)
+    stream = spark.readStream.schema(TABLES[name]).parquet(path).to(TABLES[name])
     return over_all_cores(stream, sized_as=read_table(spark, data_dir, name)) if spread else stream
 
 

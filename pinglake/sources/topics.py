@@ -55,13 +55,15 @@ class KafkaTopic(Topic):
     """A Kafka topic. The session needs Spark's ``spark-sql-kafka-0-10`` connector.
 
     By default a stream carries on when records that it has not read yet have expired.
-    ``records_per_task`` splits the backlog of a busy partition between tasks.
+    ``records_per_task`` splits the backlog of a busy partition between tasks, and
+    ``records_per_batch`` cuts a stream's backlog into batches, which bounds its open windows.
     """
 
     servers: str
     name: str
     fail_on_data_loss: bool = False
     records_per_task: int = 1_000_000
+    records_per_batch: int | None = None
 
     def publish(self, messages: DataFrame) -> None:
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
@@ -78,13 +80,16 @@ class KafkaTopic(Topic):
 
     def read_options(self, starting: str) -> dict[str, str]:
         """The connector's options for reading this topic."""
-        return {
+        options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": _checked_start(starting),
             "failOnDataLoss": str(self.fail_on_data_loss).lower(),
             "maxRecordsPerPartition": str(self.records_per_task),
         }
+        if self.records_per_batch is not None:
+            options["maxOffsetsPerTrigger"] = str(self.records_per_batch)
+        return options
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -22,4 +22,5 @@ def start_publisher(
     zone: str = MONITOR_ZONE,
 ) -> StreamingQuery:
     """Publish a stream of pings at least once: a batch cut short by a stop is sent again."""
-    return batch_sink(pings, lambda batch, _: publish_pings(batch, topic, zone), checkpoint, trigger)
+    messages = encode_pings(pings, zone)
+    return batch_sink(messages, lambda batch, _: topic.publish(batch), checkpoint, trigger)

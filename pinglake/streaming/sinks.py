@@ -3,11 +3,11 @@
 from collections.abc import Callable, Mapping
 from types import MappingProxyType
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pinglake.schemas import METRICS, PINGS
-from pinglake.session import PARQUET_SETTINGS, scoped_settings, unless_set
+from pinglake.session import PARQUET_SETTINGS, machine_defaults, scoped_settings, unless_set
 from pinglake.sources.filesystem import FileSystem
 from pinglake.sources.lakes import with_event_date
 
@@ -44,10 +44,11 @@ def parquet_sink(
     date_of: str | None = None,
 ) -> StreamingQuery:
     """Append each row exactly once, in ``event_date`` partitions if ``date_of`` names a column."""
+    writer = rows.writeStream
     if date_of:
-        rows = with_event_date(rows, date_of)
-    writer = rows.writeStream.format("parquet").option("path", path)
-    return _start(rows, writer.partitionBy("event_date") if date_of else writer, checkpoint, trigger)
+        writer = with_event_date(rows, date_of).writeStream.partitionBy("event_date")
+    writer = writer.format("parquet").option("path", path)
+    return _start(rows.sparkSession, writer, checkpoint, trigger)
 
 
 def raw_sink(
@@ -77,7 +78,7 @@ def batch_sink(
     trigger: Trigger = NONSTOP,
 ) -> StreamingQuery:
     """Call ``apply`` with each batch and its id. After a stop, the last batch may come again."""
-    return _start(rows, rows.writeStream.foreachBatch(apply), checkpoint, trigger)
+    return _start(rows.sparkSession, rows.writeStream.foreachBatch(apply), checkpoint, trigger)
 
 
 def await_writers(*writers: StreamingQuery, wait_for_all: bool = True) -> None:
@@ -95,9 +96,9 @@ def await_writers(*writers: StreamingQuery, wait_for_all: bool = True) -> None:
 
 
 def _start(
-    rows: DataFrame, writer: DataStreamWriter, checkpoint: str, trigger: Trigger
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: Trigger
 ) -> StreamingQuery:
-    spark = rows.sparkSession
     tuning = _MOUNTED_DISK_SETTINGS if FileSystem(spark, checkpoint).is_mounted else {}
-    with scoped_settings(spark, _STREAM_SETTINGS | unless_set(spark, tuning)):
+    defaults = unless_set(spark, tuning | machine_defaults(spark))
+    with scoped_settings(spark, _STREAM_SETTINGS | defaults):
         return writer.trigger(**trigger).start(outputMode="append", checkpointLocation=checkpoint)

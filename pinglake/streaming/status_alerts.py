@@ -44,7 +44,7 @@ class StatusAlerts:
         """Append a batch's alerts and then advance the states; a replay skips what is done."""
         states = self.states.read()
         with cached(_transitions(states, metrics)) as transitions:
-            alerts = transitions.where("changed").select(*ALERTS.names)
+            alerts = transitions.where("changed").select(*ALERTS.names).hint("rebalance")
             write_once(alerts, f"{self._alerts}/batch={batch_id}")
             self.states.overwrite(_advance(states, transitions), batch_id)
 

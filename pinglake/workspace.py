@@ -7,6 +7,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pinglake.session import is_single_machine
+from pinglake.sources.filesystem import FileSystem
+from pinglake.sources.lakes import write_parquet
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -18,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_single_machine(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="pinglake-")
     if context.getCheckpointDir() is None:
@@ -41,11 +45,14 @@ def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table and read it back.
 
     Unlike a checkpoint, the table is compressed, prunes columns and reports its true size to the
-    optimizer, which suits large intermediates and loops that join a table with itself.
+    optimizer, which suits large intermediates and loops that join a table with itself. It gets a
+    new folder of its own, which is removed when the application ends.
     """
     spark = rows.sparkSession
     path = new_run_folder(spark, "stage")
-    rows.write.parquet(path)
+    write_parquet(rows, path)
+    files = FileSystem(spark, path)
+    files.hadoop.deleteOnExit(files.hadoop_path(path))
     return spark.read.schema(rows.schema).parquet(path)
 
 
