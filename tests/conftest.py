@@ -3,12 +3,15 @@
 import os
 from collections.abc import Iterator
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 from pinglake.distributed.limits import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING
 from pinglake.session import build_session, scoped_settings
+from pinglake.sources.tables import TABLES, table_path
 from tests.messy_fleet import write_messy_fleet
+from tests.rows import arrow_table
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -53,6 +56,15 @@ def messy_fleet(tmp_path_factory: pytest.TempPathFactory) -> str:
     return folder
 
 
+@pytest.fixture(scope="session")
+def empty_fleet(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder whose tables have no rows yet."""
+    folder = str(tmp_path_factory.mktemp("empty-fleet"))
+    for name, schema in TABLES.items():
+        pq.write_table(arrow_table(schema, []), table_path(folder, name))
+    return folder
+
+
 @pytest.fixture
 def cluster_plans(spark: SparkSession) -> Iterator[None]:
     """Limits so low that a few rows take the plans meant for hot keys and large lookups."""
@@ -60,6 +72,17 @@ def cluster_plans(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def many_tasks(spark: SparkSession) -> Iterator[None]:
+    """Shuffles that stay wide however few rows they carry, so that their balance shows."""
+    wide = {
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with scoped_settings(spark, wide):
+        yield
+
+
 @pytest.fixture(params=["small plans", "cluster plans"])
 def either_plan(request: pytest.FixtureRequest) -> None:
     """Run a test twice, once on each side of the size limits."""

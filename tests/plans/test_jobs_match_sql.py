@@ -80,9 +80,11 @@ STATEMENTS = {
     audits.true_availability: audits_sql.TRUE_AVAILABILITY,
     audits.health_body_states: audits_sql.HEALTH_BODY_STATES,
     audits.probe_cadence: audits_sql.PROBE_CADENCE,
+    audits.monitor_disagreement: audits_sql.MONITOR_DISAGREEMENT,
     audits.silent_endpoints: audits_sql.SILENT_ENDPOINTS,
     audits.topic_offset_gaps: audits_sql.TOPIC_OFFSET_GAPS,
     audits.wire_schema_drift: audits_sql.WIRE_SCHEMA_DRIFT,
+    audits.clock_skew: audits_sql.CLOCK_SKEW,
     audits.lateness_by_delay: audits_sql.LATENESS_BY_DELAY,
     audits.lake_file_audit: audits_sql.LAKE_FILE_AUDIT,
     audits.raw_lake_quality: audits_sql.RAW_LAKE_QUALITY,
@@ -99,6 +101,7 @@ STATEMENTS = {
 SIZE_DEPENDENT = [
     streams.stream_baseline_breaches,
     explore.describe_metrics,
+    reliability.latency_before_outage,
     reliability.failure_streaks,
     reliability.shared_outage_groups,
     latency.latency_percentiles,
@@ -106,11 +109,11 @@ SIZE_DEPENDENT = [
     audits.probe_cadence,
     audits.topic_offset_gaps,
     audits.lateness_by_delay,
-    housekeeping.compact_metrics_lake,
+    audits.monitor_disagreement,
 ]
 
 
-@pytest.mark.parametrize("fleet", ["small_fleet", "messy_fleet"])
+@pytest.mark.parametrize("fleet", ["small_fleet", "messy_fleet", "empty_fleet"])
 @pytest.mark.parametrize("job", STATEMENTS)
 def test_job_matches_its_sql(spark, job, fleet, request):
     data_dir = request.getfixturevalue(fleet)

@@ -1,7 +1,9 @@
 """Building small tables by hand, and reading results back as plain Python values."""
 
+import io
 import json
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, time, timedelta
 
 import pyarrow as pa
@@ -33,9 +35,9 @@ def window(number, url="a", latency=100.0, pings=60, errors=0) -> tuple:
     return minute(number), minute(number + 1), url, latency, pings, errors
 
 
-def probe(body="{}", status=200, outcome="response", start=None, micros=150_234, monitor=1) -> tuple:
-    start = start or minute(0)
-    return monitor, "a", start, start + timedelta(microseconds=micros), outcome, status, body
+def probe(body="{}", status=200, outcome="response") -> tuple:
+    """A request that starts at noon and takes 150,234 microseconds."""
+    return 1, "a", minute(0), minute(0) + timedelta(microseconds=150_234), outcome, status, body
 
 
 def wire_bytes(row: tuple) -> bytes:
@@ -87,3 +89,10 @@ def sorted_rows(result: DataFrame, *columns: str | Column) -> list[tuple]:
 
 def column_of(result: DataFrame, column: str | Column) -> list:
     return [value for (value,) in rows_of(result, column)]
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, with the details of each of its steps."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
