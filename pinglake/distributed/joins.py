@@ -1,4 +1,4 @@
-"""Joining a large, skewed table to a table with a few rows per key."""
+"""Joining a large, skewed table to a much smaller one."""
 
 from collections.abc import Sequence
 
@@ -8,7 +8,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from pinglake.distributed.limits import broadcast_bytes, task_rows
 
-# Only this many keys are split, so any other holds under a ten-thousandth of the rows.
+# Only this many keys are split, so any other makes under a ten-thousandth of the rows.
 _MOST_HOT_KEYS = 10_000
 # A stream's hot keys are not known in advance, so each of its keys is split this many ways.
 _STREAM_SHARDS = 32
@@ -28,7 +28,7 @@ def join_null_safe(
 
 
 class Lookup:
-    """A table with a few rows per key, measured so that it can be joined safely.
+    """The smaller side of a join, measured so that it can be joined safely.
 
     It is read once to be measured and once per join, so pass a materialized table.
     """
@@ -54,7 +54,7 @@ class Lookup:
 
         # The source partition separates identical rows, and a retried task repeats the same salt.
         salt = F.xxhash64(F.spark_partition_id(), *facts.columns)
-        hot_keys = None if facts.isStreaming else _hot_keys(facts, self._keys)
+        hot_keys = None if facts.isStreaming else self._hot_keys(facts)
         sharded = self._with_shard_count(facts.withColumn("_shard", salt), hot_keys).withColumn(
             "_shard", F.pmod("_shard", "_shards")
         )
@@ -77,16 +77,21 @@ class Lookup:
             .drop("_key_hash")
         )
 
-
-def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The number of shards for each of the largest keys: a bounded table of two integers."""
-    return (
-        facts.groupBy(F.xxhash64(*keys).alias("_key_hash"))
-        .agg(F.ceil(F.count("*") / task_rows(facts.sparkSession)).alias("_shards"))
-        .where(F.col("_shards") > 1)
-        .orderBy(F.desc("_shards"), "_key_hash")
-        .limit(_MOST_HOT_KEYS)
-    )
+    def _hot_keys(self, facts: DataFrame) -> DataFrame:
+        """The number of shards for the keys that make most rows: two integers for each."""
+        key_hash = F.xxhash64(*self._keys).alias("_key_hash")
+        own, partners = (
+            rows.groupBy(key_hash).agg(F.count("*").alias(name))
+            for name, rows in (("_facts", facts), ("_partners", self._rows))
+        )
+        tasks = F.col("_facts") / task_rows(facts.sparkSession) * F.coalesce("_partners", F.lit(1))
+        return (
+            own.join(partners, "_key_hash", "left")
+            .select("_key_hash", F.least(F.ceil(tasks), "_facts").alias("_shards"))
+            .where(F.col("_shards") > 1)
+            .orderBy(F.desc("_shards"), "_key_hash")
+            .limit(_MOST_HOT_KEYS)
+        )
 
 
 def _measure_bytes(rows: DataFrame) -> int:

@@ -25,6 +25,9 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _MISFIT,
 }
+# Patterns for a JSON string without escapes, and for a short JSON number without an exponent.
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+_PLAIN_NUMBER = r"-?(?:0|[1-9]\d{0,20}+)(?:\.\d{1,20}+)?"
 
 
 def utf8_text(data: ColumnOrName) -> Column:
@@ -32,6 +35,18 @@ def utf8_text(data: ColumnOrName) -> Column:
     return F.try_validate_utf8(as_column(data).cast("string"))
 
 
+def is_plainly(text: ColumnOrName, schema: StructType) -> Column:
+    """Whether the text is evidently an object of exactly the schema's strings and numbers.
+
+    This costs a fraction of parsing. It gives false for any other order, spacing or spelling.
+    """
+    members = (
+        f'"{field.name}": ?{_PLAIN_STRING if field.dataType == StringType() else _PLAIN_NUMBER}'
+        for field in schema
+    )
+    return as_column(text).rlike(r"\A\{" + ", ?".join(members) + r"\}\z")
+
+
 def parse_object(text: ColumnOrName, schema: StructType) -> Column:
     """Parse the members that ``schema`` declares. A string field takes any value, as JSON text."""
     text = as_column(text)

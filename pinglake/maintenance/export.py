@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from pinglake.operators.recent import chronological
-from pinglake.session import SHUFFLE_PARTITIONS_SETTING, scoped_settings
+from pinglake.session import SHUFFLE_PARTITIONS_SETTING, scoped_settings, shuffle_partitions
 from pinglake.sources.lakes import scan, write_parquet
 
 # Spark pads file numbers to five digits, so the names of more files would sort out of order.
@@ -13,7 +13,7 @@ _MOST_FILES = 100_000
 def export_history(metrics: DataFrame, path: str) -> DataFrame:
     """Write all windows, numbered, to files whose name order is time order, and read them back."""
     spark = metrics.sparkSession
-    files = min(int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING)), _MOST_FILES)
+    files = min(shuffle_partitions(spark), _MOST_FILES)
     with scoped_settings(spark, {SHUFFLE_PARTITIONS_SETTING: str(files)}):
         history = chronological(metrics)
     write_parquet(history, path)

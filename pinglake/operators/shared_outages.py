@@ -5,6 +5,9 @@ of the fleet, so its members are never paired up. Instead the endpoints are numb
 keeps its members as 64-bit masks, and an endpoint's links are the bits that are set in at least two
 of its outages' masks. For *wide* outages even that is done only once per *cohort*: the endpoints
 that were hit by exactly the same wide outages.
+
+In a large fleet most outages also coincide with those of unrelated endpoints. Such chance overlaps
+link nothing, and are weeded out first whenever that is less work than carrying them along.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +19,7 @@ from pinglake.distributed.ranking import numbered
 from pinglake.functions.bits import MASK_BITS, set_bits, single_bit, without_bits
 from pinglake.operators.minutes import with_url
 from pinglake.operators.outages import outage_times
+from pinglake.session import shuffle_partitions
 from pinglake.workspace import materialize, stage
 
 
@@ -28,14 +32,12 @@ def shared_outage_groups(
     named by its least url. An outage with more than ``wide_above`` members is wide, which affects
     the cost but not the result.
     """
-    histories = (
-        outage_times(metrics)
-        .where(F.col("minutes") >= min_minutes)
-        .groupBy("url")
-        .agg(F.collect_list(F.struct("started_at", "minutes")).alias("outages"))
-        .where(F.size("outages") >= 2)
-    )
-    endpoints = numbered(histories, [F.col("url")], name="node")
+    long_outages = outage_times(metrics).where(F.col("minutes") >= min_minutes)
+    outage = F.struct("started_at", "minutes").alias("outage")
+    outages = materialize(long_outages.select("url", outage))
+    if _has_many_coincidences(outages):
+        outages = stage(_without_coincidences(outages))
+    endpoints = numbered(_histories(outages), [F.col("url")], name="node")
     hits = endpoints.select("node", F.explode("outages").alias("outage"))
     link_counts, link_masks = _links(hits, wide_above)
 
@@ -62,12 +64,40 @@ def shared_outage_groups(
     )
 
 
+def _histories(outages: DataFrame) -> DataFrame:
+    """The ``outages`` of each url that has enough for a link. The calendar bounds their number."""
+    histories = outages.groupBy("url").agg(F.collect_list("outage").alias("outages"))
+    return histories.where(F.size("outages") >= 2)
+
+
+def _has_many_coincidences(outages: DataFrame) -> bool:
+    """Whether an outage typically has more endpoints than an endpoint has outages."""
+    by_outage, by_url = (
+        outages.groupBy(key).count().agg(F.sum(F.pow("count", 2))).first()[0] or 0
+        for key in ("outage", "url")
+    )
+    return by_outage > by_url
+
+
+def _without_coincidences(outages: DataFrame) -> DataFrame:
+    """Keep a url's outage only if another url had both it and a second one of that url's."""
+    keys = ["earlier", "later"]
+    combined = (
+        _histories(outages)
+        .withColumn("earlier", F.explode("outages"))
+        .select("url", "earlier", F.explode("outages").alias("later"))
+        .where(F.col("earlier") < F.col("later"))
+    )
+    repeated = materialize(combined.groupBy(*keys).count().where(F.col("count") > 1))
+    linking = Lookup(repeated, keys).attach_to(combined)
+    return linking.select("url", F.explode(F.array(*keys)).alias("outage")).distinct()
+
+
 def _links(hits: DataFrame, wide_above: int) -> tuple[DataFrame, DataFrame]:
     """Each node's number of ``links``, and masks of nodes that are all ``linked`` to some node."""
     offset = F.col("node") % MASK_BITS
-    masks = hits.groupBy("outage", (F.col("node") - offset).alias("base")).agg(
-        F.bit_or(single_bit(offset)).alias("mask")
-    )
+    members = hits.groupBy("outage", (F.col("node") - offset).alias("base"))
+    masks = Lookup(members.agg(F.bit_or(single_bit(offset)).alias("mask")), ["outage"])
     widths = hits.groupBy("outage").agg((F.count("*") > wide_above).alias("wide"))
     wide = Lookup(widths.where("wide"), ["outage"])
     if wide.is_empty:
@@ -79,7 +109,7 @@ def _links(hits: DataFrame, wide_above: int) -> tuple[DataFrame, DataFrame]:
     return found.groupBy("node").agg((F.sum("found") - 1).alias("links")), link_masks
 
 
-def _links_by_cohort(hits: DataFrame, masks: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _links_by_cohort(hits: DataFrame, masks: Lookup) -> tuple[DataFrame, DataFrame]:
     """Counts of the links ``found`` for each node, and their masks, given some ``wide`` outages."""
     cohort_of, cohort_hits = _cohorts(hits.where("wide"))
     shared = stage(_overlaps(cohort_hits, "cohort", masks))
@@ -111,12 +141,14 @@ def _cohorts(wide_hits: DataFrame) -> tuple[DataFrame, DataFrame]:
     return cohort_of, cohorts.select("cohort", F.explode("hit_by").alias("outage"))
 
 
-def _overlaps(hits: DataFrame, owner: str, masks: DataFrame) -> DataFrame:
+def _overlaps(hits: DataFrame, owner: str, masks: Lookup) -> DataFrame:
     """Masks of the nodes that are in at least one (``once``) and two (``twice``) of the outages."""
     earlier = Window.partitionBy(owner, "base").orderBy("outage")
     seen = F.bit_or("mask").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    # The join multiplies few rows into many, so adaptive execution must not merge its input.
+    tasks = shuffle_partitions(hits.sparkSession)
     return (
-        hits.join(masks, "outage")
+        masks.attach_to(hits.repartition(tasks, owner))
         .withColumn("again", F.col("mask").bitwiseAND(F.coalesce(seen, F.lit(0))))
         .groupBy(owner, "base")
         .agg(F.bit_or("mask").alias("once"), F.bit_or("again").alias("twice"))

@@ -5,15 +5,27 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from pinglake.distributed.joins import Lookup
 from pinglake.distributed.sequences import with_preceding
-from pinglake.functions.json_text import json_type, last_occurrences, parse_members, utf8_text
+from pinglake.functions.json_text import (
+    is_plainly,
+    json_type,
+    last_occurrences,
+    parse_members,
+    utf8_text,
+)
 from pinglake.functions.times import MINUTE, add_seconds, floor_time, period_number, seconds_between
 from pinglake.operators.wire import decode_pings
-from pinglake.schemas import PINGS
+from pinglake.schemas import PINGS, WIRE_MEMBERS
 from pinglake.workspace import materialize, stage
 
+# The JSON type of each declared member.
+_DECLARED = {
+    field.name: "string" if field.dataType == StringType() else "number" for field in WIRE_MEMBERS
+}
+
 
 def topic_offset_gaps(messages: DataFrame) -> DataFrame:
     """The holes between a partition's offsets, with the arrival times on either side."""
@@ -38,23 +50,27 @@ def wire_schema_drift(messages: DataFrame) -> DataFrame:
     """Which members and JSON types the topic's objects carry, how often, and from when to when.
 
     A declared member that a message lacks counts as ``absent``. Messages come in few shapes, so
-    the shapes are counted first and only then taken apart.
+    the shapes are counted first and only then taken apart. The usual shape needs no parsing.
     """
 
     def typed(name: Column, kind: Column) -> Column:
         return F.struct(name.alias("key"), kind.alias("json_type"))
 
+    usual, parsed_shape = F.col("usual"), F.col("parsed_shape")
     shape = F.transform("members", lambda entry: typed(entry.key, json_type(entry.value)))
+    usual_shape = F.array(*(typed(F.lit(name), F.lit(kind)) for name, kind in _DECLARED.items()))
     # Messages that are no object share a null shape, which has no members to list.
     shapes = (
         messages.withColumn("text", utf8_text("value"))
-        .withColumn("members", parse_members("text"))
-        .groupBy(shape.alias("shape"))
+        .withColumn("usual", is_plainly("text", WIRE_MEMBERS))
+        .withColumn("members", F.when(~usual, parse_members("text")))
+        .groupBy(usual, shape.alias("parsed_shape"))
         .agg(
             F.count("*").alias("messages"),
             F.min("received_at").alias("first_seen"),
             F.max("received_at").alias("last_seen"),
         )
+        .withColumn("shape", F.when(usual, usual_shape).otherwise(parsed_shape))
     )
     lacking = F.array_except(F.lit(PINGS.names), F.col("shape.key"))
     absent = F.transform(lacking, lambda name: typed(name, F.lit("absent")))

@@ -41,6 +41,11 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session gives a shuffle before small ones are merged."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
+
+
 def machine_defaults(spark: SparkSession) -> dict[str, str]:
     """One shuffle partition per core on a single machine, since streams never merge small ones."""
     cores = str(spark.sparkContext.defaultParallelism)

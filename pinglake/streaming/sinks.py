@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pinglake.schemas import METRICS, PINGS
-from pinglake.session import PARQUET_SETTINGS, machine_defaults, scoped_settings, unless_set
+from pinglake.session import (
+    PARQUET_SETTINGS,
+    is_single_machine,
+    machine_defaults,
+    scoped_settings,
+    unless_set,
+)
 from pinglake.sources.filesystem import FileSystem
 from pinglake.sources.lakes import with_event_date
 
@@ -21,12 +27,21 @@ UNTIL_CAUGHT_UP: Trigger = MappingProxyType({"availableNow": True})
 
 _STREAM_SETTINGS = {
     **PARQUET_SETTINGS,
+    # Without it, closed windows would be written only once more rows arrive.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "true",
     # Without it, session windows send every row of a url to one task instead of merging first.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
-# On a mounted disk Hadoop keeps checksums of its own, and each rename through the default file
+# A cluster keeps state on disk, so that the open windows of a long backlog cannot fill the heap.
+_CLUSTER_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# On a machine's own disk Hadoop keeps checksums already, and each rename through the default file
 # manager starts several processes. Without both, a batch commits with a third of the file work.
-_MOUNTED_DISK_SETTINGS = {
+_LOCAL_DISK_DEFAULTS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing."
@@ -98,7 +113,13 @@ def await_writers(*writers: StreamingQuery, wait_for_all: bool = True) -> None:
 def _start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: Trigger
 ) -> StreamingQuery:
-    tuning = _MOUNTED_DISK_SETTINGS if FileSystem(spark, checkpoint).is_mounted else {}
-    defaults = unless_set(spark, tuning | machine_defaults(spark))
+    defaults = unless_set(spark, _stream_defaults(spark, checkpoint))
     with scoped_settings(spark, _STREAM_SETTINGS | defaults):
         return writer.trigger(**trigger).start(outputMode="append", checkpointLocation=checkpoint)
+
+
+def _stream_defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    if not is_single_machine(spark):
+        return _CLUSTER_DEFAULTS
+    on_local_disk = FileSystem(spark, checkpoint).is_mounted
+    return machine_defaults(spark) | (_LOCAL_DISK_DEFAULTS if on_local_disk else {})

@@ -2,12 +2,14 @@ from random import Random
 
 import pytest
 
+from pinglake.operators import shared_outages
 from pinglake.operators.shared_outages import shared_outage_groups
 from tests.rows import metrics_table, sorted_rows, window
 
 
-@pytest.mark.parametrize("wide_above", [20, 1000])
-def test_groups_equal_those_of_comparing_every_pair(wide_above):
+@pytest.mark.parametrize(("wide_above", "weeded"), [(20, False), (1000, False), (20, True)])
+def test_groups_equal_those_of_comparing_every_pair(wide_above, weeded, monkeypatch):
+    monkeypatch.setattr(shared_outages, "_has_many_coincidences", lambda _: weeded)
     random = Random(5)
     # Outages 0 to 2 each hit a large part of the fleet, and the others a handful of endpoints.
     outages = {

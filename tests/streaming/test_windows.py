@@ -1,8 +1,13 @@
+import pytest
+
+from pinglake.streaming import sinks
 from pinglake.streaming.windows import deduplicated_metrics, sliding_uptime
 from tests.rows import minute, ping, window
 
 
-def test_a_repeat_is_recognised_in_a_later_batch_while_its_window_is_open(deliver):
+@pytest.mark.parametrize("on_cluster", [False, True])
+def test_repeats_are_recognised_across_batches(deliver, on_cluster, monkeypatch, tmp_path):
+    monkeypatch.setattr(sinks, "is_single_machine", lambda _: not on_cluster)
     first, unknown_status = ping(minute(0.1)), ping(minute(0.1), status=None)
     assert deliver(deduplicated_metrics, first, first, unknown_status, ping(minute(1.9))) == []
 
@@ -10,6 +15,7 @@ def test_a_repeat_is_recognised_in_a_later_batch_while_its_window_is_open(delive
     late = ping(minute(0.2))
     closed = deliver(deduplicated_metrics, first, unknown_status, late, ping(minute(2)))
     assert closed == [window(0, pings=3)]
+    assert any(tmp_path.glob("checkpoint/state/**/*.changelog")) == on_cluster
 
 
 def test_a_ping_counts_in_five_sliding_windows_that_close_in_different_batches(deliver):
