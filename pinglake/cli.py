@@ -51,6 +51,9 @@ def _parser() -> argparse.ArgumentParser:
     process.add_argument("--window", default=WINDOW_LENGTH, help="the length of a window")
     process.add_argument("--lateness", default=ALLOWED_LATENESS, help="how long a window waits")
     process.add_argument("--by-date", action="store_true", help="partition the lakes by date")
+    process.add_argument(
+        "--max-lead", type=int, metavar="SECONDS", help="how fast a monitor's clock may be"
+    )
     process.set_defaults(command=_process)
 
     run = commands.add_parser("run", help="run a job and show or save its result")
@@ -82,7 +85,9 @@ def _publish(arguments: argparse.Namespace) -> None:
 
 
 def _process(arguments: argparse.Namespace) -> None:
-    processor = Processor(arguments.root, arguments.window, arguments.lateness, arguments.by_date)
+    processor = Processor(
+        arguments.root, arguments.window, arguments.lateness, arguments.by_date, arguments.max_lead
+    )
     processor.run(_session(), arguments.topic, arguments.starting, _trigger(arguments))
 
 

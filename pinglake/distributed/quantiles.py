@@ -1,9 +1,9 @@
 """Exact quantiles for groups of any size.
 
 A group that is counted and found small has its values sorted in one task. In a crowded group each
-wanted rank is tracked by a *bracket* of values known to contain it. Every pass builds a histogram
-of the bracket and keeps the bin with the rank, until the bracket is a single value. The passes
-shuffle histograms, never the rows.
+wanted rank is tracked by a *bracket* of values known to contain it. A histogram of the whole group
+gives the first brackets. Every further pass builds a histogram of each bracket and keeps the bin
+with the rank, until the bracket is a single value. The passes shuffle histograms, never the rows.
 
 Values must be neither null nor NaN. A quantile ``p`` is interpolated linearly at position
 ``p * (n - 1)`` of the sorted values; without ``interpolate`` it is the lower of the two there.
@@ -19,6 +19,8 @@ from pinglake.distributed.joins import Lookup, join_null_safe
 from pinglake.distributed.limits import task_rows
 from pinglake.workspace import materialize, stage
 
+# The first bins are a thousandth of their value wide. Later ones split a bracket evenly.
+_FIRST_BIN_WIDTH = 0.001
 _BINS = 4096
 _MEDIAN = 0.5
 
@@ -39,7 +41,11 @@ def exact_quantiles(
         return groups.withColumns(quantiles).drop("_sorted")
 
     def search(part: DataFrame) -> DataFrame:
-        return search_quantiles(stage(part), keys, value, fractions, aggregates, interpolate)
+        part = stage(part)
+        found = search_quantiles(part, keys, value, fractions, interpolate)
+        if not aggregates:
+            return found
+        return join_null_safe(part.groupBy(*keys).agg(*aggregates), found, keys)
 
     return by_key_size(rows.select(*keys, value), keys, small=sort, crowded=search)
 
@@ -73,39 +79,29 @@ def search_quantiles(
     keys: Sequence[str],
     value: str,
     fractions: Mapping[str, float],
-    aggregates: Sequence[Column] = (),
     interpolate: bool = True,
+    discrete: Column | bool = False,
 ) -> DataFrame:
-    """`exact_quantiles` by brackets alone, for groups that are all expected to be crowded."""
-    rows = rows.withColumn("_value", F.col(value).cast("double"))
-    extent = {"_total": F.count("*"), "_low": F.min("_value"), "_high": F.max("_value")}
-    groups = materialize(
-        rows.groupBy(*keys).agg(*aggregates, *(end.alias(name) for name, end in extent.items()))
-    )
+    """The quantiles by brackets alone, for groups that are all expected to be crowded.
 
-    total = F.col("_total")
-    positions = {name: _position(total, p, interpolate) for name, p in fractions.items()}
+    ``discrete`` marks the groups that are known to have few distinct values. Those are counted
+    value by value in the first pass, and are not read again.
+    """
+    rows, discrete = rows.withColumn("_value", F.col(value).cast("double")), F.lit(discrete)
+    positions = {name: _position(F.col("_total"), p, interpolate) for name, p in fractions.items()}
     ranks = F.array(*(edge(at) for at in positions.values() for edge in (F.floor, F.ceil)))
-    below, size = F.col("_below"), F.col("_size")
-    held_ranks = F.filter(F.array_distinct(ranks), lambda at: at.between(below, below + size - 1))
+    is_wanted, is_open = F.exists(ranks, _holds), F.col("_low") < F.col("_high")
 
-    is_open = F.col("_low") < F.col("_high")
-    nothing_below = F.lit(0).cast("long").alias("_below")
-    brackets = groups.select(*keys, *extent, total.alias("_size"), nothing_below)
+    brackets = materialize(_first_bins(rows, keys, discrete).where(is_wanted))
     while not (pending := Lookup(brackets.where(is_open), keys)).is_empty:
-        narrowed = _bins(pending.attach_to(rows), keys).where(F.size(held_ranks) > 0)
+        narrowed = _finer_bins(pending.attach_to(rows.where(~discrete)), keys).where(is_wanted)
         brackets = materialize(brackets.where(~is_open).unionByName(narrowed))
 
-    found = (
-        brackets.withColumn("_rank", F.explode(held_ranks))
-        .groupBy(*keys)
-        .agg(F.map_from_entries(F.collect_list(F.struct("_rank", "_low"))).alias("_by_rank"))
-    )
-    quantiles = {
-        name: _between_ranks(lambda rank: F.col("_by_rank")[rank], position)
-        for name, position in positions.items()
-    }
-    return join_null_safe(groups, found, keys).withColumns(quantiles).drop(*extent, "_by_rank")
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when(_holds(rank), F.col("_low")))
+
+    quantiles = (_between_ranks(value_at, at).alias(name) for name, at in positions.items())
+    return brackets.groupBy(*keys, "_total").agg(*quantiles).drop("_total")
 
 
 def _sorted(value: str) -> Column:
@@ -129,23 +125,43 @@ def _between_ranks(value_at: Callable[[Column], Column], position: Column) -> Co
     return F.when(lower == upper, lower).otherwise((1 - share) * lower + share * upper)
 
 
-def _bins(bracketed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Cut each bracket into smaller ones, each with its ``_size`` and the count ``_below`` it."""
+def _holds(rank: Column) -> Column:
+    """Whether the value of that rank lies in a bracket, which has ``_below`` values before it."""
+    return (rank >= F.col("_below")) & (rank < F.col("_below") + F.col("_size"))
+
+
+def _first_bins(rows: DataFrame, keys: Sequence[str], discrete: Column) -> DataFrame:
+    """Cut each group of ``_total`` values into brackets, on a scale that suits any magnitude."""
+    value = F.col("_value")
+    logarithmic = F.signum(value) * F.rint(F.log1p(F.abs(value)) / _FIRST_BIN_WIDTH)
+    group = Window.partitionBy(*keys)
+    bins = _histogram(rows, keys, _bin=F.when(discrete, value).otherwise(logarithmic))
+    return bins.withColumns(
+        {
+            "_total": F.sum("_size").over(group),
+            "_below": F.sum("_size").over(group.orderBy("_low")) - F.col("_size"),
+        }
+    )
+
+
+def _finer_bins(bracketed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cut each bracket into smaller ones."""
     value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
     fits_task = F.col("_size") <= task_rows(bracketed.sparkSession)
-    # The two ends get bins of their own, so even a bracket with infinite ends always shrinks.
+    # The two ends get bins of their own, so that a bracket always shrinks.
     stands_alone = fits_task | (value == low) | (value == high)
-    up_to_here = F.sum("_size").over(Window.partitionBy(*keys, "_below").orderBy("_low"))
-    return (
-        bracketed.where(value.between(low, high))
-        .groupBy(
-            *keys,
-            "_total",
-            "_below",
-            F.when(stands_alone, value).alias("_single"),
-            F.width_bucket(value, low, high, F.lit(_BINS)).alias("_bin"),
-        )
-        .agg(F.count("*").alias("_size"), F.min(value).alias("_low"), F.max(value).alias("_high"))
-        .drop("_single", "_bin")
-        .withColumn("_below", F.col("_below") + up_to_here - F.col("_size"))
+    bins = _histogram(
+        bracketed.where(value.between(low, high)),
+        [*keys, "_total", "_below"],
+        _single=F.when(stands_alone, value),
+        _bin=F.width_bucket(value, low, high, F.lit(_BINS)),
     )
+    up_to_here = F.sum("_size").over(Window.partitionBy(*keys, "_below").orderBy("_low"))
+    return bins.withColumn("_below", F.col("_below") + up_to_here - F.col("_size"))
+
+
+def _histogram(rows: DataFrame, keys: Sequence[str], **bins: Column) -> DataFrame:
+    """The ``_size`` of each bin, and its least and greatest value as ``_low`` and ``_high``."""
+    extent = F.min("_value").alias("_low"), F.max("_value").alias("_high")
+    counted = rows.withColumns(bins).groupBy(*keys, *bins).agg(F.count("*").alias("_size"), *extent)
+    return counted.drop(*bins)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pinglake.functions.columns import ColumnOrName, as_column, ascii_lower, is_finite
+from pinglake.functions.columns import ColumnOrName, as_column, is_finite
 
 # Status codes with a meaning of their own: the only success, and "could not connect".
 SUCCESS_CODE = 200
@@ -13,6 +13,9 @@ NO_CONNECTION_CODE = 0
 FULL_UPTIME_PCT = 100
 SLOW_MS = 300
 
+# The share that may fail under an objective of 99.9%.
+ERROR_BUDGET = 0.001
+
 # Health states from best to worst.
 OK, SLOW, DOWN = STATUSES = ("OK", "SLOW", "DOWN")
 
@@ -43,6 +46,11 @@ def uptime_pct(pings: ColumnOrName = "total_pings", errors: ColumnOrName = "erro
     return F.try_divide(pings - as_column(errors), pings) * 100
 
 
+def burn_rate(pings: ColumnOrName, errors: ColumnOrName, error_budget: float) -> Column:
+    """The share of pings that were errors, as a multiple of the budget; null without pings."""
+    return F.try_divide(errors, pings) * (1 / error_budget)
+
+
 def is_slow(slow_ms: float = SLOW_MS) -> Column:
     """Windows whose mean latency is above the threshold. Spark would rank NaN above it too."""
     return (F.col("avg_latency") > slow_ms) & ~F.isnan("avg_latency")
@@ -51,12 +59,3 @@ def is_slow(slow_ms: float = SLOW_MS) -> Column:
 def health_status(down: Column, slow: Column) -> Column:
     """The worst state that applies. A condition that is null does not."""
     return F.when(down, DOWN).when(slow, SLOW).otherwise(OK)
-
-
-def host_of(url: ColumnOrName = "url") -> Column:
-    """The lower-cased host of a url, without scheme or port; null if it has no scheme.
-
-    Urls are free text here, and ``parse_url`` would reject spaces and non-ASCII hosts.
-    """
-    url = as_column(url)
-    return F.when(url.contains("://"), ascii_lower(F.regexp_extract(url, r"://([^/:?#]*)", 1)))

@@ -20,6 +20,7 @@ from pinglake.schemas import record
 
 _TAG = " "
 _MISFIT = "_misfit"
+_WHITE_SPACE = " \t\n\r"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -132,10 +133,13 @@ def _tag_strings(text: ColumnOrName) -> Column:
 def _ends_with_its_first_value(text: Column) -> Column:
     """Whether nothing but white space follows the object that the text starts with.
 
-    That is evident when the first closing brace is the last character. Other texts must fit both
-    into an array and into an object as a single value, which no trailing text allows.
+    That is evident when its only closing brace comes last. Other texts must fit both into an array
+    and into an object as a single value, which no trailing text allows.
     """
-    flat = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
+    trimmed = F.when(text.endswith("}"), text).otherwise(F.rtrim(text, F.lit(_WHITE_SPACE)))
+    # Cut as bytes, which unlike characters need not be counted.
+    before_last = F.substring(trimmed.cast("binary"), F.lit(1), F.octet_length(trimmed) - 1)
+    flat = trimmed.endswith("}") & ~before_last.cast("string").contains("}")
     fits_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     fits_object = F.json_object_keys(F.concat(F.lit('{"":'), text, F.lit("}"))).isNotNull()
     return flat | (fits_array & fits_object)

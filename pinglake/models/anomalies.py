@@ -4,6 +4,9 @@ Three signals are compared with a profile per url and local hour: latency and tr
 logarithmic scale, and the share of failed pings. Latency is taken from windows without errors only,
 because failures distort it. An hour with few windows leans on the url's all-day profile, so a short
 history gives cautious scores rather than wild ones.
+
+Rare extremes are left out of the profiles. Otherwise a long outage would teach its own hour that
+failing is normal, and would hardly stand out.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,18 +22,21 @@ from pinglake.workspace import materialize
 _NOISE_FLOORS = {"latency": 0.05, "traffic": 0.1, "errors": 0.02}
 # The all-day profile counts as this many windows in each hour's profile.
 _PRIOR_WINDOWS = 20
+# A value this many deviations from its url's all-day mean is not learnt from. A level that lasts an
+# hour of every day lies at most the square root of 23 away, so daily habits always are.
+_EXTREME_Z = 5
 
 
 def normal_profiles(metrics: DataFrame, zone: str = MONITOR_ZONE) -> DataFrame:
     """Per url and ``local_hour``, the ``<signal>_mean`` and ``<signal>_std`` of each signal."""
     moments, profile = [], []
     all_day = Window.partitionBy("url")
-    for name, signal in _signals().items():
+    for name in _NOISE_FLOORS:
         count, total, squares = f"{name}_count", f"{name}_sum", f"{name}_squares"
         moments += [
-            F.count(signal).alias(count),
-            F.sum(signal).alias(total),
-            F.sum(signal * signal).alias(squares),
+            F.count(name).alias(count),
+            F.sum(name).alias(total),
+            F.sum(F.col(name) * F.col(name)).alias(squares),
         ]
         prior_share = F.try_divide(F.lit(_PRIOR_WINDOWS), F.sum(count).over(all_day))
         mean, mean_square = (
@@ -40,8 +46,8 @@ def normal_profiles(metrics: DataFrame, zone: str = MONITOR_ZONE) -> DataFrame:
         )
         variance = F.greatest(mean_square - mean * mean, F.lit(_NOISE_FLOORS[name] ** 2))
         profile += [mean.alias(f"{name}_mean"), F.sqrt(variance).alias(f"{name}_std")]
-    hourly = _with_local_hour(metrics, zone).groupBy("url", "local_hour").agg(*moments)
-    return hourly.select("url", "local_hour", *profile)
+    usual = _with_local_hour(_usual_signals(metrics), zone)
+    return usual.groupBy("url", "local_hour").agg(*moments).select("url", "local_hour", *profile)
 
 
 def score_windows(metrics: DataFrame, profiles: DataFrame, zone: str = MONITOR_ZONE) -> DataFrame:
@@ -83,5 +89,20 @@ def _signals() -> dict[str, Column]:
     }
 
 
+def _usual_signals(metrics: DataFrame) -> DataFrame:
+    """The signals of every window under their names, with null in place of a url's extremes."""
+    signals = metrics.withColumns(_signals()).select("url", "start_time", *_NOISE_FLOORS)
+    bounds = []
+    for name, noise_floor in _NOISE_FLOORS.items():
+        mean, reach = F.avg(name), F.greatest(F.stddev_pop(name), F.lit(noise_floor)) * _EXTREME_Z
+        bounds += [(mean - reach).alias(f"{name}_low"), (mean + reach).alias(f"{name}_high")]
+    usual = {
+        name: F.when(F.col(name).between(F.col(f"{name}_low"), F.col(f"{name}_high")), F.col(name))
+        for name in _NOISE_FLOORS
+    }
+    ranges = Lookup(materialize(signals.groupBy("url").agg(*bounds)), ["url"])
+    return ranges.attach_to(signals).withColumns(usual)
+
+
 def _with_local_hour(metrics: DataFrame, zone: str) -> DataFrame:
     return metrics.withColumn("local_hour", local_hour("start_time", zone))

@@ -8,8 +8,9 @@ from pinglake.distributed.ranking import top_rows
 from pinglake.functions.aggregates import latency_from_totals, latency_totals, mean_uptime_pct, sums
 from pinglake.functions.bits import without_bits
 from pinglake.functions.columns import is_finite
-from pinglake.functions.health import has_errors, host_of, is_clean, is_slow, uptime_pct
+from pinglake.functions.health import has_errors, is_clean, is_slow, uptime_pct
 from pinglake.functions.times import HOUR, MONITOR_ZONE, floor_time, local_hour, utc_date
+from pinglake.functions.urls import host_of
 from pinglake.operators.minutes import with_url
 from pinglake.operators.spells import hour_masks
 

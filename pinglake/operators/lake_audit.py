@@ -3,10 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pinglake.distributed.joins import Lookup, join_null_safe
 from pinglake.distributed.ranking import numbered
-from pinglake.functions.aggregates import sum_where, sums
+from pinglake.functions.aggregates import sums
 from pinglake.functions.times import minutes_between
+from pinglake.functions.urls import canonical_url
 from pinglake.operators.metrics import union_metrics, window_metrics
+from pinglake.operators.minutes import with_url
+from pinglake.schemas import PINGS
+from pinglake.workspace import materialize, stage
 
 # The state of a listed file that can be read.
 WHOLE = "whole"
@@ -58,23 +63,21 @@ def raw_lake_quality(pings: DataFrame) -> DataFrame:
         "null_db_status": F.col("db_status").isNull(),
         "negative_latency": F.col("latency_ms") < 0,
     }
+    profile = pings.groupBy("url").agg(
+        F.count("*").alias("row_count"),
+        *(F.count_if(is_flawed).alias(flaw) for flaw, is_flawed in flaws.items()),
+    )
     conflicting = F.col("timestamp").isNotNull() & (F.col("variants") > 1)
-    return (
-        pings.groupBy(*pings.columns)
+    repeats = (
+        _sharing_an_instant(pings)
+        .groupBy(*PINGS.names)
         .agg(F.count("*").alias("copies"))
         .groupBy("url", "timestamp")
-        .agg(
-            F.sum("copies").alias("row_count"),
-            F.count("*").alias("variants"),
-            *(sum_where(is_flawed, "copies").alias(flaw) for flaw, is_flawed in flaws.items()),
-        )
+        .agg(F.sum(F.col("copies") - 1).alias("repeated_rows"), F.count("*").alias("variants"))
         .groupBy("url")
-        .agg(
-            *sums("row_count", *flaws),
-            F.sum(F.col("row_count") - F.col("variants")).alias("repeated_rows"),
-            F.count_if(conflicting).alias("conflicting_instants"),
-        )
+        .agg(*sums("repeated_rows"), F.count_if(conflicting).alias("conflicting_instants"))
     )
+    return join_null_safe(profile, repeats, ["url"], "left").fillna(0)
 
 
 def reconcile_lakes(pings: DataFrame, metrics: DataFrame) -> DataFrame:
@@ -109,3 +112,36 @@ def reconcile_lakes(pings: DataFrame, metrics: DataFrame) -> DataFrame:
             verdict.alias("verdict"),
         )
     )
+
+
+def url_aliases(metrics: DataFrame) -> DataFrame:
+    """The urls that are one of several ``spellings`` of a `canonical_url`, and when each was used.
+
+    Urls compare exactly everywhere else, so each spelling gets a history and a status of its own.
+    """
+    urls = stage(
+        with_url(metrics)
+        .groupBy("url")
+        .agg(
+            F.count("*").alias("windows"),
+            F.min("start_time").alias("first_seen"),
+            F.max("end_time").alias("last_seen"),
+        )
+        .withColumn("canonical_url", canonical_url())
+    )
+    counted = urls.groupBy("canonical_url").agg(F.count("*").alias("spellings"))
+    return (
+        Lookup(counted.where(F.col("spellings") > 1), ["canonical_url"])
+        .attach_to(urls)
+        .select("canonical_url", "spellings", "url", "windows", "first_seen", "last_seen")
+    )
+
+
+def _sharing_an_instant(pings: DataFrame) -> DataFrame:
+    """All pings whose url has another at the same time, and by a rare hash collision a few more.
+
+    Most pings are alone at their instant, and it takes only a shuffle of hashes to find that out.
+    """
+    hashed = pings.withColumn("instant", F.xxhash64("url", "timestamp"))
+    shared = hashed.groupBy("instant").count().where(F.col("count") > 1).drop("count")
+    return Lookup(materialize(shared), ["instant"]).attach_to(hashed).drop("instant")

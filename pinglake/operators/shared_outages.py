@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pinglake.distributed.components import connected_components
 from pinglake.distributed.joins import Lookup
+from pinglake.distributed.limits import task_rows
 from pinglake.distributed.ranking import numbered
 from pinglake.functions.bits import MASK_BITS, set_bits, single_bit, without_bits
 from pinglake.operators.minutes import with_url
@@ -80,17 +81,28 @@ def _has_many_coincidences(outages: DataFrame) -> bool:
 
 
 def _without_coincidences(outages: DataFrame) -> DataFrame:
-    """Keep a url's outage only if another url had both it and a second one of that url's."""
+    """Those of each url's outages that can be part of a link.
+
+    Two outages of one url make a *signature*, and linked urls have one in common. A url with more
+    signatures than suit a task makes none. Instead, its outages are kept for all who had them.
+    """
+    spark, count = outages.sparkSession, F.size("outages").cast("long")
+    # Few histories make many signatures, so adaptive execution must not merge their partitions.
+    histories = materialize(_histories(outages.repartition(shuffle_partitions(spark), "url")))
+    is_short = count * (count - 1) / 2 <= task_rows(spark)
     keys = ["earlier", "later"]
-    combined = (
-        _histories(outages)
+    signatures = (
+        histories.where(is_short)
         .withColumn("earlier", F.explode("outages"))
         .select("url", "earlier", F.explode("outages").alias("later"))
         .where(F.col("earlier") < F.col("later"))
     )
-    repeated = materialize(combined.groupBy(*keys).count().where(F.col("count") > 1))
-    linking = Lookup(repeated, keys).attach_to(combined)
-    return linking.select("url", F.explode(F.array(*keys)).alias("outage")).distinct()
+    repeated = materialize(signatures.groupBy(*keys).count().where(F.col("count") > 1))
+    signed = Lookup(repeated, keys).attach_to(signatures)
+    matched = signed.select("url", F.explode(F.array(*keys)).alias("outage"))
+
+    unsigned = histories.where(~is_short).select(F.explode("outages").alias("outage")).distinct()
+    return matched.unionByName(Lookup(unsigned, ["outage"]).attach_to(outages)).distinct()
 
 
 def _links(hits: DataFrame, wide_above: int) -> tuple[DataFrame, DataFrame]:

@@ -1,6 +1,6 @@
 """Figures that describe a whole metrics lake."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinglake.distributed.quantiles import search_quantiles
@@ -9,7 +9,7 @@ from pinglake.functions.display import format_metric
 from pinglake.functions.health import uptime_pct
 
 _TIME_COLUMNS = ("start_time", "end_time")
-_NUMBER_COLUMNS = ("avg_latency", "total_pings", "error_count")
+_COUNT_COLUMNS = ("total_pings", "error_count")
 _QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
@@ -24,29 +24,27 @@ def describe_metrics(metrics: DataFrame) -> DataFrame:
 
     Nulls and NaNs are skipped. Times count as seconds since 1970 and get no deviation.
     """
-    names = [*_TIME_COLUMNS, *_NUMBER_COLUMNS]
-    values = (
-        metrics.select(*(F.col(name).cast("double") for name in names))
-        .unpivot([], names, "column_name", "value")
-        .dropna(subset="value")
+    names = [*_TIME_COLUMNS, "avg_latency", *_COUNT_COLUMNS]
+    numbers = metrics.select(
+        *(F.nanvl(F.col(name).cast("double"), F.lit(None)).alias(name) for name in names)
     )
-    moments = [
-        F.count("*").alias("value_count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("minimum"),
-        F.max("value").alias("maximum"),
-    ]
-    described = search_quantiles(values, ["column_name"], "value", _QUARTILES, moments)
-    columns = metrics.sparkSession.range(1).select(F.explode(F.lit(names)).alias("column_name"))
-    return columns.join(described, "column_name", "left").select(
-        "column_name",
-        F.coalesce("value_count", F.lit(0)).alias("value_count"),
-        "mean",
-        F.when(F.col("column_name").isin(*_NUMBER_COLUMNS), F.col("std")).alias("std"),
-        "minimum",
-        *_QUARTILES,
-        "maximum",
+    moments = numbers.agg(F.array(*map(_moments, names)).alias("all")).select(F.inline("all"))
+
+    def values(*columns: str, discrete: bool) -> DataFrame:
+        stacked = numbers.unpivot([], list(columns), "column_name", "value")
+        return stacked.dropna(subset="value").withColumn("discrete", F.lit(discrete))
+
+    # Minutes and counts repeat, so only the latencies take more than one pass.
+    repeating = values(*_TIME_COLUMNS, *_COUNT_COLUMNS, discrete=True)
+    quartiles = search_quantiles(
+        repeating.union(values("avg_latency", discrete=False)),
+        keys=["column_name"],
+        value="value",
+        fractions=_QUARTILES,
+        discrete=F.col("discrete"),
+    )
+    return moments.join(quartiles, "column_name", "left").select(
+        "column_name", "value_count", "mean", "std", "minimum", *_QUARTILES, "maximum"
     )
 
 
@@ -55,3 +53,14 @@ def latency_histogram(metrics: DataFrame, width_ms: int = 50) -> DataFrame:
     band = F.try_multiply(F.floor(F.col("avg_latency") / width_ms), F.lit(width_ms))
     bucket = F.when(is_finite("avg_latency"), band).alias("bucket_ms")
     return metrics.groupBy(bucket).agg(F.count("*").alias("windows"))
+
+
+def _moments(name: str) -> Column:
+    return F.struct(
+        F.lit(name).alias("column_name"),
+        F.count(name).alias("value_count"),
+        F.avg(name).alias("mean"),
+        (F.lit(None) if name in _TIME_COLUMNS else F.stddev_samp(name)).alias("std"),
+        F.min(name).alias("minimum"),
+        F.max(name).alias("maximum"),
+    )

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pinglake.functions.aggregates import sum_where, sums
-from pinglake.functions.health import STATUSES, uptime_pct
+from pinglake.functions.aggregates import sum_where
+from pinglake.functions.health import STATUSES
 from pinglake.functions.times import DAY, HOUR, MINUTE, add_minutes, floor_time, minutes_between
-from pinglake.operators.minutes import per_minute, trailing_sum
 from pinglake.operators.spells import in_turn, spells
 
 _WHOLE_HISTORY = Window.unboundedPreceding, Window.unboundedFollowing
@@ -95,31 +94,6 @@ def monitoring_gaps(metrics: DataFrame) -> DataFrame:
     return gaps.where(F.col("missing_minutes") > 0)
 
 
-def rolling_uptime_burn(metrics: DataFrame, error_budget: float = 0.001) -> DataFrame:
-    """Trailing five-minute and one-hour uptime for each url and minute, and the budget burn rate.
-
-    ``error_budget`` is the share of pings that may fail. A rate of 1 uses it up exactly.
-    """
-    totals = {
-        f"{name}_{minutes}m": trailing_sum(column, minutes)
-        for minutes in (60, 5)
-        for name, column in (("pings", "total_pings"), ("errors", "error_count"))
-    }
-    return (
-        per_minute(metrics, *sums("total_pings", "error_count"))
-        .withColumns(totals)
-        .select(
-            "url",
-            "start_time",
-            "pings_60m",
-            "errors_60m",
-            uptime_pct("pings_60m", "errors_60m").alias("uptime_60m"),
-            uptime_pct("pings_5m", "errors_5m").alias("uptime_5m"),
-            (F.try_divide("errors_60m", "pings_60m") * (1 / error_budget)).alias("burn_rate"),
-        )
-    )
-
-
 def _with_each_minute(rows: DataFrame, length: str) -> DataFrame:
     """Repeat each row ``length`` times, counting the minutes ``elapsed`` from 0."""
     # A long silence is unrolled a day at a time, which bounds the size of each sequence.

@@ -16,7 +16,7 @@ from pinglake.functions.json_text import (
     parse_tagged,
     utf8_text,
 )
-from pinglake.functions.times import MONITOR_ZONE, event_time, iso_json_options
+from pinglake.functions.times import MONITOR_ZONE, add_seconds, event_time, iso_json_options
 from pinglake.schemas import PINGS, WIRE_MEMBERS
 
 _HTTP_STATUS_RANGE = (100, 599)
@@ -37,6 +37,17 @@ def decode_pings(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return _with_ping(messages).select(*keep, *PINGS.names)
 
 
+def correct_fast_clocks(pings: DataFrame, max_lead_s: int) -> DataFrame:
+    """Time a ping by ``received_at`` if it claims to be from over ``max_lead_s`` after that.
+
+    No ping can arrive before it was sent, so its monitor's clock must be fast. All urls share one
+    watermark, and one such ping would close their windows before the other pings could get there.
+    """
+    stamped, received = F.col("timestamp"), F.col("received_at")
+    is_ahead = stamped > add_seconds(received, max_lead_s)
+    return pings.withColumn("timestamp", F.when(is_ahead, received).otherwise(stamped))
+
+
 def published_members(messages: DataFrame) -> DataFrame:
     """Messages from `encode_pings` as text, beside their members with the time left as text."""
     text = F.col("value").cast("string")

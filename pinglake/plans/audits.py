@@ -69,3 +69,8 @@ def reconcile_lakes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the metrics lake and the raw lake have drifted apart."""
     pings = read_table(spark, data_dir, "pings")
     return lake_audit.reconcile_lakes(pings, read_table(spark, data_dir, "metric_windows"))
+
+
+def url_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Endpoints whose history is split because monitors spell their url in different ways."""
+    return lake_audit.url_aliases(read_table(spark, data_dir, "metric_windows"))

@@ -1,5 +1,7 @@
 """The results of `pinglake.plans.audits`, as DuckDB SQL."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pinglake.plans.common_sql import (
     DECODED,
     FULLEST_FIRST,
@@ -192,3 +194,23 @@ SELECT coalesce(fresh.url, fullest.url) AS url,
 FROM ({windows_of("raw")}) AS fresh FULL JOIN fullest
     ON fresh.start_time = fullest.start_time AND fresh.url IS NOT DISTINCT FROM fullest.url
 """
+
+URL_ALIASES = f"""
+WITH {STORED},
+urls AS (
+    SELECT url, count(*) AS windows, min(start_time) AS first_seen, max(end_time) AS last_seen
+    FROM stored WHERE url IS NOT NULL GROUP BY url
+),
+parts AS (
+    SELECT *, trim(url, ' ') AS text,
+        translate(regexp_extract(text, '^[^/?#]*://[^/?#]*'),
+            '{ascii_uppercase}', '{ascii_lowercase}') AS origin,
+        CASE WHEN origin LIKE 'http://%:80' THEN left(origin, -3)
+             WHEN origin LIKE 'https://%:443' THEN left(origin, -4) ELSE origin END
+            || rtrim(substr(text, length(origin) + 1), '/') AS canonical_url
+    FROM urls
+)
+SELECT canonical_url, count(*) OVER (PARTITION BY canonical_url) AS spellings,
+    url, windows, first_seen, last_seen
+FROM parts QUALIFY spellings > 1
+"""

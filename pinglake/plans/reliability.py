@@ -1,8 +1,11 @@
 """When endpoints failed, for how long, in what way and together with which others."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pinglake.operators import errors, outages, shared_outages, sketches, timelines
+from pinglake.functions.health import ERROR_BUDGET
+from pinglake.operators import errors, objectives, outages, shared_outages, sketches, timelines
 from pinglake.sources.tables import read_table
 
 
@@ -31,9 +34,25 @@ def monitoring_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.monitoring_gaps(read_table(spark, data_dir, "metric_windows"))
 
 
-def rolling_uptime_burn(spark: SparkSession, data_dir: str, budget: float = 0.001) -> DataFrame:
+def rolling_uptime_burn(
+    spark: SparkSession, data_dir: str, budget: float = ERROR_BUDGET
+) -> DataFrame:
     """Trailing uptimes for every endpoint and minute, and how fast it burns its error budget."""
-    return timelines.rolling_uptime_burn(read_table(spark, data_dir, "metric_windows"), budget)
+    return objectives.rolling_uptime_burn(read_table(spark, data_dir, "metric_windows"), budget)
+
+
+def error_budget_report(
+    spark: SparkSession, data_dir: str, budget: float = ERROR_BUDGET
+) -> DataFrame:
+    """How much of each month's allowed downtime every endpoint has spent, and when it ran out."""
+    return objectives.error_budget_report(read_table(spark, data_dir, "metric_windows"), budget)
+
+
+def paging_rule_backtest(
+    spark: SparkSession, data_dir: str, minutes: Sequence[int] = objectives.PATIENCES_MINUTES
+) -> DataFrame:
+    """How often paging after so many down minutes would have woken someone, and what it misses."""
+    return objectives.paging_rule_backtest(read_table(spark, data_dir, "metric_windows"), minutes)
 
 
 def outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

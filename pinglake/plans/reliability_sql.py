@@ -78,6 +78,27 @@ WINDOW long AS (PARTITION BY url ORDER BY start_time RANGE INTERVAL 59 MINUTE PR
     short AS (PARTITION BY url ORDER BY start_time RANGE INTERVAL 4 MINUTE PRECEDING)
 """
 
+ERROR_BUDGET_REPORT = f"""
+WITH {MINUTES},
+monthly AS (
+    SELECT *, CAST(date_trunc('month', start_time) AS DATE) AS month,
+        date_diff('minute', month, month + INTERVAL 1 MONTH) // 1000 AS allowed_minutes
+    FROM minutes
+)
+SELECT url, month, allowed_minutes, count(*) AS observed_minutes,
+    count(*) FILTER (down) AS down_minutes, down_minutes / allowed_minutes * 100 AS spent_pct,
+    (list(start_time ORDER BY start_time) FILTER (down))[allowed_minutes + 1] AS exhausted_at
+FROM monthly GROUP BY url, month, allowed_minutes
+"""
+
+PAGING_RULE_BACKTEST = f"""
+WITH {_OUTAGES}, rules AS (SELECT unnest([1, 2, 3, 5, 10]) AS patience_minutes)
+SELECT patience_minutes, count(url) AS pages, count(DISTINCT url) AS endpoints,
+    (SELECT count(*) FROM outages) - count(url) AS unreported_outages,
+    coalesce(sum(minutes), 0) / (SELECT sum(minutes) FROM outages) * 100 AS covered_pct
+FROM rules LEFT JOIN outages ON minutes >= patience_minutes GROUP BY patience_minutes
+"""
+
 OUTAGE_EPISODES = f"""
 WITH {_OUTAGES}
 SELECT outages.*,

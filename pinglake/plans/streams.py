@@ -5,10 +5,12 @@ Run again with the same ``output``, a job resumes from its checkpoint and takes
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pinglake.functions.health import ERROR_BUDGET
 from pinglake.operators.latency import baseline_breaches, latency_baselines
 from pinglake.sources.lakes import metrics_scan, raw_scan, scan
 from pinglake.sources.tables import read_table, stream_table
 from pinglake.streaming import sessions, windows
+from pinglake.streaming.burn_alerts import MAX_BURN_RATE, burn_rate_alerts
 from pinglake.streaming.processor import Processor
 from pinglake.streaming.sinks import UNTIL_CAUGHT_UP, await_writers, parquet_sink
 from pinglake.workspace import new_run_folder
@@ -27,9 +29,15 @@ def stream_window_metrics(
 ) -> DataFrame:
     """Condense the topic into one-minute windows, and append the closed ones to a metrics lake."""
     processor = Processor(output or new_run_folder(spark, "processor"))
-    messages = stream_table(spark, data_dir, "ping_messages", spread=True)
-    await_writers(processor.start_metrics(messages, UNTIL_CAUGHT_UP))
-    return metrics_scan(spark, processor.metrics_lake)
+    return _fill_metrics_lake(spark, data_dir, processor)
+
+
+def stream_guarded_metrics(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_lead_s: int = 5
+) -> DataFrame:
+    """One-minute windows that a monitor with a fast clock can neither distort nor close early."""
+    processor = Processor(output or new_run_folder(spark, "processor"), max_lead_s=max_lead_s)
+    return _fill_metrics_lake(spark, data_dir, processor)
 
 
 def stream_five_minute_metrics(
@@ -70,6 +78,18 @@ def stream_silence_alerts(
     return _catch_up(sessions.silence_alerts(stream_table(spark, data_dir, "pings")), output)
 
 
+def stream_burn_rate_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    budget: float = ERROR_BUDGET,
+    max_rate: float = MAX_BURN_RATE,
+) -> DataFrame:
+    """Raise an alert when an endpoint spends its error budget too fast, and when that ends."""
+    pings = stream_table(spark, data_dir, "pings")
+    return _catch_up(burn_rate_alerts(pings, budget, max_rate), output)
+
+
 def stream_baseline_breaches(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -78,6 +98,12 @@ def stream_baseline_breaches(
     return _catch_up(baseline_breaches(stream_table(spark, data_dir, "pings"), baselines), output)
 
 
+def _fill_metrics_lake(spark: SparkSession, data_dir: str, processor: Processor) -> DataFrame:
+    messages = stream_table(spark, data_dir, "ping_messages", spread=True)
+    await_writers(processor.start_metrics(messages, UNTIL_CAUGHT_UP))
+    return metrics_scan(spark, processor.metrics_lake)
+
+
 def _catch_up(results: DataFrame, output: str | None) -> DataFrame:
     """Append a stream's results to a table until its input is used up, and read the table."""
     spark = results.sparkSession

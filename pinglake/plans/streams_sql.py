@@ -9,6 +9,7 @@ from pinglake.plans.common_sql import (
     UPTIME,
     closed_windows_of,
     watermark_of,
+    windows_of,
 )
 
 RAW_ARCHIVE = f"""
@@ -17,6 +18,17 @@ WITH {DECODED} SELECT timestamp, url, status_code, latency_ms, db_status FROM de
 
 CLOSED_WINDOW_METRICS = f"WITH {DECODED} {closed_windows_of('decoded')}"
 
+GUARDED_METRICS = f"""
+WITH {DECODED},
+corrected AS (
+    SELECT * REPLACE (
+        if(timestamp - received_at > INTERVAL 5 SECOND, received_at, timestamp) AS timestamp
+    )
+    FROM decoded
+)
+{closed_windows_of("corrected")}
+"""
+
 FIVE_MINUTE_METRICS = f"WITH {RAW} {closed_windows_of('raw', 5)}"
 
 DEDUPLICATED_METRICS = f"""
@@ -58,6 +70,26 @@ QUALIFY coalesce(lead(timestamp) OVER (PARTITION BY url ORDER BY timestamp) > al
     AND alert_at < {watermark_of("heard")}
 """
 
+BURN_RATE_ALERTS = f"""
+WITH {RAW}, heard AS (SELECT * FROM raw WHERE url IS NOT NULL), steps AS ({windows_of("heard", 5)}),
+checks AS (
+    SELECT DISTINCT url, unnest([end_time, end_time + INTERVAL 5 MINUTE]) AS alert_at FROM steps
+),
+rated AS (
+    SELECT checks.url, alert_at, sum(error_count) / sum(total_pings) * 1000 AS long_rate,
+        any_value(error_count / total_pings * 1000) FILTER (end_time = alert_at) AS short_rate,
+        coalesce(short_rate > 14.4 AND long_rate > 14.4, false) AS burning
+    FROM checks JOIN steps ON checks.url = steps.url
+        AND start_time >= alert_at - INTERVAL 1 HOUR AND end_time <= alert_at
+    GROUP BY checks.url, alert_at
+)
+SELECT url, alert_at,
+    if(burning, 'firing', if(short_rate IS NULL, 'no_data', 'resolved')) AS state,
+    short_rate, long_rate
+FROM rated WHERE alert_at <= {watermark_of("heard")}
+QUALIFY burning <> lag(burning, 1, false) OVER (PARTITION BY url ORDER BY alert_at)
+"""
+
 BASELINE_BREACHES = f"""
 WITH {RAW},
 baselines AS (

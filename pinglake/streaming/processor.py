@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pinglake.operators.metrics import WINDOW_LENGTH
-from pinglake.operators.wire import decode_pings
+from pinglake.operators.wire import correct_fast_clocks, decode_pings
 from pinglake.sources.tables import table_path
 from pinglake.sources.topics import LATEST, Topic
 from pinglake.streaming.sinks import (
@@ -25,7 +25,8 @@ class Processor:
     """Two writers under one ``root``, each with a lake and a checkpoint of its own.
 
     They read the topic separately. That costs a second read, but keeps both lakes free of losses
-    and repeats across restarts. ``by_date`` partitions both lakes by event date.
+    and repeats across restarts. ``by_date`` partitions both lakes by event date. ``max_lead_s``
+    applies `correct_fast_clocks` to the metrics, while the raw lake keeps what was sent.
 
     The lakes are the tables ``pings`` and ``metric_windows``, so ``root`` is a data folder that the
     ready-made jobs can read while the processor runs.
@@ -35,6 +36,7 @@ class Processor:
     window: str = WINDOW_LENGTH
     lateness: str = ALLOWED_LATENESS
     by_date: bool = False
+    max_lead_s: int | None = None
 
     @property
     def raw_lake(self) -> str:
@@ -53,7 +55,11 @@ class Processor:
 
     def start_metrics(self, messages: DataFrame, trigger: Trigger = NONSTOP) -> StreamingQuery:
         """Start writing each window once it closes."""
-        metrics = stream_window_metrics(decode_pings(messages), self.window, self.lateness)
+        if self.max_lead_s is None:
+            pings = decode_pings(messages)
+        else:
+            pings = correct_fast_clocks(decode_pings(messages, ["received_at"]), self.max_lead_s)
+        metrics = stream_window_metrics(pings, self.window, self.lateness)
         checkpoint = self._checkpoint("metrics")
         return metrics_sink(metrics, self.metrics_lake, checkpoint, trigger, self.by_date)
 

@@ -1,19 +1,14 @@
-from pinglake.functions.health import host_of, uptime_pct
-from tests.rows import column_of, rows_of, table
+from pinglake.functions.health import burn_rate, uptime_pct
+from tests.rows import column_of, table
+
+COUNTS = "total_pings bigint, error_count bigint"
 
 
 def test_uptime_is_null_without_pings():
-    counts = table("total_pings bigint, error_count bigint", [(60, 0), (60, 2), (1, 1), (0, 0)])
+    counts = table(COUNTS, [(60, 0), (60, 2), (1, 1), (0, 0)])
     assert column_of(counts, uptime_pct()) == [100.0, 58 / 60 * 100, 0.0, None]
 
 
-def test_hosts_ignore_scheme_port_and_ascii_case():
-    expected = {
-        "https://Shop.Example:8443/health": "shop.example",
-        "http://shop.example?next=http://other.example": "shop.example",
-        "http://ÑANDÚ.example#top": "ÑandÚ.example",
-        "file:///health": "",
-        "shop.example/health": None,
-        None: None,
-    }
-    assert dict(rows_of(table("url string", zip(expected)), "url", host_of())) == expected
+def test_a_burn_rate_of_one_spends_the_budget_exactly():
+    counts = table(COUNTS, [(8, 0), (8, 2), (8, 8), (0, 0)])
+    assert column_of(counts, burn_rate("total_pings", "error_count", 0.25)) == [0, 1, 4, None]

@@ -33,6 +33,17 @@ def test_planted_faults_outscore_every_normal_window_of_a_held_out_day():
     assert ranked[2][-2] > 3 > ranked[3][-2]
 
 
+def test_an_outage_does_not_hide_in_the_history_that_it_is_part_of():
+    def latency(number: int) -> float:
+        return 1000.0 if BUSY <= number % DAY < BUSY + 60 else 100.0
+
+    outage = range(DAY, DAY + 50)
+    history = (window(n, latency=latency(n), errors=60 * (n in outage)) for n in range(3 * DAY))
+    scored = rows_of(unusual_window_scores(metrics_table(*history), "UTC"), "error_count", "score")
+    assert min(score for errors, score in scored if errors) > 10
+    assert max(score for errors, score in scored if not errors) < 1
+
+
 def test_every_window_gets_a_finite_score_however_odd():
     odd = [window(0, None), window(0, "b", None), window(0, "c", NAN), window(0, "d", -5.0, 0)]
     scores = column_of(unusual_window_scores(metrics_table(*odd, *odd)), "score")

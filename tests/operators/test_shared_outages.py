@@ -7,9 +7,13 @@ from pinglake.operators.shared_outages import shared_outage_groups
 from tests.rows import metrics_table, sorted_rows, window
 
 
-@pytest.mark.parametrize(("wide_above", "weeded"), [(20, False), (1000, False), (20, True)])
-def test_groups_equal_those_of_comparing_every_pair(wide_above, weeded, monkeypatch):
+@pytest.mark.parametrize(
+    ("wide_above", "weeded", "task_rows"),
+    [(20, False, 1000), (1000, False, 1000), (20, True, 1000), (1000, True, 3)],
+)
+def test_groups_equal_those_of_comparing_every_pair(wide_above, weeded, task_rows, monkeypatch):
     monkeypatch.setattr(shared_outages, "_has_many_coincidences", lambda _: weeded)
+    monkeypatch.setattr(shared_outages, "task_rows", lambda _: task_rows)
     random = Random(5)
     # Outages 0 to 2 each hit a large part of the fleet, and the others a handful of endpoints.
     outages = {

@@ -31,11 +31,13 @@ STATEMENTS = {
     ingest.probes_to_current_health: ingest_sql.CURRENT_HEALTH_FROM_PROBES,
     streams.stream_raw_archive: streams_sql.RAW_ARCHIVE,
     streams.stream_window_metrics: streams_sql.CLOSED_WINDOW_METRICS,
+    streams.stream_guarded_metrics: streams_sql.GUARDED_METRICS,
     streams.stream_five_minute_metrics: streams_sql.FIVE_MINUTE_METRICS,
     streams.stream_dedup_metrics: streams_sql.DEDUPLICATED_METRICS,
     streams.stream_sliding_uptime: streams_sql.SLIDING_UPTIME,
     streams.stream_error_bursts: streams_sql.ERROR_BURSTS,
     streams.stream_silence_alerts: streams_sql.SILENCE_ALERTS,
+    streams.stream_burn_rate_alerts: streams_sql.BURN_RATE_ALERTS,
     streams.stream_baseline_breaches: streams_sql.BASELINE_BREACHES,
     replays.stream_processor_restart: replays_sql.LAKES_AFTER_RESTART,
     replays.stream_bounded_lateness: replays_sql.METRICS_WITH_BOUNDED_LATENESS,
@@ -67,6 +69,8 @@ STATEMENTS = {
     reliability.flapping_endpoints: reliability_sql.FLAPPING_ENDPOINTS,
     reliability.monitoring_gaps: reliability_sql.MONITORING_GAPS,
     reliability.rolling_uptime_burn: reliability_sql.ROLLING_UPTIME_BURN,
+    reliability.error_budget_report: reliability_sql.ERROR_BUDGET_REPORT,
+    reliability.paging_rule_backtest: reliability_sql.PAGING_RULE_BACKTEST,
     reliability.outage_episodes: reliability_sql.OUTAGE_EPISODES,
     reliability.reliability_summary: reliability_sql.RELIABILITY_SUMMARY,
     reliability.latency_before_outage: reliability_sql.LATENCY_BEFORE_OUTAGE,
@@ -89,6 +93,7 @@ STATEMENTS = {
     audits.lake_file_audit: audits_sql.LAKE_FILE_AUDIT,
     audits.raw_lake_quality: audits_sql.RAW_LAKE_QUALITY,
     audits.reconcile_lakes: audits_sql.RECONCILED_LAKES,
+    audits.url_aliases: audits_sql.URL_ALIASES,
     housekeeping.chronological_export: housekeeping_sql.CHRONOLOGICAL_EXPORT,
     housekeeping.compact_metrics_lake: housekeeping_sql.COMPACTED_METRICS,
     housekeeping.compact_raw_lake: housekeeping_sql.RAW_COMPACTION_SUMMARY,
@@ -110,6 +115,8 @@ SIZE_DEPENDENT = [
     audits.topic_offset_gaps,
     audits.lateness_by_delay,
     audits.monitor_disagreement,
+    audits.raw_lake_quality,
+    audits.url_aliases,
 ]
 
 

@@ -54,6 +54,22 @@ def test_lakes_partitioned_by_date_make_a_data_folder_for_the_jobs(spark, tmp_pa
     assert sorted_rows(united.drop("file_id")) == stored_and_fresh
 
 
+@pytest.mark.parametrize(("max_lead_s", "windows"), [(None, 1), (5, 3)])
+def test_a_fast_clock_freezes_the_metrics_unless_corrected(
+    spark, tmp_path, topic, max_lead_s, windows
+):
+    processor = Processor(str(tmp_path), max_lead_s=max_lead_s)
+    # They arrive a minute apart, and the second is stamped a day ahead.
+    messages = messages_table(*(wire_bytes(ping(minute(n))) for n in (0, 24 * 60, 2, 3, 4)))
+    for delivery in ("record_offset < 2", "record_offset >= 2"):
+        topic.publish(messages.where(delivery))
+        processor.run(spark, topic, EARLIEST, UNTIL_CAUGHT_UP)
+
+    written = sorted_rows(metrics_scan(spark, processor.metrics_lake))
+    assert written == [window(number, pings=1) for number in range(windows)]
+    assert ping(minute(24 * 60)) in rows_of(raw_scan(spark, processor.raw_lake))
+
+
 def test_when_one_writer_ends_the_other_is_stopped(spark, tmp_path, topic):
     raw, metrics = Processor(str(tmp_path)).start(topic.subscribe(spark, f"{tmp_path}/position"))
     Timer(0.2, raw.stop).start()
