@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pinglake.distributed.joins import Lookup
+from pinglake.distributed.joins import split_by_keys
 from pinglake.distributed.limits import task_rows
 from pinglake.workspace import materialize
 
@@ -22,7 +22,5 @@ def by_key_size(rows: DataFrame, keys: Sequence[str], small: Plan, crowded: Plan
     if crowded_keys.isEmpty():
         return small(rows)
 
-    marked = Lookup(crowded_keys, keys).attach_to(rows, "left")
-    is_small = F.col("_key_rows").isNull()
-    few, many = (marked.where(side).drop("_key_rows") for side in (is_small, ~is_small))
+    many, few = split_by_keys(rows, crowded_keys.select(*keys))
     return small(few).unionByName(crowded(many))

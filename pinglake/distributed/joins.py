@@ -94,6 +94,13 @@ class Lookup:
         )
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that match one of the distinct, materialized ``keys``, and all other rows."""
+    marked = Lookup(keys.withColumn("_listed", F.lit(True)), keys.columns).attach_to(rows, "left")
+    is_listed = F.col("_listed").isNotNull()
+    return marked.where(is_listed).drop("_listed"), marked.where(~is_listed).drop("_listed")
+
+
 def _measure_bytes(rows: DataFrame) -> int:
     slots = F.lit(_WORD_BYTES * (len(rows.columns) + 1))
     contents = [_content_bytes(field) for field in rows.schema if _has_variable_length(field)]

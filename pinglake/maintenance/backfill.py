@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
-from pinglake.distributed.joins import join_null_safe
+from pinglake.distributed.joins import join_null_safe, split_by_keys
 from pinglake.operators.metrics import WINDOW_KEY, best_versions, window_figures, window_metrics
 from pinglake.schemas import METRICS, record
 from pinglake.sources.lakes import gathered_by_hour, with_event_date
@@ -30,10 +30,17 @@ def backfill_history(history: VersionedTable, pings: DataFrame) -> None:
     """Add the windows that the history lacks, and replace those that missed some of the pings.
 
     A stored window with as many pings or more stays, since raw pings may have expired. That also
-    makes a second merge change nothing. Only dates that have pings are rewritten.
+    makes a second merge change nothing. Only dates that have pings are rewritten, and of their
+    windows only those in minutes that have pings are shuffled.
     """
-    recomputed = materialize(with_event_date(window_metrics(pings), "start_time"))
-    history.rewrite(recomputed, lambda stored: _by_date(_merge(stored, recomputed)))
+    recomputed = materialize(window_metrics(pings))
+    minutes = materialize(recomputed.select("start_time").distinct())
+
+    def merge_into(stored: DataFrame) -> DataFrame:
+        affected, others = split_by_keys(stored, minutes)
+        return others.unionByName(_by_date(_merge(affected, recomputed)))
+
+    history.rewrite(with_event_date(minutes, "start_time"), merge_into)
 
 
 def _merge(stored: DataFrame, recomputed: DataFrame) -> DataFrame:

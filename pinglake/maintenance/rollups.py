@@ -16,6 +16,8 @@ from pinglake.workspace import materialize
 _SUMS = record(TOTALS, windows=LongType(), uptime_sum=DoubleType(), uptime_count=LongType())
 _KEYS = {"url": StringType(), "hour_start": TimestampType(), "event_date": DateType()}
 _LEDGER = record(file_id=LongType(), run=LongType())
+# Up to this many new files are named in a filter; more are found by a join.
+_MOST_NAMED_FILES = 10_000
 
 
 class HourlyRollup:
@@ -56,10 +58,7 @@ class HourlyRollup:
         if run <= self.hours.current().batch_id:
             return
         files = self.ledger.read().where(F.col("run") == run)
-        # New files have neighbouring ids, so this range lets the scan skip most of the lake.
-        lowest, highest = files.agg(F.min("file_id"), F.max("file_id")).first()
-        windows = windows_in(metrics.where(F.col("file_id").between(lowest, highest)), files)
-        added = materialize(_hourly_sums(windows))
+        added = materialize(_hourly_sums(_new_windows(metrics, files)))
 
         def add_to(stored: DataFrame) -> DataFrame:
             merged = stored.unionByName(added).groupBy(*_KEYS).agg(*sums(*_SUMS.names))
@@ -68,6 +67,14 @@ class HourlyRollup:
         self.hours.rewrite(added, add_to, run)
 
 
+def _new_windows(metrics: DataFrame, files: DataFrame) -> DataFrame:
+    """`windows_in` the files. A filter on their ids lets the scan skip the rest of the lake."""
+    named = [file.file_id for file in files.take(_MOST_NAMED_FILES + 1)]
+    if len(named) > _MOST_NAMED_FILES:
+        return windows_in(metrics, files)
+    return metrics.where(F.col("file_id").isin(named))
+
+
 def _hourly_sums(windows: DataFrame) -> DataFrame:
     return (
         windows.groupBy("url", floor_time("start_time", HOUR).alias("hour_start"))

@@ -10,12 +10,9 @@ from pinglake.functions.times import minutes_between
 from pinglake.functions.urls import canonical_url
 from pinglake.operators.metrics import union_metrics, window_metrics
 from pinglake.operators.minutes import with_url
-from pinglake.schemas import PINGS
+from pinglake.schemas import PINGS, WHOLE
 from pinglake.workspace import materialize, stage
 
-# The state of a listed file that can be read.
-WHOLE = "whole"
-
 
 def whole_files(files: DataFrame) -> DataFrame:
     """The readable files of a listing."""

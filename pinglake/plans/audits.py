@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pinglake.operators import lake_audit, monitors, topic_audit
-from pinglake.sources.tables import read_table
+from pinglake.sources.tables import read_filed_metrics, read_table
 
 
 def true_availability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +56,8 @@ def lateness_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each file of the metrics lake holds, which explains a stuck dashboard."""
-    files = read_table(spark, data_dir, "metric_files")
-    return lake_audit.lake_file_audit(files, read_table(spark, data_dir, "metric_windows"))
+    metrics, files = read_filed_metrics(spark, data_dir)
+    return lake_audit.lake_file_audit(files, metrics)
 
 
 def raw_lake_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pinglake.maintenance import backfill, compaction, export, retention
 from pinglake.maintenance.rollups import HourlyRollup
 from pinglake.operators.lake_audit import whole_files, windows_in
 from pinglake.sources.lakes import with_event_date
-from pinglake.sources.tables import read_table
+from pinglake.sources.tables import read_filed_metrics, read_table
 from pinglake.workspace import new_run_folder
 
 
@@ -25,8 +25,8 @@ def compact_metrics_lake(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Rewrite the metrics lake's readable files by date, with each window once."""
-    files = whole_files(read_table(spark, data_dir, "metric_files"))
-    readable = windows_in(read_table(spark, data_dir, "metric_windows"), files)
+    metrics, files = read_filed_metrics(spark, data_dir)
+    readable = windows_in(metrics, whole_files(files))
     path = output or new_run_folder(spark, "compact-metrics")
     return compaction.compact_metrics(readable, path).read()
 
@@ -73,8 +73,7 @@ def incremental_hourly_rollup(
 ) -> DataFrame:
     """Build an hourly table from the files of ``first_run_at``, then merge in the newer ones."""
     rollup = HourlyRollup(spark, output or new_run_folder(spark, "hourly"))
-    metrics = read_table(spark, data_dir, "metric_windows")
-    files = read_table(spark, data_dir, "metric_files")
+    metrics, files = read_filed_metrics(spark, data_dir)
     rollup.update(metrics, files.where(F.col("modified_at") < first_run_at))
     rollup.update(metrics, files)
     return rollup.read()

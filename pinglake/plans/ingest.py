@@ -41,9 +41,11 @@ def quarantine_messages(spark: SparkSession, data_dir: str, output: str | None =
     return tables.rejected.withColumn("value_bytes", size).drop("value")
 
 
-def probes_to_current_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def probes_to_current_health(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Run the whole system once: probes, topic, both lakes, and each url's latest closed window."""
-    processor = Processor(new_run_folder(spark, "end-to-end"))
+    processor = Processor(output or new_run_folder(spark, "end-to-end"))
     topic = FolderTopic(f"{processor.root}/topic")
     publish_pings(probe_pings(read_table(spark, data_dir, "probes", spread=True)), topic)
     processor.run(spark, topic, EARLIEST, UNTIL_CAUGHT_UP)

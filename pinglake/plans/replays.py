@@ -1,7 +1,7 @@
 """Captured tables replayed through the streaming jobs, delivery by delivery.
 
 A replay shows what a live job would have written under the real order of arrival, with stops and
-restarts in between. Each starts from a new folder.
+restarts in between. Each starts afresh, so its ``output`` must be a new folder.
 """
 
 from collections.abc import Sequence
@@ -18,11 +18,10 @@ from pinglake.schemas import METRICS
 from pinglake.sources.lakes import metrics_scan, raw_scan, scan
 from pinglake.sources.tables import read_table
 from pinglake.sources.topics import EARLIEST, LATEST
-from pinglake.streaming.live_tables import HealthBoard, LiveMetrics
+from pinglake.streaming.followers import CURRENT_HEALTH, LIVE_METRICS, STATUS_ALERTS
 from pinglake.streaming.processor import Processor
 from pinglake.streaming.replay import Replay, cut_at
-from pinglake.streaming.sinks import UNTIL_CAUGHT_UP, batch_sink, parquet_sink
-from pinglake.streaming.status_alerts import StatusAlerts
+from pinglake.streaming.sinks import UNTIL_CAUGHT_UP, await_writers, parquet_sink
 from pinglake.streaming.windows import ALLOWED_LATENESS
 from pinglake.workspace import new_run_folder
 
@@ -30,13 +29,16 @@ _HALF_HOUR = 30 * MINUTE
 
 
 def stream_processor_restart(
-    spark: SparkSession, data_dir: str, stop_at: datetime = datetime(2024, 4, 7, 3, tzinfo=UTC)
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    stop_at: datetime = datetime(2024, 4, 7, 3, tzinfo=UTC),
 ) -> DataFrame:
     """Stop the processor at ``stop_at``, restart it, and set its two lakes side by side.
 
     Pings for minutes that the first run had closed reach only the raw lake.
     """
-    replay = _replay_topic(spark, data_dir, cut_at("received_at", [stop_at]))
+    replay = _replay_topic(spark, data_dir, cut_at("received_at", [stop_at]), output)
     processor = Processor(replay.root)
     for delivery in (0, 1):
         replay.deliver(delivery)
@@ -54,10 +56,14 @@ def stream_processor_restart(
 
 
 def stream_bounded_lateness(
-    spark: SparkSession, data_dir: str, period_s: int = _HALF_HOUR, delay: str = ALLOWED_LATENESS
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    period_s: int = _HALF_HOUR,
+    delay: str = ALLOWED_LATENESS,
 ) -> DataFrame:
     """The metrics lake under real arrival order: pings for closed windows are dropped."""
-    replay = _replay_topic(spark, data_dir, period_number("received_at", period_s))
+    replay = _replay_topic(spark, data_dir, period_number("received_at", period_s), output)
     processor = Processor(replay.root, lateness=delay)
     replay.feed(processor.start_metrics(replay.subscribe()))
     return metrics_scan(spark, processor.metrics_lake)
@@ -66,6 +72,7 @@ def stream_bounded_lateness(
 def stream_from_latest(
     spark: SparkSession,
     data_dir: str,
+    output: str | None = None,
     starting: str = LATEST,
     attach_at: datetime = datetime(2024, 4, 7, 2, 45, tzinfo=UTC),
     stop_at: datetime = datetime(2024, 4, 7, 3, 15, tzinfo=UTC),
@@ -74,69 +81,69 @@ def stream_from_latest(
 
     It skips the backlog from before ``attach_at``, but not what arrives while it is down.
     """
-    replay = _replay_topic(spark, data_dir, cut_at("received_at", [attach_at, stop_at]))
+    replay = _replay_topic(spark, data_dir, cut_at("received_at", [attach_at, stop_at]), output)
     backlog, while_running, while_down = range(3)
-    table = f"{replay.root}/table"
+    table, checkpoint = f"{replay.root}/table", f"{replay.root}/checkpoint"
 
     def subscribe() -> DataFrame:
         return decode_pings(replay.subscribe(starting), keep=["partition_id", "record_offset"])
 
     replay.deliver(backlog)
-    replay.feed(parquet_sink(subscribe(), table, _checkpoint(replay)), [while_running])
+    replay.feed(parquet_sink(subscribe(), table, checkpoint), [while_running])
     replay.deliver(while_down)
     pings = subscribe()
-    parquet_sink(pings, table, _checkpoint(replay), UNTIL_CAUGHT_UP).awaitTermination()
+    await_writers(parquet_sink(pings, table, checkpoint, UNTIL_CAUGHT_UP))
     return scan(spark, table, pings.schema)
 
 
 def stream_metrics_upsert(
-    spark: SparkSession, data_dir: str, period_s: int = _HALF_HOUR
+    spark: SparkSession, data_dir: str, output: str | None = None, period_s: int = _HALF_HOUR
 ) -> DataFrame:
     """Windows that are published at once and corrected as late pings arrive."""
-    replay = _replay_topic(spark, data_dir, period_number("received_at", period_s))
-    table = LiveMetrics(spark, f"{replay.root}/table")
-    replay.feed(batch_sink(decode_pings(replay.subscribe()), table.apply, _checkpoint(replay)))
-    return table.read()
+    replay = _replay_topic(spark, data_dir, period_number("received_at", period_s), output)
+    replay.feed(LIVE_METRICS.start_on(decode_pings(replay.subscribe()), replay.root))
+    return LIVE_METRICS.table(spark, replay.root).read()
 
 
 def stream_current_health(
     spark: SparkSession,
     data_dir: str,
+    output: str | None = None,
     cuts: Sequence[datetime] = (datetime(2024, 4, 6, 22, tzinfo=UTC),),
 ) -> DataFrame:
     """Follow the metrics lake as it grows, keeping a table of each endpoint's current health."""
-    replay = _replay_metrics(spark, data_dir, cuts)
-    board = HealthBoard(spark, f"{replay.root}/table")
-    replay.feed(batch_sink(replay.subscribe(), board.apply, _checkpoint(replay)))
-    return board.read().select("url", *REPORT_COLUMNS, "status")
+    replay = _replay_metrics(spark, data_dir, cuts, output)
+    replay.feed(CURRENT_HEALTH.start_on(replay.subscribe(), replay.root))
+    return CURRENT_HEALTH.table(spark, replay.root).read().select("url", *REPORT_COLUMNS, "status")
 
 
 def stream_status_alerts(
     spark: SparkSession,
     data_dir: str,
+    output: str | None = None,
     cuts: Sequence[datetime] = (
         datetime(2024, 4, 6, 12, tzinfo=UTC),
         datetime(2024, 4, 6, 22, tzinfo=UTC),
     ),
 ) -> DataFrame:
     """An alert for every change of an endpoint's status, with a restart at the last cut."""
-    replay = _replay_metrics(spark, data_dir, cuts)
+    replay = _replay_metrics(spark, data_dir, cuts, output)
     before_stop, after_restart = range(len(cuts)), [len(cuts)]
     for deliveries in (before_stop, after_restart):
-        alerts = StatusAlerts(spark, replay.root)
-        replay.feed(batch_sink(replay.subscribe(), alerts.apply, _checkpoint(replay)), deliveries)
-    return alerts.read()
+        replay.feed(STATUS_ALERTS.start_on(replay.subscribe(), replay.root), deliveries)
+    return STATUS_ALERTS.table(spark, replay.root).read()
 
 
-def _replay_topic(spark: SparkSession, data_dir: str, delivery: Column) -> Replay:
+def _replay_topic(
+    spark: SparkSession, data_dir: str, delivery: Column, output: str | None
+) -> Replay:
     messages = read_table(spark, data_dir, "ping_messages", spread=True)
-    return Replay(messages, delivery, new_run_folder(spark, "topic-replay"))
+    return Replay(messages, delivery, output or new_run_folder(spark, "topic-replay"))
 
 
-def _replay_metrics(spark: SparkSession, data_dir: str, cuts: Sequence[datetime]) -> Replay:
+def _replay_metrics(
+    spark: SparkSession, data_dir: str, cuts: Sequence[datetime], output: str | None
+) -> Replay:
     metrics = read_table(spark, data_dir, "metric_windows").select(*METRICS.names)
-    return Replay(metrics, cut_at("start_time", cuts), new_run_folder(spark, "metrics-replay"))
-
-
-def _checkpoint(replay: Replay) -> str:
-    return f"{replay.root}/checkpoint"
+    root = output or new_run_folder(spark, "metrics-replay")
+    return Replay(metrics, cut_at("start_time", cuts), root)

@@ -87,3 +87,5 @@ FILED_METRICS = record(METRICS, file_id=LongType())
 
 # One file in the listing of the metrics lake.
 METRIC_FILES = record(file_id=LongType(), modified_at=TimestampType(), file_state=StringType())
+# The state of a listed file that can be read.
+WHOLE = "whole"

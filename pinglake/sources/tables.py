@@ -1,6 +1,7 @@
 """The tables of a data folder, each stored as ``<name>.parquet``: one file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pinglake import schemas
 from pinglake.sources.filesystem import FileSystem
@@ -30,6 +31,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     return over_all_cores(table) if spread else table
 
 
+def read_filed_metrics(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The windows of the metrics lake with their ``file_id``, and the listing of its files.
+
+    A folder that the processor fills has no table ``metric_files``. The listing then holds the
+    lake's committed files, which are all whole, with the hashes of their names as ids.
+    """
+    listing, lake = (table_path(data_dir, name) for name in ("metric_files", "metric_windows"))
+    if FileSystem(spark, listing).exists(listing):
+        files = read_table(spark, data_dir, "metric_files")
+        return read_table(spark, data_dir, "metric_windows"), files
+
+    file_id = F.xxhash64("_metadata.file_name").alias("file_id")
+    windows = spark.read.schema(schemas.METRICS).parquet(lake)
+    files = spark.read.format("binaryFile").load(lake)
+    described = files.select(file_id, "modificationTime", F.lit(schemas.WHOLE))
+    return (
+        windows.select(*schemas.METRICS.names, file_id),
+        described.toDF(*schemas.METRIC_FILES.names),
+    )
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """A table as a stream: first everything it holds, then files as they are added."""
     path = table_path(data_dir, name)

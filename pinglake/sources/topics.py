@@ -105,8 +105,8 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 class FolderTopic(Topic):
     """A folder of numbered Parquet deliveries, with one publisher at a time.
 
-    Columns of ``schema`` that a publisher leaves out, such as offsets, read as null. Deliveries
-    that expire before a stream reads them are passed over.
+    Like a broker, it stamps messages that have no ``received_at``. Other columns of ``schema`` that
+    a publisher leaves out read as null. Deliveries that expire unread are passed over.
     """
 
     def __init__(self, path: str, schema: StructType = MESSAGES) -> None:
@@ -114,6 +114,8 @@ class FolderTopic(Topic):
         self.schema = schema
 
     def publish(self, messages: DataFrame) -> None:
+        if "received_at" in self.schema.names and "received_at" not in messages.columns:
+            messages = messages.withColumn("received_at", F.current_timestamp())
         draft = draft_beside(f"{self.path}/{DELIVERY}")
         write_parquet(messages, draft)
         self.publish_folder(messages.sparkSession, draft)

@@ -1,3 +1,6 @@
+import pytest
+
+from pinglake.maintenance import rollups
 from pinglake.maintenance.rollups import HourlyRollup
 from pinglake.schemas import FILED_METRICS, METRIC_FILES
 from tests.faults import stopped_at
@@ -8,7 +11,11 @@ def listing(*states):
     return table(METRIC_FILES, ((number, minute(0), state) for number, state in enumerate(states)))
 
 
-def test_each_file_counts_once_however_often_runs_stop_or_repeat(spark, tmp_path):
+@pytest.mark.parametrize("most_named", [0, 10])
+def test_each_file_counts_once_however_often_runs_stop_or_repeat(
+    spark, tmp_path, monkeypatch, most_named
+):
+    monkeypatch.setattr(rollups, "_MOST_NAMED_FILES", most_named)
     windows = [window(0, latency=100.0), window(1, latency=400.0, pings=30, errors=15), window(2)]
     metrics = table(FILED_METRICS, ((*row, number) for number, row in enumerate(windows)))
     rollup = HourlyRollup(spark, str(tmp_path))

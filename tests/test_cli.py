@@ -4,22 +4,45 @@ import pytest
 
 from pinglake.cli import main
 from pinglake.plans.catalog import all_jobs
-from pinglake.sources.tables import table_path
-from tests.rows import at, rows_of
+from pinglake.plans.ingest import decode_pings
+from pinglake.plans.reports import current_health_per_url
+from pinglake.schemas import PINGS
+from pinglake.sources.tables import read_table, table_path
+from tests.rows import at, rows_of, sorted_rows
 
 
-def test_probes_reach_the_terminal_report(small_fleet, tmp_path, capsys):
-    probes, topic, root = (f"{tmp_path}/{name}" for name in ("probes", "topic", "lakes"))
-    (tmp_path / "probes").mkdir()
-    shutil.copy(table_path(small_fleet, "probes"), probes)
+@pytest.fixture(scope="module")
+def system(small_fleet, tmp_path_factory):
+    """A folder in which probes have gone through the ``topic`` into the ``lakes``."""
+    root = tmp_path_factory.mktemp("system")
+    (root / "probes").mkdir()
+    shutil.copy(table_path(small_fleet, "probes"), root / "probes")
+    main(["publish", f"{root}/probes", f"{root}/topic", f"{root}/published", "--once"])
+    main(["process", f"{root}/topic", f"{root}/lakes", "--starting", "earliest", "--once"])
+    return root
 
-    main(["publish", probes, topic, f"{tmp_path}/published", "--once"])
-    main(["process", topic, root, "--starting", "earliest", "--once"])
-    main(["run", "terminal_health_report", table_path(root, "metric_windows")])
+
+def test_probes_reach_the_terminal_report(system, capsys):
+    main(["run", "terminal_health_report", table_path(f"{system}/lakes", "metric_windows")])
     shown = capsys.readouterr().out
     assert "latency_label" in shown and shown.count("://") == 10
 
 
+def test_a_followed_lake_gives_the_status_board(spark, system, tmp_path):
+    main(["follow", "health", f"{system}/lakes", f"{tmp_path}/board", "--once"])
+    main(["read", "health", f"{tmp_path}/board", "--save", f"{tmp_path}/saved"])
+
+    columns = "url", "end_time", "status"
+    expected = sorted_rows(current_health_per_url(spark, f"{system}/lakes"), *columns)
+    assert sorted_rows(spark.read.parquet(f"{tmp_path}/saved"), *columns) == expected != []
+
+
+def test_a_captured_topic_decodes_to_the_raw_lake(spark, system, tmp_path):
+    main(["capture", f"{system}/topic", str(tmp_path)])
+    decoded = decode_pings(spark, str(tmp_path)).select(*PINGS.names)
+    assert sorted_rows(decoded) == sorted_rows(read_table(spark, f"{system}/lakes", "pings"))
+
+
 def test_settings_are_read_by_the_types_of_the_job(spark, small_fleet, tmp_path):
     settings = ["start=2024-04-06T22:00", "end=2024-04-06T20:00-03:00", "statuses=OK,SLOW"]
     main(["run", "filter_windows", small_fleet, *settings, "--save", f"{tmp_path}/saved"])
