@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from pinglake.distributed.joins import Lookup, join_null_safe
+from pinglake.distributed.joins import Lookup, join_null_safe, split_by_keys
 from pinglake.distributed.limits import BROADCAST_BYTES_SETTING
 from pinglake.session import scoped_settings
 from tests.rows import column_of, in_order, plan_of, sorted_rows, table
@@ -27,6 +27,13 @@ def test_a_lookup_joins_like_a_nested_loop():
     assert sorted_rows(lookup.attach_to(facts(), "left")) == with_unmatched
 
 
+@pytest.mark.usefixtures("either_plan")
+def test_a_split_puts_every_row_on_exactly_one_side():
+    listed, others = split_by_keys(facts(), labels().select("key").distinct())
+    assert sorted_rows(listed) == in_order(FACTS[:-1])
+    assert sorted_rows(others) == FACTS[-1:]
+
+
 def test_only_a_table_within_the_limit_is_broadcast(spark):
     long_label = table("key string, label string", [("hot", "x" * 1000)])
     with scoped_settings(spark, {BROADCAST_BYTES_SETTING: "1000"}):

@@ -1,10 +1,12 @@
 """No broker takes part: Kafka is covered as far as its options and the shape of its records."""
 
+from datetime import UTC, datetime
+
 import pytest
 
 from pinglake.schemas import MESSAGES
 from pinglake.sources.topics import LATEST, FolderTopic, KafkaTopic, from_kafka_records, open_topic
-from tests.rows import column_of, minute, rows_of, table
+from tests.rows import column_of, messages_table, minute, rows_of, table
 
 
 def test_an_address_names_either_kafka_or_a_folder():
@@ -41,3 +43,12 @@ def test_a_folder_topic_only_ever_grows(spark, tmp_path):
     for value in (b"first", b"first", b"second"):
         topic.publish(table("value binary", [(value,)]))
     assert sorted(column_of(topic.read(spark), "value")) == [b"first", b"first", b"second"]
+
+
+def test_a_folder_topic_stamps_only_messages_without_an_arrival_time(spark, tmp_path):
+    topic, before = FolderTopic(str(tmp_path)), datetime.now(UTC)
+    topic.publish(messages_table(b"captured"))
+    topic.publish(table("value binary", [(b"new",)]))
+    arrivals = dict(rows_of(topic.read(spark), "value", "received_at"))
+    assert arrivals[b"captured"] == minute(0)
+    assert before <= arrivals[b"new"] <= datetime.now(UTC)
