@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinglake.distributed.joins import split_by_keys
@@ -12,12 +12,16 @@ from pinglake.workspace import materialize
 Plan = Callable[[DataFrame], DataFrame]
 
 
-def by_key_size(rows: DataFrame, keys: Sequence[str], small: Plan, crowded: Plan) -> DataFrame:
+def by_key_size(
+    rows: DataFrame, keys: Sequence[str], small: Plan, crowded: Plan, size: Column | None = None
+) -> DataFrame:
     """Count the keys, give each key's rows to the plan for its size, and unite the results.
 
-    ``small`` may gather a key in one task, as it sees no key with more than `task_rows` rows.
+    ``small`` may gather a key in one task, as it sees no key with more than `task_rows` rows. If it
+    combines rows before that, ``size`` is an aggregate that bounds how many of a key's are left.
     """
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_key_rows"))
+    size = F.count("*") if size is None else size
+    sizes = rows.groupBy(*keys).agg(size.alias("_key_rows"))
     crowded_keys = materialize(sizes.where(F.col("_key_rows") > task_rows(rows.sparkSession)))
     if crowded_keys.isEmpty():
         return small(rows)

@@ -36,9 +36,7 @@ def exact_quantiles(
     """One row per group, with ``aggregates`` of ``value`` and its quantiles at ``fractions``."""
 
     def sort(part: DataFrame) -> DataFrame:
-        quantiles = {name: _of_sorted("_sorted", p, interpolate) for name, p in fractions.items()}
-        groups = part.groupBy(*keys).agg(*aggregates, _sorted(value).alias("_sorted"))
-        return groups.withColumns(quantiles).drop("_sorted")
+        return sort_quantiles(part, keys, value, fractions, aggregates, interpolate)
 
     def search(part: DataFrame) -> DataFrame:
         part = stage(part)
@@ -74,6 +72,20 @@ def median_and_deviation(rows: DataFrame, keys: Sequence[str], value: str) -> Da
     return by_key_size(rows.select(*keys, value), keys, small=sort, crowded=search)
 
 
+def sort_quantiles(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    fractions: Mapping[str, float],
+    aggregates: Sequence[Column] = (),
+    interpolate: bool = True,
+) -> DataFrame:
+    """`exact_quantiles` by sorting alone, for groups that have all been counted and found small."""
+    quantiles = {name: _of_sorted("_sorted", p, interpolate) for name, p in fractions.items()}
+    groups = rows.groupBy(*keys).agg(*aggregates, _sorted(value).alias("_sorted"))
+    return groups.withColumns(quantiles).drop("_sorted")
+
+
 def search_quantiles(
     rows: DataFrame,
     keys: Sequence[str],

@@ -2,11 +2,11 @@
 
 Three signals are compared with a profile per url and local hour: latency and traffic on a
 logarithmic scale, and the share of failed pings. Latency is taken from windows without errors only,
-because failures distort it. An hour with few windows leans on the url's all-day profile, so a short
-history gives cautious scores rather than wild ones.
+because failures distort it.
 
-Rare extremes are left out of the profiles. Otherwise a long outage would teach its own hour that
-failing is normal, and would hardly stand out.
+A profile is the median over the days of what that hour was like. So a daily habit is learnt,
+whereas one bad day cannot teach its hours that failing is normal. The url's typical hour counts as
+one more day, which steadies a short history.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,40 +14,33 @@ from pyspark.sql import functions as F
 
 from pinglake.distributed.joins import Lookup
 from pinglake.functions.health import is_clean
-from pinglake.functions.times import MONITOR_ZONE, local_hour
+from pinglake.functions.times import HOUR, MONITOR_ZONE, local_hour, period_number
 from pinglake.schemas import METRICS
 from pinglake.workspace import materialize
 
 # The least deviation assumed for each signal, so that a steady endpoint's jitter is not alarming.
 _NOISE_FLOORS = {"latency": 0.05, "traffic": 0.1, "errors": 0.02}
-# The all-day profile counts as this many windows in each hour's profile.
-_PRIOR_WINDOWS = 20
-# A value this many deviations from its url's all-day mean is not learnt from. A level that lasts an
-# hour of every day lies at most the square root of 23 away, so daily habits always are.
-_EXTREME_Z = 5
 
 
 def normal_profiles(metrics: DataFrame, zone: str = MONITOR_ZONE) -> DataFrame:
-    """Per url and ``local_hour``, the ``<signal>_mean`` and ``<signal>_std`` of each signal."""
-    moments, profile = [], []
-    all_day = Window.partitionBy("url")
-    for name in _NOISE_FLOORS:
-        count, total, squares = f"{name}_count", f"{name}_sum", f"{name}_squares"
-        moments += [
-            F.count(name).alias(count),
-            F.sum(name).alias(total),
-            F.sum(F.col(name) * F.col(name)).alias(squares),
-        ]
-        prior_share = F.try_divide(F.lit(_PRIOR_WINDOWS), F.sum(count).over(all_day))
-        mean, mean_square = (
-            (F.zeroifnull(moment) + F.sum(moment).over(all_day) * prior_share)
-            / (F.col(count) + _PRIOR_WINDOWS)
-            for moment in (total, squares)
-        )
-        variance = F.greatest(mean_square - mean * mean, F.lit(_NOISE_FLOORS[name] ** 2))
-        profile += [mean.alias(f"{name}_mean"), F.sqrt(variance).alias(f"{name}_std")]
-    usual = _with_local_hour(_usual_signals(metrics), zone)
-    return usual.groupBy("url", "local_hour").agg(*moments).select("url", "local_hour", *profile)
+    """Per url and ``local_hour``, the ``<signal>_mean`` and ``<signal>_std`` of each signal.
+
+    The medians see one row per url and hour of the calendar, however many windows the url has.
+    """
+    moments = (
+        moment(signal).alias(f"{name}_{suffix}")
+        for name, signal in _signals().items()
+        for suffix, moment in (("mean", F.avg), ("std", F.stddev_pop))
+    )
+    hours = materialize(
+        _with_local_hour(metrics, zone)
+        .groupBy("url", "local_hour", period_number("start_time", HOUR).alias("hour"))
+        .agg(*moments)
+        .drop("hour")
+    )
+    extra_day = _typical(hours, "url").withColumn("local_hour", F.explode("local_hours"))
+    days = hours.unionByName(extra_day.drop("local_hours"))
+    return _typical(days, "url", "local_hour").drop("local_hours")
 
 
 def score_windows(metrics: DataFrame, profiles: DataFrame, zone: str = MONITOR_ZONE) -> DataFrame:
@@ -89,19 +82,15 @@ def _signals() -> dict[str, Column]:
     }
 
 
-def _usual_signals(metrics: DataFrame) -> DataFrame:
-    """The signals of every window under their names, with null in place of a url's extremes."""
-    signals = metrics.withColumns(_signals()).select("url", "start_time", *_NOISE_FLOORS)
-    bounds = []
+def _typical(hours: DataFrame, *keys: str) -> DataFrame:
+    """The median of each group's means, the median spread around it, and its ``local_hours``."""
+    centres, typical = {}, [F.collect_set("local_hour").alias("local_hours")]
     for name, noise_floor in _NOISE_FLOORS.items():
-        mean, reach = F.avg(name), F.greatest(F.stddev_pop(name), F.lit(noise_floor)) * _EXTREME_Z
-        bounds += [(mean - reach).alias(f"{name}_low"), (mean + reach).alias(f"{name}_high")]
-    usual = {
-        name: F.when(F.col(name).between(F.col(f"{name}_low"), F.col(f"{name}_high")), F.col(name))
-        for name in _NOISE_FLOORS
-    }
-    ranges = Lookup(materialize(signals.groupBy("url").agg(*bounds)), ["url"])
-    return ranges.attach_to(signals).withColumns(usual)
+        mean, std, centre = f"{name}_mean", f"{name}_std", f"{name}_centre"
+        centres[centre] = F.median(mean).over(Window.partitionBy(*keys))
+        spread = F.median(F.hypot(std, F.col(mean) - F.col(centre)))
+        typical += [F.max(centre).alias(mean), F.greatest(spread, F.lit(noise_floor)).alias(std)]
+    return hours.withColumns(centres).groupBy(*keys).agg(*typical)
 
 
 def _with_local_hour(metrics: DataFrame, zone: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pinglake.distributed.crowding import by_key_size
 from pinglake.distributed.in_task import solve_per_key
 from pinglake.distributed.joins import Lookup
 from pinglake.functions.display import round_metric
+from pinglake.functions.times import minutes_between
 from pinglake.operators.minutes import clean_latencies, so_far, timeline
 from pinglake.schemas import record
 from pinglake.workspace import materialize
@@ -46,7 +47,9 @@ def latency_change_points(
     def in_passes(windows: DataFrame) -> DataFrame:
         return _segment_in_passes(clean_latencies(windows), **rules)
 
-    return by_key_size(metrics, ["url"], small=in_task, crowded=in_passes)
+    # However many windows a url has, its series has at most one value per minute.
+    length = F.least(F.count("*"), minutes_between(F.min("start_time"), F.max("start_time")) + 1)
+    return by_key_size(metrics, ["url"], small=in_task, crowded=in_passes, size=length)
 
 
 def _segment_series(

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pinglake.distributed.quantiles import search_quantiles
+from pinglake.distributed.limits import task_rows
+from pinglake.distributed.quantiles import search_quantiles, sort_quantiles
 from pinglake.functions.columns import is_finite
 from pinglake.functions.display import format_metric
 from pinglake.functions.health import uptime_pct
@@ -29,21 +30,7 @@ def describe_metrics(metrics: DataFrame) -> DataFrame:
         *(F.nanvl(F.col(name).cast("double"), F.lit(None)).alias(name) for name in names)
     )
     moments = numbers.agg(F.array(*map(_moments, names)).alias("all")).select(F.inline("all"))
-
-    def values(*columns: str, discrete: bool) -> DataFrame:
-        stacked = numbers.unpivot([], list(columns), "column_name", "value")
-        return stacked.dropna(subset="value").withColumn("discrete", F.lit(discrete))
-
-    # Minutes and counts repeat, so only the latencies take more than one pass.
-    repeating = values(*_TIME_COLUMNS, *_COUNT_COLUMNS, discrete=True)
-    quartiles = search_quantiles(
-        repeating.union(values("avg_latency", discrete=False)),
-        keys=["column_name"],
-        value="value",
-        fractions=_QUARTILES,
-        discrete=F.col("discrete"),
-    )
-    return moments.join(quartiles, "column_name", "left").select(
+    return moments.join(_quartiles(numbers), "column_name", "left").select(
         "column_name", "value_count", "mean", "std", "minimum", *_QUARTILES, "maximum"
     )
 
@@ -64,3 +51,16 @@ def _moments(name: str) -> Column:
         F.min(name).alias("minimum"),
         F.max(name).alias("maximum"),
     )
+
+
+def _quartiles(numbers: DataFrame) -> DataFrame:
+    def stacked(*columns: str, discrete: bool) -> DataFrame:
+        values = numbers.unpivot([], list(columns), "column_name", "value").dropna(subset="value")
+        return values.withColumn("discrete", F.lit(discrete))
+
+    # Minutes and counts repeat, so only the latencies take more than one pass to search.
+    repeating = stacked(*_TIME_COLUMNS, *_COUNT_COLUMNS, discrete=True)
+    values, keys = repeating.union(stacked("avg_latency", discrete=False)), ["column_name"]
+    if numbers.count() <= task_rows(numbers.sparkSession):
+        return sort_quantiles(values, keys, "value", _QUARTILES)
+    return search_quantiles(values, keys, "value", _QUARTILES, discrete=F.col("discrete"))

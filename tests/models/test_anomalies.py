@@ -1,6 +1,8 @@
 import math
 from random import Random
 
+import pytest
+
 from pinglake.models.anomalies import normal_profiles, score_windows, unusual_window_scores
 from tests.rows import NAN, column_of, metrics_table, rows_of, window
 
@@ -33,11 +35,12 @@ def test_planted_faults_outscore_every_normal_window_of_a_held_out_day():
     assert ranked[2][-2] > 3 > ranked[3][-2]
 
 
-def test_an_outage_does_not_hide_in_the_history_that_it_is_part_of():
+@pytest.mark.parametrize("minutes", [50, 12 * 60])
+def test_an_outage_does_not_hide_in_the_history_that_it_is_part_of(minutes):
     def latency(number: int) -> float:
         return 1000.0 if BUSY <= number % DAY < BUSY + 60 else 100.0
 
-    outage = range(DAY, DAY + 50)
+    outage = range(DAY, DAY + minutes)
     history = (window(n, latency=latency(n), errors=60 * (n in outage)) for n in range(3 * DAY))
     scored = rows_of(unusual_window_scores(metrics_table(*history), "UTC"), "error_count", "score")
     assert min(score for errors, score in scored if errors) > 10
