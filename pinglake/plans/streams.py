@@ -11,6 +11,7 @@ from pinglake.sources.lakes import metrics_scan, raw_scan, scan
 from pinglake.sources.tables import read_table, stream_table
 from pinglake.streaming import sessions, windows
 from pinglake.streaming.burn_alerts import MAX_BURN_RATE, burn_rate_alerts
+from pinglake.streaming.followers import DEDUPLICATED_METRICS
 from pinglake.streaming.processor import Processor
 from pinglake.streaming.sinks import UNTIL_CAUGHT_UP, await_writers, parquet_sink
 from pinglake.workspace import new_run_folder
@@ -56,7 +57,9 @@ def stream_dedup_metrics(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """One-minute windows in which a ping counts once, however often retries delivered it."""
-    return _catch_up(windows.deduplicated_metrics(stream_table(spark, data_dir, "pings")), output)
+    root = output or new_run_folder(spark, "deduplicated")
+    await_writers(DEDUPLICATED_METRICS.start(spark, data_dir, root, UNTIL_CAUGHT_UP))
+    return DEDUPLICATED_METRICS.table(spark, root).read()
 
 
 def stream_sliding_uptime(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pinglake.sources.tables import stream_table
+from pinglake.streaming.deduplication import DeduplicatedMetrics
 from pinglake.streaming.live_tables import HealthBoard, LiveMetrics
 from pinglake.streaming.sinks import NONSTOP, Trigger, batch_sink
 from pinglake.streaming.status_alerts import StatusAlerts
@@ -45,7 +46,13 @@ class Follower(NamedTuple):
 
 
 LIVE_METRICS = Follower("pings", LiveMetrics)
+DEDUPLICATED_METRICS = Follower("pings", DeduplicatedMetrics)
 CURRENT_HEALTH = Follower("metric_windows", HealthBoard)
 STATUS_ALERTS = Follower("metric_windows", StatusAlerts)
 
-FOLLOWERS = {"metrics": LIVE_METRICS, "health": CURRENT_HEALTH, "alerts": STATUS_ALERTS}
+FOLLOWERS = {
+    "metrics": LIVE_METRICS,
+    "deduplicated": DEDUPLICATED_METRICS,
+    "health": CURRENT_HEALTH,
+    "alerts": STATUS_ALERTS,
+}

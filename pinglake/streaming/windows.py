@@ -32,26 +32,6 @@ def stream_window_metrics(
     return window_metrics(bound_lateness(pings, delay), duration)
 
 
-def deduplicated_metrics(
-    pings: DataFrame, duration: str = WINDOW_LENGTH, delay: str = ALLOWED_LATENESS
-) -> DataFrame:
-    """`stream_window_metrics` in which pings that are equal in all five columns count once.
-
-    A ping is remembered for as long as its window is open. Repeats are removed by an aggregation
-    rather than by ``dropDuplicates``, which would send every copy of a ping to one task and would
-    drop late pings whose window is still open.
-    """
-    identity = [F.unix_micros("timestamp"), "url", "status_code", "latency_ms", "db_status"]
-    totals = (
-        bound_lateness(pings, delay)
-        .groupBy(F.window("timestamp", duration), *identity)
-        .count()
-        .groupBy("window", "url")
-        .agg(*ping_totals())
-    )
-    return metrics_from_totals(window_bounds(totals))
-
-
 def sliding_uptime(
     pings: DataFrame,
     duration: str = "5 minutes",

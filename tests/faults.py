@@ -1,10 +1,12 @@
-"""Cutting a job short at a chosen step."""
+"""Cutting a job short at a chosen step, and taking away what its executors hold."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
 import pytest
+from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
 
 @contextmanager
@@ -12,3 +14,31 @@ def stopped_at(owner: object, method: str) -> Iterator[None]:
     """Expect the block to reach that method, and end it there as a lost machine would."""
     with patch.object(owner, method, side_effect=InterruptedError), pytest.raises(InterruptedError):
         yield
+
+
+@contextmanager
+def losing_executors(spark: SparkSession) -> Iterator[Mock]:
+    """Discard all cached blocks and shuffle outputs after every checkpoint and every write."""
+    lose = Mock(side_effect=lambda: _discard_executor_data(spark))
+
+    def followed_by_loss(step: Callable) -> Callable:
+        def run(*arguments, **settings):
+            result = step(*arguments, **settings)
+            lose()
+            return result
+
+        return run
+
+    with (
+        patch.object(DataFrame, "checkpoint", followed_by_loss(DataFrame.checkpoint)),
+        patch.object(DataFrameWriter, "parquet", followed_by_loss(DataFrameWriter.parquet)),
+    ):
+        yield lose
+
+
+def _discard_executor_data(spark: SparkSession) -> None:
+    context = spark.sparkContext._jsc
+    blocks, shuffles = context.env().blockManager(), context.env().mapOutputTracker()
+    for rdd_id in context.getPersistentRDDs():
+        blocks.master().removeRdd(rdd_id, True)
+    shuffles.removeOutputsOnHost(blocks.blockManagerId().host())

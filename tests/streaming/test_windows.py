@@ -1,20 +1,18 @@
 import pytest
 
 from pinglake.streaming import sinks
-from pinglake.streaming.windows import deduplicated_metrics, sliding_uptime
+from pinglake.streaming.windows import sliding_uptime, stream_window_metrics
 from tests.rows import minute, ping, window
 
 
 @pytest.mark.parametrize("on_cluster", [False, True])
-def test_repeats_are_recognised_across_batches(deliver, on_cluster, monkeypatch, tmp_path):
+def test_late_pings_count_while_their_window_is_open(deliver, on_cluster, monkeypatch, tmp_path):
     monkeypatch.setattr(sinks, "is_single_machine", lambda _: not on_cluster)
-    first, unknown_status = ping(minute(0.1)), ping(minute(0.1), status=None)
-    assert deliver(deduplicated_metrics, first, first, unknown_status, ping(minute(1.9))) == []
+    assert deliver(stream_window_metrics, ping(minute(0.1)), ping(minute(1.9))) == []
 
     # The watermark has passed this ping, but not yet the end of its window.
-    late = ping(minute(0.2))
-    closed = deliver(deduplicated_metrics, first, unknown_status, late, ping(minute(2)))
-    assert closed == [window(0, pings=3)]
+    late = ping(minute(0.2), status=None)
+    assert deliver(stream_window_metrics, late, ping(minute(2))) == [window(0, pings=2)]
     assert any(tmp_path.glob("checkpoint/state/**/*.changelog")) == on_cluster
 
 
