@@ -39,9 +39,9 @@ class FileSystem:
         """Whether a file or folder is there."""
         return self.hadoop.exists(self.hadoop_path(path))
 
-    def is_folder(self, path: str) -> bool:
-        """Whether a folder is there."""
-        return self.hadoop.isDirectory(self.hadoop_path(path))
+    def is_file(self, path: str) -> bool:
+        """Whether a file is there, as opposed to a folder or nothing."""
+        return self.hadoop.isFile(self.hadoop_path(path))
 
     def names(self, folder: str, prefix: str = "") -> list[str]:
         """The sorted names in a folder that start with ``prefix``; none if it is missing."""

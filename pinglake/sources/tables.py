@@ -54,11 +54,13 @@ def read_filed_metrics(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """A table as a stream: first everything it holds, then files as they are added."""
-    path = table_path(data_dir, name)
-    if not FileSystem(spark, path).is_folder(path):
+    path, schema = table_path(data_dir, name), TABLES[name]
+    if FileSystem(spark, path).is_file(path):
         # A file stream accepts a single file only when a pattern matches it.
         path = table_path(data_dir, f"{{{name}}}")
-    stream = spark.readStream.schema(TABLES[name]).parquet(path).to(TABLES[name])
+    # Otherwise the first date folder to appear would add a column, and so fail the stream.
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    stream = reader.parquet(path).to(schema)
     return over_all_cores(stream, sized_as=read_table(spark, data_dir, name)) if spread else stream
 
 

@@ -1,6 +1,7 @@
 """Jobs and live tables on the lakes that the processor itself writes, as those grow."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from pinglake.plans import audits, housekeeping
 from pinglake.sources.topics import EARLIEST, FolderTopic
@@ -57,3 +58,19 @@ def test_followers_carry_on_where_they_stopped(spark, tmp_path, process):
     live, alerts = (follower.table(spark, root).read() for root, follower in followers.items())
     assert sorted_rows(live)[0] == window(0, pings=2, errors=1)
     assert sorted_rows(alerts, "start_time", "status") == [(minute(0), "DOWN"), (minute(2), "OK")]
+
+
+def test_a_follower_may_start_before_its_lake_has_any_date(spark, tmp_path, process):
+    root = f"{tmp_path}/alerts"
+    follower = STATUS_ALERTS.start(spark, process(ping(minute(0), status=503)), root)
+    try:
+        process(ping(minute(2)))
+        follower.processAllAvailable()
+    finally:
+        follower.stop()
+    assert column_of(STATUS_ALERTS.table(spark, root).read(), "status") == ["DOWN"]
+
+
+def test_a_missing_lake_cannot_be_followed(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        STATUS_ALERTS.start(spark, str(tmp_path), f"{tmp_path}/alerts", UNTIL_CAUGHT_UP)
