@@ -53,7 +53,8 @@ class Lookup:
             return join_null_safe(facts, F.broadcast(self._rows), self._keys, how)
 
         # The source partition separates identical rows, and a retried task repeats the same salt.
-        salt = F.xxhash64(F.spark_partition_id(), *facts.columns)
+        plain = (field.name for field in facts.schema if isinstance(field.dataType, AtomicType))
+        salt = F.xxhash64(F.spark_partition_id(), *plain)
         hot_keys = None if facts.isStreaming else self._hot_keys(facts)
         sharded = self._with_shard_count(facts.withColumn("_shard", salt), hot_keys).withColumn(
             "_shard", F.pmod("_shard", "_shards")
