@@ -97,16 +97,17 @@ def training_files(spark: SparkSession, data_dir: str, output: str | None = None
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the sequences, with a checksum of its ids."""
-    return packing_manifest(corpus_table(spark, data_dir, "documents"))
+    return pack_documents(corpus_table(spark, data_dir, "documents")).drop("ids")
 
 
-def packing_manifest(documents: DataFrame) -> DataFrame:
-    """`packed_pieces` for any documents. Checksums replace the ids before anything is shuffled."""
+def pack_documents(documents: DataFrame) -> DataFrame:
+    """`packed_pieces` for any documents, followed by each piece's ``ids``."""
     tokenizer = load_tokenizer(documents.sparkSession)
     pieces = token_pieces(over_all_cores(documents), tokenizer, SEQUENCE_TOKENS, SEPARATOR_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
-    described = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
-    return pack_pieces(described, SEQUENCE_TOKENS)
+    return pack_pieces(pieces, SEQUENCE_TOKENS).select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
+    )
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Spark counts the pieces of each length. Column generation turns that histogram, whose size does not
 depend on the corpus, into patterns and their numbers of sequences. The pieces are then ranked by
-length, and arithmetic on its rank gives each piece its place in a pattern.
+length, and arithmetic on its rank gives each piece its place in a pattern. All that needs only
+a few numbers per piece; the ids themselves are written once, and meet their places at the end.
 """
 
 import numpy as np
@@ -10,10 +11,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pinglake.distributed.joins import Lookup
 from pinglake.distributed.ranking import numbered
 from pinglake.llm.cutting_stock import cutting_plan
 from pinglake.llm.ragged import offsets_of
-from pinglake.llm.tokens import PIECE_ID_TYPE
+from pinglake.llm.tokens import ID_COMPRESSION, PIECE_ID_TYPE
+from pinglake.session import scoped_settings
 from pinglake.workspace import stage
 
 
@@ -23,30 +26,15 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, classes: int = 512) ->
     A sequence holds at most ``capacity`` ids, without gaps from offset 0, and sequences are
     numbered from 0. For planning, lengths are rounded up to at most ``classes`` sizes, which wastes
     under ``capacity / classes`` ids per piece. Pieces of one size are taken in order of ``doc_id``
-    and ``start``; repeated ones are all placed. Other columns travel along, so drop those that are
-    not needed. A ``length`` that is null or not between 1 and ``capacity`` raises a ``ValueError``.
+    and ``start``; repeated ones are all placed, and other columns stay as they are. A ``length``
+    that is null or not between 1 and ``capacity`` raises a ``ValueError``.
     """
-    room, length = min(classes, capacity), F.col("length")
-    size = F.when(length.between(1, capacity), F.ceil(length * room / capacity))
-    own = pieces.drop("sequence_id", "offset")
-    sized = stage(own).select(size.alias("size"), F.struct("*").alias("piece"))
-
-    histogram = dict(sized.groupBy("size").count().collect())
-    if None in histogram:
-        raise ValueError(f"Every piece must hold between 1 and {capacity} ids")
-    slots = _slots(pieces.sparkSession, histogram, room)
-
-    order = [F.col("size"), F.col("piece.doc_id"), F.col("piece.start")]
-    ranked = numbered(sized, order, "rank")
-    place = F.col("rank") - F.col("first_rank")
-    placed = (
-        ranked.join(F.broadcast(slots), "size")
-        .where((place >= 0) & (F.col("rank") < F.col("end_rank")))
-        .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) div per_sequence"))
-    )
-    sequence = Window.partitionBy("sequence_id").orderBy(F.desc("rank"))
-    offset = F.sum("piece.length").over(sequence) - F.col("piece.length")
-    return placed.select("piece.*", "sequence_id", offset.alias("offset"))
+    own, number = pieces.drop("sequence_id", "offset"), F.monotonically_increasing_id()
+    with scoped_settings(pieces.sparkSession, ID_COMPRESSION):
+        stored = stage(own.select(number.alias("number"), F.struct("*").alias("piece")))
+    outlines = stored.select("number", "piece.doc_id", "piece.start", "piece.length")
+    places = Lookup(stage(_places(outlines, capacity, min(classes, capacity))), ["number"])
+    return places.attach_to(stored, balanced=True).select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -64,6 +52,25 @@ def assemble_sequences(packed: DataFrame, capacity: int = 2048, pad_id: int = 0)
     )
 
 
+def _places(pieces: DataFrame, capacity: int, room: int) -> DataFrame:
+    """Each piece's sequence and offset, planned in units of which a sequence holds ``room``."""
+    length = F.col("length")
+    size = F.when(length.between(1, capacity), F.ceil(length * room / capacity))
+    sized = pieces.withColumn("size", size)
+    histogram = dict(sized.groupBy("size").count().collect())
+    if None in histogram:
+        raise ValueError(f"Every piece must hold between 1 and {capacity} ids")
+
+    ranked = numbered(sized, [*map(F.col, ("size", "doc_id", "start", "number"))], "rank")
+    sequence = Window.partitionBy("sequence_id").orderBy(F.desc("rank"))
+    return (
+        ranked.join(F.broadcast(_slots(pieces.sparkSession, histogram, room)), "size")
+        .where("first_rank <= rank AND rank < end_rank")
+        .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) div per_sequence"))
+        .select("number", "sequence_id", (F.sum(length).over(sequence) - length).alias("offset"))
+    )
+
+
 def _slots(spark: SparkSession, histogram: dict[int, int], room: int) -> DataFrame:
     """For each size and each pattern that holds it, the ranks that go there and where they go.
 

@@ -16,6 +16,8 @@ from pinglake.sources.filesystem import FileSystem
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 PIECE_ID_TYPE = np.dtype("<u4")
+# Ids repeat too irregularly for Snappy, which has no entropy coding.
+ID_COMPRESSION = {"spark.sql.parquet.compression.codec": "zstd"}
 
 
 def load_tokenizer(spark: SparkSession, path: str | None = None) -> BytePairEncoder:

@@ -31,7 +31,8 @@ from pyspark.sql import functions as F
 from pinglake.llm.bpe import BytePairEncoder
 from pinglake.llm.ragged import Ragged, offsets_of
 from pinglake.llm.texts import as_binary, utf8
-from pinglake.llm.tokens import PIECE_ID_TYPE, cut_into_pieces, ids_and_texts
+from pinglake.llm.tokens import ID_COMPRESSION, PIECE_ID_TYPE, cut_into_pieces, ids_and_texts
+from pinglake.session import scoped_settings
 from pinglake.sources.lakes import write_parquet
 
 _SEQUENCES = (
@@ -68,7 +69,8 @@ def write_training_files(
         .mapInArrow(pack, _SEQUENCES)
         .select(F.monotonically_increasing_id().alias("sequence_id"), "*")
     )
-    write_parquet(sequences, path)
+    with scoped_settings(documents.sparkSession, ID_COMPRESSION):
+        write_parquet(sequences, path)
     return documents.sparkSession.read.schema(sequences.schema).parquet(path)
 
 
