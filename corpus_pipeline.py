@@ -6,10 +6,9 @@ were given. Null texts count as empty, extra columns travel along, and no rows g
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pinglake.llm.decontamination import as_questions, drop_leaks
-from pinglake.llm.jobs import corpus_table, packing_manifest, toxicity_model
+from pinglake.llm.jobs import corpus_table, pack_documents, toxicity_model
 from pinglake.llm.personal_data import mask_personal_data
 from pinglake.llm.simhash import drop_near_duplicates
 from pinglake.llm.toxicity import drop_toxic
@@ -39,7 +38,7 @@ def mask_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents' token ids into pieces, and give each piece its place in a sequence."""
-    return packing_manifest(docs)
+    return pack_documents(docs)
 
 
 STAGES = [
