@@ -25,14 +25,8 @@ from pinglake.llm.ragged import offsets_of
 from pinglake.session import scoped_settings
 from pinglake.workspace import stage
 
-# A segment's columns are the bytes of arrays of these types; the last three are its inverted files.
-_SEGMENT = {
-    "vec_ids": np.int64,
-    "vectors": np.float64,
-    "offsets": np.int64,
-    "members": np.int32,
-    "positions": np.int16,
-}
+# A segment's columns hold the bytes of arrays: its ids, its vectors and its inverted files.
+_SEGMENT = ("vec_ids", "vectors", "offsets", "members", "positions")
 _FOUND = "query_id long, vec_id long, score double"
 # Queries whose footrule distances to a segment are held at once.
 _QUERIES_AT_ONCE = 1024
@@ -72,7 +66,9 @@ def build_index(
     def index_segment(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("vec_id")
         points = _matrix(rows, width)
-        arrays = [rows["vec_id"].to_numpy(), points, *_inverted_files(points, pivots, depth)]
+        narrow = points.astype(np.float32)
+        stored = narrow if np.array_equal(narrow, points) else points
+        arrays = [rows["vec_id"].to_numpy(), stored, *_inverted_files(points, pivots, depth)]
         return pa.table([[array.tobytes()] for array in arrays], list(_SEGMENT))
 
     segment = F.pmod(F.xxhash64("vec_id"), F.lit(max(1, math.ceil(n_vectors / segment_rows))))
@@ -142,7 +138,20 @@ def _inverted_files(points: np.ndarray, pivots: np.ndarray, depth: int) -> list[
     nearest = np.argsort(remoteness, axis=1)[:, :depth].ravel()
     members, positions = np.divmod(np.argsort(nearest, kind="stable"), depth)
     offsets = offsets_of(np.bincount(nearest, minlength=len(pivots)))
-    return [offsets, members.astype(np.int32), positions.astype(np.int16)]
+    member_type, position_type = map(np.min_scalar_type, (len(points), depth))
+    return [offsets, members.astype(member_type), positions.astype(position_type)]
+
+
+def _unpacked(cells: tuple[pa.Scalar, ...], width: int, depth: int) -> list[np.ndarray]:
+    """The arrays of a segment, whose types follow from their sizes."""
+    vec_ids, vectors, offsets, *postings = (cell.as_buffer() for cell in cells)
+    vec_ids = np.frombuffer(vec_ids, np.int64)
+    return [
+        vec_ids,
+        np.frombuffer(vectors, f"f{len(vectors) // (len(vec_ids) * width)}").reshape(-1, width),
+        np.frombuffer(offsets, np.int64),
+        *(np.frombuffer(each, f"u{len(each) // (len(vec_ids) * depth)}") for each in postings),
+    ]
 
 
 def _footrules(
@@ -153,14 +162,15 @@ def _footrules(
     Two orders start as far apart as can be, and every common pivot takes back its share.
     """
     distances = np.full(shape, depth * (depth + 1), np.int32)
+    saving_at = 2 * np.arange(depth, 0, -1, dtype=np.int16)
     for pivot in np.flatnonzero(np.diff(asked[0])):
         (queries, query_positions), (points, positions) = (
             [column[offsets[pivot] : offsets[pivot + 1]] for column in postings]
             for offsets, *postings in (asked, stored)
         )
         savings = np.zeros(shape[1], np.int16)
-        savings[points] = 2 * (depth - positions)
-        distances[queries] -= np.minimum(2 * (depth - query_positions)[:, None], savings)
+        savings[points] = saving_at[positions]
+        distances[queries] -= np.minimum(saving_at[query_positions, None], savings)
     return distances
 
 
@@ -190,9 +200,7 @@ def _scanner(
         scores = np.full((len(own_ids), 2 * k), np.nan)
         ids = np.zeros(scores.shape, np.int64)
         for cells in zip(*segments.columns, strict=True):
-            buffers = (cell.as_buffer() for cell in cells)
-            vec_ids, points, *stored = map(np.frombuffer, buffers, _SEGMENT.values())
-            points = points.reshape(len(vec_ids), -1)
+            vec_ids, points, *stored = _unpacked(cells, pivots.shape[1], depth)
             footrules = _footrules(asked, stored, (len(own_ids), len(vec_ids)), depth)
             for row, query in enumerate(queries[part]):
                 candidates = np.argsort(footrules[row], kind="stable")

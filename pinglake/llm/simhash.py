@@ -5,7 +5,7 @@ position. So each distinct fingerprint is posted under its (position, byte) pair
 in a posting list have their common bytes tallied; the pairs that reach ``8 - d`` are kept; and
 their bit distance is verified.
 
-The work stays linear because no list is left long:
+No task ever compares the members of a long list:
 
 - A pair's first common byte is among its first ``d + 1``, so only those are posted.
 - A list with more than ``list_rows`` members is intersected with the lists of the positions where
