@@ -98,8 +98,8 @@ def train_toxicity(labelled: DataFrame, landmarks: int = 512) -> ToxicityModel:
     """Learn from the ``text`` and ``toxic`` of sentences or documents, such as `labelled_texts`.
 
     Words are counted on the cluster, but a few values per row come to this process, so the rows
-    must be a bounded sample. Repeated rows count once, and those without a label not at all. If
-    one class has no words, every text gets the same score: the smoothed share of toxic rows.
+    must be a bounded sample. Repeated rows count once, and those without a label not at all. If no
+    word tells the classes apart, every text gets the same score: the smoothed share of toxic rows.
     """
     rows = stage(
         labelled.select(readable("text").alias("text"), F.col("toxic").cast("boolean"))
@@ -120,25 +120,31 @@ def train_toxicity(labelled: DataFrame, landmarks: int = 512) -> ToxicityModel:
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     )
 
-    n_toxic, n_clean = uses.agg(F.sum("toxic"), F.sum("clean")).first()
-    if not n_toxic or not n_clean:
+    suspects = _suspects(sentences, uses)
+    if not suspects:
         toxic, total = rows.agg(F.count_if("toxic"), F.count("*")).first()
         nothing = KernelMachine(pa.array([], pa.string()), np.zeros(0), -1.0)
         return ToxicityModel(nothing, np.array([math.log((toxic + 1) / (total - toxic + 2)), 0, 0]))
 
-    suspects = _suspects(sentences, uses, n_toxic / (n_toxic + n_clean))
     machine = _fit_witnesses(suspects, uses.where(F.col("clean") > 0), landmarks)
     return ToxicityModel(machine, _calibrate(rows, machine))
 
 
-def _suspects(sentences: DataFrame, uses: DataFrame, toxic_share: float) -> list[dict[str, float]]:
-    """For each toxic row, the likeliest insult of its worst sentences, with the log odds of it."""
+def _suspects(sentences: DataFrame, uses: DataFrame) -> list[dict[str, float]]:
+    """For each toxic row, the likeliest insult of its worst sentences, with the log odds of it.
+
+    Only words whose uses speak against them are suspects, so a wrongly labelled row may have none.
+    """
+    n_toxic, n_clean = uses.agg(F.sum("toxic"), F.sum("clean")).first()
+    if not (n_toxic and n_clean):
+        return []
+    toxic_share = n_toxic / (n_toxic + n_clean)
     odds = (
         F.col("toxic") * math.log((1 - _CLEAN_USES * (1 - toxic_share)) / toxic_share)
         + F.col("clean") * math.log(_CLEAN_USES)
         - _PRIOR_ODDS
     )
-    evidence = Lookup(uses.where(F.col("toxic") > 0).select("word", odds.alias("odds")), ["word"])
+    evidence = Lookup(uses.where(odds > -_PRIOR_ODDS).select("word", odds.alias("odds")), ["word"])
     words = sentences.select(
         "row",
         F.xxhash64("text").alias("sentence"),
