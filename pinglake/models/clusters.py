@@ -12,6 +12,8 @@ from pinglake.operators.minutes import with_url
 from pinglake.workspace import materialize
 
 _FEATURES = ("mean_ms", "down_share", "slow_share")
+# The greatest number that Spark accepts. Every pass lowers the cost, so k-means ends by itself.
+_UNTIL_SETTLED = 2**31 - 1
 
 
 def endpoint_behaviour(metrics: DataFrame) -> DataFrame:
@@ -33,7 +35,7 @@ def endpoint_clusters(metrics: DataFrame, k: int = 4, attempts: int = 5) -> Data
     """`endpoint_behaviour` with a k-means ``cluster``, numbered from the fastest class upwards.
 
     The features are standardised first. A run that leaves a cluster empty is repeated from other
-    seeds, up to ``attempts`` in all.
+    seeds, and a ``RuntimeError`` is raised if all ``attempts`` do.
     """
     endpoints = materialize(endpoint_behaviour(metrics))
     k = endpoints.select(*_FEATURES).distinct().limit(k).count()
@@ -53,7 +55,7 @@ def endpoint_clusters(metrics: DataFrame, k: int = 4, attempts: int = 5) -> Data
 
 def _fit_until_all_used(scaled: DataFrame, k: int, attempts: int) -> KMeansModel:
     for seed in range(attempts):
-        model = KMeans(k=k, seed=seed, initSteps=k, maxIter=300, tol=1e-4).fit(scaled)
+        model = KMeans(k=k, seed=seed, initSteps=k, maxIter=_UNTIL_SETTLED, tol=1e-4).fit(scaled)
         if all(model.summary.clusterSizes):
-            break
-    return model
+            return model
+    raise RuntimeError(f"Each of {attempts} runs of k-means left one of {k} clusters empty")

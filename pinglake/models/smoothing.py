@@ -1,8 +1,9 @@
 """Exponential smoothing of each endpoint's latency, as a calm baseline for charts and alerts.
 
 The recurrence is linear, so a stretch of history acts on the level it starts from as
-``origin + decay * (level - origin + pull)``. Each day works out these terms on its own with a
-running sum, and only one row per day is chained in order. Nothing is truncated.
+``decay * level + gain``. Each day works out these terms on its own with a running sum, and only one
+row per day is chained in order. Nothing is truncated, and the rounding error of a spike fades with
+the spike itself.
 """
 
 import math
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pinglake.functions.times import DAY, MINUTE
 from pinglake.operators.minutes import clean_latencies
 
-# A stretch is cut short before its decay gets so small that dividing by it could overflow.
+# A stretch is cut short before its decay gets too small for a double.
 _LEAST_DECAY = 1e-100
 
 
@@ -28,32 +29,46 @@ def smoothed_latency(metrics: DataFrame, alpha: float = 0.1) -> DataFrame:
 
     in_stretch = Window.partitionBy("url", "stretch").orderBy("start_time")
     running = in_stretch.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    pull = F.sum(alpha * (F.col("latency_ms") - F.col("origin")) / F.col("decay")).over(running)
+    # Latencies are weighed as at the end of a full stretch, so that their sum cannot overflow.
+    step = F.col("step")
+    weight = F.pow(1 - alpha, stretch_minutes - step)
+    terms = F.struct(
+        F.pow(1 - alpha, step).alias("decay"),
+        (F.sum(alpha * weight * F.col("latency_ms")).over(running) / weight).alias("gain"),
+        F.first("latency_ms").over(running).alias("first"),
+        F.min("latency_ms").over(running).alias("low"),
+        F.max("latency_ms").over(running).alias("high"),
+    )
     points = (
         clean_latencies(metrics)
         .withColumn("stretch", F.floor(F.col("minute") / stretch_minutes))
         .withColumns(
             {
-                "origin": F.first("latency_ms").over(running),
-                "decay": F.pow(1 - alpha, F.row_number().over(in_stretch)),
+                "step": F.row_number().over(in_stretch),
                 "is_last": F.lead("start_time").over(in_stretch).isNull(),
             }
         )
-        .withColumn("terms", F.struct("origin", "decay", pull.alias("pull")))
+        .withColumn("terms", terms)
     )
 
     in_order = Window.partitionBy("url").orderBy("stretch")
-    earlier = F.collect_list("terms").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    first_latency = F.first("terms.origin").over(in_order)
-    starting_levels = points.where("is_last").select(
-        "url", "stretch", F.aggregate(earlier, first_latency, _advance).alias("level")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    first_latency = F.first("terms.first").over(in_order)
+    starts = points.where("is_last").select(
+        "url",
+        "stretch",
+        F.aggregate(F.collect_list("terms").over(earlier), first_latency, _advance).alias("level"),
+        F.min("terms.low").over(earlier).alias("low"),
+        F.max("terms.high").over(earlier).alias("high"),
     )
-    smoothed = _advance(F.col("level"), F.col("terms")).alias("smoothed_ms")
+    # Only rounding could take a weighted mean outside the range of its values.
+    low, high = F.least("low", "terms.low"), F.greatest("high", "terms.high")
+    smoothed = F.least(F.greatest(_advance(F.col("level"), F.col("terms")), low), high)
     # An inner join would add a filter to one use of the points, and the two could share no shuffle.
-    return points.join(starting_levels, ["url", "stretch"], "left").select(
-        "url", "start_time", "latency_ms", smoothed
+    return points.join(starts, ["url", "stretch"], "left").select(
+        "url", "start_time", "latency_ms", smoothed.alias("smoothed_ms")
     )
 
 
 def _advance(level: Column, terms: Column) -> Column:
-    return terms.origin + terms.decay * (level - terms.origin + terms.pull)
+    return terms.decay * level + terms.gain

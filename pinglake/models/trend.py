@@ -8,7 +8,7 @@ An ordinary url is fitted in one task. A crowded one is never gathered: each pas
 lines to its windows and reduces them to sums.
 """
 
-import warnings
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,9 +36,9 @@ _TRENDS = record(
 _DAMPINGS = (1.0, 0.25, 0.03, 0.001)
 # A loss this small is a perfect fit up to rounding.
 _NEGLIGIBLE_LOSS = 1e-12
-# A handful of passes is usual. A fit that uses up all of them keeps its best line, with a warning.
-_MOST_PASSES = 200
-_UNPROVEN = f"A latency trend was not proven optimal in {_MOST_PASSES} passes"
+# Rounding can hide the gains of some passes, but not of this many in a row.
+_IDLE_PASSES = 50
+_STALLED = "A latency trend stopped improving before it was proven close enough to the best"
 
 
 def robust_latency_trend(
@@ -48,7 +48,7 @@ def robust_latency_trend(
 
     The fit uses windows without errors, of urls that have them in ``min_minutes`` distinct minutes.
     Residuals beyond ``threshold_ms`` count linearly rather than squared. ``mean_loss`` is within
-    ``tolerance`` of the least that any line reaches.
+    ``tolerance`` of the least that any line reaches; the job fails rather than return another line.
     """
     seconds = F.unix_seconds("start_time").alias("seconds")
     points = with_url(metrics).where(is_clean()).select("url", seconds, "avg_latency")
@@ -78,8 +78,8 @@ def _fit_series(
         pulls = residuals.clip(-threshold_ms, threshold_ms)
         return pulls @ (residuals - pulls / 2) / len(pulls)
 
-    line = avg_latency @ least_squares
-    for _ in range(_MOST_PASSES):
+    line, least_loss, idle = avg_latency @ least_squares, math.inf, 0
+    while True:
         residuals = avg_latency - line @ basis
         weights = threshold_ms / np.maximum(np.abs(residuals), threshold_ms)
         pulls = weights * residuals
@@ -89,11 +89,12 @@ def _fit_series(
         bound = balanced @ (residuals - balanced / 2) / len(pulls)
         if (1 - tolerance) * loss(line) <= bound + _NEGLIGIBLE_LOSS:
             break
+        least_loss, idle = (loss(line), 0) if loss(line) < least_loss else (least_loss, idle + 1)
+        if idle == _IDLE_PASSES:
+            raise ArithmeticError(_STALLED)
         damped = (np.where(weights < 1, damping * weights, 1) for damping in _DAMPINGS)
         steps = (np.linalg.lstsq(basis * each @ basis.T, basis @ pulls)[0] for each in damped)
         line = min((line + step for step in steps), key=loss)
-    else:
-        warnings.warn(_UNPROVEN, stacklevel=1)
     yield len(seconds), *line, loss(line)
 
 
@@ -103,19 +104,25 @@ def _fit_in_passes(
     sums, trials = _trial_sums(threshold_ms), _next_trials()
     gap = F.col("mean_loss") - _least_possible_loss(threshold_ms)
     is_open = gap > tolerance * F.col("mean_loss") + _NEGLIGIBLE_LOSS
+    least_loss = F.col("series.least_loss")
+    idle = F.when(F.col("mean_loss") < least_loss, 0).otherwise(F.col("series.idle") + 1)
+    progress = (
+        F.when(is_open & (idle == _IDLE_PASSES), F.raise_error(_STALLED))
+        .otherwise(F.col("series"))
+        .withField("idle", idle)
+        .withField("least_loss", F.least(least_loss, "mean_loss"))
+    )
 
     fits = materialize(_least_squares(points, min_minutes))
-    for _ in range(_MOST_PASSES):
+    while True:
         unsettled = fits.where(F.col("trials").isNotNull()).select("url", "series", "trials")
         pending = Lookup(unsettled, ["url"])
         if pending.is_empty:
             break
         improved = _best_trials(pending.attach_to(points), sums).select(
-            "url", "series", "line", "mean_loss", F.when(is_open, trials).alias("trials")
+            "url", progress, "line", "mean_loss", F.when(is_open, trials)
         )
-        fits = materialize(fits.where(F.col("trials").isNull()).unionByName(improved))
-    else:
-        warnings.warn(_UNPROVEN, stacklevel=1)
+        fits = materialize(fits.where(F.col("trials").isNull()).union(improved))
 
     series, line = F.col("series"), F.col("line")
     return fits.select(
@@ -137,7 +144,7 @@ def _line(level: Column, slope: Column) -> Column:
 
 
 def _least_squares(points: DataFrame, min_minutes: int) -> DataFrame:
-    """The fixed facts of each url's ``series``, with its least-squares line as the first trial."""
+    """What is known of each url's ``series``, with its least-squares line as the first trial."""
     centre, spread = F.avg("seconds"), F.stddev_pop("seconds")
     farthest = F.greatest(F.max("seconds") - centre, centre - F.min("seconds"))
     series = F.struct(
@@ -148,6 +155,8 @@ def _least_squares(points: DataFrame, min_minutes: int) -> DataFrame:
         F.try_divide(farthest, spread).alias("reach"),
         F.avg("avg_latency").alias("level"),
         F.try_divide(F.covar_pop("seconds", "avg_latency"), spread).alias("slope"),
+        F.lit(math.inf).alias("least_loss"),
+        F.lit(0).alias("idle"),
     )
     long_enough = (
         points.groupBy("url")

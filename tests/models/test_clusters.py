@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from pinglake.models.clusters import endpoint_clusters
 from pinglake.plans import learning
@@ -33,3 +34,9 @@ def test_rare_kinds_get_classes_of_their_own_beside_a_crowd_of_equals():
 def test_identical_endpoints_share_one_class():
     twins = metrics_table(window(0, "a"), window(0, "b"))
     assert column_of(endpoint_clusters(twins), "cluster") == [0, 0]
+
+
+def test_a_model_with_an_empty_class_is_never_returned(monkeypatch):
+    monkeypatch.setattr("pyspark.ml.clustering.KMeansSummary.clusterSizes", [2, 0])
+    with pytest.raises(RuntimeError, match="empty"):
+        endpoint_clusters(metrics_table(window(0, "a"), window(0, "b", 900.0)), attempts=2)

@@ -26,3 +26,12 @@ def test_a_constant_latency_stays_exactly_as_it_is():
 def test_alpha_must_be_a_proper_fraction():
     with pytest.raises(ValueError, match="alpha"):
         smoothed_latency(metrics_table(), alpha=1)
+
+
+@pytest.mark.parametrize("spike", [1.7e12, 1e18, 1e300])
+def test_a_spike_in_the_first_minute_of_a_day_fades_as_in_the_recurrence(spike):
+    latencies = {at: spike if at == 720 else 100 + at % 7 for at in range(700, 2200)}
+    metrics = metrics_table(*(window(at, latency=float(ms)) for at, ms in latencies.items()))
+    levels = accumulate(latencies.values(), lambda level, new: 0.1 * new + 0.9 * level)
+    smoothed = smoothed_latency(metrics).orderBy("start_time")
+    assert column_of(smoothed, "smoothed_ms") == pytest.approx(list(levels), rel=1e-11)

@@ -54,3 +54,11 @@ def _least_loss(days: np.ndarray, latencies: np.ndarray) -> float:
         return function(low)
 
     return least(lambda slope: least(lambda level: _loss(latencies - level - slope * days)))
+
+
+@pytest.mark.usefixtures("either_plan")
+def test_a_line_that_cannot_be_proven_fails_the_job(monkeypatch):
+    monkeypatch.setattr("pinglake.models.trend._IDLE_PASSES", 2)
+    rows = (window(at, latency=latency) for at, latency in POINTS["spiky drift"])
+    with pytest.raises(Exception, match="stopped improving"):
+        robust_latency_trend(metrics_table(*rows), tolerance=-1).collect()
