@@ -1,9 +1,9 @@
 """Rewriting a lake's many small files as a table partitioned by event date, without repeats.
 
-Each run replaces the whole table in one step.
+Each run replaces the whole table in one step, and adds files only for the dates that have changed.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType
 
@@ -17,11 +17,6 @@ COMPACT_METRICS = record(METRICS, versions=LongType(), event_date=DateType())
 DATED_PINGS = record(PINGS, event_date=DateType())
 
 
-def dated_ping_table(spark: SparkSession, path: str) -> VersionedTable:
-    """A raw lake partitioned by event date. Undated pings have a partition of their own."""
-    return VersionedTable(spark, path, DATED_PINGS, partition_by="event_date")
-
-
 def compact_metrics(metrics: DataFrame, path: str) -> VersionedTable:
     """Write each window once, as its most complete row."""
     table = VersionedTable(metrics.sparkSession, path, COMPACT_METRICS, partition_by="event_date")
@@ -34,7 +29,7 @@ def compact_pings(pings: DataFrame, path: str) -> VersionedTable:
     """Write each dated ping once. Undated ones all stay: nothing shows that they are one event."""
     pings, dated = pings.select(*PINGS.names), F.col("timestamp").isNotNull()
     kept = pings.where(dated).distinct().unionByName(pings.where(~dated))
-    table = dated_ping_table(pings.sparkSession, path)
+    table = VersionedTable(pings.sparkSession, path, DATED_PINGS, partition_by="event_date")
     table.overwrite(with_event_date(gathered_by_hour(kept, "timestamp"), "timestamp"))
     return table
 

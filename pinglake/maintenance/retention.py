@@ -1,16 +1,18 @@
 """Bounding the raw lake: old pings are summed up by hour, and only then deleted."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, TimestampType
+from pyspark.sql.types import DateType, LongType, StringType, TimestampType
 
 from pinglake.functions.aggregates import latency_from_totals, merged_totals, ping_totals
-from pinglake.functions.times import HOUR, floor_time
+from pinglake.functions.times import HOUR, floor_time, period_number
 from pinglake.operators.metrics import union_metrics
-from pinglake.schemas import TOTALS, record
-from pinglake.sources.versioned import WRITE_ID, VersionedTable
+from pinglake.schemas import PINGS, TOTALS, record
+from pinglake.sources.lakes import with_event_date
+from pinglake.sources.versioned import VersionedTable
+from pinglake.sources.versions import WRITE_ID
 from pinglake.workspace import materialize
 
 # ``source`` is the write of the raw lake that held the pings.
@@ -19,6 +21,16 @@ HOURLY_ARCHIVE = record(
 )
 
 
+def expiring_lake(spark: SparkSession, path: str) -> VersionedTable:
+    """A raw lake partitioned by hour, so that expiry drops whole folders and rewrites no ping."""
+    return VersionedTable(spark, path, record(PINGS, event_hour=LongType()), "event_hour")
+
+
+def with_event_hour(rows: DataFrame, instant: str = "timestamp") -> DataFrame:
+    """Add ``event_hour``, the number of whole hours from 1970 to the column ``instant``."""
+    return rows.withColumn("event_hour", period_number(instant, HOUR))
+
+
 def archive_table(spark: SparkSession, path: str) -> VersionedTable:
     """The hourly totals of expired pings."""
     return VersionedTable(spark, path, HOURLY_ARCHIVE, partition_by="event_date")
@@ -33,17 +45,14 @@ def expire_pings(lake: VersionedTable, archive: VersionedTable, cutoff: datetime
     """
     if cutoff.timestamp() % HOUR:
         raise ValueError(f"The cutoff must be a whole UTC hour, not {cutoff}")
-    expired, last_date = F.col("timestamp") < cutoff, cutoff.astimezone(UTC).date()
-    expiring = lake.read(with_write_id=True).where(expired & (F.col("event_date") <= last_date))
-    totals = materialize(
-        _hourly_totals(expiring.withColumnRenamed(WRITE_ID, "source"), "source", "event_date")
-    )
+    is_expired = F.col("event_hour") < int(cutoff.timestamp()) // HOUR
+    expiring = lake.read(with_write_id=True).where(is_expired).withColumnRenamed(WRITE_ID, "source")
+    totals = materialize(with_event_date(_hourly_totals(expiring, "source"), "hour_start"))
 
     archive.rewrite(
         totals, lambda old: old.unionByName(totals).dropDuplicates(["url", "hour_start", "source"])
     )
-    # Earlier dates go whole, without being read.
-    lake.rewrite(totals, lambda pings: pings.where(~expired & (F.col("event_date") == last_date)))
+    lake.rewrite(with_event_hour(totals, "hour_start"), lambda pings: pings.limit(0))
     lake.purge()
 
 

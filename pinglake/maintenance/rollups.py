@@ -1,4 +1,4 @@
-"""An hourly table per endpoint that takes in each file of the metrics lake exactly once."""
+"""Hourly tables per endpoint, which are updated in place and outlive what they were made from."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,8 @@ from pinglake.functions.aggregates import latency_from_totals, latency_totals, s
 from pinglake.functions.health import uptime_pct
 from pinglake.functions.times import HOUR, floor_time, utc_date
 from pinglake.operators.lake_audit import whole_files, windows_in
+from pinglake.operators.metrics import union_metrics
+from pinglake.operators.sketches import LATENCY_SUMMARIES, latency_summaries
 from pinglake.schemas import TOTALS, record
 from pinglake.sources.lakes import gathered_by_hour
 from pinglake.sources.versioned import VersionedTable
@@ -20,8 +22,28 @@ _LEDGER = record(file_id=LongType(), run=LongType())
 _MOST_NAMED_FILES = 10_000
 
 
+def update_latency_summaries(pings: DataFrame, path: str) -> VersionedTable:
+    """Store the `latency_summaries` of a raw lake, leaving alone the hours that it no longer holds.
+
+    A stored summary yields only to one of more pings, so a few that arrive after the rest of their
+    hour has expired cannot replace it.
+    """
+    schema = record(LATENCY_SUMMARIES, event_date=DateType())
+    table = VersionedTable(pings.sparkSession, path, schema, partition_by="event_date")
+    fresh = materialize(latency_summaries(pings).withColumn("event_date", utc_date("hour_start")))
+    answered = F.aggregate(F.map_values("bins"), F.lit(0).cast("long"), lambda a, b: a + b)
+    fullest = F.max_by("bins", F.struct(answered, "is_stored")).alias("bins")
+
+    def merge_into(stored: DataFrame) -> DataFrame:
+        both = union_metrics(stored.withColumn("is_stored", F.lit(True)), fresh)
+        return gathered_by_hour(both.groupBy(*_KEYS).agg(fullest), "hour_start")
+
+    table.rewrite(fresh, merge_into)
+    return table
+
+
 class HourlyRollup:
-    """The table of hourly sums under ``path``, and a ledger of the files that went into it.
+    """The table of hourly sums under ``path``, and a ledger that lets each file in just once.
 
     A run first records its files in the ledger and then merges them under the same run number. If
     it stops in between, the next run sees the ledger ahead of the table and finishes that merge.

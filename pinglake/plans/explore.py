@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pinglake.functions.health import DOWN, SLOW
 from pinglake.operators import health, metrics, recent, summaries
 from pinglake.schemas import METRICS
-from pinglake.sources.tables import read_table
+from pinglake.sources.tables import read_dates, read_table
 
 
 def preview_pings(spark: SparkSession, data_dir: str, n: int = recent.PREVIEW_PINGS) -> DataFrame:
@@ -51,7 +51,8 @@ def filter_windows(
     statuses: Sequence[str] = (DOWN, SLOW),
 ) -> DataFrame:
     """The stored windows of a time range that are in the chosen health states."""
-    windows = read_table(spark, data_dir, "metric_windows").select(*METRICS.names)
+    dates = (instant.astimezone(UTC).date() for instant in (start, end))
+    windows = read_dates(spark, data_dir, "metric_windows", *dates).select(*METRICS.names)
     in_range = health.filter_time_range(windows, start, end)
     return health.filter_status(health.with_status(in_range), statuses)
 

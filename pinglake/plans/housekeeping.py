@@ -1,5 +1,6 @@
 """Jobs that compact, repair, roll up, expire and export the lakes. The inputs are only read."""
 
+import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,12 @@ from pyspark.sql import functions as F
 from pinglake.maintenance import backfill, compaction, export, retention
 from pinglake.maintenance.rollups import HourlyRollup
 from pinglake.operators.lake_audit import whole_files, windows_in
-from pinglake.sources.lakes import with_event_date
 from pinglake.sources.tables import read_filed_metrics, read_table
+from pinglake.sources.versioned import VersionedTable, stale_folders
 from pinglake.workspace import new_run_folder
 
+_log = logging.getLogger(__name__)
+
 
 def chronological_export(
     spark: SparkSession, data_dir: str, output: str | None = None
@@ -28,14 +31,14 @@ def compact_metrics_lake(
     metrics, files = read_filed_metrics(spark, data_dir)
     readable = windows_in(metrics, whole_files(files))
     path = output or new_run_folder(spark, "compact-metrics")
-    return compaction.compact_metrics(readable, path).read()
+    return _tidied(compaction.compact_metrics(readable, path)).read()
 
 
 def compact_raw_lake(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rewrite the raw lake by date without repeated pings, and report what that removed."""
     pings = read_table(spark, data_dir, "pings")
     table = compaction.compact_pings(pings, output or new_run_folder(spark, "compact-pings"))
-    return compaction.compaction_summary(pings, table.read())
+    return compaction.compaction_summary(pings, _tidied(table).read())
 
 
 def backfill_metrics_upsert(
@@ -46,7 +49,7 @@ def backfill_metrics_upsert(
     if not history.exists():
         backfill.load_history(history, read_table(spark, data_dir, "metric_windows"))
     backfill.backfill_history(history, read_table(spark, data_dir, "pings"))
-    return history.read().drop("event_date")
+    return _tidied(history).read().drop("event_date")
 
 
 def expire_raw_pings(
@@ -57,12 +60,12 @@ def expire_raw_pings(
 ) -> DataFrame:
     """In a working copy of the raw lake, replace the pings before ``cutoff`` by hourly totals."""
     root = output or new_run_folder(spark, "retention")
-    lake = compaction.dated_ping_table(spark, f"{root}/raw")
+    lake = retention.expiring_lake(spark, f"{root}/raw")
     archive = retention.archive_table(spark, f"{root}/archive")
     if not lake.exists():
-        lake.append(with_event_date(read_table(spark, data_dir, "pings"), "timestamp"))
+        lake.append(retention.with_event_hour(read_table(spark, data_dir, "pings")))
     retention.expire_pings(lake, archive, cutoff)
-    return retention.hourly_history(lake, archive)
+    return retention.hourly_history(_tidied(lake), archive)
 
 
 def incremental_hourly_rollup(
@@ -77,3 +80,11 @@ def incremental_hourly_rollup(
     rollup.update(metrics, files.where(F.col("modified_at") < first_run_at))
     rollup.update(metrics, files)
     return rollup.read()
+
+
+def _tidied(table: VersionedTable) -> VersionedTable:
+    """Remove what this run has superseded of its own, and point out what earlier runs left."""
+    table.purge()
+    if stale := stale_folders(table.spark, table.path):
+        _log.warning("'pinglake stale %s' lists %d folders that can go", table.path, len(stale))
+    return table

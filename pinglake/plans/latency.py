@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pinglake.maintenance.rollups import update_latency_summaries
 from pinglake.models import change_points, smoothing, trend
 from pinglake.operators import latency, sketches
 from pinglake.sources.tables import read_table
-from pinglake.sources.versioned import VersionedTable
+from pinglake.sources.windows import read_windows
 from pinglake.workspace import new_run_folder
 
 
@@ -29,19 +30,18 @@ def latency_summary_rollup(
 ) -> DataFrame:
     """Store hourly latency summaries that outlive the raw pings, and read percentiles from them."""
     path = output or new_run_folder(spark, "latency-summaries")
-    table = VersionedTable(spark, path, sketches.LATENCY_SUMMARIES)
-    table.overwrite(sketches.latency_summaries(read_table(spark, data_dir, "pings")))
+    table = update_latency_summaries(read_table(spark, data_dir, "pings"), path)
     return sketches.summary_percentiles(table.read())
 
 
 def smoothed_latency(spark: SparkSession, data_dir: str, alpha: float = 0.1) -> DataFrame:
     """An exponentially smoothed latency level for every endpoint and minute."""
-    return smoothing.smoothed_latency(read_table(spark, data_dir, "metric_windows"), alpha)
+    return smoothing.smoothed_latency(read_windows(spark, data_dir), alpha)
 
 
 def latency_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each endpoint's latency history split at lasting shifts, such as those a release causes."""
-    return change_points.latency_change_points(read_table(spark, data_dir, "metric_windows"))
+    return change_points.latency_change_points(read_windows(spark, data_dir))
 
 
 def robust_latency_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,11 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pinglake.models import anomalies, clusters, forecast, risk
 from pinglake.sources.tables import read_table
+from pinglake.sources.windows import read_windows
 
 TEST_FROM = datetime(2024, 4, 6, 21, tzinfo=UTC)
 
@@ -14,12 +16,12 @@ def latency_forecast(
     spark: SparkSession, data_dir: str, test_from: datetime = TEST_FROM
 ) -> DataFrame:
     """A forecast of each endpoint's next latency, beside what it turned out to be."""
-    return forecast.latency_forecast(read_table(spark, data_dir, "metric_windows"), test_from)
+    return forecast.latency_forecast(_with_history(spark, data_dir, test_from), test_from)
 
 
 def outage_risk(spark: SparkSession, data_dir: str, test_from: datetime = TEST_FROM) -> DataFrame:
     """The chance that a working endpoint goes down within five minutes, and whether it did."""
-    return risk.outage_risk(read_table(spark, data_dir, "metric_windows"), test_from)
+    return risk.outage_risk(_with_history(spark, data_dir, test_from), test_from)
 
 
 def endpoint_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
@@ -30,3 +32,11 @@ def endpoint_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFra
 def unusual_window_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual every window is for its endpoint and time of day, and in what respect."""
     return anomalies.unusual_window_scores(read_table(spark, data_dir, "metric_windows"))
+
+
+def _with_history(spark: SparkSession, data_dir: str, test_from: datetime) -> DataFrame:
+    """The metrics lake, unless it has windows to predict but none to learn from."""
+    metrics = read_windows(spark, data_dir)
+    if metrics.where(F.col("start_time") < test_from).isEmpty() and not metrics.isEmpty():
+        raise ValueError(f"No window is from before {test_from}; set test_from to a later time")
+    return metrics

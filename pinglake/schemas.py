@@ -38,6 +38,16 @@ MONITOR_STARTS = record(
     sleep_s=IntegerType(),
 )
 
+# One announced period of planned work on a url, on all urls of a host, or on both. It lasts from
+# starts_at (included) to ends_at (excluded), or until further notice if that is null.
+MAINTENANCE_PERIODS = record(
+    period_id=LongType(),
+    url=StringType(),
+    host=StringType(),
+    starts_at=TimestampType(),
+    ends_at=TimestampType(),
+)
+
 # One record on the topic. Its value is a ping as UTF-8 JSON.
 MESSAGES = record(
     partition_id=LongType(),

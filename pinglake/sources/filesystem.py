@@ -1,8 +1,8 @@
 """Folder listings and small metadata files, on any store that the session can reach."""
 
-import bisect
+import heapq
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing
 from typing import NamedTuple
 
@@ -17,6 +17,11 @@ class File(NamedTuple):
     modified_ms: int
 
 
+def newest(files: Iterable[File], n: int) -> list[File]:
+    """The ``n`` last modified files, newest first and then in name order."""
+    return heapq.nsmallest(n, files, key=lambda file: (-file.modified_ms, file.path))
+
+
 def draft_beside(path: str) -> str:
     """An unused path in the same folder, which readers ignore because of its leading underscore."""
     return f"{path.rsplit('/', 1)[0]}/_draft-{uuid.uuid4().hex}"
@@ -26,6 +31,7 @@ class FileSystem:
     """The Hadoop file system that serves ``location``, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
+        self._jvm = spark._jvm
         self.hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self.hadoop = self.hadoop_path(location).getFileSystem(configuration)
@@ -45,26 +51,19 @@ class FileSystem:
 
     def names(self, folder: str, prefix: str = "") -> list[str]:
         """The sorted names in a folder that start with ``prefix``; none if it is missing."""
-        names = (status.getPath().getName() for status in self._statuses(folder))
+        names = (path.rsplit("/", 1)[-1] for (path,) in self._entries(folder, "getPath"))
         return sorted(name for name in names if name.startswith(prefix))
 
-    def newest_files(self, folder: str, suffix: str, n: int) -> list[File]:
-        """The ``n`` last modified files under a folder, newest first and then in name order.
-
-        Unlike Spark's own listings, this one includes files without bytes. It is read as a stream
-        and holds ``n`` entries at most.
-        """
-        newest: list[File] = []
-        for status in self._files(folder):
-            modified_ms = status.getModificationTime()
-            if newest and len(newest) == n and modified_ms < newest[-1].modified_ms:
+    def files(self, folder: str, suffix: str) -> Iterator[File]:
+        """The visible files under a folder. Unlike in Spark's own listings, empty ones count."""
+        getters = "getPath", "isDirectory", "getLen", "getModificationTime"
+        for path, is_folder, size, modified_ms in self._entries(folder, *getters):
+            if _is_hidden(path):
                 continue
-            path = status.getPath().toString()
-            if path.endswith(suffix) and not _is_hidden(path):
-                file = File(path, status.getLen(), modified_ms)
-                bisect.insort(newest, file, key=lambda file: (-file.modified_ms, file.path))
-                del newest[n:]
-        return newest
+            if is_folder == "true":
+                yield from self.files(path, suffix)
+            elif path.endswith(suffix):
+                yield File(path, int(size), int(modified_ms))
 
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, unless they exist."""
@@ -89,18 +88,25 @@ class FileSystem:
             stream.write(text.encode())
         self.move(draft, path)
 
-    def _files(self, folder: str) -> Iterator:
-        for status in self._statuses(folder):
-            if not status.isDirectory():
-                yield status
-            elif not _is_hidden(path := status.getPath().toString()):
-                yield from self._files(path)
-
-    def _statuses(self, folder: str) -> Iterator:
-        if self.exists(folder):
-            listing = self.hadoop.listStatusIterator(self.hadoop_path(folder))
-            while listing.hasNext():
-                yield listing.next()
+    def _entries(self, folder: str, *getters: str) -> Iterator[tuple[str, ...]]:
+        """What these methods of Hadoop's file status give for each entry of a folder, as text.
+
+        A call into the JVM takes far longer than listing a file, so each method is applied to all
+        entries there, and its results come back as one text.
+        """
+        statuses = self.hadoop.listStatus(self.hadoop_path(folder)) if self.exists(folder) else []
+        if not len(statuses):
+            return iter(())
+        collections = self._jvm.org.apache.commons.collections4
+        iterators, transformers = collections.IteratorUtils, collections.TransformerUtils
+        join = self._jvm.org.apache.commons.lang3.StringUtils.join
+        results = (
+            iterators.transformedIterator(
+                iterators.getIterator(statuses), transformers.invokerTransformer(getter)
+            )
+            for getter in getters
+        )
+        return zip(*(join(result, "\0").split("\0") for result in results), strict=True)
 
 
 def _is_hidden(path: str) -> bool:

@@ -1,6 +1,6 @@
 """Reading and writing plain Parquet folders: the raw lake, the metrics lake and job outputs."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,8 @@ from pyspark.sql.types import StringType, StructType
 from pinglake.functions.times import HOUR, period_number, utc_date
 from pinglake.schemas import METRICS, PINGS, record
 from pinglake.session import PARQUET_SETTINGS, scoped_settings
-from pinglake.sources.filesystem import FileSystem, draft_beside
+from pinglake.sources.filesystem import File, FileSystem, draft_beside, newest
+from pinglake.sources.versions import WRITE_ID, current_version
 
 _SKIP_DAMAGED = {"ignoreCorruptFiles": "true", "ignoreMissingFiles": "true"}
 # The error class under which Spark reports a file that a scan could not read.
@@ -56,14 +57,35 @@ def gathered_by_hour(rows: DataFrame, instant: str) -> DataFrame:
     return hourly.hint("rebalance", "_hour").drop("_hour")
 
 
-def scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The declared columns of a Parquet folder; no rows if nothing has been written there yet.
+def current_folders(spark: SparkSession, path: str) -> list[str]:
+    """The path itself, or for a versioned table the folders of its current version."""
+    version = current_version(FileSystem(spark, path), path)
+    return [f"{path}/{folder}" for folder in version.folders] if version.number else [path]
+
+
+def open_parquet(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
+    """The declared columns of a file, folder or versioned table, and its partition columns.
 
     Where a stream writes the folder, its commit log hides unfinished files.
     """
+    folders = current_folders(spark, path)
+    if folders != [path]:
+        schema, options = record(schema, **{WRITE_ID: StringType()}), options | {"basePath": path}
+    return spark.read.schema(schema).options(**options).parquet(*folders)
+
+
+def scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The declared columns of `open_parquet`; no rows if nothing has been written there yet."""
     if not FileSystem(spark, path).exists(path):
         return no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return open_parquet(spark, path, schema).select(*schema.names)
+
+
+def lake_files(spark: SparkSession, path: str) -> Iterator[File]:
+    """Every Parquet file of a lake, be it finished or not."""
+    files = FileSystem(spark, path)
+    for folder in current_folders(spark, path):
+        yield from files.files(folder, ".parquet")
 
 
 def raw_scan(spark: SparkSession, path: str) -> DataFrame:
@@ -76,15 +98,15 @@ def metrics_scan(spark: SparkSession, path: str) -> DataFrame:
     return scan(spark, path, METRICS)
 
 
-def tolerant_scan(spark: SparkSession, path: str) -> DataFrame:
-    """The windows in every readable file of a metrics lake, each with its ``file_name``.
+def tolerant_scan(spark: SparkSession, path: str, origin: str = "file_name") -> DataFrame:
+    """The windows in every readable file of a metrics lake, with ``file_name`` or ``file_path``.
 
     Empty, half-written and vanished files are skipped, and a missing folder gives no rows.
     """
     if not FileSystem(spark, path).exists(path):
-        return no_rows(spark, record(METRICS, file_name=StringType()))
-    windows = spark.read.schema(METRICS).options(**_SKIP_DAMAGED).parquet(path)
-    return windows.select(*METRICS.names, "_metadata.file_name")
+        return no_rows(spark, record(METRICS, **{origin: StringType()}))
+    windows = open_parquet(spark, path, METRICS, **_SKIP_DAMAGED)
+    return windows.select(*METRICS.names, f"_metadata.{origin}")
 
 
 def recent_files_scan(
@@ -96,13 +118,13 @@ def recent_files_scan(
     Without ``skip_damaged``, a damaged file raises an error that `is_damaged_file_error` accepts,
     here or when the rows are read.
     """
-    newest = FileSystem(spark, path).newest_files(path, ".parquet", n)
-    if not skip_damaged and (empty := [file.path for file in newest if file.size == 0]):
+    recent = newest(lake_files(spark, path), n)
+    if not skip_damaged and (empty := [file.path for file in recent if file.size == 0]):
         raise EmptyFileError(empty[0])
-    if not newest:
+    if not recent:
         return no_rows(spark, METRICS)
     reader = spark.read.schema(METRICS).options(**(_SKIP_DAMAGED if skip_damaged else {}))
-    return reader.parquet(*(file.path for file in newest))
+    return reader.parquet(*(file.path for file in recent))
 
 
 def is_damaged_file_error(error: Exception) -> bool:

@@ -1,13 +1,18 @@
 """The tables of a data folder, each stored as ``<name>.parquet``: one file or a folder of files."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinglake import schemas
 from pinglake.sources.filesystem import FileSystem
+from pinglake.sources.lakes import current_folders, open_parquet
 
 TABLES = {
     "probes": schemas.PROBES,
+    "release_probes": schemas.PROBES,
+    "maintenance_periods": schemas.MAINTENANCE_PERIODS,
     "monitor_starts": schemas.MONITOR_STARTS,
     "ping_messages": schemas.MESSAGES,
     "pings": schemas.PINGS,
@@ -27,10 +32,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     ``spread`` suits work that is costly per row, such as parsing: see `over_all_cores`.
     """
     schema = TABLES[name]
-    table = spark.read.schema(schema).parquet(table_path(data_dir, name)).to(schema)
+    table = open_parquet(spark, table_path(data_dir, name), schema).to(schema)
     return over_all_cores(table) if spread else table
 
 
+def read_dates(spark: SparkSession, data_dir: str, name: str, first: date, last: date) -> DataFrame:
+    """At least the rows of those UTC dates. Of a lake partitioned by date, no other is opened."""
+    table = open_parquet(spark, table_path(data_dir, name), TABLES[name])
+    if "event_date" in table.columns:
+        table = table.where(F.col("event_date").between(first, last))
+    return table.to(TABLES[name])
+
+
 def read_filed_metrics(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The windows of the metrics lake with their ``file_id``, and the listing of its files.
 
@@ -43,8 +56,8 @@ def read_filed_metrics(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
         return read_table(spark, data_dir, "metric_windows"), files
 
     file_id = F.xxhash64("_metadata.file_name").alias("file_id")
-    windows = spark.read.schema(schemas.METRICS).parquet(lake)
-    files = spark.read.format("binaryFile").load(lake)
+    windows = open_parquet(spark, lake, schemas.METRICS)
+    files = spark.read.format("binaryFile").load(current_folders(spark, lake))
     described = files.select(file_id, "modificationTime", F.lit(schemas.WHOLE))
     return (
         windows.select(*schemas.METRICS.names, file_id),
@@ -52,18 +65,35 @@ def read_filed_metrics(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     )
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """A table as a stream: first everything it holds, then files as they are added."""
+def stream_table(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    spread: bool = False,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """A table as a stream: first everything it holds, then files as they are added.
+
+    ``files_per_batch`` cuts a backlog into batches, oldest files first. That bounds the open
+    windows, but a ping in a later batch can be too late for its own.
+    """
     path, schema = table_path(data_dir, name), TABLES[name]
+    if current_folders(spark, path) != [path]:
+        raise ValueError(f"{path} is rewritten in place, so a stream would see its rows repeatedly")
     if FileSystem(spark, path).is_file(path):
         # A file stream accepts a single file only when a pattern matches it.
         path = table_path(data_dir, f"{{{name}}}")
     # Otherwise the first date folder to appear would add a column, and so fail the stream.
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    stream = reader.parquet(path).to(schema)
+    stream = reader.options(**batch_limit(files_per_batch)).parquet(path).to(schema)
     return over_all_cores(stream, sized_as=read_table(spark, data_dir, name)) if spread else stream
 
 
+def batch_limit(files_per_batch: int | None) -> dict[str, int]:
+    """The options that bound the batches of a file stream, if they are to be bounded."""
+    return {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+
+
 def over_all_cores(rows: DataFrame, sized_as: DataFrame | None = None) -> DataFrame:
     """Split a scan that is so small that most cores would idle. A larger one is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

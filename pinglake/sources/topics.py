@@ -14,6 +14,7 @@ from pyspark.sql.types import LongType, StructType
 from pinglake.schemas import MESSAGES, record
 from pinglake.sources.filesystem import FileSystem, draft_beside
 from pinglake.sources.lakes import scan, write_parquet
+from pinglake.sources.tables import batch_limit
 
 EARLIEST, LATEST = START_POSITIONS = ("earliest", "latest")
 
@@ -40,14 +41,17 @@ class Topic(Protocol):
         """
 
 
-def open_topic(address: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name``, or else in the folder of that path."""
+def open_topic(address: str, batch_size: int | None = None) -> Topic:
+    """The topic at ``kafka://host:port[,host:port]/name``, or else in the folder of that path.
+
+    ``batch_size`` bounds a stream's batches: in records for Kafka, and in files for a folder.
+    """
     if not address.startswith(_KAFKA_SCHEME):
-        return FolderTopic(address)
+        return FolderTopic(address, files_per_batch=batch_size)
     servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
     if not servers or not name:
         raise ValueError(f"Expected {_KAFKA_SCHEME}servers/topic, got {address!r}")
-    return KafkaTopic(servers, name)
+    return KafkaTopic(servers, name, records_per_batch=batch_size)
 
 
 @dataclass(frozen=True)
@@ -109,9 +113,12 @@ class FolderTopic(Topic):
     a publisher leaves out read as null. Deliveries that expire unread are passed over.
     """
 
-    def __init__(self, path: str, schema: StructType = MESSAGES) -> None:
+    def __init__(
+        self, path: str, schema: StructType = MESSAGES, files_per_batch: int | None = None
+    ) -> None:
         self.path = path
         self.schema = schema
+        self.files_per_batch = files_per_batch
 
     def publish(self, messages: DataFrame) -> None:
         if "received_at" in self.schema.names and "received_at" not in messages.columns:
@@ -133,7 +140,8 @@ class FolderTopic(Topic):
         FileSystem(spark, self.path).make_folder(self.path)
         first = self._first_delivery(spark, f"{checkpoint}/first-delivery", starting)
         reader = spark.readStream.schema(record(self.schema, **{DELIVERY: LongType()}))
-        deliveries = reader.option("ignoreMissingFiles", True).parquet(self.path)
+        reader = reader.options(ignoreMissingFiles=True, **batch_limit(self.files_per_batch))
+        deliveries = reader.parquet(self.path)
         return deliveries.where(F.col(DELIVERY) >= first).drop(DELIVERY)
 
     def _first_delivery(self, spark: SparkSession, position_file: str, starting: str) -> int:

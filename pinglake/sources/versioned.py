@@ -6,35 +6,46 @@ write goes to a new folder, and a small version file then names the folders that
     table/write_id=<id>/event_date=2024-04-06/part-....parquet
     table/_versions/v0000000002.json
 
-One job writes a table at a time. It removes superseded folders only if it wrote them itself;
-`VersionedTable.stale_folders` lists what earlier runs left behind.
+One job writes a table at a time. It removes superseded folders only if it wrote them itself, and
+`stale_folders` lists what earlier runs left behind. So that a rerun leaves as little as possible,
+it keeps every folder of an earlier run whose rows it would only have written again.
 """
 
 import json
 import uuid
 from collections.abc import Callable, Collection, Iterable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from pinglake.functions.times import iso_json_options
 from pinglake.schemas import record
 from pinglake.sources.filesystem import FileSystem
 from pinglake.sources.lakes import no_rows, write_parquet
-
-WRITE_ID = "write_id"
+from pinglake.sources.versions import WRITE_ID, Version, current_version, version_file
 
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-@dataclass(frozen=True)
-class Version:
-    """One state of a table: its folders, and the last numbered batch that it includes."""
+def stale_folders(spark: SparkSession, path: str) -> list[str]:
+    """A table's data folders outside its current version, which its owner may delete.
 
-    number: int = 0
-    folders: list[str] = field(default_factory=list)
-    batch_id: int = -1
+    The unfinished folder of a running writer is among them, so ask only while none runs.
+    """
+    files = FileSystem(spark, path)
+    current = set(current_version(files, path).folders)
+    writes_in_use = {folder.split("/")[0] for folder in current}
+    stale = []
+    for write in files.names(path, prefix=f"{WRITE_ID}="):
+        if write not in writes_in_use:
+            stale.append(write)
+        elif write not in current:
+            stored = {f"{write}/{name}" for name in files.names(f"{path}/{write}") if "=" in name}
+            stale += stored - current
+    return [f"{path}/{folder}" for folder in sorted(stale)]
 
 
 class VersionedTable:
@@ -57,10 +68,7 @@ class VersionedTable:
 
     def current(self) -> Version:
         """The latest committed version; number 0 if nothing has been written."""
-        names = self._files.names(f"{self.path}/_versions", prefix="v")
-        if not names:
-            return Version()
-        return Version(**json.loads(self._files.read_text(f"{self.path}/_versions/{names[-1]}")))
+        return current_version(self._files, self.path)
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -81,7 +89,7 @@ class VersionedTable:
         """Replace the whole table. ``rows`` may be derived from it."""
         base = self.current()
         if _is_new(batch_id, base):
-            self._commit(base, self._write(rows), batch_id)
+            self._commit(base, self._write_in_place_of(base.folders, rows), batch_id)
 
     def rewrite(
         self,
@@ -101,19 +109,13 @@ class VersionedTable:
             return
         names = {self._partition_name(value) for (value,) in values}
         touched = {folder for folder in base.folders if folder.split("/")[-1] in names}
-        written = self._write(change(self._read(touched).drop(WRITE_ID)))
+        written = self._write_in_place_of(touched, change(self._read(touched).drop(WRITE_ID)))
         self._commit(base, [*(set(base.folders) - touched), *written], batch_id)
 
     def purge(self) -> None:
         """Remove this run's superseded folders now, without waiting for readers to move on."""
         self._remove_own_folders(keep=self.current().folders)
 
-    def stale_folders(self) -> list[str]:
-        """Data folders outside the current version, which the table's owner may delete."""
-        writes = self._files.names(self.path, prefix=f"{WRITE_ID}=")
-        stored = {folder for write in writes for folder in self._folders_of(write)}
-        return [f"{self.path}/{folder}" for folder in sorted(stored - set(self.current().folders))]
-
     def _partition_name(self, value: object) -> str:
         return f"{self.partition_by}={_NULL_PARTITION if value is None else value}"
 
@@ -123,9 +125,6 @@ class VersionedTable:
         partitions = self._files.names(f"{self.path}/{write}", prefix=f"{self.partition_by}=")
         return [f"{write}/{partition}" for partition in partitions]
 
-    def _version_file(self, number: int) -> str:
-        return f"{self.path}/_versions/v{number:010d}.json"
-
     def _read(self, folders: Collection[str]) -> DataFrame:
         schema = record(self.schema, **{WRITE_ID: StringType()})
         if not folders:
@@ -139,19 +138,42 @@ class VersionedTable:
         partition_by = [self.partition_by] if self.partition_by else []
         write_parquet(rows.select(*self.schema.names), f"{self.path}/{write}", partition_by)
         folders = self._folders_of(write)
+        if not folders:
+            self._remove(f"{self.path}/{write}")
         self._own_folders.update(folders)
         return folders
 
+    def _write_in_place_of(self, replaced: Collection[str], rows: DataFrame) -> list[str]:
+        """The folders that hold ``rows``: new ones, or an earlier run's that has the same rows."""
+        written = self._write(rows)
+        inherited = set(replaced) - self._own_folders
+        if not (written and inherited):
+            return written
+        kept = {digest: folder for folder, digest in self._digests(inherited).items()}
+        digests = self._digests(written)
+        return [kept.get(digests.get(folder), folder) for folder in written]
+
+    def _digests(self, folders: Collection[str]) -> dict[str, tuple]:
+        """For each folder that has rows, their number and the sum of their hashes."""
+        content = F.xxhash64(F.to_json(F.struct(*self.schema.names), iso_json_options("UTC")))
+        levels = [WRITE_ID, *filter(None, [self.partition_by])]
+        digest = F.struct(F.count("*"), F.sum(content.cast("decimal(28, 0)")))
+        return {
+            "/".join([f"{WRITE_ID}={write}", *map(self._partition_name, partition)]): sums
+            for write, *partition, sums in self._read(folders).groupBy(levels).agg(digest).collect()
+        }
+
     def _commit(self, base: Version, folders: Iterable[str], batch_id: int | None) -> None:
         last_batch = base.batch_id if batch_id is None else batch_id
         version = Version(base.number + 1, sorted(folders), last_batch)
-        self._files.create_text(self._version_file(version.number), json.dumps(asdict(version)))
+        content = json.dumps(asdict(version))
+        self._files.create_text(version_file(self.path, version.number), content)
         self._own_versions.add(version.number)
 
         # The version before this one stays whole for readers that are still using it.
         self._remove_own_folders(keep=[*base.folders, *version.folders])
         for number in [number for number in self._own_versions if number < base.number]:
-            self._remove(self._version_file(number))
+            self._remove(version_file(self.path, number))
             self._own_versions.remove(number)
 
     def _remove_own_folders(self, keep: Iterable[str]) -> None:

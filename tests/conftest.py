@@ -39,13 +39,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def small_fleet() -> str:
     """The data folder of the smallest captured fleet."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _captured("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_fleet() -> str:
     """The data folder of a fleet with enough history to judge models and estimates."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _captured("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -88,3 +88,9 @@ def either_plan(request: pytest.FixtureRequest) -> None:
     """Run a test twice, once on each side of the size limits."""
     if request.param == "cluster plans":
         request.getfixturevalue("cluster_plans")
+
+
+def _captured(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"

@@ -1,9 +1,13 @@
 import pyarrow.parquet as pq
 import pytest
 
-from pinglake.maintenance.compaction import dated_ping_table
-from pinglake.maintenance.retention import archive_table, expire_pings, hourly_history
-from pinglake.sources.lakes import with_event_date
+from pinglake.maintenance.retention import (
+    archive_table,
+    expire_pings,
+    expiring_lake,
+    hourly_history,
+    with_event_hour,
+)
 from tests.faults import stopped_at
 from tests.rows import at, ping, pings_table, sorted_rows
 
@@ -19,8 +23,8 @@ HISTORY = [
 
 @pytest.fixture
 def lake(spark, tmp_path):
-    table = dated_ping_table(spark, f"{tmp_path}/lake")
-    table.append(with_event_date(pings_table(*map(ping, TIMES)), "timestamp"))
+    table = expiring_lake(spark, f"{tmp_path}/lake")
+    table.append(with_event_hour(pings_table(*map(ping, TIMES))))
     return table
 
 
@@ -46,7 +50,7 @@ def test_a_stop_between_the_two_writes_neither_loses_nor_doubles_totals(lake, ar
 
 def test_a_ping_that_arrives_for_an_archived_hour_is_added_to_it(lake, archive):
     expire_pings(lake, archive, CUTOFF)
-    lake.append(with_event_date(pings_table(ping(at("23:30"))), "timestamp"))
+    lake.append(with_event_hour(pings_table(ping(at("23:30")))))
     expire_pings(lake, archive, CUTOFF)
     assert history(lake, archive) == [(at("23:00"), "archived", 3), *HISTORY[1:]]
 

@@ -45,6 +45,16 @@ BODIES = [
     "",
     None,
 ]
+RELEASE_BODIES = [
+    *(f'{{"version": "{version}"}}' for version in ("1.9", "1.9", "1.10", "V2", "v2", "v2 ", "")),
+    '{"vers\\u0069on": "1.\\u0039", "note": "ends in a colon:"}',
+    '{"version": "～", "version": "\U0001f4e1"}',
+    '{"version": "～"}',
+    '{"version": "1.9", "version": null}',
+    '{"version": 2}',
+    '{"Version": "3", "build": {"version": "3"}}',
+    *BODIES[-8:],
+]
 DAMAGED_MESSAGES = [
     None,
     b"",
@@ -67,10 +77,12 @@ def write_messy_fleet(folder: str, seed: int = 7) -> None:
     contents = {
         "pings": _with_repeats(random, _pings(random)),
         "ping_messages": list(_messages(random)),
-        "probes": _with_repeats(random, _probes(random)),
+        "probes": _with_repeats(random, _probes(random, BODIES)),
         "monitor_starts": _with_repeats(random, _starts(random)),
         "metric_windows": _with_repeats(random, _windows(random)),
         "metric_files": list(_files(random)),
+        "release_probes": _with_repeats(random, _probes(random, RELEASE_BODIES)),
+        "maintenance_periods": _with_repeats(random, _periods(random)),
     }
     for name, rows in contents.items():
         random.shuffle(rows)
@@ -109,11 +121,11 @@ def _messages(random: Random) -> Iterator[tuple]:
             yield partition, offset, received, value
 
 
-def _probes(random: Random) -> Iterator[tuple]:
+def _probes(random: Random, bodies: list[str | None]) -> Iterator[tuple]:
     for _ in range(400):
         start, outcome = _instant(random, at("02:55", 7), 10), random.choice(OUTCOMES)
         end = start + timedelta(microseconds=random.choice([-15, 5, 80_125, 150_234, 300_000]))
-        answer = random.choice(STATUS_CODES), random.choice(BODIES)
+        answer = random.choice(STATUS_CODES), random.choice(bodies)
         yield random.choice([1, 1, 2, 3, 4]), random.choice(URLS), start, end, outcome, *answer
 
 
@@ -142,6 +154,16 @@ def _windows(random: Random) -> Iterator[tuple]:
             yield *window(number, url, latency, pings, errors), random.randrange(5, FILES + 3)
 
 
+def _periods(random: Random) -> Iterator[tuple]:
+    hosts = [None, None, "Gateway.Example", "shop.example", "ÑANDÚ.example", "", HOT_URL]
+    for period_id in range(40):
+        start = _instant(random, random.choice([at("23:50", 5), at("11:50"), at("20:30")]), 20)
+        end = start + timedelta(seconds=random.choice([-90, 0, 1, 60, 120, 700]))
+        yield period_id, random.choice([*URLS, None, None]), random.choice(hosts), start, end
+    yield 40, None, "SHOP.example", at("22:00"), None
+    yield 41, "～", None, at("12:00", 3), at("00:05", 6)
+
+
 def _files(random: Random) -> Iterator[tuple]:
     for file_id in range(FILES):
         state = random.choice(["whole", "whole", "zero_bytes", "torn"]) if file_id > 25 else "whole"

@@ -1,5 +1,8 @@
+from unittest.mock import patch
+
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import CALL_COMMAND_NAME
 from pyspark.errors import AnalysisException
 
 from pinglake.schemas import METRICS
@@ -56,3 +59,12 @@ def test_written_times_carry_statistics_for_skipping(tmp_path):
     lakes.write_parquet(metrics_table(window(0)).coalesce(1), str(tmp_path / "lake"))
     (file,) = (tmp_path / "lake").glob("*.parquet")
     assert pq.read_metadata(file).row_group(0).column(0).statistics.has_min_max
+
+
+def test_listing_a_lake_takes_no_call_into_the_jvm_per_file(spark, tmp_path):
+    for number in range(2000):
+        (tmp_path / f"part-{number}.parquet").touch()
+    client = spark.sparkContext._gateway._gateway_client
+    with patch.object(client, "send_command", wraps=client.send_command) as calls:
+        assert len(list(lakes.lake_files(spark, str(tmp_path)))) == 2000
+    assert 0 < sum(call.args[0].startswith(CALL_COMMAND_NAME) for call in calls.mock_calls) < 100

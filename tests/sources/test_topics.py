@@ -1,6 +1,7 @@
 """No broker takes part: Kafka is covered as far as its options and the shape of its records."""
 
 from datetime import UTC, datetime
+from unittest.mock import Mock, call
 
 import pytest
 
@@ -11,6 +12,7 @@ from tests.rows import column_of, messages_table, minute, rows_of, table
 
 def test_an_address_names_either_kafka_or_a_folder():
     assert open_topic("kafka://one:9092,two:9092/pings") == KafkaTopic("one:9092,two:9092", "pings")
+    assert open_topic("kafka://one:9092/pings", batch_size=500).records_per_batch == 500
     assert isinstance(open_topic("hdfs://cluster/topics/pings"), FolderTopic)
     with pytest.raises(ValueError, match="servers/topic"):
         open_topic("kafka://one:9092")
@@ -52,3 +54,11 @@ def test_a_folder_topic_stamps_only_messages_without_an_arrival_time(spark, tmp_
     arrivals = dict(rows_of(topic.read(spark), "value", "received_at"))
     assert arrivals[b"captured"] == minute(0)
     assert before <= arrivals[b"new"] <= datetime.now(UTC)
+
+
+def test_kafka_gets_keyless_values_for_its_topic():
+    messages = Mock()
+    KafkaTopic("one:9092", "pings").publish(messages)
+    options = {"kafka.bootstrap.servers": "one:9092", "topic": "pings"}
+    expected = call.select("value").write.format("kafka").options(**options).save()
+    assert messages.mock_calls == expected.call_list()

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 
 from pinglake.schemas import record
-from pinglake.sources.versioned import VersionedTable
+from pinglake.sources.versioned import VersionedTable, stale_folders
 from tests.rows import sorted_rows, table
 
 SCHEMA = record(name=StringType(), part=IntegerType())
@@ -61,5 +61,5 @@ def test_a_run_removes_only_the_folders_that_it_wrote_itself(reopen, tmp_path):
 
     assert sorted_rows(stored.read()) == [("z", 1)]
     assert len(list(tmp_path.glob("write_id=*"))) == 2
-    assert stored.stale_folders() == sorted(map(str, inherited.glob("part=*")))
-    assert len(stored.stale_folders()) == len(ROWS)
+    assert stale_folders(stored.spark, stored.path) == [str(inherited)]
+    assert len(list(inherited.glob("part=*"))) == len(ROWS)
