@@ -15,6 +15,7 @@ from pinglake.session import build_session
 from pinglake.sources.lakes import write_parquet
 from pinglake.sources.tables import table_path
 from pinglake.sources.topics import LATEST, START_POSITIONS, open_topic
+from pinglake.sources.versioned import stale_folders
 from pinglake.streaming.followers import FOLLOWERS
 from pinglake.streaming.processor import Processor
 from pinglake.streaming.publisher import start_publisher
@@ -46,18 +47,20 @@ def _parser() -> ArgumentParser:
     publish.add_argument("--zone", default=MONITOR_ZONE, help="the time zone to stamp pings in")
 
     process = add("process", _process, _pace_options())
-    process.add_argument("topic", type=open_topic, help=_TOPIC_HELP)
+    process.add_argument("topic", help=_TOPIC_HELP)
     process.add_argument("root", help="the folder for both lakes and their checkpoints")
     process.add_argument("--starting", choices=START_POSITIONS, default=LATEST)
     process.add_argument("--window", default=WINDOW_LENGTH, help="the length of a window")
     process.add_argument("--lateness", default=ALLOWED_LATENESS, help="how long a window waits")
     process.add_argument("--by-date", action="store_true", help="partition the lakes by date")
     process.add_argument("--max-lead", type=int, help="seconds that a monitor's clock may be fast")
+    process.add_argument("--batch-size", type=int, help="most Kafka records, or files, in a batch")
 
     follow = add("follow", _follow, _pace_options())
     follow.add_argument("table", choices=FOLLOWERS)
     follow.add_argument("folder", help="the data folder that the processor fills")
     follow.add_argument("root", help="the folder for the table and its checkpoint")
+    follow.add_argument("--batch-size", type=int, help="the most files in a batch")
 
     read = add("read", _read, _result_options())
     read.add_argument("table", choices=FOLLOWERS)
@@ -72,6 +75,9 @@ def _parser() -> ArgumentParser:
     run.add_argument("folder", help="the data folder, or for a dashboard the metrics lake")
     run.add_argument("settings", nargs="*", metavar="name=value", help="the job's settings")
 
+    stale = add("stale", _list_stale)
+    stale.add_argument("table", help="the folder of a table that jobs update in place")
+
     add("jobs", _list_jobs)
     return parser
 
@@ -105,13 +111,15 @@ def _process(arguments: Namespace) -> None:
     processor = Processor(
         arguments.root, arguments.window, arguments.lateness, arguments.by_date, arguments.max_lead
     )
-    processor.run(_session(), arguments.topic, arguments.starting, _trigger(arguments))
+    topic = open_topic(arguments.topic, arguments.batch_size)
+    processor.run(_session(), topic, arguments.starting, _trigger(arguments))
 
 
 def _follow(arguments: Namespace) -> None:
     """Keep a live table up to date from the lakes."""
     follower = FOLLOWERS[arguments.table]
-    await_writers(follower.start(_session(), arguments.folder, arguments.root, _trigger(arguments)))
+    pace = _trigger(arguments), arguments.batch_size
+    await_writers(follower.start(_session(), arguments.folder, arguments.root, *pace))
 
 
 def _read(arguments: Namespace) -> None:
@@ -134,6 +142,12 @@ def _run(arguments: Namespace) -> None:
     _show_or_save(lambda: job(_session(), arguments.folder, **settings), arguments)
 
 
+def _list_stale(arguments: Namespace) -> None:
+    """List a table's superseded folders, which may be deleted while no job writes to it."""
+    for folder in stale_folders(_session(), arguments.table):
+        print(folder)
+
+
 def _list_jobs(_arguments: Namespace) -> None:
     """List the jobs with their purposes."""
     for name, job in all_jobs().items():

@@ -9,9 +9,14 @@ from pinglake.functions.health import ERROR_BUDGET
 from pinglake.operators.latency import baseline_breaches, latency_baselines
 from pinglake.sources.lakes import metrics_scan, raw_scan, scan
 from pinglake.sources.tables import read_table, stream_table
-from pinglake.streaming import sessions, windows
+from pinglake.streaming import windows
 from pinglake.streaming.burn_alerts import MAX_BURN_RATE, burn_rate_alerts
-from pinglake.streaming.followers import DEDUPLICATED_METRICS
+from pinglake.streaming.followers import (
+    DEDUPLICATED_METRICS,
+    ERROR_BURSTS,
+    SILENCE_ALERTS,
+    Follower,
+)
 from pinglake.streaming.processor import Processor
 from pinglake.streaming.sinks import UNTIL_CAUGHT_UP, await_writers, parquet_sink
 from pinglake.workspace import new_run_folder
@@ -57,9 +62,7 @@ def stream_dedup_metrics(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """One-minute windows in which a ping counts once, however often retries delivered it."""
-    root = output or new_run_folder(spark, "deduplicated")
-    await_writers(DEDUPLICATED_METRICS.start(spark, data_dir, root, UNTIL_CAUGHT_UP))
-    return DEDUPLICATED_METRICS.table(spark, root).read()
+    return _follow(spark, data_dir, DEDUPLICATED_METRICS, output)
 
 
 def stream_sliding_uptime(
@@ -71,14 +74,14 @@ def stream_sliding_uptime(
 
 def stream_error_bursts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Report each burst of an endpoint's errors once it has died down."""
-    return _catch_up(sessions.error_bursts(stream_table(spark, data_dir, "pings")), output)
+    return _follow(spark, data_dir, ERROR_BURSTS, output)
 
 
 def stream_silence_alerts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Raise an alert whenever an endpoint's pings stop for more than three minutes."""
-    return _catch_up(sessions.silence_alerts(stream_table(spark, data_dir, "pings")), output)
+    return _follow(spark, data_dir, SILENCE_ALERTS, output)
 
 
 def stream_burn_rate_alerts(
@@ -107,6 +110,15 @@ def _fill_metrics_lake(spark: SparkSession, data_dir: str, processor: Processor)
     return metrics_scan(spark, processor.metrics_lake)
 
 
+def _follow(
+    spark: SparkSession, data_dir: str, follower: Follower, output: str | None
+) -> DataFrame:
+    """Bring a live table up to date with its lake, and read it."""
+    root = output or new_run_folder(spark, "follower")
+    await_writers(follower.start(spark, data_dir, root, UNTIL_CAUGHT_UP))
+    return follower.table(spark, root).read()
+
+
 def _catch_up(results: DataFrame, output: str | None) -> DataFrame:
     """Append a stream's results to a table until its input is used up, and read the table."""
     spark = results.sparkSession

@@ -14,6 +14,7 @@ from pinglake.operators.metrics import window_metrics
 from pinglake.schemas import PINGS
 from pinglake.sources.lakes import metrics_scan, write_once
 from pinglake.sources.versioned import VersionedTable
+from pinglake.workspace import cached
 
 
 class DeduplicatedMetrics:
@@ -32,12 +33,11 @@ class DeduplicatedMetrics:
     def apply(self, pings: DataFrame, batch_id: int) -> None:
         """Append the windows that a batch closes, then forget their pings; a replay skips both."""
         remembered = self.open_pings.read()
-        known = remembered.unionByName(pings.where(self._is_open_after(remembered)))
-        is_open = self._is_open_after(known)
-
-        closed = window_metrics(known.where(~is_open).distinct())
-        write_once(closed, f"{self._windows}/batch={batch_id}")
-        self.open_pings.overwrite(known.where(is_open).distinct(), batch_id)
+        in_time = pings.where(self._is_open_after(remembered))
+        with cached(remembered.unionByName(in_time).distinct()) as known:
+            is_open = self._is_open_after(known)
+            write_once(window_metrics(known.where(~is_open)), f"{self._windows}/batch={batch_id}")
+            self.open_pings.overwrite(known.where(is_open), batch_id)
 
     def read(self) -> DataFrame:
         """Every closed window."""

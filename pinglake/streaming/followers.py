@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pinglake.sources.tables import stream_table
 from pinglake.streaming.deduplication import DeduplicatedMetrics
 from pinglake.streaming.live_tables import HealthBoard, LiveMetrics
+from pinglake.streaming.sessions import ErrorBursts, SilenceAlerts
 from pinglake.streaming.sinks import NONSTOP, Trigger, batch_sink
 from pinglake.streaming.status_alerts import StatusAlerts
 
@@ -34,10 +35,16 @@ class Follower(NamedTuple):
         return self.open_table(spark, f"{root}/table")
 
     def start(
-        self, spark: SparkSession, data_dir: str, root: str, trigger: Trigger = NONSTOP
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        root: str,
+        trigger: Trigger = NONSTOP,
+        files_per_batch: int | None = None,
     ) -> StreamingQuery:
         """Start following the lake, from where the last run with this ``root`` stopped."""
-        return self.start_on(stream_table(spark, data_dir, self.lake), root, trigger)
+        rows = stream_table(spark, data_dir, self.lake, files_per_batch=files_per_batch)
+        return self.start_on(rows, root, trigger)
 
     def start_on(self, rows: DataFrame, root: str, trigger: Trigger = NONSTOP) -> StreamingQuery:
         """`start` on any other stream that has the lake's columns."""
@@ -47,12 +54,16 @@ class Follower(NamedTuple):
 
 LIVE_METRICS = Follower("pings", LiveMetrics)
 DEDUPLICATED_METRICS = Follower("pings", DeduplicatedMetrics)
+ERROR_BURSTS = Follower("pings", ErrorBursts)
+SILENCE_ALERTS = Follower("pings", SilenceAlerts)
 CURRENT_HEALTH = Follower("metric_windows", HealthBoard)
 STATUS_ALERTS = Follower("metric_windows", StatusAlerts)
 
 FOLLOWERS = {
     "metrics": LIVE_METRICS,
     "deduplicated": DEDUPLICATED_METRICS,
+    "bursts": ERROR_BURSTS,
+    "silences": SILENCE_ALERTS,
     "health": CURRENT_HEALTH,
     "alerts": STATUS_ALERTS,
 }

@@ -1,76 +1,134 @@
 """Alerts on stretches of activity: bursts of errors, and the silence after a url's last ping.
 
-Both are session windows per url. A session closes when the shared watermark passes its end, so no
-further ping from its own url is needed, and its state is then released.
+Both are sessions per url. A session closes when the newest ping of any url is far enough past its
+end, so no further ping from its own url is needed, and it is then forgotten.
 
-Spark keeps watermarks in milliseconds, but pings are timed in microseconds and a session can end at
-any of them. The sessions therefore run on a clock stretched a thousandfold, on which the watermark
-is exact. Only the query's progress reports show that clock.
+Spark's watermarks count whole milliseconds from 1970 on, but a session can end at any microsecond
+of any year. So the few open sessions are kept in a table, and each batch is merged with them.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, TimestampType
 
+from pinglake.functions.aggregates import sums
 from pinglake.functions.health import NO_CONNECTION_CODE, is_error
+from pinglake.schemas import record
+from pinglake.sources.lakes import scan, write_once
+from pinglake.sources.versioned import VersionedTable
+from pinglake.workspace import cached
+
+_SESSIONS = record(
+    url=StringType(),
+    first=TimestampType(),
+    last=TimestampType(),
+    pings=LongType(),
+    no_connection=LongType(),
+)
+_TICK = timedelta(microseconds=1)
+_DELAY = timedelta(minutes=1)
+
+
+class Sessions:
+    """Runs of a url's pings that follow each other within ``gap``, kept under ``path``.
+
+    A run is written once any ping is from ``wait`` after its last one. A ping that arrives when its
+    own run would already have been written is dropped.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, gap: timedelta, wait: timedelta) -> None:
+        self.open_sessions = VersionedTable(spark, f"{path}/open", _SESSIONS)
+        self._spark, self._closed = spark, f"{path}/closed"
+        self._gap_micros, self._wait_micros = gap // _TICK, wait // _TICK
+
+    def apply(self, pings: DataFrame, batch_id: int) -> None:
+        """Append the sessions that a batch closes, then forget them; a replay skips both."""
+        remembered = self.open_sessions.read()
+        in_time = pings.dropna(subset="url").where(self._is_open("timestamp", after=remembered))
+        pieces = _pieces(in_time, self._gap_micros).unionByName(remembered)
+        with cached(_merged(pieces, self._gap_micros)) as sessions:
+            is_open = self._is_open("last", after=sessions)
+            write_once(sessions.where(~is_open), f"{self._closed}/batch={batch_id}")
+            self.open_sessions.overwrite(sessions.where(is_open), batch_id)
 
-_STRETCH = 1000
-# Instants further than this from 1970, some 280 years, are held at the ends of the stretched clock.
-_CLOCK_LIMIT_MICROS = 9 * 10**15
+    def read(self) -> DataFrame:
+        """Every closed session."""
+        return scan(self._spark, self._closed, _SESSIONS)
 
+    def _is_open(self, instant: str, after: DataFrame) -> Column:
+        (newest,) = after.agg(F.max(F.unix_micros("last"))).first()
+        micros = F.unix_micros(instant)
+        return micros.isNotNull() if newest is None else micros > newest - self._wait_micros
 
-def error_bursts(
-    pings: DataFrame, gap: timedelta = timedelta(minutes=2), delay: timedelta = timedelta(minutes=1)
-) -> DataFrame:
+
+class ErrorBursts(Sessions):
     """One row per run of a url's errors that follow each other within ``gap``, once it is over.
 
-    Successes are ignored: they neither end a burst nor move the watermark.
+    Successes are ignored: they neither end a burst nor move the clock.
     """
-    return (
-        _sessions(pings.where(is_error()), _ticks(gap), _ticks(delay))
-        .agg(
-            F.min("timestamp").alias("first_error"),
-            F.max("timestamp").alias("last_error"),
-            F.count("*").alias("errors"),
-            F.count_if(F.col("status_code") == NO_CONNECTION_CODE).alias("no_connection"),
-        )
-        .drop("session_window")
-    )
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        gap: timedelta = timedelta(minutes=2),
+        delay: timedelta = _DELAY,
+    ) -> None:
+        super().__init__(spark, path, gap, gap + delay)
+
+    def apply(self, pings: DataFrame, batch_id: int) -> None:
+        super().apply(pings.where(is_error()), batch_id)
+
+    def read(self) -> DataFrame:
+        return super().read().toDF("url", "first_error", "last_error", "errors", "no_connection")
 
 
-def silence_alerts(
-    pings: DataFrame,
-    patience: timedelta = timedelta(minutes=3),
-    delay: timedelta = timedelta(minutes=1),
-) -> DataFrame:
+class SilenceAlerts(Sessions):
     """One alert each time that a url sends no ping for longer than ``patience``, in event time.
 
     A hanging service or a dead monitor produces no error, so nothing else would notice.
     """
-    alert_at = F.timestamp_micros(F.unix_micros("last_ping") + _micros(patience))
-    # One tick more, because a ping right at the deadline would still be in time.
-    return (
-        _sessions(pings, _ticks(patience) + 1, _ticks(delay))
-        .agg(F.max("timestamp").alias("last_ping"))
-        .select("url", "last_ping", alert_at.alias("alert_at"))
-    )
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        patience: timedelta = timedelta(minutes=3),
+        delay: timedelta = _DELAY,
+    ) -> None:
+        # One tick more, because a ping right at the deadline would still be in time.
+        super().__init__(spark, path, patience, patience + delay + _TICK)
 
-def _sessions(pings: DataFrame, gap_ticks: int, delay_ticks: int) -> GroupedData:
-    limit = F.lit(_CLOCK_LIMIT_MICROS)
-    micros = F.greatest(F.least(F.unix_micros("timestamp"), limit), -limit)
-    return (
-        pings.dropna(subset=["timestamp", "url"])
-        .withColumn("clock", F.timestamp_micros(micros * _STRETCH))
-        .withWatermark("clock", f"{delay_ticks} microseconds")
-        .groupBy(F.session_window("clock", f"{gap_ticks} microseconds"), "url")
-    )
+    def read(self) -> DataFrame:
+        alert_at = F.timestamp_micros(F.unix_micros("last") + self._gap_micros)
+        return super().read().select("url", "last", alert_at).toDF("url", "last_ping", "alert_at")
 
 
-def _micros(duration: timedelta) -> int:
-    return duration // timedelta(microseconds=1)
+def _pieces(pings: DataFrame, gap_micros: int) -> DataFrame:
+    """One session per url and slot of time too short for a gap. This combines on the map side."""
+    micros = F.unix_micros("timestamp")
+    return (
+        pings.groupBy("url", micros - F.pmod(micros, F.lit(gap_micros + 1)))
+        .agg(
+            F.min("timestamp").alias("first"),
+            F.max("timestamp").alias("last"),
+            F.count("*").alias("pings"),
+            F.count_if(F.col("status_code") == NO_CONNECTION_CODE).alias("no_connection"),
+        )
+        .select(*_SESSIONS.names)
+    )
 
 
-def _ticks(duration: timedelta) -> int:
-    return _micros(duration) * _STRETCH
+def _merged(pieces: DataFrame, gap_micros: int) -> DataFrame:
+    in_turn = Window.partitionBy("url").orderBy("first")
+    reached = F.max("last").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        pieces.withColumn("starts", F.unix_micros("first") - F.unix_micros(reached) > gap_micros)
+        .withColumn("session", F.count_if("starts").over(in_turn))
+        .groupBy("url", "session")
+        .agg(F.min("first"), F.max("last"), *sums("pings", "no_connection"))
+        .drop("session")
+        .toDF(*_SESSIONS.names)
+    )

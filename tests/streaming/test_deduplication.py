@@ -1,4 +1,7 @@
+from pinglake.sources.tables import read_table
 from pinglake.streaming.deduplication import DeduplicatedMetrics
+from pinglake.streaming.followers import DEDUPLICATED_METRICS
+from pinglake.streaming.sinks import UNTIL_CAUGHT_UP, await_writers
 from tests.faults import stopped_at
 from tests.rows import minute, ping, pings_table, sorted_rows, window
 
@@ -26,3 +29,10 @@ def test_a_batch_that_was_cut_short_writes_its_windows_once(spark, tmp_path):
     metrics.apply(batch, 0)
     metrics.apply(pings_table(ping(minute(4))), 1)
     assert sorted_rows(metrics.read()) == [window(0, pings=1), window(2, pings=1)]
+
+
+def test_a_stream_reads_each_ping_once(spark, small_fleet, tmp_path):
+    follower = DEDUPLICATED_METRICS.start(spark, small_fleet, str(tmp_path), UNTIL_CAUGHT_UP)
+    await_writers(follower)
+    read = sum(progress.numInputRows for progress in follower.recentProgress)
+    assert 0 < read <= read_table(spark, small_fleet, "pings").count()

@@ -8,7 +8,8 @@ from pinglake.plans.ingest import decode_pings
 from pinglake.plans.reports import current_health_per_url
 from pinglake.schemas import PINGS
 from pinglake.sources.tables import read_table, table_path
-from tests.rows import at, rows_of, sorted_rows
+from pinglake.sources.topics import FolderTopic
+from tests.rows import at, messages_table, minute, ping, rows_of, sorted_rows, wire_bytes
 
 
 @pytest.fixture(scope="module")
@@ -62,3 +63,15 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     main(["jobs"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert list(listed) == list(all_jobs())
+
+
+def test_a_backlog_can_be_cut_into_batches(spark, tmp_path):
+    for number in range(3):
+        FolderTopic(f"{tmp_path}/topic").publish(messages_table(wire_bytes(ping(minute(number)))))
+    pace = ["--once", "--batch-size", "1"]
+    main(["process", f"{tmp_path}/topic", str(tmp_path), "--starting", "earliest", *pace])
+    main(["follow", "silences", str(tmp_path), f"{tmp_path}/alerts", *pace])
+
+    assert read_table(spark, str(tmp_path), "pings").count() == 3
+    for checkpoint in ("checkpoints/raw", "alerts/checkpoint"):
+        assert len(list(tmp_path.glob(f"{checkpoint}/commits/[0-9]*"))) >= 3
