@@ -17,15 +17,16 @@ MONITOR_ZONE = "America/Santiago"
 
 _ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxxxx"
 _USUAL_ISO_TEXT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{6}[+-]\d\d:\d\d\z"
+# Both the extended form and the basic one, which has no separators.
 _ANY_ISO_TEXT = (
-    r"\A(?<date>\d{4}-\d\d-\d\d)"
-    r"(?:[T ](?<time>\d\d:\d\d)(?::(?<seconds>\d\d)(?:[.,](?<fraction>\d+))?)?"
-    r"(?<offset>Z|[+-]\d\d(?::?\d\d){0,2})?)?\z"
+    r"\A(?<year>\d{4})(?<dash>-?)(?<month>\d\d)\k<dash>(?<day>\d\d)"
+    r"(?:[T ](?<hour>\d\d):?(?<minute>\d\d)(?::?(?<seconds>\d\d)(?:[.,](?<fraction>\d+))?)?"
+    r"(?<offset>Z|[+-]\d\d(?::?\d\d){0,2})?|(?<=-\d\d))\z"
 )
 # Rewrites that spell out every part, then fill in a missing time, seconds and offset.
 _ISO_COMPLETIONS = (
-    (_ANY_ISO_TEXT, "${date}T${time}:${seconds}.${fraction}0${offset}"),
-    ("T:", "T00:00:"),
+    (_ANY_ISO_TEXT, "${year}-${month}-${day}T${hour}:${minute}:${seconds}.${fraction}0${offset}"),
+    ("T::", "T00:00:"),
     (r":\.", ":00."),
     (r"\.\d+\z", "$0Z"),
 )

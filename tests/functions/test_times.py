@@ -16,6 +16,9 @@ def test_event_time_honours_offsets_and_rejects_everything_unreadable():
         "2024-04-06T12:00:00": at("12:00"),
         "2024-04-06 12:00": at("12:00"),
         "2024-04-06": at("00:00"),
+        "20240407T023000Z": at("02:30", 7),
+        "20240406T2330-04": at("03:30", 7),
+        "20240406": None,
         "2024-02-30T12:00:00.000000-03:00": None,
         "2024-04-06T25:00:00Z": None,
         "2024": None,
