@@ -42,6 +42,8 @@ _COSTS, _MOST_USES = (1.0, 2.0, 4.0), 10
 # The most witnesses in a pass, and the clean words that each pass adds to the negatives.
 _WITNESSES, _NEGATIVES = 2000, 1000
 _STRAY = "_"
+# The logistic weights that leave the verdict to the sign of the worst margin.
+_OWN_VERDICT = (0.0, 3.0, 0.0)
 
 
 class ToxicityModel:
@@ -213,14 +215,22 @@ def _calibrate(rows: DataFrame, machine: KernelMachine) -> np.ndarray:
         return pa.array(reader.worst_two(texts).tolist())
 
     table = rows.select("toxic", per_text(listed, "array<double>", "text").alias("worst")).toArrow()
-    features = np.insert(table["worst"].to_pylist(), 0, 1, axis=1)
-    labels, expected = table["toxic"].to_numpy(), np.array([0.0, 3.0, 0.0])
-    # The logistic curvature is at most a quarter, so these steps always improve the fit.
-    damping = np.linalg.inv(features.T @ features / 4 + np.eye(3))
-    weights, step = expected, np.inf
+    signs = np.where(table["toxic"].to_numpy(), 1, -1)[:, None]
+    signed = signs * np.insert(table["worst"].to_pylist(), 0, 1, axis=1)
+    # Sorted, so that the order in which the rows arrived cannot change even the last digit.
+    cases, counts = np.unique(signed, axis=0, return_counts=True)
+
+    def loss(weights: np.ndarray) -> float:
+        penalty = np.square(weights - _OWN_VERDICT).sum() / 2
+        return counts @ np.logaddexp(0, -cases @ weights) + penalty
+
+    weights, step = np.array(_OWN_VERDICT), np.inf
     while np.abs(step).max() > 1e-6:
-        errors = labels - _logistic(features @ weights)
-        step = damping @ (features.T @ errors + expected - weights)
+        misses = _logistic(-cases @ weights)
+        curvature = cases.T * (counts * misses * (1 - misses)) @ cases + np.eye(len(weights))
+        step = np.linalg.solve(curvature, counts * misses @ cases + _OWN_VERDICT - weights)
+        while loss(weights + step) > loss(weights):
+            step /= 2
         weights = weights + step
     return weights
 
