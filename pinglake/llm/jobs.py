@@ -1,4 +1,7 @@
-"""The corpus operators with their production settings, on the tables of a data folder."""
+"""The corpus operators with their production settings, on the tables of a data folder.
+
+Where a job takes a ``vocabulary``, that is the path for `tokens.load_tokenizer`.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,9 +42,12 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_leaks(_documents(spark, data_dir), items)
 
 
-def token_counts(spark: SparkSession, data_dir: str, limit: int = 512) -> DataFrame:
+def token_counts(
+    spark: SparkSession, data_dir: str, limit: int = 512, vocabulary: str | None = None
+) -> DataFrame:
     """The bytes and tokens of each document, and whether it has more tokens than ``limit``."""
-    counted = with_token_counts(_documents(spark, data_dir), load_tokenizer(spark), limit)
+    tokenizer = load_tokenizer(spark, vocabulary)
+    counted = with_token_counts(_documents(spark, data_dir), tokenizer, limit)
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
 
 
@@ -83,9 +89,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, rule_table(spark, URL_RULES)).drop("url")
 
 
-def training_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def training_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, vocabulary: str | None = None
+) -> DataFrame:
     """Write all documents to ``output`` as packed id matrices, and return what was written."""
-    tokenizer = load_tokenizer(spark)
+    tokenizer = load_tokenizer(spark, vocabulary)
     return write_training_files(
         corpus_table(spark, data_dir, "documents"),
         tokenizer,
@@ -95,14 +103,14 @@ def training_files(spark: SparkSession, data_dir: str, output: str | None = None
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+def packed_pieces(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the sequences, with a checksum of its ids."""
-    return pack_documents(corpus_table(spark, data_dir, "documents")).drop("ids")
+    return pack_documents(corpus_table(spark, data_dir, "documents"), vocabulary).drop("ids")
 
 
-def pack_documents(documents: DataFrame) -> DataFrame:
+def pack_documents(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """`packed_pieces` for any documents, followed by each piece's ``ids``."""
-    tokenizer = load_tokenizer(documents.sparkSession)
+    tokenizer = load_tokenizer(documents.sparkSession, vocabulary)
     pieces = token_pieces(over_all_cores(documents), tokenizer, SEQUENCE_TOKENS, SEPARATOR_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pack_pieces(pieces, SEQUENCE_TOKENS).select(
@@ -129,6 +137,20 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+JOBS = (
+    benchmark_leaks,
+    token_counts,
+    simhash_groups,
+    page_languages,
+    toxicity_scores,
+    nearest_neighbours,
+    url_verdicts,
+    training_files,
+    packed_pieces,
+    personal_data_report,
+)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return over_all_cores(corpus_table(spark, data_dir, "documents"))
 

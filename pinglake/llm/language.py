@@ -154,7 +154,7 @@ def _evidence(pages: DataFrame, model: LanguageModel) -> DataFrame:
         return pa.array(model.log_likelihoods(plain).tolist())
 
     markup = readable("html")
-    # A reference of that many digits names no character, and would be too long to convert.
+    # An entity of that many digits names no character, and would be too long to convert.
     visible = F.regexp_replace(markup, _MARKUP + r"|&#\d{20,}", " ")
     claims = (_first_match(markup, claim) for claim in _DECLARATIONS)
     host = F.regexp_replace(url_host("url"), r"(?s)\A.*@|\.?(?::\d*)?\z", "")
