@@ -43,14 +43,17 @@ class Lookup:
         """Whether the table has no rows."""
         return self._bytes == 0
 
-    def attach_to(self, facts: DataFrame, how: str = "inner") -> DataFrame:
+    def attach_to(self, facts: DataFrame, how: str = "inner", balanced: bool = False) -> DataFrame:
         """Add the table's columns to ``facts``, by an inner or left join with matching null keys.
 
         A table within the size limit is broadcast, so the facts do not move at all. Beyond it, the
-        facts of hot keys are split into shards that each meet a copy of the key's rows.
+        facts of hot keys are split into shards that each meet a copy of the key's rows, unless the
+        caller knows the facts to be ``balanced``.
         """
         if self._bytes <= broadcast_bytes(facts.sparkSession):
             return join_null_safe(facts, F.broadcast(self._rows), self._keys, how)
+        if balanced:
+            return join_null_safe(facts, self._rows.hint("merge"), self._keys, how)
 
         # The source partition separates identical rows, and a retried task repeats the same salt.
         plain = (field.name for field in facts.schema if isinstance(field.dataType, AtomicType))
