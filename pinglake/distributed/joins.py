@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from pinglake.distributed.limits import broadcast_bytes, task_rows
+from pinglake.session import shuffle_partitions
+from pinglake.workspace import materialize
 
 # Only this many keys are split, so any other makes under a ten-thousandth of the rows.
 _MOST_HOT_KEYS = 10_000
-# A stream's hot keys are not known in advance, so each of its keys is split this many ways.
-_STREAM_SHARDS = 32
 _WORD_BYTES = 8
 
 
@@ -30,12 +30,15 @@ def join_null_safe(
 class Lookup:
     """The smaller side of a join, measured so that it can be joined safely.
 
-    It is read once to be measured and once per join, so pass a materialized table.
+    It is read once to be measured and once per join, so pass a materialized table. A stream's
+    keys cannot be counted in advance, so to be joined to one, the table needs a column ``traffic``
+    that is proportional to the rows expected for each key.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, keys: Sequence[str], traffic: str | None = None) -> None:
         self._rows = rows
         self._keys = list(keys)
+        self._traffic = traffic
         self._bytes = _measure_bytes(rows)
 
     @property
@@ -58,7 +61,7 @@ class Lookup:
         # The source partition separates identical rows, and a retried task repeats the same salt.
         plain = (field.name for field in facts.schema if isinstance(field.dataType, AtomicType))
         salt = F.xxhash64(F.spark_partition_id(), *plain)
-        hot_keys = None if facts.isStreaming else self._hot_keys(facts)
+        hot_keys = self.busy_keys() if facts.isStreaming else self._hot_keys(facts)
         sharded = self._with_shard_count(facts.withColumn("_shard", salt), hot_keys).withColumn(
             "_shard", F.pmod("_shard", "_shards")
         )
@@ -72,9 +75,16 @@ class Lookup:
             how,
         ).drop("_shard")
 
-    def _with_shard_count(self, rows: DataFrame, hot_keys: DataFrame | None) -> DataFrame:
-        if hot_keys is None:
-            return rows.withColumn("_shards", F.lit(_STREAM_SHARDS).cast("long"))
+    def busy_keys(self) -> DataFrame:
+        """The shards of the keys whose traffic is over a quarter of one task's fair share."""
+        slots = 4 * shuffle_partitions(self._rows.sparkSession)
+        (total,) = self._rows.agg(F.sum(self._traffic)).first()
+        share = F.try_divide(F.sum(self._traffic), F.lit(total or 0))
+        by_key = self._rows.groupBy(F.xxhash64(*self._keys).alias("_key_hash"))
+        shards = by_key.agg(F.ceil(share * slots).alias("_shards"))
+        return materialize(shards.where(F.col("_shards") > 1))
+
+    def _with_shard_count(self, rows: DataFrame, hot_keys: DataFrame) -> DataFrame:
         return (
             rows.join(F.broadcast(hot_keys), F.xxhash64(*self._keys) == F.col("_key_hash"), "left")
             .withColumn("_shards", F.coalesce("_shards", F.lit(1)))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pinglake.distributed.joins import Lookup
 from pinglake.distributed.quantiles import exact_quantiles, median_and_deviation
+from pinglake.functions.aggregates import sums
 from pinglake.functions.health import SLOW_MS, is_answered, is_clean
 from pinglake.functions.times import HOUR, floor_time
 from pinglake.operators.minutes import with_url
@@ -51,17 +52,20 @@ def latency_outliers(pings: DataFrame, min_score: float = 10) -> DataFrame:
 
 
 def latency_baselines(metrics: DataFrame) -> DataFrame:
-    """Each url's usual latency ``baseline_ms``: the lower median of its windows without errors."""
+    """Each url's lower median ``baseline_ms`` over its windows without errors, and its pings."""
     usable = with_url(metrics).where(is_clean() & (F.col("avg_latency") > 0))
-    return exact_quantiles(usable, ["url"], "avg_latency", {"baseline_ms": 0.5}, interpolate=False)
+    middle = {"baseline_ms": 0.5}
+    baselines = exact_quantiles(usable, ["url"], "avg_latency", middle, interpolate=False)
+    return baselines.join(metrics.groupBy("url").agg(*sums("total_pings")), "url")
 
 
 def baseline_breaches(pings: DataFrame, baselines: DataFrame, factor: float = 4) -> DataFrame:
     """The answered pings of a table or stream that took over ``factor`` times their baseline."""
     answered = pings.where(is_answered()).select("url", "timestamp", "latency_ms")
     return (
-        Lookup(materialize(baselines), ["url"])
+        Lookup(materialize(baselines), ["url"], traffic="total_pings")
         .attach_to(answered)
+        .drop("total_pings")
         .where(F.col("latency_ms") > factor * F.col("baseline_ms"))
         .withColumn("ratio", F.col("latency_ms") / F.col("baseline_ms"))
     )

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from pinglake.distributed.joins import Lookup, join_null_safe, split_by_keys
 from pinglake.distributed.limits import BROADCAST_BYTES_SETTING
 from pinglake.session import scoped_settings
+from pinglake.streaming.sinks import UNTIL_CAUGHT_UP, await_writers, parquet_sink
 from tests.rows import column_of, in_order, plan_of, sorted_rows, table
 
 LABELS = [("hot", "first"), ("hot", "second"), (None, "of null"), ("unused", "never")]
@@ -57,3 +58,16 @@ def test_a_full_join_takes_each_key_from_the_side_that_has_it():
         ("unused", None, "never"),
         (None, 1, "of null"),
     ]
+
+
+@pytest.mark.usefixtures("cluster_plans")
+def test_a_stream_meets_copies_of_only_the_keys_with_much_traffic(spark, tmp_path):
+    quiet = [(str(number), 1) for number in range(100)]
+    traffic = table("key string, traffic bigint", [("hot", 100), *quiet])
+    lookup = Lookup(traffic, ["key"], traffic="traffic")
+    assert column_of(lookup.busy_keys(), "_shards") == [4]
+
+    facts().write.parquet(f"{tmp_path}/facts")
+    joined = lookup.attach_to(spark.readStream.schema(facts().schema).parquet(f"{tmp_path}/facts"))
+    await_writers(parquet_sink(joined, f"{tmp_path}/out", f"{tmp_path}/state", UNTIL_CAUGHT_UP))
+    assert sorted_rows(spark.read.parquet(f"{tmp_path}/out"), "key", "number") == FACTS[:400]
