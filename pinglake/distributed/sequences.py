@@ -1,13 +1,23 @@
 """Looking back along a key's rows, even when there are too many for one task to sort."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pinglake.distributed.crowding import by_key_size
+from pinglake.distributed.joins import Lookup
 from pinglake.distributed.limits import task_rows
-from pinglake.workspace import materialize, stage
+from pinglake.workspace import materialize
+
+
+class Blocks(NamedTuple):
+    """Rows with ``_block``: null for an ordinary key, and else the position where theirs starts."""
+
+    rows: DataFrame
+    is_cut: bool
+    # Whether a block is still too large because all its rows have the same position.
+    has_heaps: bool
 
 
 def with_preceding(
@@ -20,61 +30,74 @@ def with_preceding(
     """Add, under each name in ``values``, the nearest non-null value among the key's earlier rows.
 
     ``position`` is an integer that orders a key's rows; negate it to look ahead. Where rows can
-    share a position, ``merge`` gives the aggregates that make one row of them first. Keys must not
-    be null.
+    share a position, ``merge`` gives the aggregates that make one row of them first.
 
     A crowded key is cut into blocks of positions that are sorted apart, and a table with one row
     per block hands the last values on from block to block.
     """
-    names, width = list(values), task_rows(rows.sparkSession)
+    names, block = list(values), [*keys, "_block"]
+    blocked, is_cut, has_heaps = in_blocks(rows.withColumn("_position", position), keys)
 
     def prepared(part: DataFrame) -> DataFrame:
-        merged = part.groupBy(*keys, "_position").agg(*merge) if merge else part
-        return merged.withColumns(dict(values))
-
-    def whole(part: DataFrame) -> DataFrame:
-        # One shuffle serves both the merge and the sort.
-        return _look_back(prepared(part.repartition(*keys)), keys, names)
-
-    def in_blocks(part: DataFrame) -> DataFrame:
-        # The rows are read twice, which should not repeat the merge.
-        part = stage(prepared(part)) if merge else prepared(part)
-        return _look_back_in_blocks(part, keys, names, width)
-
-    positioned = rows.withColumn("_position", position)
-    return by_key_size(positioned, keys, small=whole, crowded=in_blocks).drop("_position")
-
-
-def _look_back(rows: DataFrame, group: Sequence[str], names: Sequence[str]) -> DataFrame:
-    in_order = Window.partitionBy(*group).orderBy("_position")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    return rows.withColumns({name: F.last(name, ignorenulls=True).over(earlier) for name in names})
-
-
-def _look_back_in_blocks(
-    rows: DataFrame, keys: Sequence[str], names: Sequence[str], width: int, levels: int = 2
-) -> DataFrame:
-    """`_look_back` within blocks of ``width`` positions, whose own rows are blocked in turn.
-
-    With microseconds as positions, the default width makes blocks of a second and then of twelve
-    days, so the last level has some thirty rows per key and year.
+        if merge:
+            # One shuffle serves both the merge and the sort, unless rows must shrink before it.
+            gathered = part if has_heaps else part.repartition(*block)
+            part = gathered.groupBy(*block, "_position").agg(*merge)
+        return part.withColumns(dict(values))
+
+    result = _look_back(prepared(blocked), block, "_position", names)
+    if is_cut:
+        handed = {name: f"_handed_{name}" for name in names}
+        handovers = _handovers(prepared(blocked.dropna(subset="_block")), keys, names)
+        result = (
+            Lookup(handovers.withColumnsRenamed(handed), block)
+            .attach_to(result, "left", balanced=True)
+            .withColumns({name: F.coalesce(name, handed[name]) for name in names})
+            .drop(*handed.values())
+        )
+    return result.drop("_block", "_position")
+
+
+def in_blocks(rows: DataFrame, keys: Sequence[str]) -> Blocks:
+    """Cut crowded keys along the column ``_position`` into blocks of at most `task_rows` rows.
+
+    What is too large is cut into spans that its density would fill by half, and is counted again,
+    so that only bursts are cut further.
     """
-    if levels == 0:
-        return _look_back(rows, keys, names)
+    block, limit = [*keys, "_block"], task_rows(rows.sparkSession)
+    position, low, high = F.col("_position"), F.min("_position"), F.max("_position")
+    spans = F.ceil(2 * F.count("*") / limit)
+    width = F.greatest(F.ceil((high.cast("decimal(20, 0)") - low + 1) / spans), F.lit(1))
+    start = F.greatest(F.try_subtract(position, F.pmod(position, "_width")), "_low")
+
+    rows, is_cut = rows.withColumn("_block", F.lit(None).cast("long")), False
+    while True:
+        measured = rows.groupBy(*block).agg(
+            F.count("*").alias("_rows"),
+            low.alias("_low"),
+            F.when(low < high, width.try_cast("long")).alias("_width"),
+        )
+        crowded = materialize(measured.where(F.col("_rows") > limit).drop("_rows"))
+        n_crowded, n_divisible = crowded.agg(F.count("*"), F.count("_width")).first()
+        if not n_divisible:
+            return Blocks(rows, is_cut, n_crowded > 0)
+        cuts = Lookup(crowded.dropna(subset="_width"), block).attach_to(rows, "left")
+        rows = cuts.withColumn("_block", F.coalesce(start, "_block")).drop("_low", "_width")
+        is_cut = True
+
+
+def _handovers(rows: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """For each block, the last values of the blocks before it."""
 
     def last_of_block(name: str) -> Column:
         return F.max_by(name, F.when(F.col(name).isNotNull(), F.col("_position"))).alias(name)
 
-    block, handed = [*keys, "_block"], {name: f"_handed_{name}" for name in names}
-    block_start = F.col("_position") - F.pmod("_position", F.lit(width))
-    rows = rows.withColumn("_block", F.call_function("div", block_start, F.lit(width)))
-    ends = materialize(rows.groupBy(*block).agg(*map(last_of_block, names)))
-    handovers = _look_back_in_blocks(
-        ends.withColumnRenamed("_block", "_position"), keys, names, width, levels - 1
-    )
-    return (
-        _look_back(rows, block, names)
-        .join(handovers.withColumnsRenamed({"_position": "_block", **handed}), block)
-        .withColumns({name: F.coalesce(name, handed[name]) for name in names})
-        .drop("_block", *handed.values())
-    )
+    ends = rows.groupBy(*keys, "_block").agg(*map(last_of_block, names))
+    return materialize(_look_back(ends, keys, "_block", names))
+
+
+def _look_back(
+    rows: DataFrame, group: Sequence[str], order: str, names: Sequence[str]
+) -> DataFrame:
+    earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumns({name: F.last(name, ignorenulls=True).over(earlier) for name in names})

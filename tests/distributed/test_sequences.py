@@ -3,8 +3,10 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from pinglake.distributed.sequences import with_preceding
-from tests.rows import sorted_rows, table
+from pinglake.distributed.limits import TASK_ROWS_SETTING
+from pinglake.distributed.sequences import in_blocks, with_preceding
+from pinglake.session import scoped_settings
+from tests.rows import column_of, sorted_rows, table
 
 
 @pytest.mark.usefixtures("either_plan")
@@ -27,3 +29,15 @@ def test_values_carry_over_nulls_and_empty_stretches():
         values={"before": F.col("value")},
     )
     assert sorted_rows(result, "key", "position", "before") == expected
+
+
+@pytest.mark.parametrize(
+    "micros",
+    ["id * 1000000", "if(id < 90000, id, id * 1000000)", "if(id = 0, -4000000000000000000, id)"],
+    ids=["one a second", "dense burst", "one remote row"],
+)
+def test_blocks_are_sized_by_their_rows_at_any_pace(spark, micros):
+    rows = spark.range(100_000).select(F.lit("a").alias("key"), F.expr(micros).alias("_position"))
+    with scoped_settings(spark, {TASK_ROWS_SETTING: "5000"}):
+        sizes = column_of(in_blocks(rows, ["key"]).rows.groupBy("_block").count(), "count")
+    assert max(sizes) <= 5000 and len(sizes) < 100
