@@ -4,25 +4,38 @@ Two endpoints are *linked* when they have at least two outages in common. One ou
 of the fleet, so its members are never paired up. Instead the endpoints are numbered, each outage
 keeps its members as 64-bit masks, and an endpoint's links are the bits that are set in at least two
 of its outages' masks. For *wide* outages even that is done only once per *cohort*: the endpoints
-that were hit by exactly the same wide outages.
+that were hit by exactly the same wide outages. Their masks are folded inside a task, which emits
+only a count and enough edges to connect what it found.
 
 In a large fleet most outages also coincide with those of unrelated endpoints. Such chance overlaps
 link nothing, and are weeded out first whenever that is less work than carrying them along.
 """
 
+import math
+from collections import defaultdict
+from collections.abc import Iterator
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from pinglake.distributed.components import connected_components
+from pinglake.distributed.in_task import solve_per_key
 from pinglake.distributed.joins import Lookup
 from pinglake.distributed.limits import task_rows
 from pinglake.distributed.ranking import numbered
 from pinglake.functions.bits import MASK_BITS, set_bits, single_bit, without_bits
 from pinglake.operators.minutes import with_url
 from pinglake.operators.outages import outage_times
+from pinglake.schemas import record
 from pinglake.session import shuffle_partitions
 from pinglake.workspace import materialize, stage
 
+# A task holds each wide outage's members among this many endpoints, in two kilobytes.
+_SEGMENT_NODES = 256 * MASK_BITS
+_FOLDED = record(node=LongType(), found=LongType(), other=LongType())
+
 
 def shared_outage_groups(
     metrics: DataFrame, min_minutes: int = 3, wide_above: int = 256
@@ -40,11 +53,11 @@ def shared_outage_groups(
         outages = stage(_without_coincidences(outages))
     endpoints = numbered(_histories(outages), [F.col("url")], name="node")
     hits = endpoints.select("node", F.explode("outages").alias("outage"))
-    link_counts, link_masks = _links(hits, wide_above)
+    link_counts, edges = _links(hits, wide_above)
 
     members = materialize(
         endpoints.join(link_counts, "node")
-        .join(connected_components(_edges(link_masks)), "node", "left")
+        .join(connected_components(edges), "node", "left")
         .select("url", "links", F.coalesce("root", "node").alias("root"))
     )
     groups = members.groupBy("root").agg(
@@ -87,6 +100,8 @@ def _without_coincidences(outages: DataFrame) -> DataFrame:
     signatures than suit a task makes none. Instead, its outages are kept for all who had them.
     """
     spark, count = outages.sparkSession, F.size("outages").cast("long")
+    shared = outages.groupBy("outage").count().where(F.col("count") > 1).drop("count")
+    outages = Lookup(materialize(shared), ["outage"]).attach_to(outages)
     # Few histories make many signatures, so adaptive execution must not merge their partitions.
     histories = materialize(_histories(outages.repartition(shuffle_partitions(spark), "url")))
     is_short = count * (count - 1) / 2 <= task_rows(spark)
@@ -106,73 +121,132 @@ def _without_coincidences(outages: DataFrame) -> DataFrame:
 
 
 def _links(hits: DataFrame, wide_above: int) -> tuple[DataFrame, DataFrame]:
-    """Each node's number of ``links``, and masks of nodes that are all ``linked`` to some node."""
-    offset = F.col("node") % MASK_BITS
-    members = hits.groupBy("outage", (F.col("node") - offset).alias("base"))
-    masks = Lookup(members.agg(F.bit_or(single_bit(offset)).alias("mask")), ["outage"])
+    """Each node's number of ``links``, and enough edges to connect the nodes that are linked."""
     widths = hits.groupBy("outage").agg((F.count("*") > wide_above).alias("wide"))
     wide = Lookup(widths.where("wide"), ["outage"])
     if wide.is_empty:
-        link_masks = materialize(_linked(_overlaps(hits, "node", masks), "node", F.col("twice")))
-        found = link_masks.select("node", F.bit_count("linked").alias("found"))
+        findings = _findings(_overlaps(hits), F.col("twice"))
     else:
-        found, link_masks = _links_by_cohort(stage(wide.attach_to(hits, "left")), masks)
+        findings = _findings_with_wide(stage(wide.attach_to(hits, "left")))
     # Every node has two outages in common with itself.
-    return found.groupBy("node").agg((F.sum("found") - 1).alias("links")), link_masks
-
-
-def _links_by_cohort(hits: DataFrame, masks: Lookup) -> tuple[DataFrame, DataFrame]:
-    """Counts of the links ``found`` for each node, and their masks, given some ``wide`` outages."""
-    cohort_of, cohort_hits = _cohorts(hits.where("wide"))
-    shared = stage(_overlaps(cohort_hits, "cohort", masks))
-    by_cohort = shared.withColumnsRenamed({"once": "wide_once", "twice": "wide_twice"})
-
-    narrow_hits = hits.where(F.col("wide").isNull())
-    own = _overlaps(narrow_hits, "node", masks).join(cohort_of, "node", "left")
-    both = Lookup(by_cohort, ["cohort", "base"]).attach_to(own, "left").fillna(0)
-    # What a node's narrow outages add to the links that it has through its cohort.
-    one_of_each = F.col("once").bitwiseAND(F.col("wide_once"))
-    added = without_bits(F.col("twice").bitwiseOR(one_of_each), "wide_twice")
-    own_links = materialize(_linked(both, "node", added))
-
-    per_cohort = shared.groupBy("cohort").agg(F.sum(F.bit_count("twice")).alias("found"))
-    found = Lookup(per_cohort, ["cohort"]).attach_to(cohort_of).select("node", "found")
-    found = found.unionByName(own_links.select("node", F.bit_count("linked").alias("found")))
-    return found, own_links.union(_linked(shared, "cohort", F.col("twice")))
-
-
-def _linked(overlaps: DataFrame, owner: str, mask: Column) -> DataFrame:
-    return overlaps.where(mask != 0).select(owner, "base", mask).toDF("node", "base", "linked")
+    counts = findings.groupBy("node").agg((F.sum("found") - 1).alias("links"))
+    return counts, findings.select("node", "other")
+
+
+def _findings_with_wide(hits: DataFrame) -> DataFrame:
+    """`_findings` where some outages are ``wide``."""
+    masks = stage(_masks(hits.where("wide")))
+    hit_by = F.sort_array(F.collect_list("outage")).alias("hit_by")
+    profiles = stage(hits.where("wide").groupBy("node").agg(hit_by))
+    cohorts = stage(profiles.groupBy("hit_by").agg(F.min("node").alias("cohort")))
+    folded = stage(_fold_cohorts(cohorts, masks))
+    per_cohort = folded.groupBy(F.col("node").alias("cohort")).agg(F.sum("found").alias("found"))
+    inherited = Lookup(stage(cohorts.join(per_cohort, "cohort")), ["hit_by"]).attach_to(profiles)
+
+    # What narrow outages add to that. The wide ones are folded again, but only for these few masks.
+    def fold(so_far: Column, outage: Column) -> Column:
+        mask = F.coalesce(F.try_element_at("masks", outage), F.lit(0))
+        return F.array(so_far[0].bitwiseOR(mask), so_far[0].bitwiseAND(mask).bitwiseOR(so_far[1]))
+
+    by_outage = F.map_from_entries(F.collect_list(F.struct("outage", "mask"))).alias("masks")
+    overlaps = (
+        Lookup(stage(masks.groupBy("base").agg(by_outage)), ["base"])
+        .attach_to(_overlaps(hits.where("wide IS NULL")).join(profiles, "node", "left"), "left")
+        .withColumn("none", F.lit([0, 0]).cast("array<long>"))
+        .withColumn("wide", F.coalesce(F.aggregate("hit_by", "none", fold), "none"))
+    )
+    wide_once, wide_twice = F.col("wide")[0], F.col("wide")[1]
+    linked = F.col("twice").bitwiseOR(F.col("once").bitwiseAND(wide_once))
+    return (
+        _findings(overlaps, without_bits(linked, wide_twice))
+        .union(folded.withColumn("found", F.lit(0)))
+        .union(inherited.select("node", "found", "node"))
+    )
 
 
-def _cohorts(wide_hits: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each node's ``cohort``, named by its least node, and the outages that hit each cohort."""
-    profiles = wide_hits.groupBy("node").agg(F.sort_array(F.collect_list("outage")).alias("hit_by"))
-    cohorts = materialize(profiles.groupBy("hit_by").agg(F.min("node").alias("cohort")))
-    cohort_of = Lookup(cohorts, ["hit_by"]).attach_to(profiles).select("node", "cohort")
-    return cohort_of, cohorts.select("cohort", F.explode("hit_by").alias("outage"))
+def _fold_cohorts(cohorts: DataFrame, masks: DataFrame) -> DataFrame:
+    """Run `_fold_segment` for each segment of endpoints and each task's share of the cohorts."""
+    hits = cohorts.select("cohort", F.explode("hit_by").alias("outage"))
+    shares = math.ceil(hits.count() / task_rows(hits.sparkSession))
+    masks = masks.withColumn("segment", F.floor(F.col("base") / _SEGMENT_NODES))
+    asked = (
+        Lookup(stage(masks.select("outage", "segment").distinct()), ["outage"])
+        .attach_to(hits)
+        .withColumn("share", F.pmod(F.xxhash64("cohort"), F.lit(shares)))
+    )
+    copied = masks.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    rows = asked.unionByName(copied, allowMissingColumns=True).fillna(0)
+    task = (F.col("segment") * shares + F.col("share")).alias("task")
+    columns = task, "cohort", F.to_json("outage").alias("outage"), "base", "mask"
+    return solve_per_key(rows.select(*columns), "task", _fold_segment, _FOLDED).drop("task")
+
+
+def _fold_segment(
+    cohort: np.ndarray, outage: np.ndarray, base: np.ndarray, mask: np.ndarray
+) -> Iterator[tuple[int, int, int]]:
+    """Findings from rows that each give an outage and either a cohort that it hit or a mask."""
+    first = int(base[mask != 0].min())
+    members, hit_by = defaultdict(int), defaultdict(list)
+    rows = zip(cohort.tolist(), outage, base.tolist(), mask.tolist(), strict=True)
+    for node, name, start, bits in rows:
+        if bits:
+            members[name] |= (bits % 2**MASK_BITS) << (start - first)
+        else:
+            hit_by[node].append(name)
+
+    parents, groups = {}, {}
+
+    def root_of(bit: int) -> int:
+        while (parent := parents.get(bit, bit)) != bit:
+            parents[bit] = bit = parents.get(parent, parent)
+        return bit
+
+    for node, names in hit_by.items():
+        once = twice = 0
+        for name in names:
+            once, twice = once | members[name], twice | (once & members[name])
+        # One edge to each group of endpoints that earlier cohorts have connected already.
+        joined, group = None, 0
+        while rest := twice & ~group:
+            root = root_of(rest.bit_length() - 1)
+            reached = groups.pop(root, 1 << root)
+            yield node, (rest & reached).bit_count(), first + root
+            parents[root] = joined = root if joined is None else joined
+            groups[joined] = group = group | reached
+
+
+def _masks(hits: DataFrame) -> DataFrame:
+    """The members of each outage, as a ``mask`` for every 64 nodes from ``base`` on."""
+    offset = F.col("node") % MASK_BITS
+    members = hits.groupBy("outage", (F.col("node") - offset).alias("base"))
+    return members.agg(F.bit_or(single_bit(offset)).alias("mask"))
 
 
-def _overlaps(hits: DataFrame, owner: str, masks: Lookup) -> DataFrame:
-    """Masks of the nodes that are in at least one (``once``) and two (``twice``) of the outages."""
-    earlier = Window.partitionBy(owner, "base").orderBy("outage")
+def _overlaps(hits: DataFrame) -> DataFrame:
+    """Masks of the nodes that have at least one (``once``) and two (``twice``) of a node's hits."""
+    earlier = Window.partitionBy("node", "base").orderBy("outage")
     seen = F.bit_or("mask").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     # The join multiplies few rows into many, so adaptive execution must not merge its input.
     tasks = shuffle_partitions(hits.sparkSession)
     return (
-        masks.attach_to(hits.repartition(tasks, owner))
+        Lookup(_masks(hits), ["outage"])
+        .attach_to(hits.repartition(tasks, "node"))
         .withColumn("again", F.col("mask").bitwiseAND(F.coalesce(seen, F.lit(0))))
-        .groupBy(owner, "base")
+        .groupBy("node", "base")
         .agg(F.bit_or("mask").alias("once"), F.bit_or("again").alias("twice"))
     )
 
 
-def _edges(link_masks: DataFrame) -> DataFrame:
-    """Enough edges to connect what is linked: a star for each distinct mask, and one edge to it."""
+def _findings(overlaps: DataFrame, linked: Column) -> DataFrame:
+    """Rows of a ``node``, a number of links ``found`` for it, and an ``other`` node of its group.
+
+    The edges are a star for each distinct mask of linked nodes, and one edge to that star.
+    """
+    masks = materialize(overlaps.where(linked != 0).select("node", "base", linked.alias("linked")))
     hub = F.array_min(_linked_nodes()).alias("other")
-    stars = link_masks.select("base", "linked").distinct().select("*", hub)
-    spokes = stars.select(F.explode(_linked_nodes()).alias("node"), "other")
-    return link_masks.select("node", hub).union(spokes)
+    stars = masks.select("base", "linked").distinct().select("*", hub)
+    spokes = stars.select(F.explode(_linked_nodes()), F.lit(0), "other")
+    return masks.select("node", F.bit_count("linked").alias("found"), hub).union(spokes)
 
 
 def _linked_nodes() -> Column:

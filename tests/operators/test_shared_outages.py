@@ -9,18 +9,42 @@ from tests.rows import metrics_table, sorted_rows, window
 
 @pytest.mark.parametrize(
     ("wide_above", "weeded", "task_rows"),
-    [(20, False, 1000), (1000, False, 1000), (20, True, 1000), (1000, True, 3)],
+    [(20, False, 1000), (1000, False, 1000), (20, True, 1000), (1000, True, 3), (1, False, 50)],
 )
 def test_groups_equal_those_of_comparing_every_pair(wide_above, weeded, task_rows, monkeypatch):
     monkeypatch.setattr(shared_outages, "_has_many_coincidences", lambda _: weeded)
     monkeypatch.setattr(shared_outages, "task_rows", lambda _: task_rows)
+    monkeypatch.setattr(shared_outages, "_SEGMENT_NODES", 128)
     random = Random(5)
     # Outages 0 to 2 each hit a large part of the fleet, and the others a handful of endpoints.
     outages = {
         f"url-{number:03}": {*random.sample(range(3), number % 3), *random.sample(range(3, 60), 2)}
         for number in range(150)
     }
-    metrics = metrics_table(
+    groups = shared_outage_groups(_windows_of(outages), wide_above=wide_above)
+    assert sorted_rows(groups) == _by_pairs(outages)
+
+
+def test_what_is_stored_grows_with_the_fleet_and_not_with_its_square(monkeypatch):
+    stored = []
+
+    def counted(store):
+        return lambda rows: stored.append((kept := store(rows)).count()) or kept
+
+    for name in ("stage", "materialize"):
+        monkeypatch.setattr(shared_outages, name, counted(getattr(shared_outages, name)))
+
+    def stored_rows(n_urls):
+        stored.clear()
+        outages = {f"url-{n}": set(Random(n).sample(range(40), 10)) for n in range(n_urls)}
+        shared_outage_groups(_windows_of(outages), wide_above=100)
+        return sum(stored)
+
+    assert stored_rows(2000) < 2.1 * stored_rows(1000)
+
+
+def _windows_of(outages: dict[str, set[int]]):
+    return metrics_table(
         *(
             window(7 * outage + elapsed, url, errors=1)
             for url, numbers in outages.items()
@@ -28,7 +52,6 @@ def test_groups_equal_those_of_comparing_every_pair(wide_above, weeded, task_row
             for elapsed in range(3)
         )
     )
-    assert sorted_rows(shared_outage_groups(metrics, wide_above=wide_above)) == _by_pairs(outages)
 
 
 def _by_pairs(outages: dict[str, set[int]]) -> list[tuple]:
