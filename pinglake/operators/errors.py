@@ -6,15 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pinglake.functions.aggregates import (
-    error_count,
-    latency_from_totals,
-    merged_totals,
-    ping_totals,
-    sum_where,
-)
+from pinglake.functions.aggregates import latency_from_totals, merged_totals, ping_totals, sum_where
 from pinglake.functions.columns import ascii_lower
 from pinglake.functions.health import NO_CONNECTION_CODE, SUCCESS_CODE, is_error
+from pinglake.workspace import materialize
 
 
 def status_code_breakdown(pings: DataFrame) -> DataFrame:
@@ -47,18 +42,18 @@ def db_status_impact(pings: DataFrame) -> DataFrame:
 
     Spellings that differ only in ASCII case or outer spaces are one state.
     """
-    all_errors = pings.agg(error_count()).scalar()
-    return (
+    states = materialize(
         pings.groupBy("db_status", "url")
         .agg(*ping_totals())
         .groupBy(ascii_lower(F.trim("db_status")).alias("db_state"))
         .agg(*merged_totals(), F.count_distinct("url").alias("endpoints"))
-        .select(
-            "db_state",
-            "total_pings",
-            "error_count",
-            latency_from_totals(),
-            "endpoints",
-            F.try_divide("error_count", all_errors).alias("error_share"),
-        )
+    )
+    all_errors = states.agg(F.sum("error_count")).scalar()
+    return states.select(
+        "db_state",
+        "total_pings",
+        "error_count",
+        latency_from_totals(),
+        "endpoints",
+        F.try_divide("error_count", all_errors).alias("error_share"),
     )

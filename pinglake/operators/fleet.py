@@ -127,7 +127,7 @@ def host_health(metrics: DataFrame) -> DataFrame:
     }
     uptime = uptime_pct(F.sum("total_pings"), F.sum("error_count")).alias("uptime_pct")
     health = (
-        hour_masks(metrics, *counts)
+        hour_masks(metrics, "total_pings", "error_count")
         .groupBy(host, "hour_start")
         .agg(*counts, *(F.bit_count(mask).alias(name) for name, mask in minutes.items()))
         .groupBy("host")

@@ -1,5 +1,7 @@
 """From pings to windows of latency, traffic and errors, and combining sets of windows."""
 
+import math
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +14,7 @@ from pinglake.functions.aggregates import (
     ping_totals,
     total_pings,
 )
+from pinglake.functions.times import MINUTE
 from pinglake.schemas import METRICS
 
 WINDOW_LENGTH = "1 minute"
@@ -37,6 +40,19 @@ def window_metrics(pings: DataFrame, duration: str = WINDOW_LENGTH) -> DataFrame
     return window_bounds(grouped.agg(avg_latency(), total_pings(), error_count()))
 
 
+def changing_window_metrics(
+    pings: DataFrame, change_at: datetime, minutes_before: int, minutes_after: int
+) -> DataFrame:
+    """`window_metrics` of one length up to ``change_at``, and of another from then on."""
+    if change_at.timestamp() % (math.lcm(minutes_before, minutes_after) * MINUTE):
+        raise ValueError(f"Windows would overlap unless both lengths have a bound at {change_at}")
+    is_early = F.col("timestamp") < change_at
+    return union_metrics(
+        window_metrics(pings.where(is_early), f"{minutes_before} minutes"),
+        window_metrics(pings.where(~is_early), f"{minutes_after} minutes"),
+    )
+
+
 def window_totals(pings: DataFrame, duration: str = WINDOW_LENGTH) -> DataFrame:
     """`window_metrics` as totals, to which those of later pings can be added."""
     return window_bounds(pings.groupBy(F.window("timestamp", duration), "url").agg(*ping_totals()))

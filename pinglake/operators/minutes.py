@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pinglake.functions.columns import ColumnOrName
 from pinglake.functions.health import is_clean
-from pinglake.functions.times import MINUTE, period_number
+from pinglake.functions.times import MINUTE, add_minutes, period_number
 
 
 def with_url(rows: DataFrame) -> DataFrame:
@@ -21,8 +21,13 @@ def with_url(rows: DataFrame) -> DataFrame:
 
 
 def per_minute(metrics: DataFrame, *aggregates: Column) -> DataFrame:
-    """The aggregates per ``url`` and ``start_time``, also numbered since 1970 in ``minute``."""
-    minutes = with_url(metrics).groupBy("url", "start_time").agg(*aggregates)
+    """The aggregates per ``url`` and ``start_time``, also numbered since 1970 in ``minute``.
+
+    A longer window's pings cannot be dealt out to its minutes, so any other length fails the job.
+    """
+    start = F.when(F.col("end_time") == add_minutes("start_time", 1), F.col("start_time"))
+    start = start.otherwise(F.raise_error("This job needs windows of one minute"))
+    minutes = with_url(metrics).groupBy("url", start.alias("start_time")).agg(*aggregates)
     return minutes.withColumn("minute", period_number("start_time", MINUTE))
 
 

@@ -11,9 +11,9 @@ from pinglake.distributed.joins import Lookup
 from pinglake.distributed.sequences import with_preceding
 from pinglake.functions.aggregates import sum_where
 from pinglake.functions.health import has_errors, is_clean, is_error
-from pinglake.functions.times import HOUR, add_minutes, minutes_between, period_number
+from pinglake.functions.times import HOUR, MINUTE, add_minutes, minutes_between, period_number
 from pinglake.operators.spells import in_turn, spells
-from pinglake.workspace import materialize
+from pinglake.workspace import materialize, stage
 
 
 def outage_episodes(metrics: DataFrame) -> DataFrame:
@@ -104,21 +104,32 @@ def failure_streaks(pings: DataFrame, min_failures: int = 3) -> DataFrame:
     """Outages timed to the ping: runs of failing instants, with the success that ended each.
 
     An instant fails if any ping of the url at that instant does. Failures belong to one streak
-    exactly when the same success is the next to follow them.
+    exactly when the same success is the next to follow them. So of a url's minute without failures,
+    only the first ping needs sorting.
     """
+    keys = ["url", "minute"]
+    judged = pings.dropna(subset=["timestamp", "url", "status_code"]).select(
+        "url",
+        "timestamp",
+        period_number("timestamp", MINUTE).alias("minute"),
+        is_error().alias("failed"),
+    )
+    merge = [F.min("timestamp").alias("timestamp"), F.bool_or("failed").alias("failed")]
+    minutes = stage(judged.groupBy(*keys).agg(*merge))
+    troubled = Lookup(minutes.where("failed").select(*keys), keys).attach_to(judged)
     instants = with_preceding(
-        pings.dropna(subset=["timestamp", "url", "status_code"]),
+        minutes.where(~F.col("failed")).unionByName(stage(troubled)),
         keys=["url"],
         position=-F.unix_micros("timestamp"),
-        merge=[F.min("timestamp").alias("instant"), F.bool_or(is_error()).alias("failed")],
-        values={"recovered_at": F.when(~F.col("failed"), F.col("instant"))},
+        merge=merge,
+        values={"recovered_at": F.when(~F.col("failed"), F.col("timestamp"))},
     )
     return (
         instants.where("failed")
         .groupBy("url", "recovered_at")
         .agg(
-            F.min("instant").alias("first_failure"),
-            F.max("instant").alias("last_failure"),
+            F.min("timestamp").alias("first_failure"),
+            F.max("timestamp").alias("last_failure"),
             F.count("*").alias("failures"),
         )
         .where(F.col("failures") >= min_failures)

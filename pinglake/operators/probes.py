@@ -39,13 +39,29 @@ def db_status(
     return F.coalesce(member(parsed, key), F.when(absent, default))
 
 
+def yields_ping(parsed: Column) -> Column:
+    """Probes that could not connect, and responses whose parsed body is a JSON object."""
+    return has_outcome(CONNECTION_ERROR) | (has_outcome(RESPONSE) & fits(parsed))
+
+
+def ping_readings() -> list[Column]:
+    """A probe's end, url, status and latency. A failed connection has status and latency 0."""
+    failed = has_outcome(CONNECTION_ERROR)
+    return [
+        F.col("finished_at").alias("timestamp"),
+        F.col("url"),
+        F.when(failed, NO_CONNECTION_CODE).otherwise(F.col("status_code")).alias("status_code"),
+        F.when(failed, 0.0).otherwise(elapsed_ms("started_at", "finished_at")).alias("latency_ms"),
+    ]
+
+
 def inspect_probes(probes: DataFrame, key: str = DATABASE_MEMBER) -> DataFrame:
     """Add ``usable``, whether the probe yields a ping, and the ``db_status`` that ping carries."""
     parsed, failed = F.col("_body"), has_outcome(CONNECTION_ERROR)
     reported = db_status(F.col("body"), parsed, key)
     inspected = (
         probes.withColumn("_body", parse_object("body", record(**{key: StringType()})))
-        .withColumn("usable", failed | (has_outcome(RESPONSE) & fits(parsed)))
+        .withColumn("usable", yields_ping(parsed))
         .withColumn("db_status", F.when(failed, DATABASE_DISCONNECTED).otherwise(reported))
         .drop("_body")
     )
@@ -58,21 +74,8 @@ def usable_probes(probes: DataFrame) -> DataFrame:
 
 
 def probe_pings(probes: DataFrame, key: str = DATABASE_MEMBER) -> DataFrame:
-    """One ping per usable probe, timed at its end. A failed connection has status and latency 0."""
-    failed = has_outcome(CONNECTION_ERROR)
-    status_code = F.when(failed, NO_CONNECTION_CODE).otherwise(F.col("status_code"))
-    latency = F.when(failed, 0.0).otherwise(elapsed_ms("started_at", "finished_at"))
-    return (
-        inspect_probes(probes, key)
-        .where("usable")
-        .select(
-            F.col("finished_at").alias("timestamp"),
-            "url",
-            status_code.alias("status_code"),
-            latency.alias("latency_ms"),
-            "db_status",
-        )
-    )
+    """One ping per usable probe."""
+    return inspect_probes(probes, key).where("usable").select(*ping_readings(), "db_status")
 
 
 def response_pings(probes: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 Each function looks at all urls together, or with ``by="url"`` at each url on its own.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pinglake.distributed.ranking import numbered, top_rows
@@ -33,13 +33,14 @@ def chronological(metrics: DataFrame) -> DataFrame:
     return numbered(metrics.select(*METRICS.names), order)
 
 
-def recent_windows(metrics: DataFrame, n: int = REPORT_WINDOWS, by: str | None = None) -> DataFrame:
-    """The ``n`` newest windows, with ``recency`` 1 for the newest.
+def newest_first() -> list[Column]:
+    """Among windows that end together, the smaller url comes first, then the more complete row."""
+    return [F.desc("end_time"), F.asc_nulls_last("url"), *map(F.desc_nulls_last, COMPLETENESS)]
+
 
-    Among windows that end together, the smaller url comes first and then the more complete row.
-    """
-    order = [F.desc("end_time"), F.asc_nulls_last("url"), *map(F.desc_nulls_last, COMPLETENESS)]
-    return top_rows(metrics, order, n, _keys(by), name="recency")
+def recent_windows(metrics: DataFrame, n: int = REPORT_WINDOWS, by: str | None = None) -> DataFrame:
+    """The first ``n`` windows by `newest_first`, with ``recency`` 1 for the newest."""
+    return top_rows(metrics, newest_first(), n, _keys(by), name="recency")
 
 
 def last_windows(metrics: DataFrame, n: int = REPORT_WINDOWS, by: str | None = None) -> DataFrame:

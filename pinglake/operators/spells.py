@@ -4,33 +4,56 @@ An hour of a url packs into three masks with one bit per minute. Masks combine o
 the shuffle carries one row per url and hour instead of sixty, and a hot url's windows never meet in
 one task. Health rarely changes, so jobs that walk through time sort only a few spells per hour.
 
-Windows must be one minute long. Those without a url belong to no endpoint and are left out.
+A window's state holds for all of its minutes, and windows of different lengths may be mixed. One
+that does not consist of whole minutes fails the job. Those without a url belong to no endpoint and
+are left out.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pinglake.functions.aggregates import sum_where
 from pinglake.functions.bits import changed_bits, has_bit, next_bit_above, single_bit, without_bits
 from pinglake.functions.health import has_errors, health_status, is_slow
-from pinglake.functions.times import HOUR, MINUTE, add_minutes, floor_time, period_number
+from pinglake.functions.times import (
+    HOUR,
+    MINUTE,
+    add_minutes,
+    floor_time,
+    minutes_between,
+    period_number,
+)
 from pinglake.operators.minutes import with_url
 
 _HOUR_MINUTES = HOUR // MINUTE
 
 
-def hour_masks(metrics: DataFrame, *aggregates: Column) -> DataFrame:
+def hour_masks(metrics: DataFrame, *counts: str) -> DataFrame:
     """Per ``url`` and ``hour_start``, the minutes that were ``seen``, ``down`` and ``slow``.
 
     A minute with several windows takes the worst of their states, so none is both down and slow.
+    The columns named in ``counts`` are summed under the hour in which each window starts.
     """
-    bit = single_bit(F.pmod(period_number("start_time", MINUTE), F.lit(_HOUR_MINUTES)))
+    start, end, hour = F.col("start_time"), F.col("end_time"), F.col("hour_start")
+    is_whole = (start == floor_time(start, MINUTE)) & (end == floor_time(end, MINUTE))
+    last_minute = F.when(is_whole & (start < end), add_minutes(end, -1)).otherwise(
+        F.raise_error("Spells need windows that consist of whole minutes")
+    )
+    hours = F.sequence(period_number(start, HOUR), period_number(last_minute, HOUR))
+    first = F.greatest(minutes_between(hour, start), F.lit(0))
+    bits = single_bit(F.least(minutes_between(hour, end), F.lit(_HOUR_MINUTES))) - single_bit(first)
     seen, down, slow = (
-        F.bit_or(F.when(condition, bit).otherwise(0))
+        F.bit_or(F.when(condition, bits).otherwise(0))
         for condition in (F.lit(True), has_errors(), is_slow())
     )
     masks = seen.alias("seen"), down.alias("down"), without_bits(slow, down).alias("slow")
-    hour = floor_time("start_time", HOUR).alias("hour_start")
-    return with_url(metrics).groupBy("url", hour).agg(*masks, *aggregates)
+    return (
+        with_url(metrics)
+        .withColumn("hour_start", F.explode(hours))
+        .withColumn("hour_start", F.timestamp_seconds(hour * HOUR))
+        .groupBy("url", hour)
+        .agg(*masks, *(sum_where(start >= hour, name).alias(name) for name in counts))
+    )
 
 
 def spells(metrics: DataFrame) -> DataFrame:

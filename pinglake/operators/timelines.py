@@ -1,11 +1,13 @@
 """How health states unfold over time, for each endpoint and for the fleet."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pinglake.functions.aggregates import sum_where
-from pinglake.functions.health import STATUSES
+from pinglake.functions.aggregates import sum_where, sums
+from pinglake.functions.columns import as_column
+from pinglake.functions.health import STATUSES, has_errors
 from pinglake.functions.times import DAY, HOUR, MINUTE, add_minutes, floor_time, minutes_between
+from pinglake.operators.minutes import with_url
 from pinglake.operators.spells import in_turn, spells
 
 _WHOLE_HISTORY = Window.unboundedPreceding, Window.unboundedFollowing
@@ -27,7 +29,7 @@ def displayed_status_timeline(metrics: DataFrame) -> DataFrame:
 
     A board keeps showing an endpoint's last status for as long as no new window comes.
     """
-    lake_end = metrics.agg(add_minutes(F.max("start_time"), 1)).scalar()
+    lake_end = metrics.agg(F.max("end_time")).scalar()
     replaced_at = F.coalesce(F.lead("start_time").over(in_turn()), lake_end)
     shown = spells(metrics).withColumn("shown_minutes", minutes_between("start_time", replaced_at))
     elapsed = F.col("elapsed")
@@ -94,6 +96,49 @@ def monitoring_gaps(metrics: DataFrame) -> DataFrame:
     return gaps.where(F.col("missing_minutes") > 0)
 
 
+def state_stretches(metrics: DataFrame) -> DataFrame:
+    """Each url's history as unbroken stretches that are ``up``, ``down`` or a ``gap``.
+
+    The windows may have any lengths. Of two that overlap without being for the same span, the later
+    decides from the end of the earlier on, so stretches neither overlap nor leave holes.
+    """
+    counts = ["windows", "total_pings", "error_count"]
+    in_order = Window.partitionBy("url").orderBy("start_time", "end_time")
+    reached = F.max("end_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    state = F.when(has_errors(), "down").otherwise("up")
+    stretches = (
+        with_url(metrics)
+        .groupBy("url", "start_time", "end_time")
+        .agg(F.count("*").alias("windows"), *sums("total_pings", "error_count"))
+        .withColumn("reached", reached)
+        .withColumn("state", F.when(~(F.col("end_time") <= reached).eqNullSafe(True), state))
+        .withColumn("state", F.last("state", ignorenulls=True).over(in_order))
+        .withColumn("changes", F.col("state") != F.lag("state").over(in_order))
+        .withColumn("follows_gap", F.col("start_time") > F.col("reached"))
+        .withColumn("stretch", F.count_if(F.col("changes") | F.col("follows_gap")).over(in_order))
+        .groupBy("url", "stretch", "state")
+        .agg(
+            F.min(F.when(F.col("follows_gap"), F.col("reached"))).alias("gap_start"),
+            F.min(F.greatest("start_time", "reached")).alias("started_at"),
+            F.max("end_time").alias("ended_at"),
+            *sums(*counts),
+        )
+    )
+
+    def row(*values: Column | str) -> Column:
+        names = ["started_at", "ended_at", "state", *counts]
+        return F.struct(*(as_column(v).alias(name) for v, name in zip(values, names, strict=True)))
+
+    own = row("started_at", "ended_at", "state", *counts)
+    gap = row("gap_start", "started_at", F.lit("gap"), *[F.lit(0).cast("long")] * len(counts))
+    minutes = minutes_between("started_at", "ended_at").alias("minutes")
+    return (
+        stretches.select("url", F.inline(F.array(gap, own)))
+        .dropna(subset="started_at")
+        .select("url", "started_at", "ended_at", "state", minutes, *counts)
+    )
+
+
 def _with_each_minute(rows: DataFrame, length: str) -> DataFrame:
     """Repeat each row ``length`` times, counting the minutes ``elapsed`` from 0."""
     # A long silence is unrolled a day at a time, which bounds the size of each sequence.

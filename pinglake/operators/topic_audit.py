@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType
 
 from pinglake.distributed.joins import Lookup
 from pinglake.distributed.sequences import with_preceding
+from pinglake.functions.health import is_error
 from pinglake.functions.json_text import (
     is_plainly,
     json_type,
@@ -17,6 +18,7 @@ from pinglake.functions.json_text import (
     utf8_text,
 )
 from pinglake.functions.times import MINUTE, add_seconds, floor_time, period_number, seconds_between
+from pinglake.operators.minutes import timeline, with_url
 from pinglake.operators.wire import decode_pings
 from pinglake.schemas import PINGS, WIRE_MEMBERS
 from pinglake.workspace import materialize, stage
@@ -27,16 +29,34 @@ _DECLARED = {
 }
 
 
-def topic_offset_gaps(messages: DataFrame) -> DataFrame:
-    """The holes between a partition's offsets, with the arrival times on either side."""
+def topic_offset_gaps(messages: DataFrame, block_offsets: int = 4096) -> DataFrame:
+    """The holes between a partition's offsets, with the arrival times on either side.
+
+    Offsets are counted in blocks first, and only the records of blocks with a hole are sorted.
+    """
     offset, previous = F.col("record_offset"), F.col("previous_offset")
-    records = with_preceding(
-        messages.select("partition_id", "record_offset", "received_at"),
+    keys, block = ["partition_id", "block"], F.call_function("div", offset, F.lit(block_offsets))
+    records = messages.select("partition_id", offset, "received_at", block.alias("block"))
+    blocks = stage(
+        records.groupBy(*keys).agg(
+            F.min(offset).alias("record_offset"),
+            F.min_by("received_at", offset).alias("received_at"),
+            F.max(offset).alias("last_offset"),
+            F.max_by("received_at", offset).alias("last_received"),
+            (F.max(offset) - F.min(offset) >= F.count("*")).alias("has_hole"),
+        )
+    )
+    opened = Lookup(blocks.where("has_hole").select(*keys), keys).attach_to(records, balanced=True)
+    stretches = with_preceding(
+        blocks.where(~F.col("has_hole")).unionByName(opened, allowMissingColumns=True),
         keys=["partition_id"],
         position=offset,
-        values={"previous_offset": offset, "received_before": F.col("received_at")},
+        values={
+            "previous_offset": F.coalesce("last_offset", offset),
+            "received_before": F.coalesce("last_received", "received_at"),
+        },
     )
-    return records.where(offset > previous + 1).select(
+    return stretches.where(offset > previous + 1).select(
         "partition_id",
         (previous + 1).alias("first_missing"),
         (offset - 1).alias("last_missing"),
@@ -144,6 +164,44 @@ def lateness_by_delay(
     return per_window.agg(F.array(*verdicts).alias("verdicts")).select(F.inline("verdicts"))
 
 
+def outage_detection_delay(messages: DataFrame, delay_s: int = MINUTE) -> DataFrame:
+    """For each run of a url's minutes with errors, when the metrics could first have shown it.
+
+    A minute closes as in `lateness_by_delay`, and shows the errors that have arrived by then. An
+    outage is ``published`` if any did, else ``pending`` while a minute is open, else ``missed``.
+    """
+    slot = floor_time("timestamp", math.gcd(MINUTE, delay_s)).alias("slot")
+    # Successes only move the clock, so those of all urls are pooled under a null one.
+    arrivals = stage(
+        decode_pings(messages, keep=["received_at"])
+        .dropna(subset="timestamp")
+        .groupBy(slot, F.when(is_error(), F.col("url")).alias("url"))
+        .agg(F.min("received_at").alias("received_at"), F.min("timestamp").alias("first_error"))
+    )
+    errors = with_url(arrivals).withColumn("minute", period_number("slot", MINUTE))
+    minutes_so_far = F.dense_rank().over(timeline())
+    closed_at = F.col(f"closed_{delay_s}")
+    verdict = (
+        F.when(F.col("visible_at").isNotNull(), "published")
+        .when(F.col("is_open"), "pending")
+        .otherwise("missed")
+    )
+    return (
+        Lookup(materialize(_closing_times(arrivals, [delay_s])), ["minute"])
+        .attach_to(errors)
+        .withColumn("outage", F.col("minute") - minutes_so_far)
+        .groupBy("url", "outage")
+        .agg(
+            F.min("first_error").alias("first_error"),
+            (F.max("minute") - F.min("minute") + 1).alias("minutes"),
+            F.min(F.when(closed_at >= F.col("received_at"), closed_at)).alias("visible_at"),
+            F.bool_or(closed_at.isNull()).alias("is_open"),
+        )
+        .withColumns({"delay_s": seconds_between("first_error", "visible_at"), "verdict": verdict})
+        .drop("outage", "is_open")
+    )
+
+
 def _closing_times(pings: DataFrame, delays_s: Sequence[int]) -> DataFrame:
     """When each event minute closes under each delay, as ``closed_<delay>``; null if it never does.
 

@@ -54,6 +54,12 @@ def lateness_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_audit.lateness_by_delay(read_table(spark, data_dir, "ping_messages", spread=True))
 
 
+def outage_detection_delay(spark: SparkSession, data_dir: str, delay_s: int = 60) -> DataFrame:
+    """How long each outage took to reach the metrics, and which ones lateness hid altogether."""
+    messages = read_table(spark, data_dir, "ping_messages", spread=True)
+    return topic_audit.outage_detection_delay(messages, delay_s)
+
+
 def lake_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each file of the metrics lake holds, which explains a stuck dashboard."""
     metrics, files = read_filed_metrics(spark, data_dir)

@@ -214,3 +214,25 @@ SELECT canonical_url, count(*) OVER (PARTITION BY canonical_url) AS spellings,
     url, windows, first_seen, last_seen
 FROM parts QUALIFY spellings > 1
 """
+
+OUTAGE_DETECTION_DELAY = f"""
+WITH {DECODED},
+dated AS (
+    SELECT *, date_trunc('minute', timestamp) AS minute FROM decoded WHERE timestamp IS NOT NULL
+),
+closings AS (
+    SELECT m.minute, min(later.received_at) AS closed_at
+    FROM (SELECT DISTINCT minute FROM dated) m
+    LEFT JOIN dated later ON later.timestamp >= m.minute + INTERVAL 2 MINUTE GROUP BY ALL
+),
+errors AS (
+    SELECT *, epoch(minute) / 60 - dense_rank() OVER (PARTITION BY url ORDER BY minute) AS outage
+    FROM dated JOIN closings USING (minute) WHERE url IS NOT NULL AND status_code <> 200
+)
+SELECT url, min(timestamp) AS first_error, count(DISTINCT minute) AS minutes,
+    min(closed_at) FILTER (closed_at >= received_at) AS visible_at,
+    (epoch_us(visible_at) - epoch_us(first_error)) / 1e6 AS delay_s,
+    CASE WHEN visible_at IS NOT NULL THEN 'published'
+         WHEN bool_or(closed_at IS NULL) THEN 'pending' ELSE 'missed' END AS verdict
+FROM errors GROUP BY url, outage
+"""

@@ -1,5 +1,7 @@
 """Fragments that the SQL statements of the jobs share. All instants become plain UTC timestamps."""
 
+import string
+
 
 def utc(*columns: str) -> str:
     """A star projection in which the named instants do not depend on the connection's zone."""
@@ -31,6 +33,11 @@ members AS (
 )"""
 
 
+def ascii_lower(text: str) -> str:
+    """Lower-case A to Z only."""
+    return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
+
 UPTIME = "(total_pings - error_count) / nullif(total_pings, 0) * 100"
 METRIC_COLUMNS = "start_time, end_time, url, avg_latency, total_pings, error_count"
 FULLEST_FIRST = "total_pings DESC, error_count DESC, avg_latency DESC NULLS LAST"

@@ -10,13 +10,18 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from pinglake.operators.dashboards import dashboard_series, headline_figures, health_report
+from pinglake.operators.refreshes import Dashboard, refresh_history
 from pinglake.schemas import METRICS
+from pinglake.sources.inventory import lake_inventory
 from pinglake.sources.lakes import is_damaged_file_error, no_rows, recent_files_scan, tolerant_scan
 from pinglake.workspace import materialize
 
 # How many of the newest files a refresh reads.
 TERMINAL_FILES = 20
 WEB_FILES = 50
+# The seconds between two refreshes.
+TERMINAL_REFRESH_S = 5
+WEB_REFRESH_S = 2
 
 _log = logging.getLogger(__name__)
 
@@ -47,6 +52,20 @@ def web_dashboard_series(spark: SparkSession, lake: str, files: int = WEB_FILES)
     return dashboard_series(recent_files_scan(spark, lake, files, skip_damaged=True))
 
 
+def dashboard_refresh_history(
+    spark: SparkSession,
+    lake: str,
+    terminal_every_s: int = TERMINAL_REFRESH_S,
+    terminal_files: int = TERMINAL_FILES,
+    web_every_s: int = WEB_REFRESH_S,
+    web_files: int = WEB_FILES,
+) -> DataFrame:
+    """What each refresh of both dashboards left on screen as the lake grew, and how stale."""
+    terminal = Dashboard("terminal", terminal_every_s, terminal_files, strict=True)
+    web = Dashboard("web", web_every_s, web_files, strict=False)
+    return refresh_history(lake_inventory(spark, lake), [terminal, web])
+
+
 def tolerant_lake_scan(spark: SparkSession, lake: str) -> DataFrame:
     """Every window of the lake, however old, with its file. Unreadable files are skipped."""
     return tolerant_scan(spark, lake)

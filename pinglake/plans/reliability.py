@@ -1,73 +1,92 @@
 """When endpoints failed, for how long, in what way and together with which others."""
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pinglake.functions.health import ERROR_BUDGET
 from pinglake.operators import errors, objectives, outages, shared_outages, sketches, timelines
+from pinglake.operators.metrics import changing_window_metrics
+from pinglake.sources.lakes import metrics_scan, write_parquet
 from pinglake.sources.tables import read_table
+from pinglake.sources.windows import read_windows
+from pinglake.workspace import new_run_folder
 
 
 def fleet_status_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute by minute, how many endpoints were down, slow and healthy."""
-    return timelines.fleet_status_timeline(read_table(spark, data_dir, "metric_windows"))
+    return timelines.fleet_status_timeline(read_windows(spark, data_dir))
 
 
 def displayed_status_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the status board showed for every endpoint in every minute, and how stale it was."""
-    return timelines.displayed_status_timeline(read_table(spark, data_dir, "metric_windows"))
+    return timelines.displayed_status_timeline(read_windows(spark, data_dir))
 
 
 def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each endpoint's successive health states, with the time that each was in force."""
-    return timelines.status_history(read_table(spark, data_dir, "metric_windows"))
+    return timelines.status_history(read_windows(spark, data_dir))
 
 
 def flapping_endpoints(spark: SparkSession, data_dir: str, min_switches: int = 4) -> DataFrame:
     """The hours in which an endpoint kept switching between down and up."""
-    return timelines.flapping_endpoints(read_table(spark, data_dir, "metric_windows"), min_switches)
+    return timelines.flapping_endpoints(read_windows(spark, data_dir), min_switches)
 
 
 def monitoring_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches without windows, which uptime figures silently ignore."""
-    return timelines.monitoring_gaps(read_table(spark, data_dir, "metric_windows"))
+    return timelines.monitoring_gaps(read_windows(spark, data_dir))
+
+
+def window_change_timeline(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    change_at: datetime = datetime(2024, 4, 7, 0, 25, tzinfo=UTC),
+    minutes_before: int = 1,
+    minutes_after: int = 5,
+) -> DataFrame:
+    """Write a metrics lake whose window length changes, and read outages and gaps from it."""
+    pings, lake = read_table(spark, data_dir, "pings"), output or new_run_folder(spark, "metrics")
+    write_parquet(changing_window_metrics(pings, change_at, minutes_before, minutes_after), lake)
+    return timelines.state_stretches(metrics_scan(spark, lake))
 
 
 def rolling_uptime_burn(
     spark: SparkSession, data_dir: str, budget: float = ERROR_BUDGET
 ) -> DataFrame:
     """Trailing uptimes for every endpoint and minute, and how fast it burns its error budget."""
-    return objectives.rolling_uptime_burn(read_table(spark, data_dir, "metric_windows"), budget)
+    return objectives.rolling_uptime_burn(read_windows(spark, data_dir), budget)
 
 
 def error_budget_report(
     spark: SparkSession, data_dir: str, budget: float = ERROR_BUDGET
 ) -> DataFrame:
     """How much of each month's allowed downtime every endpoint has spent, and when it ran out."""
-    return objectives.error_budget_report(read_table(spark, data_dir, "metric_windows"), budget)
+    return objectives.error_budget_report(read_windows(spark, data_dir), budget)
 
 
 def paging_rule_backtest(
     spark: SparkSession, data_dir: str, minutes: Sequence[int] = objectives.PATIENCES_MINUTES
 ) -> DataFrame:
     """How often paging after so many down minutes would have woken someone, and what it misses."""
-    return objectives.paging_rule_backtest(read_table(spark, data_dir, "metric_windows"), minutes)
+    return objectives.paging_rule_backtest(read_windows(spark, data_dir), minutes)
 
 
 def outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every outage with its start, its length and how it ended."""
-    return outages.outage_episodes(read_table(spark, data_dir, "metric_windows"))
+    return outages.outage_episodes(read_windows(spark, data_dir))
 
 
 def reliability_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each endpoint fails, how fast it recovers and how long it lasts in between."""
-    return outages.reliability_summary(read_table(spark, data_dir, "metric_windows"))
+    return outages.reliability_summary(read_windows(spark, data_dir))
 
 
 def latency_before_outage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latency just before each outage against the hour before, to see which ones gave warning."""
-    return outages.latency_before_outage(read_table(spark, data_dir, "metric_windows"))
+    return outages.latency_before_outage(read_windows(spark, data_dir))
 
 
 def failure_streaks(spark: SparkSession, data_dir: str, min_failures: int = 3) -> DataFrame:
@@ -77,7 +96,7 @@ def failure_streaks(spark: SparkSession, data_dir: str, min_failures: int = 3) -
 
 def shared_outage_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of endpoints that keep failing together, directly or through others."""
-    return shared_outages.shared_outage_groups(read_table(spark, data_dir, "metric_windows"))
+    return shared_outages.shared_outage_groups(read_windows(spark, data_dir))
 
 
 def status_code_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

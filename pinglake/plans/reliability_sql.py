@@ -2,7 +2,7 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pinglake.plans.common_sql import IS_CLEAN, MINUTES, RAW, STORED
+from pinglake.plans.common_sql import IS_CLEAN, MINUTES, RAW, STORED, windows_of
 
 _IN_TIME = "WINDOW in_time AS (PARTITION BY url ORDER BY start_time)"
 
@@ -188,3 +188,28 @@ WITH states AS (
 )
 SELECT *, error_count / nullif(sum(error_count) OVER (), 0) AS error_share FROM states
 """
+
+WINDOW_CHANGE_TIMELINE = f"""
+WITH {RAW},
+early AS (SELECT * FROM raw WHERE timestamp < TIMESTAMP '2024-04-07 00:25:00'),
+late AS (SELECT * FROM raw WHERE timestamp >= TIMESTAMP '2024-04-07 00:25:00'),
+lake AS ({windows_of("early")} UNION ALL {windows_of("late", 5)}),
+parts AS (
+    SELECT url, start_time, end_time, if(error_count > 0, 'down', 'up') AS state, 1 AS windows,
+        total_pings, error_count
+    FROM lake
+    UNION ALL
+    SELECT url, end_time, lead(start_time) OVER (PARTITION BY url ORDER BY start_time) AS resumed,
+        'gap', 0, 0, 0
+    FROM lake QUALIFY resumed > end_time
+),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY url ORDER BY start_time)
+        - row_number() OVER (PARTITION BY url, state ORDER BY start_time) AS stretch
+    FROM parts WHERE url IS NOT NULL
+)
+SELECT url, min(start_time) AS started_at, max(end_time) AS ended_at, state,
+    date_diff('minute', started_at, ended_at) AS minutes, sum(windows)::BIGINT AS windows,
+    sum(total_pings)::BIGINT AS total_pings, sum(error_count)::BIGINT AS error_count
+FROM numbered GROUP BY url, state, stretch
+"""

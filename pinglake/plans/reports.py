@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pinglake.functions.times import MONITOR_ZONE
-from pinglake.operators import fleet, recent
+from pinglake.operators import fleet, planned_work, recent, releases
 from pinglake.sources.tables import read_table
+from pinglake.sources.windows import read_windows
 
 
 def qos_report_per_url(
@@ -49,6 +50,18 @@ def daily_uptime_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.daily_uptime_report(read_table(spark, data_dir, "metric_windows"))
 
 
+def uptime_outside_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily uptime without the announced maintenance periods of each endpoint or its host."""
+    metrics = read_table(spark, data_dir, "metric_windows")
+    periods = read_table(spark, data_dir, "maintenance_periods")
+    return planned_work.uptime_outside_maintenance(metrics, periods)
+
+
+def release_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each endpoint's latency and errors under every version, against the version before."""
+    return releases.release_impact(read_table(spark, data_dir, "release_probes", spread=True))
+
+
 def worst_endpoints_daily(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Each day's endpoints with the lowest uptime, and their share of the fleet's errors."""
     return fleet.worst_endpoints_daily(read_table(spark, data_dir, "metric_windows"), n)
@@ -66,4 +79,4 @@ def local_hour_profile(spark: SparkSession, data_dir: str, zone: str = MONITOR_Z
 
 def host_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Endpoints rolled up to hosts, which tells a machine's outage from one failing service."""
-    return fleet.host_health(read_table(spark, data_dir, "metric_windows"))
+    return fleet.host_health(read_windows(spark, data_dir))

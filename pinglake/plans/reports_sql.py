@@ -8,7 +8,10 @@ from pinglake.plans.common_sql import (
     LATENCY_LABEL,
     STORED,
     UPTIME,
+    ascii_lower,
+    json_members,
     rounded,
+    utc,
     weighted_latency,
 )
 
@@ -119,3 +122,54 @@ SELECT host, count(DISTINCT url) AS endpoints, sum(pings)::BIGINT AS total_pings
     count(DISTINCT start_time) - count(DISTINCT start_time) FILTER (NOT down) AS all_down_minutes
 FROM url_minutes GROUP BY host
 """
+
+UPTIME_OUTSIDE_MAINTENANCE = f"""
+WITH {STORED},
+periods AS (
+    SELECT {utc("starts_at", "ends_at")} FROM maintenance_periods
+    WHERE ends_at IS NULL OR ends_at > starts_at
+),
+judged AS (
+    SELECT *, EXISTS (
+        SELECT 1 FROM periods p
+        WHERE (p.url = w.url OR contains(w.url, '://')
+                AND {ascii_lower("p.host")}
+                    = {ascii_lower("regexp_extract(w.url, '://([^/:?#]*)', 1)")})
+            AND p.starts_at < w.start_time + INTERVAL 1 MINUTE
+            AND coalesce(p.ends_at > w.start_time, true)
+    ) AS excused
+    FROM stored w WHERE url IS NOT NULL
+)
+SELECT url, start_time::DATE AS event_date, count(*) AS windows,
+    count(*) FILTER (excused) AS excused_windows, avg(uptime_pct) AS mean_uptime_pct,
+    avg(uptime_pct) FILTER (NOT excused) AS outside_uptime_pct
+FROM judged GROUP BY ALL
+"""
+
+RELEASE_IMPACT = f"""
+WITH requests AS MATERIALIZED (
+    SELECT {utc("started_at", "finished_at")}, row_number() OVER () AS row_id FROM release_probes
+), {json_members("requests", "body")},
+sent AS (
+    SELECT url, finished_at, status_code, if(kind = 'VARCHAR', nullif(content, ''), NULL) AS own,
+        round_even((epoch_us(finished_at) - epoch_us(started_at)) / 10, 0) AS hundredths
+    FROM objects LEFT JOIN (SELECT * FROM members WHERE name = 'version') USING (row_id)
+    WHERE outcome = 'response'
+    UNION ALL
+    SELECT url, finished_at, 0, NULL, NULL FROM requests WHERE outcome = 'connection_error'
+),
+reports AS (SELECT url, finished_at, max(own) AS said FROM sent WHERE own IS NOT NULL GROUP BY ALL),
+versions AS (
+    SELECT s.url, coalesce(own, said) AS version,
+        min(s.finished_at) FILTER (own IS NOT NULL) AS first_seen, count(*) AS total_pings,
+        count(*) FILTER (status_code <> 200) AS error_count, {UPTIME} AS uptime_pct,
+        avg(hundredths) / 100 AS avg_latency
+    FROM sent s ASOF JOIN reports r ON s.url = r.url AND s.finished_at >= r.finished_at
+    GROUP BY s.url, version
+)
+SELECT v.*, r.said AS previous_version, v.avg_latency / nullif(p.avg_latency, 0) AS latency_ratio,
+    v.uptime_pct - p.uptime_pct AS uptime_change
+FROM versions v
+ASOF LEFT JOIN reports r ON v.url = r.url AND v.first_seen > r.finished_at
+LEFT JOIN versions p ON p.url = v.url AND p.version = r.said
+"""

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import closing
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -32,7 +33,7 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._jvm = spark._jvm
-        self.hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self.hadoop_path = self._java_class("org.apache.hadoop.fs.Path")
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self.hadoop = self.hadoop_path(location).getFileSystem(configuration)
 
@@ -88,6 +89,10 @@ class FileSystem:
             stream.write(text.encode())
         self.move(draft, path)
 
+    def _java_class(self, name: str) -> JavaClass:
+        """One lookup, where a chain of attributes would search the class path at every dot."""
+        return getattr(self._jvm, name)
+
     def _entries(self, folder: str, *getters: str) -> Iterator[tuple[str, ...]]:
         """What these methods of Hadoop's file status give for each entry of a folder, as text.
 
@@ -97,9 +102,9 @@ class FileSystem:
         statuses = self.hadoop.listStatus(self.hadoop_path(folder)) if self.exists(folder) else []
         if not len(statuses):
             return iter(())
-        collections = self._jvm.org.apache.commons.collections4
-        iterators, transformers = collections.IteratorUtils, collections.TransformerUtils
-        join = self._jvm.org.apache.commons.lang3.StringUtils.join
+        iterators = self._java_class("org.apache.commons.collections4.IteratorUtils")
+        transformers = self._java_class("org.apache.commons.collections4.TransformerUtils")
+        join = self._java_class("org.apache.commons.lang3.StringUtils").join
         results = (
             iterators.transformedIterator(
                 iterators.getIterator(statuses), transformers.invokerTransformer(getter)

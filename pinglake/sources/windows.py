@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pinglake.distributed.joins import Lookup
-from pinglake.functions.times import add_minutes
+from pinglake.functions.times import add_minutes, utc_date
 from pinglake.sources.tables import read_table
 from pinglake.workspace import materialize
 
@@ -18,12 +18,12 @@ def with_agreed_ends(metrics: DataFrame) -> DataFrame:
     """Make each window one minute long, unless the whole lake bears out its ``end_time``.
 
     The processor cuts time at the same places for all urls. So an end is believed if every window
-    with that start has it, and no window starts in between. Any other comes from a damaged row,
-    which must not stretch one bad minute over hours.
+    with that start has it, and no window of that day starts in between. Any other comes from a
+    damaged row, which must not stretch one bad minute over hours.
     """
     end, usual_end = F.col("agreed_end"), add_minutes("start_time", 1)
-    # One row per start is left by now, so the calendar bounds this sort.
-    next_start = F.lead("start_time").over(Window.partitionBy(F.lit(0)).orderBy("start_time"))
+    in_day = Window.partitionBy(utc_date("start_time")).orderBy("start_time")
+    next_start = F.lead("start_time").over(in_day)
     unusual = materialize(
         metrics.groupBy("start_time")
         .agg(F.when(F.min("end_time") == F.max("end_time"), F.max("end_time")).alias("agreed_end"))

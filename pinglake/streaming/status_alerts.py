@@ -13,6 +13,7 @@ from pinglake.operators.spells import in_turn, spells
 from pinglake.schemas import record
 from pinglake.sources.lakes import scan, write_once
 from pinglake.sources.versioned import VersionedTable
+from pinglake.sources.windows import with_agreed_ends
 from pinglake.workspace import cached
 
 ALERTS = record(
@@ -43,7 +44,7 @@ class StatusAlerts:
     def apply(self, metrics: DataFrame, batch_id: int) -> None:
         """Append a batch's alerts and then advance the states; a replay skips what is done."""
         states = self.states.read()
-        with cached(_transitions(states, metrics)) as transitions:
+        with cached(metrics), cached(_transitions(states, metrics)) as transitions:
             alerts = transitions.where("changed").select(*ALERTS.names).hint("rebalance")
             write_once(alerts, f"{self._alerts}/batch={batch_id}")
             self.states.overwrite(_advance(states, transitions), batch_id)
@@ -59,7 +60,7 @@ def _transitions(states: DataFrame, metrics: DataFrame) -> DataFrame:
     earlier = in_turn().rowsBetween(Window.unboundedPreceding, -1)
     last_alert = F.max(F.when(F.col("changed"), F.col("start_time"))).over(earlier)
     return (
-        states.join(spells(metrics), "url", "right")
+        states.join(spells(with_agreed_ends(metrics)), "url", "right")
         .withColumn("start_time", F.greatest("start_time", "seen_until"))
         .where(F.col("start_time") < F.col("end_time"))
         .withColumn("previous_status", previous_status)

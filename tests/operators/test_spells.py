@@ -1,7 +1,18 @@
-from pinglake.operators.outages import latency_before_outage, outage_episodes
+import pytest
+
+from pinglake.models.smoothing import smoothed_latency
+from pinglake.operators.fleet import host_health
+from pinglake.operators.metrics import changing_window_metrics
+from pinglake.operators.objectives import error_budget_report, rolling_uptime_burn
+from pinglake.operators.outages import failure_streaks, latency_before_outage, outage_episodes
 from pinglake.operators.spells import spells
-from pinglake.operators.timelines import displayed_status_timeline, status_history
-from tests.rows import metrics_table, minute, sorted_rows, window
+from pinglake.operators.timelines import (
+    displayed_status_timeline,
+    monitoring_gaps,
+    state_stretches,
+    status_history,
+)
+from tests.rows import column_of, metrics_table, minute, ping, pings_table, sorted_rows, window
 
 # Down from 12:58 over the full hour to 13:02, then a gap, and down again at the very end.
 HISTORY = [
@@ -55,3 +66,65 @@ def test_the_periods_before_an_outage_include_their_bounds_and_may_span_hours():
         ("a", minute(0), 2, 5.5, 2, 80.5, 5.5 / 80.5),
         ("never clean", minute(0), 0, None, 0, None, None),
     ]
+
+
+def span(start, end, errors=0):
+    return minute(start), minute(end), "a", 100.0, 10, errors
+
+
+def test_twelve_down_windows_of_five_minutes_are_one_outage_without_gaps():
+    metrics = metrics_table(*(span(n, n + 5, errors=1) for n in range(30, 90, 5)), span(90, 95))
+    assert sorted_rows(outage_episodes(metrics)) == [("a", minute(30), minute(90), 60, "recovered")]
+    assert sorted_rows(monitoring_gaps(metrics)) == []
+    assert column_of(error_budget_report(metrics), "spent_pct") == [pytest.approx(6000 / 43)]
+    assert column_of(displayed_status_timeline(metrics), "age_minutes") == [0] * 65
+
+
+def test_a_window_may_span_hours_and_its_pings_still_count_once():
+    metrics = metrics_table(span(50, 190, errors=1))
+    assert sorted_rows(spells(metrics), "minutes") == [(10,), (10,), (60,), (60,)]
+    assert sorted_rows(host_health(metrics), "total_pings", "minutes") == [(10, 140)]
+
+
+@pytest.mark.parametrize(
+    ("job", "end"), [(spells, 1.5), (spells, 0), (rolling_uptime_burn, 5), (smoothed_latency, 5)]
+)
+def test_a_length_that_a_job_cannot_handle_fails_it(job, end):
+    with pytest.raises(Exception, match="need.* windows"):
+        job(metrics_table(span(0, end))).collect()
+
+
+def test_a_stretch_runs_on_across_a_change_of_window_length():
+    statuses = {0: 200, 3: None, 4: 503, 4.5: 200, 9: 0, 10: 200, 25: 200}
+    pings = pings_table(*(ping(minute(n), status=status) for n, status in statuses.items()))
+    stretches = state_stretches(changing_window_metrics(pings, minute(5), 1, 5))
+    assert sorted_rows(stretches.drop("url", "ended_at")) == [
+        (minute(0), "up", 1, 1, 1, 0),
+        (minute(1), "gap", 2, 0, 0, 0),
+        (minute(3), "up", 1, 1, 1, 0),
+        (minute(4), "down", 6, 2, 3, 2),
+        (minute(10), "up", 5, 1, 1, 0),
+        (minute(15), "gap", 10, 0, 0, 0),
+        (minute(25), "up", 5, 1, 1, 0),
+    ]
+    with pytest.raises(ValueError, match="overlap"):
+        changing_window_metrics(pings, minute(7), 1, 5)
+
+
+def test_stretches_stay_seamless_where_windows_repeat_or_overlap():
+    metrics = metrics_table(span(0, 5), span(0, 5), span(1, 2, errors=1), span(3, 8, errors=1))
+    assert sorted_rows(state_stretches(metrics), "started_at", "ended_at", "state", "windows") == [
+        (minute(0), minute(5), "up", 3),
+        (minute(5), minute(8), "down", 1),
+    ]
+
+
+@pytest.mark.usefixtures("either_plan")
+def test_a_streak_counts_failing_instants_however_far_apart():
+    statuses = [(0, 503), (1, 0), (2, 200), (3, 503), (3, 200), (4, 0), (4, 0), (5, None)]
+    statuses += [(900, 404), (901, 200), (902, 0), (903, 0), (904, 0)]
+    pings = pings_table(*(ping(minute(number), status=status) for number, status in statuses))
+    assert sorted_rows(failure_streaks(pings)) == [
+        ("a", minute(3), minute(900), 3, minute(901)),
+        ("a", minute(902), minute(904), 3, None),
+    ]

@@ -2,7 +2,7 @@ import pytest
 
 from pinglake.plans import dashboards
 from tests.lake_folder import write_file
-from tests.rows import minute, rows_of, window
+from tests.rows import minute, rows_of, sorted_rows, window
 
 
 @pytest.fixture
@@ -42,3 +42,22 @@ def test_dashboards_show_nothing_until_the_lake_exists(spark, tmp_path):
     assert rows_of(dashboards.terminal_health_report(spark, missing)) == []
     assert rows_of(dashboards.web_dashboard_kpis(spark, missing)) == []
     assert rows_of(dashboards.web_dashboard_series(spark, missing)) == []
+    assert rows_of(dashboards.dashboard_refresh_history(spark, missing)) == []
+
+
+def test_through_bad_refreshes_the_terminal_keeps_its_display_and_the_web_does_not(spark, tmp_path):
+    lake = tmp_path / "a lake, 100% +1"
+    write_file(lake, "event_date=2024-04-06/rows.parquet", 3, window(-5, "b"), window(-5, errors=1))
+    write_file(lake, "event_date=2024-04-06/torn.parquet", 2, window(-3), kept=0.5)
+    write_file(lake, "event_date=2024-04-07/rows.parquet", 1)
+    write_file(lake, "event_date=2024-04-07/torn.parquet", 0)
+    history = dashboards.dashboard_refresh_history(spark, str(lake), 5, 2, 120, 2)
+    display = "a", minute(-4), "DOWN"
+    assert sorted_rows(history) == [
+        ("terminal", minute(-3), "shown", *display, 60),
+        ("terminal", minute(-2), "unreadable", *display, 120),
+        ("terminal", minute(-1), "unreadable", *display, 180),
+        ("terminal", minute(0), "empty", *display, 240),
+        ("web", minute(-2), "shown", *display, 120),
+        ("web", minute(0), "empty", None, None, None, None),
+    ]

@@ -63,11 +63,14 @@ STATEMENTS = {
     reports.day_over_day_change: reports_sql.DAY_OVER_DAY_CHANGE,
     reports.local_hour_profile: reports_sql.LOCAL_HOUR_PROFILE,
     reports.host_health: reports_sql.HOST_HEALTH,
+    reports.uptime_outside_maintenance: reports_sql.UPTIME_OUTSIDE_MAINTENANCE,
+    reports.release_impact: reports_sql.RELEASE_IMPACT,
     reliability.fleet_status_timeline: reliability_sql.FLEET_STATUS_TIMELINE,
     reliability.displayed_status_timeline: reliability_sql.DISPLAYED_STATUS_TIMELINE,
     reliability.status_history: reliability_sql.STATUS_HISTORY,
     reliability.flapping_endpoints: reliability_sql.FLAPPING_ENDPOINTS,
     reliability.monitoring_gaps: reliability_sql.MONITORING_GAPS,
+    reliability.window_change_timeline: reliability_sql.WINDOW_CHANGE_TIMELINE,
     reliability.rolling_uptime_burn: reliability_sql.ROLLING_UPTIME_BURN,
     reliability.error_budget_report: reliability_sql.ERROR_BUDGET_REPORT,
     reliability.paging_rule_backtest: reliability_sql.PAGING_RULE_BACKTEST,
@@ -90,6 +93,7 @@ STATEMENTS = {
     audits.wire_schema_drift: audits_sql.WIRE_SCHEMA_DRIFT,
     audits.clock_skew: audits_sql.CLOCK_SKEW,
     audits.lateness_by_delay: audits_sql.LATENESS_BY_DELAY,
+    audits.outage_detection_delay: audits_sql.OUTAGE_DETECTION_DELAY,
     audits.lake_file_audit: audits_sql.LAKE_FILE_AUDIT,
     audits.raw_lake_quality: audits_sql.RAW_LAKE_QUALITY,
     audits.reconcile_lakes: audits_sql.RECONCILED_LAKES,
@@ -106,6 +110,8 @@ STATEMENTS = {
 SIZE_DEPENDENT = [
     streams.stream_baseline_breaches,
     explore.describe_metrics,
+    reports.uptime_outside_maintenance,
+    reports.release_impact,
     reliability.latency_before_outage,
     reliability.failure_streaks,
     reliability.shared_outage_groups,
@@ -114,6 +120,7 @@ SIZE_DEPENDENT = [
     audits.probe_cadence,
     audits.topic_offset_gaps,
     audits.lateness_by_delay,
+    audits.outage_detection_delay,
     audits.monitor_disagreement,
     audits.raw_lake_quality,
     audits.url_aliases,
