@@ -48,7 +48,9 @@ class PermutationIndex:
 def build_index(
     vectors: DataFrame, n_pivots: int = 512, depth: int = 128, segment_rows: int = 4096
 ) -> PermutationIndex:
-    """Index every ``embedding`` under its ``vec_id``. Only the ``n_pivots`` pivots are a sample.
+    """Index every ``embedding`` under its ``vec_id``. Only the pivots come from a sample.
+
+    That has eight times ``n_pivots`` vectors, and the pivots are those that lie farthest apart.
 
     Vectors take no part if they or their ids are null, if they are zero, hold a null or non-finite
     component, or have another length than most. Of a repeated id, the least vector counts. Other
@@ -59,8 +61,8 @@ def build_index(
     width, n_vectors = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     usable = usable.where(F.size("embedding") == width)
 
-    sample = usable.select("embedding").distinct().orderBy(F.xxhash64("embedding")).limit(n_pivots)
-    pivots = _matrix(sample.toArrow(), width)
+    sample = usable.select("embedding").distinct().orderBy(F.xxhash64("embedding"))
+    pivots = _farthest_apart(_matrix(sample.limit(8 * n_pivots).toArrow(), width), n_pivots)
     depth = min(depth, len(pivots))
 
     def index_segment(rows: pa.Table) -> pa.Table:
@@ -87,9 +89,10 @@ def search(
     """The ``k`` nearest found for each query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Queries have the columns and the rules of `build_index`, and never find their own id. The score
-    is the exact distance, and ties go to the smaller id. In each segment, vectors are reranked
-    ``rerank`` at a time in footrule order until such a batch brings nothing nearer; at or above the
-    size of the segments the search is therefore exact.
+    is the exact distance, and ties go to the smaller id. In each segment the first ``rerank``
+    vectors in footrule order are reranked, and that number is doubled until doing so brings nothing
+    nearer. So the search goes deeper among near copies, whose orders of pivots are all alike, and
+    it is exact if ``rerank`` is at least the size of the segments.
 
     Queries are sent out in blocks within the broadcast limit, and each block scans the index once.
     """
@@ -132,6 +135,17 @@ def _matrix(rows: pa.Table, width: int) -> np.ndarray:
     return components.astype(np.float64).reshape(-1, width)
 
 
+def _farthest_apart(points: np.ndarray, n: int) -> np.ndarray:
+    """Each next point is the farthest from those before, so near copies give only one pivot."""
+    chosen, clearance = [], np.full(len(points), np.inf)
+    norms = np.square(points).sum(axis=1)
+    for _ in range(min(n, len(points))):
+        chosen.append(farthest := clearance.argmax())
+        clearance = np.minimum(clearance, norms - 2 * (points @ points[farthest]) + norms[farthest])
+        clearance[farthest] = -np.inf
+    return points[chosen]
+
+
 def _inverted_files(points: np.ndarray, pivots: np.ndarray, depth: int) -> list[np.ndarray]:
     """Where each pivot's postings start, their points, and the pivot's position for that point."""
     remoteness = (pivots**2).sum(axis=1) - 2 * points @ pivots.T
@@ -177,15 +191,14 @@ def _footrules(
 def _reranked(
     query: np.ndarray, points: np.ndarray, candidates: np.ndarray, k: int, rerank: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    best, scores = candidates[:0], np.zeros(0)
-    for start in range(0, len(candidates), rerank):
-        batch = candidates[start : start + rerank]
+    best, scores, seen = candidates[:0], np.zeros(0), 0
+    while len(batch := candidates[seen : max(2 * seen, rerank)]):
         pooled = np.append(best, batch)
         distances = np.append(scores, np.sqrt(np.square(points[batch] - query).sum(axis=1)))
         order = np.lexsort((pooled, distances))[:k]
         if order.max() < len(best):
             break
-        best, scores = pooled[order], distances[order]
+        best, scores, seen = pooled[order], distances[order], seen + len(batch)
     return best, scores
 
 

@@ -47,6 +47,17 @@ def test_recall_over_several_segments_and_query_blocks_with_a_third_equal(spark,
     assert recall(index, queries, rerank=16) == pytest.approx(share)
 
 
+def test_recall_holds_inside_and_outside_a_crowd_of_near_copies(spark):
+    points = np.random.default_rng(1).normal(size=(3000, 32)).astype(np.float32)
+    points[::3] = points[1] + points[::3] / 1000
+    rows = vectors(spark, enumerate(points.tolist()))
+    index = build_index(rows, n_pivots=64, depth=32)
+    assert np.sum(np.linalg.norm(index.pivots - points[1], axis=1) < 1) <= 1
+    for first in (0, 2):
+        found = search(index, rows.where(f"vec_id % 30 = {first}")).collect()
+        assert true_share(found, points.astype(np.float64), range(first, 3000, 30)) >= 0.9
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1, 0]), (3, [1, 2]), (2, [1, -2]), (2, [1, -2]), (1, [1, 0]), (1, [9, 9])]
     odd = [None, [], [0, 0], [1, None], [1, math.nan], [-math.inf, 1], [1, 0, 0]]
