@@ -34,8 +34,8 @@ _TRENDS = record(
 # How much the outliers count towards the curvature of a step. At 1 the step is reweighted least
 # squares, which never raises the loss; near 0 it is Newton's, which is exact close to the optimum.
 _DAMPINGS = (1.0, 0.25, 0.03, 0.001)
-# A loss this small is a perfect fit up to rounding.
-_NEGLIGIBLE_LOSS = 1e-12
+# Rounding moves a fitted latency by up to this share of it, and the loss along with it.
+_ROUNDING = 1e-14
 # Rounding can hide the gains of some passes, but not of this many in a row.
 _IDLE_PASSES = 50
 _STALLED = "A latency trend stopped improving before it was proven close enough to the best"
@@ -87,7 +87,8 @@ def _fit_series(
         balanced = pulls - pulls @ least_squares @ basis
         balanced /= max(np.abs(balanced).max() / threshold_ms, 1)
         bound = balanced @ (residuals - balanced / 2) / len(pulls)
-        if (1 - tolerance) * loss(line) <= bound + _NEGLIGIBLE_LOSS:
+        noise = threshold_ms * _ROUNDING * np.abs(line @ basis).max()
+        if (1 - tolerance) * loss(line) <= bound + noise:
             break
         least_loss, idle = (loss(line), 0) if loss(line) < least_loss else (least_loss, idle + 1)
         if idle == _IDLE_PASSES:
@@ -103,7 +104,8 @@ def _fit_in_passes(
 ) -> DataFrame:
     sums, trials = _trial_sums(threshold_ms), _next_trials()
     gap = F.col("mean_loss") - _least_possible_loss(threshold_ms)
-    is_open = gap > tolerance * F.col("mean_loss") + _NEGLIGIBLE_LOSS
+    highest = F.abs("line.level") + F.abs("line.slope") * F.col("series.reach")
+    is_open = gap > tolerance * F.col("mean_loss") + threshold_ms * _ROUNDING * highest
     least_loss = F.col("series.least_loss")
     idle = F.when(F.col("mean_loss") < least_loss, 0).otherwise(F.col("series.idle") + 1)
     progress = (
