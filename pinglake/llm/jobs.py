@@ -112,9 +112,9 @@ def pack_documents(documents: DataFrame, vocabulary: str | None = None) -> DataF
     """`packed_pieces` for any documents, followed by each piece's ``ids``."""
     tokenizer = load_tokenizer(documents.sparkSession, vocabulary)
     pieces = token_pieces(over_all_cores(documents), tokenizer, SEQUENCE_TOKENS, SEPARATOR_ID)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pack_pieces(pieces, SEQUENCE_TOKENS).select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
+    checked = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return pack_pieces(checked, SEQUENCE_TOKENS).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
     )
 
 

@@ -3,7 +3,7 @@
 Spark counts the pieces of each length. Column generation turns that histogram, whose size does not
 depend on the corpus, into patterns and their numbers of sequences. The pieces are then ranked by
 length, and arithmetic on its rank gives each piece its place in a pattern. All that needs only
-a few numbers per piece; the ids themselves are written once, and meet their places at the end.
+a few numbers per piece; the ids are written once, and shuffled to their places only if asked for.
 """
 
 import numpy as np
@@ -11,7 +11,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pinglake.distributed.joins import Lookup
 from pinglake.distributed.ranking import numbered
 from pinglake.llm.cutting_stock import cutting_plan
 from pinglake.llm.ragged import offsets_of
@@ -33,8 +32,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, classes: int = 512) ->
     with scoped_settings(pieces.sparkSession, ID_COMPRESSION):
         stored = stage(own.select(number.alias("number"), F.struct("*").alias("piece")))
     outlines = stored.select("number", "piece.doc_id", "piece.start", "piece.length")
-    places = Lookup(stage(_places(outlines, capacity, min(classes, capacity))), ["number"])
-    return places.attach_to(stored, balanced=True).select("piece.*", "sequence_id", "offset")
+    places = stage(_places(outlines, capacity, min(classes, capacity)))
+    placed = stored.join(places.hint("shuffle_hash"), "number")
+    return placed.select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
