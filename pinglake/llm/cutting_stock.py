@@ -11,10 +11,10 @@ import numpy as np
 _GAP, _GAP_BINS = 1e-4, 0.25
 _NOISE = 1e-9
 
+Plan = list[tuple[np.ndarray, int]]
 
-def cutting_plan(
-    sizes: np.ndarray, demands: np.ndarray, capacity: int
-) -> list[tuple[np.ndarray, int]]:
+
+def cutting_plan(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> Plan:
     """Patterns and how often to use each, so that they hold exactly ``demands`` of each size.
 
     The linear program's usages are rounded down, and then up where the fraction is a half or more
@@ -40,6 +40,21 @@ def cutting_plan(
     return plan
 
 
+def awkward_sizes(sizes: np.ndarray, plan: Plan, capacity: int, max_waste: float) -> set[int]:
+    """The sizes to blame if a plan leaves over ``max_waste`` of its room empty, beside a last bin.
+
+    A bin's waste is put down to its largest item. Size 1 fits anywhere and is never blamed.
+    """
+    bins, filled = np.zeros((2, len(sizes)))
+    for pattern, times in plan:
+        largest = np.flatnonzero(pattern)[-1]
+        bins[largest] += times
+        filled[largest] += times * (pattern @ sizes) / capacity
+    if filled.sum() >= (1 - max_waste) * (bins.sum() - 1):
+        return set()
+    return set(sizes[filled < (1 - max_waste) * bins].tolist()) - {1}
+
+
 def solve_relaxation(
     sizes: np.ndarray, demands: np.ndarray, capacity: int
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -22,6 +22,8 @@ from pinglake.workspace import new_run_folder
 SEQUENCE_TOKENS = 2048
 # The id that follows each document in packed sequences.
 SEPARATOR_ID = 1
+# The share of padding beyond which pieces that would fit into a sequence are cut all the same.
+MAX_PADDING = 0.01
 URL_RULES = (
     (ALLOW, "org/"),
     (BLOCK, "example.org/es/"),
@@ -113,7 +115,7 @@ def pack_documents(documents: DataFrame, vocabulary: str | None = None) -> DataF
     tokenizer = load_tokenizer(documents.sparkSession, vocabulary)
     pieces = token_pieces(over_all_cores(documents), tokenizer, SEQUENCE_TOKENS, SEPARATOR_ID)
     checked = pieces.withColumn("ids_crc32", F.crc32("ids"))
-    return pack_pieces(checked, SEQUENCE_TOKENS).select(
+    return pack_pieces(checked, SEQUENCE_TOKENS, max_padding=MAX_PADDING).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
     )
 

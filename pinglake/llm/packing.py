@@ -4,22 +4,40 @@ Spark counts the pieces of each length. Column generation turns that histogram,
 depend on the corpus, into patterns and their numbers of sequences. The pieces are then ranked by
 length, and arithmetic on its rank gives each piece its place in a pattern. All that needs only
 a few numbers per piece; the ids are written once, and shuffled to their places only if asked for.
+
+Some histograms have no good plan: pieces of just over half a sequence each need their own. Such
+lengths can be cut into *parts*, which is also decided on the histogram alone.
 """
 
+from collections import Counter
+from itertools import accumulate
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from pinglake.distributed.ranking import numbered
-from pinglake.llm.cutting_stock import cutting_plan
+from pinglake.llm.cutting_stock import Plan, awkward_sizes, cutting_plan
 from pinglake.llm.ragged import offsets_of
 from pinglake.llm.tokens import ID_COMPRESSION, PIECE_ID_TYPE
 from pinglake.session import scoped_settings
 from pinglake.workspace import stage
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 2048, classes: int = 512) -> DataFrame:
+class _Layout(NamedTuple):
+    """The parts that each length is cut into, the sizes that they have, and the plan for those."""
+
+    parts: dict[int, list[int]]
+    sizes: np.ndarray
+    plan: Plan
+
+
+def pack_pieces(
+    pieces: DataFrame, capacity: int = 2048, classes: int = 512, max_padding: float = 1.0
+) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces such as those of `tokens.token_pieces`.
 
     A sequence holds at most ``capacity`` ids, without gaps from offset 0, and sequences are
@@ -27,13 +45,25 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, classes: int = 512) ->
     under ``capacity / classes`` ids per piece. Pieces of one size are taken in order of ``doc_id``
     and ``start``; repeated ones are all placed, and other columns stay as they are. A ``length``
     that is null or not between 1 and ``capacity`` raises a ``ValueError``.
+
+    Pieces stay whole unless the plan would leave over ``max_padding`` of all room empty. Then those
+    of the lengths at fault are cut, and each part is a row with its own ``start`` and ``length``.
+    Binary ``ids`` are cut along, and their ``ids_crc32``, if there is one, is computed anew.
     """
     own, number = pieces.drop("sequence_id", "offset"), F.monotonically_increasing_id()
     with scoped_settings(pieces.sparkSession, ID_COMPRESSION):
         stored = stage(own.select(number.alias("number"), F.struct("*").alias("piece")))
-    outlines = stored.select("number", "piece.doc_id", "piece.start", "piece.length")
-    places = stage(_places(outlines, capacity, min(classes, capacity)))
-    placed = stored.join(places.hint("shuffle_hash"), "number")
+    length = F.col("piece.length")
+    histogram = dict(stored.groupBy(F.when(length.between(1, capacity), length)).count().collect())
+    if None in histogram:
+        raise ValueError(f"Every piece must hold between 1 and {capacity} ids")
+
+    room = min(classes, capacity)
+    layout = _lay_out(histogram, capacity, room, max_padding)
+    parts = _cut(stored, layout.parts)
+    outlines = parts.select("number", "skip", "piece.doc_id", "piece.start", "piece.length")
+    places = stage(_places(outlines, layout, capacity, room))
+    placed = parts.join(places.hint("shuffle_hash"), ["number", "skip"])
     return placed.select("piece.*", "sequence_id", "offset")
 
 
@@ -52,32 +82,78 @@ def assemble_sequences(packed: DataFrame, capacity: int = 2048, pad_id: int = 0)
     )
 
 
-def _places(pieces: DataFrame, capacity: int, room: int) -> DataFrame:
-    """Each piece's sequence and offset, planned in units of which a sequence holds ``room``."""
+def _lay_out(histogram: dict[int, int], capacity: int, room: int, max_padding: float) -> _Layout:
+    """Plan in units of which a sequence holds ``room``, and cut until no size is awkward."""
+
+    def size(length: int) -> int:
+        return -(-length * room // capacity)
+
+    def split(length: int, awkward: set[int]) -> list[int]:
+        if size(length) not in awkward:
+            return [length]
+        # Halves, quarters and so on of a sequence pack without waste among themselves.
+        head = capacity >> (capacity // length).bit_length()
+        return [head, length - head]
+
+    parts = {length: [length] for length in histogram}
+    while True:
+        demands = Counter()
+        for length, own in parts.items():
+            for part in own:
+                demands[size(part)] += histogram[length]
+        sizes, counts = np.array(sorted(demands.items()), np.int64).reshape(-1, 2).T
+        plan = cutting_plan(sizes, counts, room)
+        if not (awkward := awkward_sizes(sizes, plan, room, max_padding)):
+            return _Layout(parts, sizes, plan)
+        for own in parts.values():
+            own[:] = [smaller for part in own for smaller in split(part, awkward)]
+
+
+def _cut(stored: DataFrame, parts: dict[int, list[int]]) -> DataFrame:
+    """Each part as a ``piece`` of its own, with the ids that it must ``skip`` of the whole one."""
+    cuts = [
+        (length, end - part, part)
+        for length, own in parts.items()
+        for part, end in zip(own, accumulate(own), strict=True)
+    ]
+    if len(cuts) == len(parts):
+        return stored.withColumn("skip", F.lit(0))
+
+    piece, skip, part = map(F.col, ("piece", "skip", "part"))
+    ids = F.substring(piece.ids, skip * PIECE_ID_TYPE.itemsize + 1, part * PIECE_ID_TYPE.itemsize)
+    columns = stored.schema["piece"].dataType
+    changed = {"start": piece.start + skip, "length": part}
+    if "ids" in columns.names and columns["ids"].dataType == BinaryType():
+        changed |= {"ids": ids, "ids_crc32": F.crc32(ids)}
+    for name in filter(changed.__contains__, columns.names):
+        piece = piece.withField(name, changed[name].cast(columns[name].dataType))
+
+    # A few rows for each length that a sequence has room for.
+    table = stored.sparkSession.createDataFrame(cuts, "whole long, skip int, part int")
+    joined = stored.join(F.broadcast(table), F.col("piece.length") == F.col("whole"))
+    return joined.select("number", "skip", piece.alias("piece"))
+
+
+def _places(pieces: DataFrame, layout: _Layout, capacity: int, room: int) -> DataFrame:
+    """Each piece's sequence and offset."""
     length = F.col("length")
-    size = F.when(length.between(1, capacity), F.ceil(length * room / capacity))
-    sized = pieces.withColumn("size", size)
-    histogram = dict(sized.groupBy("size").count().collect())
-    if None in histogram:
-        raise ValueError(f"Every piece must hold between 1 and {capacity} ids")
-
+    sized = pieces.withColumn("size", F.ceil(length * room / capacity))
     ranked = numbered(sized, [*map(F.col, ("size", "doc_id", "start", "number"))], "rank")
     sequence = Window.partitionBy("sequence_id").orderBy(F.desc("rank"))
     return (
-        ranked.join(F.broadcast(_slots(pieces.sparkSession, histogram, room)), "size")
+        ranked.join(F.broadcast(_slots(pieces.sparkSession, layout.sizes, layout.plan)), "size")
         .where("first_rank <= rank AND rank < end_rank")
         .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) div per_sequence"))
-        .select("number", "sequence_id", (F.sum(length).over(sequence) - length).alias("offset"))
+        .withColumn("offset", F.sum(length).over(sequence) - length)
+        .select("number", "skip", "sequence_id", "offset")
     )
 
 
-def _slots(spark: SparkSession, histogram: dict[int, int], room: int) -> DataFrame:
+def _slots(spark: SparkSession, sizes: np.ndarray, plan: Plan) -> DataFrame:
     """For each size and each pattern that holds it, the ranks that go there and where they go.
 
     There are a few patterns for each size, however many pieces there are.
     """
-    sizes, demands = np.array(sorted(histogram.items()), np.int64).reshape(-1, 2).T
-    plan = cutting_plan(sizes, demands, room)
     patterns = np.array([pattern for pattern, _ in plan], np.int64).reshape(len(plan), len(sizes))
     times = np.array([times for _, times in plan], np.int64)
 

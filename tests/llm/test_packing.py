@@ -78,6 +78,30 @@ def test_many_equal_pieces_are_all_placed(spark, many_tasks):
     assert sequence_lengths(rows, 10) == [10] * 900
 
 
+@pytest.mark.parametrize("capacity, classes", [(2048, 512), (1000, 96)])
+def test_only_the_lengths_that_cause_padding_are_cut(spark, capacity, classes):
+    given = pieces(spark, [capacity] * 50 + [capacity // 2 + 30] * 400)
+    assert len(sequence_lengths(pack_pieces(given, capacity, classes).collect(), capacity)) == 450
+    rows = pack_pieces(given, capacity, classes, max_padding=0.01).collect()
+    filled = sequence_lengths(rows, capacity)
+    assert sum(filled) == 250 * capacity + 400 * 30 > 0.99 * capacity * len(filled)
+    assert len(rows) == 850 and sum(row.length == capacity for row in rows) == 50
+
+
+def test_the_job_cuts_documents_of_awkward_lengths_and_loses_no_id(spark, library_ids):
+    rng = np.random.default_rng(0)
+    words = ["the", "of", "and", "to", "in", "is"]
+    texts = [" ".join(rng.choice(words, n)) for n in rng.integers(1030, 1500, 200)]
+    rows = sorted(jobs.pack_documents(documents(spark, list(enumerate(texts)))).collect())
+    assert np.mean(sequence_lengths(rows, 2048)) > 0.98 * 2048
+    joined = defaultdict(list)
+    for row in rows:
+        assert (row.start, row.ids_crc32) == (len(joined[row.doc_id]), zlib.crc32(row.ids))
+        assert len(row.ids) == 4 * row.length
+        joined[row.doc_id] += np.frombuffer(row.ids, "<u4").tolist()
+    assert joined == {doc_id: [*library_ids(text), 1] for doc_id, text in enumerate(texts)}
+
+
 def test_no_pieces_give_no_rows_and_impossible_ones_raise(spark):
     assert pack_pieces(pieces(spark, [])).collect() == []
     for length in (None, 0, 11):
