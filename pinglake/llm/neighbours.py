@@ -5,8 +5,13 @@ A vector is represented by its nearest pivots in order, and is posted with that
 one's inverted file. A query reads the files of its own nearest pivots, ranks the vectors by the
 footrule distance between the two orders, and reranks the best by their true distances.
 
-The index is a table of *segments*, each with the inverted files of a few thousand vectors that a
-hash of their ids brings together. So no pivot and no group of equal vectors can crowd a task.
+The index is a table of *segments*, each with the inverted files of a few thousand vectors. Vectors
+with the same nearest pivot form a *cell*, and the cells fill the segments one after another. A hash
+of the ids spreads a large cell, so no pivot and no group of equal vectors can crowd a task.
+
+A query first searches the one segment that it would be stored in. The distances found there bound
+its *reach*, and it skips every segment that the triangle inequality puts beyond that. This loses
+no neighbour. It spares most segments if the vectors are clustered, and none if they are uniform.
 """
 
 import math
@@ -16,7 +21,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinglake.distributed.limits import broadcast_bytes
@@ -25,9 +30,13 @@ from pinglake.llm.ragged import offsets_of
 from pinglake.session import scoped_settings
 from pinglake.workspace import stage
 
-# A segment's columns hold the bytes of arrays: its ids, its vectors and its inverted files.
-_SEGMENT = ("vec_ids", "vectors", "offsets", "members", "positions")
+# A segment's columns hold the bytes of arrays: how far its vectors of each cell lie from the pivot,
+# its ids, its vectors and its inverted files.
+_SEGMENT = ("radii", "vec_ids", "vectors", "offsets", "members", "positions")
 _FOUND = "query_id long, vec_id long, score double"
+_RANKED = "query_id long, rank int, vec_id long, score double"
+# Far more than rounding can add to a squared distance, as a share of the two squared norms.
+_ROUNDING = 1e-9
 # Queries whose footrule distances to a segment are held at once.
 _QUERIES_AT_ONCE = 1024
 # A segment is a row of some megabytes, and Spark would read thousands of rows together.
@@ -38,10 +47,14 @@ _SMALL_PAGES = {"parquet.page.size.row.check.min": "1"}
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """The pivots, how many of the nearest represent a vector, and the table of segments."""
+    """The pivots, how many of the nearest represent a vector, and the table of segments.
+
+    ``home`` is the number of the segment for a row's ``vec_id`` and ``cell``.
+    """
 
     pivots: np.ndarray
     depth: int
+    home: Column
     segments: DataFrame
 
 
@@ -63,24 +76,26 @@ def build_index(
 
     sample = usable.select("embedding").distinct().orderBy(F.xxhash64("embedding"))
     pivots = _farthest_apart(_matrix(sample.limit(8 * n_pivots).toArrow(), width), n_pivots)
-    depth = min(depth, len(pivots))
+    pivots, depth = _as_tour(pivots), min(depth, len(pivots))
+    usable = usable.withColumn("cell", _cell(pivots))
 
     def index_segment(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("vec_id")
         points = _matrix(rows, width)
         narrow = points.astype(np.float32)
         stored = narrow if np.array_equal(narrow, points) else points
-        arrays = [rows["vec_id"].to_numpy(), stored, *_inverted_files(points, pivots, depth)]
-        return pa.table([[array.tobytes()] for array in arrays], list(_SEGMENT))
-
-    segment = F.pmod(F.xxhash64("vec_id"), F.lit(max(1, math.ceil(n_vectors / segment_rows))))
-    segments = (
-        usable.withColumn("segment", segment)
-        .groupBy("segment")
-        .applyInArrow(index_segment, ", ".join(f"{name} binary" for name in _SEGMENT))
-    )
+        cells, radii = rows["cell"].to_numpy(), np.full(len(pivots), -np.inf)
+        np.maximum.at(radii, cells, np.linalg.norm(points - pivots[cells], axis=1))
+        arrays = [radii, rows["vec_id"].to_numpy(), stored, *_inverted_files(points, pivots, depth)]
+        packed = {name: [array.tobytes()] for name, array in zip(_SEGMENT, arrays, strict=True)}
+        return pa.table({"segment": rows["segment"][:1], **packed})
+
+    home = _home(usable, len(pivots), math.ceil(n_vectors / segment_rows))
+    schema = ", ".join(["segment long", *(f"{name} binary" for name in _SEGMENT)])
+    segments = usable.withColumn("segment", home).groupBy("segment")
     with scoped_settings(vectors.sparkSession, _SMALL_PAGES):
-        return PermutationIndex(pivots, depth, stage(segments))
+        written = stage(segments.applyInArrow(index_segment, schema))
+    return PermutationIndex(pivots, depth, home, written)
 
 
 def search(
@@ -94,21 +109,21 @@ def search(
     nearer. So the search goes deeper among near copies, whose orders of pivots are all alike, and
     it is exact if ``rerank`` is at least the size of the segments.
 
-    Queries are sent out in blocks within the broadcast limit, and each block scans the index once.
+    Queries are sent out in blocks within the broadcast limit, and each block scans the index twice.
     """
-    pivots, depth, width = index.pivots, index.depth, index.pivots.shape[1]
+    if not len(index.pivots):
+        return queries.sparkSession.createDataFrame([], _RANKED)
+    width = index.pivots.shape[1]
     queries = _usable(queries).where(F.size("embedding") == width)
     block_rows = max(_QUERIES_AT_ONCE, broadcast_bytes(queries.sparkSession) // (8 * (width + k)))
     n_blocks = max(1, math.ceil(queries.count() / block_rows))
 
     answers = []
     for block in range(n_blocks):
-        asked = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)) == block).toArrow()
-        scan = _scanner(asked["vec_id"].to_numpy(), _matrix(asked, width), pivots, depth, k, rerank)
-        found = index.segments.mapInArrow(scan, _FOUND)
-        best = top_rows(found, [F.col("score"), F.col("vec_id")], k, ["query_id"])
+        own = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)) == block)
+        asked = own.withColumn("cell", _cell(index.pivots)).withColumn("home", index.home).toArrow()
         with scoped_settings(queries.sparkSession, _FEW_ROWS_AT_ONCE):
-            answers.append(stage(best.select("query_id", "rank", "vec_id", "score")))
+            answers.append(stage(_search_block(index, asked.sort_by("vec_id"), k, rerank)))
     return reduce(DataFrame.union, answers)
 
 
@@ -119,6 +134,20 @@ def recall(index: PermutationIndex, queries: DataFrame, k: int = 10, rerank: int
     return 1 - missed.count() / max(1, truth.count())
 
 
+def _search_block(index: PermutationIndex, asked: pa.Table, k: int, rerank: int) -> DataFrame:
+    def found_within(reach: np.ndarray) -> DataFrame:
+        scan = _scanner(asked, reach, index.pivots, index.depth, k, rerank)
+        return index.segments.mapInArrow(scan, _FOUND)
+
+    at_home = found_within(np.full(len(asked), -np.inf)).groupBy("query_id")
+    bounds = at_home.agg(F.max("score").alias("reach"), F.count("*").alias("n"))
+    bounded = bounds.where(F.col("n") == k).toArrow()
+    reach = np.full(len(asked), np.inf)
+    reach[np.searchsorted(asked["vec_id"], bounded["query_id"])] = bounded["reach"]
+    best = top_rows(found_within(reach), [F.col("score"), F.col("vec_id")], k, ["query_id"])
+    return best.select("query_id", "rank", "vec_id", "score")
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     embedding = F.col("embedding")
     is_finite = F.forall(embedding, lambda component: F.abs(component) < math.inf)
@@ -130,6 +159,23 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
+def _cell(pivots: np.ndarray) -> Column:
+    def nearest_pivot(embeddings: pa.Array) -> pa.Array:
+        points = _matrix(pa.table({"embedding": embeddings}), pivots.shape[1])
+        return pa.array(_remoteness(points, pivots).argmin(axis=1), pa.int32())
+
+    return F.arrow_udf(nearest_pivot, "int")("embedding")
+
+
+def _home(vectors: DataFrame, n_cells: int, n_segments: int) -> Column:
+    """Each cell gets as many consecutive places as it has vectors, and each segment as many."""
+    counts = dict(vectors.groupBy("cell").count().collect())
+    ends = offsets_of(np.array([counts.get(cell, 1) for cell in range(max(1, n_cells))]))
+    first, end = (F.lit(ends)[F.col("cell") + step] for step in (0, 1))
+    place = first + F.pmod(F.xxhash64("vec_id"), end - first)
+    return F.floor(place / math.ceil(ends[-1] / max(1, n_segments)))
+
+
 def _matrix(rows: pa.Table, width: int) -> np.ndarray:
     components = rows["embedding"].combine_chunks().flatten().to_numpy()
     return components.astype(np.float64).reshape(-1, width)
@@ -146,19 +192,38 @@ def _farthest_apart(points: np.ndarray, n: int) -> np.ndarray:
     return points[chosen]
 
 
+def _as_tour(pivots: np.ndarray) -> np.ndarray:
+    """Each next pivot is the nearest one left, so that the cells of a segment lie together."""
+    remoteness, tour = _remoteness(pivots, pivots), []
+    for _ in range(len(pivots)):
+        tour.append(remoteness[tour[-1]].argmin() if tour else 0)
+        remoteness[:, tour[-1]] = np.inf
+    return pivots[tour]
+
+
+def _remoteness(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """The squared distance of each point to each pivot, less the point's squared norm."""
+    return np.square(pivots).sum(axis=1) - 2 * points @ pivots.T
+
+
+def _least_distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """The distance of each point to each pivot, lowered so that rounding cannot overstate it."""
+    norms = np.square(points).sum(axis=1)[:, None] + np.square(pivots).sum(axis=1)
+    return np.sqrt(np.fmax((1 - _ROUNDING) * norms - 2 * points @ pivots.T, 0))
+
+
 def _inverted_files(points: np.ndarray, pivots: np.ndarray, depth: int) -> list[np.ndarray]:
     """Where each pivot's postings start, their points, and the pivot's position for that point."""
-    remoteness = (pivots**2).sum(axis=1) - 2 * points @ pivots.T
-    nearest = np.argsort(remoteness, axis=1)[:, :depth].ravel()
+    nearest = np.argsort(_remoteness(points, pivots), axis=1)[:, :depth].ravel()
     members, positions = np.divmod(np.argsort(nearest, kind="stable"), depth)
     offsets = offsets_of(np.bincount(nearest, minlength=len(pivots)))
     member_type, position_type = map(np.min_scalar_type, (len(points), depth))
     return [offsets, members.astype(member_type), positions.astype(position_type)]
 
 
-def _unpacked(cells: tuple[pa.Scalar, ...], width: int, depth: int) -> list[np.ndarray]:
+def _unpacked(packed: list[pa.Scalar], width: int, depth: int) -> list[np.ndarray]:
     """The arrays of a segment, whose types follow from their sizes."""
-    vec_ids, vectors, offsets, *postings = (cell.as_buffer() for cell in cells)
+    vec_ids, vectors, offsets, *postings = (array.as_buffer() for array in packed)
     vec_ids = np.frombuffer(vec_ids, np.int64)
     return [
         vec_ids,
@@ -203,22 +268,32 @@ def _reranked(
 
 
 def _scanner(
-    query_ids: np.ndarray, queries: np.ndarray, pivots: np.ndarray, depth: int, k: int, rerank: int
+    block: pa.Table, reach: np.ndarray, pivots: np.ndarray, depth: int, k: int, rerank: int
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task that emits each query's ``k`` nearest in every batch of segments."""
+    """A task that emits each query's ``k`` nearest in every batch of segments.
+
+    A query visits its home, and the segments that may hold a vector within its ``reach``.
+    """
+    query_ids, homes = block["vec_id"].to_numpy(), block["home"].to_numpy()
+    queries = _matrix(block, pivots.shape[1])
 
     def search_segments(part: slice, segments: pa.RecordBatch) -> pa.RecordBatch:
-        own_ids, asked = query_ids[part], _inverted_files(queries[part], pivots, depth)
+        own_ids, to_pivots = query_ids[part], _least_distances(queries[part], pivots)
         # Each query's best so far, and then those of the current segment. NaN is an empty place.
         scores = np.full((len(own_ids), 2 * k), np.nan)
         ids = np.zeros(scores.shape, np.int64)
-        for cells in zip(*segments.columns, strict=True):
-            vec_ids, points, *stored = _unpacked(cells, pivots.shape[1], depth)
-            footrules = _footrules(asked, stored, (len(own_ids), len(vec_ids)), depth)
-            for row, query in enumerate(queries[part]):
-                candidates = np.argsort(footrules[row], kind="stable")
+        for number, radii, *packed in zip(*segments.columns, strict=True):
+            gaps = (to_pivots - np.frombuffer(radii.as_buffer())).min(axis=1)
+            visitors = np.flatnonzero((homes[part] == number.as_py()) | (gaps <= reach[part]))
+            if not len(visitors):
+                continue
+            vec_ids, points, *stored = _unpacked(packed, pivots.shape[1], depth)
+            asked = _inverted_files(queries[part][visitors], pivots, depth)
+            footrules = _footrules(asked, stored, (len(visitors), len(vec_ids)), depth)
+            for row, own_footrules in zip(visitors, footrules, strict=True):
+                candidates = np.argsort(own_footrules, kind="stable")
                 candidates = candidates[vec_ids[candidates] != own_ids[row]]
-                best, distances = _reranked(query, points, candidates, k, rerank)
+                best, distances = _reranked(queries[part][row], points, candidates, k, rerank)
                 places = row, slice(k, k + len(best))
                 ids[places], scores[places] = vec_ids[best], distances
             order = np.lexsort((ids, scores))

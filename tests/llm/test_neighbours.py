@@ -1,8 +1,10 @@
 import math
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from pinglake.llm import jobs
 from pinglake.llm.neighbours import build_index, recall, search
@@ -58,6 +60,31 @@ def test_recall_holds_inside_and_outside_a_crowd_of_near_copies(spark):
         assert true_share(found, points.astype(np.float64), range(first, 3000, 30)) >= 0.9
 
 
+def test_a_query_never_opens_the_segments_of_other_clusters(spark):
+    rng = np.random.default_rng(2)
+    centres = 20 * rng.normal(size=(20, 16))
+    points = (centres[np.arange(4000) % 20] + rng.normal(size=(4000, 16))).astype(np.float32)
+    rows = vectors(spark, enumerate(points.tolist()))
+    index = build_index(rows, segment_rows=100)
+    members = {row.segment: np.frombuffer(row.vec_ids, "i8") for row in index.segments.collect()}
+    near = [segment for segment, vec_ids in members.items() if (vec_ids % 20 == 0).any()]
+    assert len(near) <= 4 and len(members) == 40 and max(map(len, members.values())) < 130
+
+    if_near = F.when(F.col("segment").isin(near), F.col("vectors"))
+    emptied = index.segments.withColumn("vectors", if_near)
+    found = search(replace(index, segments=emptied), rows.where("vec_id % 20 = 0")).collect()
+    assert true_share(found, points.astype(np.float64), range(0, 4000, 20)) == 1
+
+
+@pytest.mark.parametrize("origin, segment_rows", [(1, 6), (1, 60), (10**7, 60)])
+def test_skipping_segments_loses_no_neighbour_among_ties(spark, origin, segment_rows):
+    points = origin + np.random.default_rng(3).integers(0, 25, (900, 2)).astype(np.float64)
+    rows = vectors(spark, enumerate(points.tolist()))
+    index = build_index(rows, n_pivots=32, depth=8, segment_rows=segment_rows)
+    found = search(index, rows.where("vec_id % 9 = 0"), rerank=900).collect()
+    assert true_share(found, points, range(0, 900, 9)) == 1
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1, 0]), (3, [1, 2]), (2, [1, -2]), (2, [1, -2]), (1, [1, 0]), (1, [9, 9])]
     odd = [None, [], [0, 0], [1, None], [1, math.nan], [-math.inf, 1], [1, 0, 0]]
