@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of a session, the documents that the stage before kept, and the data
-folder, which holds ``labels`` and ``benchmark``. All but the last return the columns that they
-were given. Null texts count as empty, extra columns travel along, and no rows give no rows.
+folder, which holds ``documents``, their ``labels`` and ``benchmark``. All but the last return the
+columns that they were given. Null texts count as empty, extra columns travel along, and no rows
+give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +18,9 @@ from pinglake.workspace import stage
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled ones among the documents, and drop all that score 0.5 or more."""
-    return drop_toxic(over_all_cores(docs), toxicity_model(docs, sf_dir))
+    """Learn from the folder's labelled documents, and drop all ``docs`` that score 0.5 or more."""
+    model = toxicity_model(corpus_table(spark, sf_dir, "documents"), sf_dir)
+    return drop_toxic(over_all_cores(docs), model)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
