@@ -48,6 +48,13 @@ def test_each_stage_acts_on_its_own_cases_and_nothing_else(spark, folder):
         assert in_order(docs["doc_id", "text"].collect()) == in_order(CLEAN + after[name]), name
 
 
+def test_new_documents_are_judged_by_what_the_labelled_ones_taught(spark, folder):
+    # The first two have the ids of labelled documents, each with the opposite label.
+    rows = [(300, prose(700, 60)), *((n, f"{prose(n + 600, 40)} idiot") for n in (100, 9000))]
+    kept = corpus_pipeline.remove_toxic(spark, documents(spark, rows), folder)
+    assert in_order(kept["doc_id", "text"].collect()) == rows[:1]
+
+
 def test_a_run_that_keeps_losing_its_executors_packs_what_is_left(spark, folder, library_ids):
     with losing_executors(spark) as losses:
         packed = corpus_pipeline.run(spark, folder)
