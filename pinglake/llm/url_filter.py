@@ -3,6 +3,9 @@
 A url expands into *expressions*: each suffix of its host followed by each prefix of its path. They
 meet the rules in an equi-join on the first bytes of their SHA-256 digests. A match is confirmed by
 the whole digest, and the longest confirmed rule decides.
+
+While the rules fit a broadcast, the urls are read once and shuffled once. They are never grouped
+by host or by url alone, so a site that makes up much of a crawl crowds no task.
 """
 
 from collections.abc import Iterable
@@ -58,28 +61,29 @@ def judge_urls(
             lambda length: F.concat(suffix, F.left("path", length)),
         )
 
-    addresses = pages.select(
-        "page_id", url_host("url").alias("host"), url_path("url").alias("path"), "url"
-    )
+    # Each row also yields a null expression, which meets no rule and so counts equal rows. They are
+    # counted within their source partition, which bounds how many one group stands for.
+    page = ["source", "page_id", "url"]
+    address = url_host("url").alias("host"), url_path("url").alias("path")
     expressions = F.flatten(F.transform(_up_to(depths, _labels("host")), expressions_at))
     candidates = (
-        addresses.select("host", "path", F.explode(expressions).alias("expression"))
+        pages.select(F.spark_partition_id().alias("source"), "page_id", "url", *address)
+        .select(*page, F.explode(F.array_append(expressions, F.lit(None))).alias("expression"))
         .withColumn("prefix", _prefix(_digest("expression"), prefix_bytes))
-        .transform(Lookup(rules.drop("labels"), ["prefix"]).attach_to)
     )
-    # Not an equality of columns, which Spark would add to the join's key and so shuffle in full.
-    confirmed = candidates.where(F.startswith(_digest("expression"), F.col("digest")))
     precedence = F.struct(
         F.length("rule"), -F.col("path_length"), F.col("verdict") == BLOCK, "verdict", "rule"
     )
-    winners = stage(
-        confirmed.groupBy("host", "path")
-        .agg(F.max(precedence).alias("winner"))
-        .select("host", "path", "winner.rule", "winner.verdict")
+    winner = F.max(F.when(F.col("digest") == _digest("expression"), precedence)).alias("winner")
+    verdict = F.coalesce("winner.verdict", F.lit(default)).alias("verdict")
+    return (
+        Lookup(rules.drop("labels"), ["prefix"])
+        .attach_to(candidates, "left")
+        .groupBy(*page)
+        .agg(winner, F.count_if(F.isnull("expression")).alias("copies"))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        .select("page_id", *address, "winner.rule", verdict, "url")
     )
-    judged = Lookup(winners, ["host", "path"]).attach_to(addresses, "left")
-    verdict = F.coalesce("verdict", F.lit(default)).alias("verdict")
-    return judged.select("page_id", "host", "path", "rule", verdict, "url")
 
 
 def _digested(rules: DataFrame, prefix_bytes: int) -> DataFrame:

@@ -1,10 +1,13 @@
 import random
+from collections import Counter
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from pinglake.llm import jobs, jobs_sql
 from pinglake.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
+from pinglake.workspace import stage
 from tests.comparison import assert_same_tables
 from tests.llm.corpus import in_order, table
 
@@ -74,6 +77,15 @@ def test_incomplete_rules_and_empty_tables(spark):
     assert judge_urls(pages(spark, []), rules).collect() == []
 
 
+def test_one_url_on_a_third_of_all_pages_crowds_no_task(spark, many_tasks):
+    url = "concat('https://a.com/de/', if(id % 3 = 0, 0, id)) AS url"
+    crawl = stage(spark.range(9000).selectExpr("id AS page_id", url))
+    judged = judge_urls(crawl, rule_table(spark, jobs.URL_RULES))
+    rows = judged.select("verdict", F.spark_partition_id()).collect()
+    assert [verdict for verdict, _ in rows] == [BLOCK] * 9000
+    assert max(Counter(task for _, task in rows).values()) < 900
+
+
 def test_the_job_matches_its_sql(spark, medium_fleet):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{medium_fleet}/pages.parquet").create_view("pages")
