@@ -1,8 +1,12 @@
 """Finding the test items of a benchmark inside training documents.
 
-Spark builds a BM25 index of the items. Every passage of every document is then a query, block-max
-WAND retrieves all items that it scores above their thresholds, and each retrieved item's question
-and answer are verified against the whole document by their runs of five words.
+Spark builds a BM25 index in which each question and each answer is an entry. Every passage of every
+document is then a query, block-max WAND retrieves all entries whose thresholds it reaches, and each
+retrieved item's question and answer are verified against the whole document by their runs of five
+words.
+
+Retrieval loses nothing that verification would accept. An entry's threshold is a score that some
+shared run of any leak must reach by itself, so a query needs only its words that lie in such runs.
 
 The documents are never shuffled. An index of more than ``shard_postings`` postings is split by
 item, and each shard takes its own pass over the documents; the result is the same.
@@ -16,13 +20,14 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from pinglake.distributed.joins import Lookup
 from pinglake.llm.ragged import Ragged, distinct, owners, ranges, runs
-from pinglake.llm.texts import per_text, readable, split_words, word_list
+from pinglake.llm.texts import mix, per_text, readable, split_words, word_list
 from pinglake.llm.wand import BlockMaxIndex
 from pinglake.workspace import stage
 
@@ -47,17 +52,15 @@ _PARTS = ("question", "answer")
 class LeakRule:
     """When a document counts as holding an item.
 
-    Passages have ``passage_words`` words and overlap by half; longer items are indexed in sections
-    of that length. A passage retrieves an item if it gets ``min_share`` of the score that a section
-    gives itself. Up to 0.5 no copy can be missed, as it lies within two passages.
-
     A question or answer has leaked if ``min_overlap`` of its words lie in runs of ``run_words``
     that the document has too. The leaked parts must bring ``min_words`` such words, or else all of
     a shorter item, so that a stock phrase or the answer "B" alone condemns nothing.
+
+    Passages have ``passage_words`` words, but two runs at least, and overlap by half. Every run so
+    lies within a passage, and their length has no bearing on which leaks are found.
     """
 
     passage_words: int = 64
-    min_share: float = 0.5
     run_words: int = 5
     min_overlap: float = 0.7
     min_words: int = 10
@@ -78,10 +81,11 @@ def find_leaks(documents: DataFrame, items: DataFrame, rule: LeakRule = LeakRule
     """One row for each row of ``documents`` and each item that its ``text`` holds.
 
     ``items`` has ``item_id``, ``question`` and ``answer``. Returns ``doc_id``, ``item_id``, the
-    best passage's ``bm25_share``, ``question_overlap`` and ``answer_overlap``, which is null for a
-    part without words. Case and punctuation play no part. Null texts are empty and hold nothing,
-    null ids are passed on, and other columns are ignored. A repeated item counts once, and one with
-    fewer than ``run_words`` words not at all, as it cannot be told from chance.
+    best passage's ``bm25_share`` of the whole item's score, ``question_overlap`` and
+    ``answer_overlap``, which is null for a part without words. Case and punctuation play no part.
+    Null texts are empty and hold nothing, null ids are passed on, and other columns are ignored. A
+    repeated item counts once, and one with fewer than ``run_words`` words not at all, as it cannot
+    be told from chance.
     """
     columns = _leak_columns(items, rule)
     shards = (stage(documents.select("doc_id", F.inline(leaks))) for leaks in columns)
@@ -105,7 +109,7 @@ def _leak_columns(items: DataFrame, rule: LeakRule) -> Iterator[Column]:
         .distinct()
         .withColumn("item", F.xxhash64("item_id", F.size("question"), *_PARTS))
     )
-    postings = stage(_bm25_postings(items, rule.passage_words))
+    postings = stage(_bm25_postings(items))
     shards = max(1, math.ceil(postings.count() / rule.shard_postings))
     for shard in range(shards):
         is_inside = F.pmod("item", F.lit(shards)) == shard
@@ -114,58 +118,60 @@ def _leak_columns(items: DataFrame, rule: LeakRule) -> Iterator[Column]:
         yield per_text(index.leaks, from_arrow_type(_LEAKS), "text")
 
 
-def _bm25_postings(items: DataFrame, section_words: int) -> DataFrame:
-    """The ``impact`` of each ``word`` in each ``section`` of each ``item``."""
-    words = F.concat(*_PARTS)
-    sized = items.select("item", words.alias("words"), F.size(words).alias("n")).withColumn(
-        "sections", F.ceil(F.col("n") / section_words)
+def _bm25_postings(items: DataFrame) -> DataFrame:
+    """The ``impact`` of each ``word`` in each ``part`` of each ``item``; the question is part 0."""
+    parts = (
+        items.select("item", F.posexplode(F.array(*_PARTS)).alias("part", "words"))
+        .withColumn("n", F.size("words"))
+        .where(F.col("n") > 0)
     )
-    n_words, n_sections = sized.agg(F.sum("n"), F.sum("sections")).first()
-    n_words, n_sections = n_words or 1, n_sections or 1
-
-    def section_at(number: Column) -> Column:
-        start, end = (F.floor(k * F.col("n") / F.col("sections")) for k in (number - 1, number))
-        return F.slice("words", (start + 1).cast("int"), (end - start).cast("int"))
-
-    sections = F.transform(F.sequence(F.lit(1), "sections"), section_at)
+    n_words, n_parts = parts.agg(F.sum("n"), F.count("*")).first()
+    n_words, n_parts = n_words or 1, n_parts or 1
     counts = stage(
-        sized.select("item", F.posexplode(sections).alias("section", "words"))
-        .select("item", "section", F.size("words").alias("n"), F.explode("words").alias("word"))
-        .groupBy("item", "section", "n", "word")
+        parts.select("item", "part", "n", F.explode("words").alias("word"))
+        .groupBy("item", "part", "n", "word")
         .agg(F.count("*").alias("tf"))
     )
     spread = stage(counts.groupBy("word").agg(F.count("*").alias("df")))
     tf, df = F.col("tf"), F.col("df")
-    idf = F.log1p((n_sections - df + 0.5) / (df + 0.5))
-    weight = tf * (_K1 + 1) / (tf + _K1 * (1 - _B + _B * F.col("n") * n_sections / n_words))
+    idf = F.log1p((n_parts - df + 0.5) / (df + 0.5))
+    weight = tf * (_K1 + 1) / (tf + _K1 * (1 - _B + _B * F.col("n") * n_parts / n_words))
     impact = F.ceil(idf * weight * _IMPACT_SCALE).alias("impact")
-    return Lookup(spread, ["word"]).attach_to(counts).select("item", "section", "word", impact)
+    return Lookup(spread, ["word"]).attach_to(counts).select("item", "part", "word", impact)
 
 
 class _ItemIndex:
-    """One shard of the index, with the words of its items for verification."""
+    """One shard of the index, with the words of its items for verification.
+
+    The entries are all the questions and then all the answers, both in the order of the items.
+    """
 
     def __init__(self, items: pa.Table, postings: pa.Table, rule: LeakRule) -> None:
         self._rule = rule
         self._item_ids = items["item_id"].to_pylist()
         self._vocabulary = postings["word"].unique().cast(pa.large_string())
-        self._parts = [
-            Ragged(self._terms(words.flatten()), words.offsets.to_numpy())
-            for words in (items[part].combine_chunks() for part in _PARTS)
-        ]
+        words = pa.concat_arrays([items[part].combine_chunks() for part in _PARTS])
+        self._parts = Ragged(self._terms(words.flatten()), words.offsets.to_numpy())
 
         numbers = np.searchsorted(items["item"].to_numpy(), postings["item"].to_numpy())
-        keys = numbers << 32 | postings["section"].to_numpy()
-        sections, section_of_posting = np.unique(keys, return_inverse=True)
-        impacts = postings["impact"].to_numpy()
-        own_scores = np.bincount(section_of_posting, impacts)
-        order = np.argsort(own_scores, kind="stable")
-        self._item_of, self._own_score = sections[order] >> 32, own_scores[order]
+        entries = numbers + len(items) * postings["part"].to_numpy()
+        terms, impacts = self._terms(postings["word"]), postings["impact"].to_numpy()
+        self._keys, by_key = np.unique(entries << 32 | terms, return_index=True)
+        self._impacts = impacts[by_key]
+
+        # A part too short to leak alone counts only beside the longer one, which retrieves both.
+        lengths = self._parts.lengths.reshape(len(_PARTS), len(items))
+        sought = np.flatnonzero(lengths >= np.minimum(rule.min_words, lengths.max(axis=0)))
+        thresholds = np.array([self._threshold(entry) for entry in sought], np.int64)
+        order = np.argsort(thresholds, kind="stable")
+        is_sought = np.isin(entries, sought)
+        self._item_of = sought[order] % len(items)
+        self._known_runs = _KnownRuns(self._parts.take(sought), rule.run_words)
         self._index = BlockMaxIndex(
-            self._terms(postings["word"]),
-            np.argsort(order)[section_of_posting],
-            impacts,
-            np.ceil(self._own_score * rule.min_share).clip(min=1).astype(np.int64),
+            terms[is_sought],
+            np.argsort(order)[np.searchsorted(sought, entries[is_sought])],
+            impacts[is_sought],
+            thresholds[order],
         )
 
     def leaks(self, texts: pa.Array) -> pa.Array:
@@ -173,10 +179,12 @@ class _ItemIndex:
         words, offsets, _ = split_words(texts)
         terms = Ragged(self._terms(words), offsets)
         leaks = [[] for _ in range(len(texts))]
-        for text, shares in self._retrieve(terms):
-            document = _WordRuns(terms.values[offsets[text] : offsets[text + 1]])
-            for item, share in sorted(shares.items()):
+        for text, items in self._retrieve(terms):
+            own_terms = terms.take(np.array([text]))
+            document = _WordRuns(own_terms.values)
+            for item in items:
                 if overlaps := self._verify(document, item):
+                    share = self._best_share(own_terms, item)
                     leaks[text].append((self._item_ids[item], share, *overlaps))
         return pa.array(leaks, _LEAKS)
 
@@ -184,30 +192,69 @@ class _ItemIndex:
         """The words' numbers in the index; -1 for those that no item has."""
         return pc.index_in(words, self._vocabulary).fill_null(-1).to_numpy()
 
-    def _retrieve(self, texts: Ragged) -> Iterator[tuple[int, dict[int, float]]]:
-        """The texts that retrieve items, each with its best share of each such item's score."""
-        width = self._rule.passage_words
-        stride = max(1, width // 2)
+    def _entries(self, item: int) -> np.ndarray:
+        return item + len(self._item_ids) * np.arange(len(_PARTS))
+
+    def _part(self, entry: int) -> np.ndarray:
+        terms, offsets = self._parts
+        return terms[offsets[entry] : offsets[entry + 1]]
+
+    def _impacts_in(self, entry: int, terms: np.ndarray) -> np.ndarray:
+        """Each term's impact in the entry; 0 for those that it lacks."""
+        keys = np.int64(entry) << 32 | terms
+        places = np.searchsorted(self._keys, keys).clip(max=len(self._keys) - 1)
+        return self._impacts[places] * (self._keys[places] == keys)
+
+    def _threshold(self, entry: int) -> int:
+        """The greatest score such that the runs below it cover too few words for a leak.
+
+        The runs of a leak may lie far apart, so a passage can be relied on to hold only one.
+        """
+        part = self._part(entry)
+        length = min(self._rule.run_words, len(part))
+        windows = np.sort(sliding_window_view(part, length))
+        is_new = np.diff(windows, prepend=-1) > 0
+        scores = (self._impacts_in(entry, windows) * is_new).sum(axis=1)
+        weakest_covers = sliding_window_view(np.pad(scores, length - 1, "edge"), length).min(axis=1)
+        too_few = np.count_nonzero(np.arange(1, len(part)) / len(part) < self._rule.min_overlap)
+        return np.sort(weakest_covers)[too_few]
+
+    def _passages(self, texts: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct pairs of passage and known term as two arrays, and each passage's text."""
+        width = max(self._rule.passage_words, 2 * self._rule.run_words)
+        stride = width // 2
         counts = np.maximum(1, 1 - (width - texts.lengths) // stride)
         text_of = owners(counts)
         starts = texts.offsets[text_of] + ranges(0, counts) * stride
         lengths = np.minimum(width, texts.offsets[text_of + 1] - starts)
         terms = texts.values[ranges(starts, lengths)]
-        queries = distinct((owners(lengths) << 32 | terms)[terms >= 0])
-
-        passages, sections, scores = self._index.search(*np.divmod(queries, 1 << 32)).T
-        shares = scores / self._own_score[sections]
-        order = np.lexsort((shares, text_of[passages]))
-        hit_texts, items = text_of[passages[order]], self._item_of[sections[order]]
-        hits = list(zip(items.tolist(), shares[order].tolist(), strict=True))
+        pairs = distinct((owners(lengths) << 32 | terms)[terms >= 0])
+        return *np.divmod(pairs, 1 << 32), text_of
+
+    def _retrieve(self, texts: Ragged) -> Iterator[tuple[int, list[int]]]:
+        """The texts that retrieve items, each with those items."""
+        shared = np.where(self._known_runs.cover(texts.values), texts.values, -1)
+        queries, terms, text_of = self._passages(Ragged(shared, texts.offsets))
+        passages, entries, _ = self._index.search(queries, terms).T
+        hits = distinct(text_of[passages] << 32 | self._item_of[entries])
+        hit_texts, items = np.divmod(hits, 1 << 32)
         for start, length in zip(*runs(hit_texts), strict=True):
-            yield hit_texts[start], dict(hits[start : start + length])
+            yield hit_texts[start], items[start : start + length].tolist()
+
+    def _best_share(self, text: Ragged, item: int) -> float:
+        """The greatest share that a passage gets of the score that the item gives itself."""
+        passages, terms, _ = self._passages(text)
+        impacts, own_score = 0, 0
+        for entry in self._entries(item):
+            impacts += self._impacts_in(entry, terms)
+            own_score += self._impacts_in(entry, distinct(self._part(entry))).sum()
+        return float(np.bincount(passages, impacts).max() / own_score)
 
     def _verify(self, document: "_WordRuns", item: int) -> list[float | None]:
         """The overlaps of the question and the answer if they amount to a leak, or else nothing."""
         overlaps, item_words, leaked_words = [], 0, 0
-        for terms, offsets in self._parts:
-            part = terms[offsets[item] : offsets[item + 1]].tolist()
+        for entry in self._entries(item):
+            part = self._part(entry).tolist()
             covered = document.covered(part, self._rule.run_words) if part else 0
             overlaps.append(covered / len(part) if part else None)
             item_words += len(part)
@@ -215,6 +262,28 @@ class _ItemIndex:
         return overlaps if leaked_words >= min(self._rule.min_words, item_words) else []
 
 
+class _KnownRuns:
+    """The hashes of all runs of some parts; a part shorter than ``run_words`` is a single run."""
+
+    def __init__(self, parts: Ragged, run_words: int) -> None:
+        self._hashes: dict[int, np.ndarray] = {}
+        run_lengths = np.minimum(parts.lengths, run_words)
+        for length in distinct(run_lengths).tolist():
+            alike = parts.take(np.flatnonzero(run_lengths == length))
+            starts = ranges(alike.offsets[:-1], alike.lengths - length + 1)
+            self._hashes[length] = distinct(_run_hashes(alike.values, length)[starts])
+
+    def cover(self, terms: np.ndarray) -> np.ndarray:
+        """Whether each term lies in a known run. A clash of hashes can only mark too many."""
+        is_covered = np.zeros(len(terms), bool)
+        for length, known in self._hashes.items():
+            if length <= len(terms):
+                hashes = _run_hashes(terms, length)
+                is_known = known.take(np.searchsorted(known, hashes), mode="clip") == hashes
+                is_covered[np.flatnonzero(is_known)[:, None] + np.arange(length)] = True
+        return is_covered
+
+
 class _WordRuns:
     """The runs of consecutive terms in one document, listed once for each length that is asked."""
 
@@ -234,7 +303,12 @@ class _WordRuns:
         return int(np.count_nonzero(np.convolve(is_shared, np.ones(length))))
 
 
+def _run_hashes(terms: np.ndarray, length: int) -> np.ndarray:
+    """Each run of ``length`` terms as a 64-bit hash."""
+    return reduce(mix, sliding_window_view(terms.astype(np.uint64), length).T, 1 << 32)
+
+
 def _run_keys(terms: np.ndarray, length: int) -> np.ndarray:
     """Each run of ``length`` terms as one byte string."""
-    windows = np.lib.stride_tricks.sliding_window_view(terms.astype(np.int32), length)
+    windows = sliding_window_view(terms.astype(np.int32), length)
     return np.ascontiguousarray(windows).view(f"S{4 * length}").ravel()

@@ -1,3 +1,4 @@
+import random
 import re
 
 import numpy as np
@@ -72,6 +73,51 @@ def test_questions_and_answers_are_verified_in_one_shard_or_several(spark, rule)
     assert in_order(kept["doc_id", "text"].collect()) == in_order([*rows[2:4], *odd_rows()])
 
 
+def test_a_short_part_leaks_without_the_long_one(spark):
+    short = {5: prose(300, 12), 6: prose(301, 12)}
+    lopsided = [(5, short[5], prose(302, 35)), (6, prose(303, 35), short[6])]
+    rows = [(n, f"{prose(n, 90)} {part} {prose(n + 10, 90)}") for n, part in short.items()]
+    given, benchmark = documents(spark, rows), items(spark, ITEMS + lopsided)
+    found = find_leaks(given, benchmark).collect()
+    assert in_order((*row[:2], *row[3:]) for row in found) == [(5, 5, 1.0, 0.0), (6, 6, 0.0, 1.0)]
+    assert all(0 < row.bm25_share < 0.5 for row in found)
+    assert drop_leaks(given, benchmark).collect() == []
+
+
+@pytest.mark.parametrize(
+    "rule",
+    [LeakRule(), LeakRule(passage_words=4, min_overlap=0.4, min_words=3, shard_postings=900)],
+)
+def test_scattered_fragments_leak_exactly_when_the_rule_says_so(spark, rule):
+    # The items are made up, and so are the documents that hold torn pieces of them.
+    rng, vocabulary = random.Random(0), [f"w{n}" for n in range(150)]
+    sizes = [0, 1, 3, 4, 7, 12, 35, 100]
+    pairs = [[rng.choices(vocabulary, k=k) for k in (q, a)] for q in sizes for a in sizes]
+    texts = []
+    for parts in pairs * 3:
+        words, step = [], rng.choice([5, 6, 9, 100])
+        for piece in (part[at : at + step] for part in parts for at in range(0, len(part), step)):
+            words += piece * (rng.random() < 0.8) + rng.choices(vocabulary, k=rng.choice([0, 70]))
+        texts.append(f" {' '.join(words)} ")
+
+    def leaked_words(part, text):
+        n = min(rule.run_words, len(part))
+        starts = [at for at in range(len(part) - n + 1) if f" {' '.join(part[at:at + n])} " in text]
+        covered = len({at + k for at in starts for k in range(n)})
+        return covered if part and covered / len(part) >= rule.min_overlap else 0
+
+    expected = [
+        (d, i)
+        for d, text in enumerate(texts)
+        for i, (q, a) in enumerate(pairs)
+        if len(q + a) >= rule.run_words
+        and leaked_words(q, text) + leaked_words(a, text) >= min(rule.min_words, len(q + a))
+    ]
+    benchmark = items(spark, [(i, " ".join(q), " ".join(a)) for i, (q, a) in enumerate(pairs)])
+    found = find_leaks(documents(spark, enumerate(texts)), benchmark, rule)["doc_id", "item_id"]
+    assert expected and in_order(found.collect()) == in_order(expected)
+
+
 def test_empty_tables(spark):
     assert find_leaks(documents(spark, []), items(spark)).collect() == []
     assert drop_leaks(documents(spark, odd_rows()), items(spark, [])).count() == len(odd_rows())
