@@ -81,29 +81,71 @@ def fit_machine(
     """The machine of least squared hinge loss for words whose ``signs`` are 1 or -1."""
     spectrum, directions = np.linalg.eigh(kernel(landmarks, landmarks))
     whitening = directions[:, spectrum > 1e-6] / np.sqrt(spectrum[spectrum > 1e-6])
-    mapped = np.column_stack([kernel(words, landmarks) @ whitening, np.ones(len(words))])
-    solution = _solve_primal(mapped, signs, costs)
+    solution = _solve_primal(_MappedWords(words, landmarks, whitening), signs, costs)
     return KernelMachine(landmarks, whitening @ solution[:-1], float(solution[-1]))
 
 
-def _solve_primal(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
+class _MappedWords:
+    """The matrix ``kernel(words, landmarks) @ whitening``, followed by a column of ones.
+
+    Most words share nothing with most landmarks, so only the kernel's other cells are held.
+    """
+
+    def __init__(self, words: pa.Array, landmarks: pa.Array, whitening: np.ndarray) -> None:
+        self._basis = np.pad(whitening, (0, 1))
+        self._basis[-1, -1] = 1
+        self.width = self._basis.shape[1]
+        self._blocks = []
+        for part in slices(words, _SLICE_BYTES):
+            block = np.insert(kernel(words[part], landmarks), len(landmarks), 1, axis=1)
+            rows, columns = np.nonzero(block)
+            values = block[rows, columns].astype(np.float32)
+            columns = columns.astype(np.min_scalar_type(len(landmarks)))
+            self._blocks.append((part, *runs(rows), columns, values))
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """The product of the matrix and a vector."""
+        coefficients = self._basis @ weights
+        products = [
+            np.add.reduceat(values * coefficients.take(columns), starts)
+            for _, starts, _, columns, values in self._blocks
+        ]
+        return np.concatenate(products)
+
+    def moments(self, factors: np.ndarray, signs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sums of ``factor * outer(row, row)`` and of ``factor * sign * row`` over all rows."""
+        size = len(self._basis)
+        squares, sums = np.zeros((size, size)), np.zeros(size)
+        for part, starts, counts, columns, values in self._blocks:
+            rows = np.flatnonzero(factors[part])
+            cells = ranges(starts[rows], counts[rows])
+            block = np.zeros((len(rows), size))
+            block[owners(counts[rows]), columns[cells]] = values[cells]
+            scaled = block.T * factors[part][rows]
+            squares += scaled @ block
+            sums += scaled @ signs[part][rows]
+        return self._basis.T @ squares @ self._basis, sums @ self._basis
+
+
+def _solve_primal(features: _MappedWords, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """Newton's method: ridge regression on the margin's violators, until they stop changing."""
 
-    def loss(weights: np.ndarray) -> float:
-        return weights @ weights + costs @ np.maximum(1 - signs * (features @ weights), 0) ** 2
+    def loss(weights: np.ndarray, margins: np.ndarray) -> float:
+        return weights @ weights + costs @ np.maximum(1 - signs * margins, 0) ** 2
 
-    weights = np.zeros(features.shape[1])
+    weights, margins = np.zeros(features.width), np.zeros(len(signs))
+    curvature, pull, counted = np.eye(features.width), np.zeros(features.width), 0
     while True:
-        violates = signs * (features @ weights) < 1
-        roots = np.sqrt(costs[violates])
-        scaled = features[violates] * roots[:, None]
-        curvature = scaled.T @ scaled + np.eye(len(weights))
-        step = np.linalg.solve(curvature, scaled.T @ (roots * signs[violates])) - weights
-        before = loss(weights)
-        while loss(weights + step) > before:
-            step /= 2
-        weights = weights + step
-        if before - loss(weights) <= 1e-6 * before:
+        # Only the words that have crossed the margin since the last step change the regression.
+        violated = costs * (signs * margins < 1)
+        squares, sums = features.moments(violated - counted, signs)
+        curvature, pull, counted = curvature + squares, pull + sums, violated
+        step = np.linalg.solve(curvature, pull) - weights
+        shift, before = features.times(step), loss(weights, margins)
+        while loss(weights + step, margins + shift) > before:
+            step, shift = step / 2, shift / 2
+        weights, margins = weights + step, margins + shift
+        if before - loss(weights, margins) <= 1e-6 * before:
             return weights
 
 

@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinglake.distributed.joins import Lookup
-from pinglake.distributed.ranking import top_rows
 from pinglake.llm.ragged import Ragged, offsets_of, owners, ranges, runs
 from pinglake.llm.string_kernel import KernelMachine, fit_machine
 from pinglake.llm.texts import as_strings, per_text, readable, slices, split_words, utf8
@@ -35,12 +34,8 @@ _WINDOW = 24
 _PRIOR_ODDS, _CLEAN_USES = 7.0, 0.01
 # The log odds that a word gains for each unit of margin between -1 and 1.
 _ODDS_PER_MARGIN = 2.0
-# The sentences of a toxic row that may be labelled toxic.
-_SUSPECT_SENTENCES = 16
 # The cost of a violated margin in each pass, and the most uses by which a word can multiply it.
 _COSTS, _MOST_USES = (1.0, 2.0, 4.0), 10
-# The most witnesses in a pass, and the clean words that each pass adds to the negatives.
-_WITNESSES, _NEGATIVES = 2000, 1000
 _STRAY = "_"
 # The logistic weights that leave the verdict to the sign of the worst margin.
 _OWN_VERDICT = (0.0, 3.0, 0.0)
@@ -99,9 +94,10 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, max_rows: int = 20_0
 def train_toxicity(labelled: DataFrame, landmarks: int = 512) -> ToxicityModel:
     """Learn from the ``text`` and ``toxic`` of sentences or documents, such as `labelled_texts`.
 
-    Words are counted on the cluster, but a few values per row come to this process, so the rows
-    must be a bounded sample. Repeated rows count once, and those without a label not at all. If no
-    word tells the classes apart, every text gets the same score: the smoothed share of toxic rows.
+    Every witness and every clean word counts in the fit. Words are counted on the cluster, but the
+    suspects and the clean words near the margin come to this process, so the rows must be a bounded
+    sample. Repeated rows count once, and those without a label not at all. If no word tells the
+    classes apart, every text gets the same score: the smoothed share of toxic rows.
     """
     rows = stage(
         labelled.select(readable("text").alias("text"), F.col("toxic").cast("boolean"))
@@ -133,7 +129,7 @@ def train_toxicity(labelled: DataFrame, landmarks: int = 512) -> ToxicityModel:
 
 
 def _suspects(sentences: DataFrame, uses: DataFrame) -> list[dict[str, float]]:
-    """For each toxic row, the likeliest insult of its worst sentences, with the log odds of it.
+    """For each toxic row, the likeliest insult of each of its sentences, with the log odds of it.
 
     Only words whose uses speak against them are suspects, so a wrongly labelled row may have none.
     """
@@ -159,8 +155,8 @@ def _suspects(sentences: DataFrame, uses: DataFrame) -> list[dict[str, float]]:
         .select("row", "nominee.word", "nominee.odds")
         .distinct()
     )
-    worst = top_rows(nominees, [F.desc("odds"), F.col("word")], _SUSPECT_SENTENCES, ["row"])
-    table = worst.toArrow().sort_by([("row", "ascending"), ("rank", "ascending")])
+    order = [("row", "ascending"), ("odds", "descending"), ("word", "ascending")]
+    table = nominees.toArrow().sort_by(order)
     pairs = list(zip(table["word"].to_pylist(), table["odds"].to_pylist(), strict=True))
     return [dict(pairs[i : i + n]) for i, n in zip(*runs(table["row"].to_numpy()), strict=True)]
 
@@ -177,25 +173,22 @@ def _fit_witnesses(
         for row in suspects:
             best = max(row, key=belief.get)
             witnesses.update(word for word in row if word == best or belief[word] > 0)
-        positives = dict(witnesses.most_common(_WITNESSES))
+        positives = dict(witnesses.most_common())
 
-        ranked = clean_words.select("word", "clean", hardness.alias("hardness"))
-        hardest = ranked.orderBy(F.desc("hardness"), "word").limit(_NEGATIVES).collect()
-        negatives |= {word: uses for word, uses, _ in hardest}
-        mined.append([word for word, _, _ in hardest])
+        hardest = _hardest(clean_words.withColumn("hardness", hardness), n_landmarks)
+        negatives |= hardest
+        mined.append(list(hardest))
 
         leading = list(positives)[: max(1, n_landmarks // 2)]
         marks = dict.fromkeys(filter(None, chain(leading, *zip_longest(*reversed(mined)))))
-        examples = [(word, -1, min(uses, _MOST_USES)) for word, uses in negatives.items()]
-        examples += [(word, 1, min(uses, _MOST_USES)) for word, uses in positives.items()]
+        examples = [(word, 1, min(uses, _MOST_USES)) for word, uses in positives.items()]
         examples += [
-            (word[:cut] + _STRAY + word[cut:], 1, min(positives[word], _MOST_USES) / len(word))
-            for word in leading
+            (word[:cut] + _STRAY + word[cut:], 1, min(uses, _MOST_USES) / len(word))
+            for word, uses in positives.items()
             for cut in range(1, len(word))
         ]
-        words, signs, weights = zip(*examples, strict=True)
         landmarks = pa.array(list(marks)[:n_landmarks])
-        machine = fit_machine(pa.array(words), np.array(signs), cost * np.array(weights), landmarks)
+        machine, negatives = _fit_against_all(examples, negatives, clean_words, cost, landmarks)
 
         gains = _ODDS_PER_MARGIN * (machine.margins(pa.array(list(odds))).clip(max=1) + 1)
         belief = {word: odds[word] + gain for word, gain in zip(odds, gains, strict=True)}
@@ -203,6 +196,35 @@ def _fit_witnesses(
     return machine
 
 
+def _fit_against_all(
+    positives: list[tuple[str, int, float]],
+    negatives: dict[str, int],
+    clean_words: DataFrame,
+    cost: float,
+    landmarks: pa.Array,
+) -> tuple[KernelMachine, dict[str, int]]:
+    """The machine that has all ``clean_words`` as negatives, and those that it took to find it.
+
+    A word beyond the margin adds nothing to the loss. So the cluster looks for words inside it, and
+    these join the ``negatives`` until there is no new one.
+    """
+    while True:
+        examples = [(word, -1, min(uses, _MOST_USES)) for word, uses in negatives.items()]
+        words, signs, weights = zip(*examples, *positives, strict=True)
+        machine = fit_machine(pa.array(words), np.array(signs), cost * np.array(weights), landmarks)
+        judged = clean_words.withColumn("hardness", _word_margin(machine))
+        violators = _hardest(judged.where(F.col("hardness") > -1), 4 * len(negatives))
+        if violators.keys() <= negatives.keys():
+            return machine, negatives
+        negatives = negatives | violators
+
+
+def _hardest(clean_words: DataFrame, count: int) -> dict[str, int]:
+    """The words of the greatest ``hardness``, each with its uses."""
+    ranked = clean_words.orderBy(F.desc("hardness"), "word").limit(count)
+    return {row.word: row.clean for row in ranked.collect()}
+
+
 def _word_margin(machine: KernelMachine) -> Column:
     return per_text(lambda words: pa.array(machine.margins(words)), "double", "word")
 

@@ -7,8 +7,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pinglake.llm import jobs
-from pinglake.llm.string_kernel import KernelMachine, kernel
+from pinglake.llm import jobs, toxicity
+from pinglake.llm.string_kernel import KernelMachine, fit_machine, kernel
 from pinglake.llm.toxicity import drop_toxic, labelled_texts, train_toxicity, with_toxicity
 from tests.llm.corpus import documents, in_order, odd_rows, prose, stored, table
 
@@ -30,6 +30,19 @@ def model(spark):
     return train_toxicity(labelled(spark, [*toxic, *clean, *odd]), landmarks=128)
 
 
+@pytest.fixture
+def fits(monkeypatch):
+    """The words, signs, costs and landmarks of each fit that training makes."""
+    calls = []
+
+    def recorded(*arguments):
+        calls.append(arguments)
+        return fit_machine(*arguments)
+
+    monkeypatch.setattr(toxicity, "fit_machine", recorded)
+    return calls
+
+
 def test_the_kernel_sums_the_decayed_weights_of_all_common_subsequences():
     def weights(word):
         found, padded = Counter(), f" {word} "
@@ -56,6 +69,37 @@ def test_disguised_insults_are_caught_in_unseen_sentences(spark, model):
     assert scored.where("predicted != doc_id").select(F.right("text", F.lit(70))).collect() == []
 
 
+@pytest.mark.parametrize("n_rows, n_sentences", [(2100, 1), (1, 40)])
+def test_every_witness_is_trained_on(spark, fits, n_rows, n_sentences):
+    # These insults are made up, one for each sentence.
+    insults = [[f"xq{row}y{n}" for n in range(n_sentences)] for row in range(n_rows)]
+    toxic = [("\n".join(f"{word} " * 5 for word in row), 1) for row in insults]
+    train_toxicity(labelled(spark, [*toxic, (prose(0, 300) * 30, 0)]), landmarks=32)
+    words, signs, _, _ = fits[-1]
+    expected = {form for row in insults for word in row for form in (word, f"x_{word[1:]}")}
+    assert not expected - set(words.filter(signs > 0).to_pylist())
+
+
+def test_the_machine_is_the_one_that_all_clean_words_give(spark, fits):
+    clean = sorted(set(prose(0, 20_000).replace(".", "").split()))
+    # These insults are made up to resemble the clean words.
+    toxic = [(f"{word}x", 1) for word in clean[::20]]
+    trained = train_toxicity(labelled(spark, [*toxic, (" ".join(clean), 0)]), landmarks=64).machine
+
+    words, signs, costs, landmarks = fits[-1]
+    words = pa.array(words.filter(signs > 0).to_pylist() + clean)
+    costs = np.append(costs[signs > 0], np.full(len(clean), costs[signs < 0][0]))
+    signs = np.append(signs[signs > 0], np.full(len(clean), -1))
+    margins = trained.margins(words)
+    assert margins == pytest.approx(
+        fit_machine(words, signs, costs, landmarks).margins(words), abs=1e-3
+    )
+    # At the least loss, the pull of the violated margins balances the penalty on the weights.
+    pulls = costs * signs * np.maximum(1 - signs * margins, 0)
+    penalties = kernel(landmarks, landmarks) @ trained.coefficients
+    assert pulls @ kernel(words, landmarks) == pytest.approx(penalties, abs=1e-2)
+
+
 def test_odd_rows_are_clean_and_keep_their_columns(spark, model):
     given = documents(spark, [*odd_rows(), (30, "moron")])
     assert all(0 <= row.score <= 1 for row in with_toxicity(given, model).collect())
