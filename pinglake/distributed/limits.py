@@ -1,6 +1,8 @@
 """Size limits at which a job switches to another plan. They never change a result."""
 
-from pyspark.sql import SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 
 TASK_ROWS_SETTING = "spark.pinglake.taskRows"
 BROADCAST_BYTES_SETTING = "spark.pinglake.broadcastBytes"
@@ -11,6 +13,11 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, str(1_000_000)))
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """Count ``rows``, and give the fewest tasks that take at most `task_rows` of them each."""
+    return max(1, math.ceil(rows.count() / task_rows(rows.sparkSession)))
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size at which a table is broadcast."""
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(64 * 1024 * 1024)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType
 
 from pinglake.distributed.joins import join_null_safe
+from pinglake.distributed.repeats import distinct_in_ranges
 from pinglake.operators.metrics import best_versions
 from pinglake.schemas import METRICS, PINGS, record
 from pinglake.sources.lakes import gathered_by_hour, with_event_date
@@ -28,9 +29,10 @@ def compact_metrics(metrics: DataFrame, path: str) -> VersionedTable:
 def compact_pings(pings: DataFrame, path: str) -> VersionedTable:
     """Write each dated ping once. Undated ones all stay: nothing shows that they are one event."""
     pings, dated = pings.select(*PINGS.names), F.col("timestamp").isNotNull()
-    kept = pings.where(dated).distinct().unionByName(pings.where(~dated))
+    once = distinct_in_ranges(pings.where(dated), ["timestamp", "url"])
+    kept = once.unionByName(gathered_by_hour(pings.where(~dated), "timestamp"))
     table = VersionedTable(pings.sparkSession, path, DATED_PINGS, partition_by="event_date")
-    table.overwrite(with_event_date(gathered_by_hour(kept, "timestamp"), "timestamp"))
+    table.overwrite(with_event_date(kept, "timestamp"))
     return table
 
 
