@@ -1,23 +1,48 @@
 """Size limits at which a job switches to another plan. They never change a result."""
 
 import math
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pinglake.session import SHUFFLE_PARTITIONS_SETTING, scoped_settings, shuffle_partitions
+
 TASK_ROWS_SETTING = "spark.pinglake.taskRows"
+SORT_ROWS_SETTING = "spark.pinglake.sortRows"
 BROADCAST_BYTES_SETTING = "spark.pinglake.broadcastBytes"
 
+_SCAN_TASKS_SETTING = "spark.sql.files.minPartitionNum"
+
 
 def task_rows(spark: SparkSession) -> int:
     """The most rows of one key that are left to a single task. A key with more is *crowded*."""
     return int(spark.conf.get(TASK_ROWS_SETTING, str(1_000_000)))
 
 
+def sort_rows(spark: SparkSession) -> int:
+    """The most rows that a look-back sorts in one piece. Its task holds each row several times."""
+    return int(spark.conf.get(SORT_ROWS_SETTING, str(250_000)))
+
+
 def tasks_for(rows: DataFrame) -> int:
     """Count ``rows``, and give the fewest tasks that take at most `task_rows` of them each."""
     return max(1, math.ceil(rows.count() / task_rows(rows.sparkSession)))
 
 
+def tasks_sized_for(rows: DataFrame) -> AbstractContextManager[None]:
+    """Inside the block, scans and shuffles have at least as many tasks as `tasks_for` these rows.
+
+    Spark still merges small shuffle partitions, and never splits a Parquet row group.
+    """
+    spark, tasks = rows.sparkSession, tasks_for(rows)
+    scan_tasks = spark.conf.get(_SCAN_TASKS_SETTING, None) or spark.sparkContext.defaultParallelism
+    settings = {
+        _SCAN_TASKS_SETTING: str(max(int(scan_tasks), tasks)),
+        SHUFFLE_PARTITIONS_SETTING: str(max(shuffle_partitions(spark), tasks)),
+    }
+    return scoped_settings(spark, settings)
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size at which a table is broadcast."""
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(64 * 1024 * 1024)))

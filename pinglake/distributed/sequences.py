@@ -1,5 +1,6 @@
 """Looking back along a key's rows, even when there are too many for one task to sort."""
 
+import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pinglake.distributed.joins import Lookup
-from pinglake.distributed.limits import task_rows
+from pinglake.distributed.limits import sort_rows, task_rows
 from pinglake.workspace import materialize
 
 
@@ -18,6 +19,7 @@ class Blocks(NamedTuple):
     is_cut: bool
     # Whether a block is still too large because all its rows have the same position.
     has_heaps: bool
+    n_rows: int
 
 
 def with_preceding(
@@ -33,19 +35,24 @@ def with_preceding(
     share a position, ``merge`` gives the aggregates that make one row of them first.
 
     A crowded key is cut into blocks of positions that are sorted apart, and a table with one row
-    per block hands the last values on from block to block.
+    per block hands the last values on from block to block. The number of sorting tasks follows the
+    number of rows.
     """
-    names, block = list(values), [*keys, "_block"]
-    blocked, is_cut, has_heaps = in_blocks(rows.withColumn("_position", position), keys)
+    blocked, is_cut, has_heaps, n_rows = in_blocks(rows.withColumn("_position", position), keys)
+    # With a constant among its keys, Spark would not reuse a shuffle.
+    names, block = list(values), [*keys, "_block"] if is_cut else list(keys)
+    # One shuffle serves both the merge and the sort, unless rows must shrink before it.
+    shares_shuffle = bool(merge) and not has_heaps
 
     def prepared(part: DataFrame) -> DataFrame:
+        if shares_shuffle:
+            part = _gathered(part, block, n_rows)
         if merge:
-            # One shuffle serves both the merge and the sort, unless rows must shrink before it.
-            gathered = part if has_heaps else part.repartition(*block)
-            part = gathered.groupBy(*block, "_position").agg(*merge)
+            part = part.groupBy(*block, "_position").agg(*merge)
         return part.withColumns(dict(values))
 
-    result = _look_back(prepared(blocked), block, "_position", names)
+    gathered = prepared(blocked) if shares_shuffle else _gathered(prepared(blocked), block, n_rows)
+    result = _look_back(gathered, block, "_position", names)
     if is_cut:
         handed = {name: f"_handed_{name}" for name in names}
         handovers = _handovers(prepared(blocked.dropna(subset="_block")), keys, names)
@@ -59,33 +66,51 @@ def with_preceding(
 
 
 def in_blocks(rows: DataFrame, keys: Sequence[str]) -> Blocks:
-    """Cut crowded keys along the column ``_position`` into blocks of at most `task_rows` rows.
+    """Cut large keys along ``_position`` into blocks within `task_rows` and `sort_rows`.
 
     What is too large is cut into spans that its density would fill by half, and is counted again,
     so that only bursts are cut further.
     """
-    block, limit = [*keys, "_block"], task_rows(rows.sparkSession)
+    block = [*keys, "_block"]
+    limit = min(task_rows(rows.sparkSession), sort_rows(rows.sparkSession))
     position, low, high = F.col("_position"), F.min("_position"), F.max("_position")
     spans = F.ceil(2 * F.count("*") / limit)
     width = F.greatest(F.ceil((high.cast("decimal(20, 0)") - low + 1) / spans), F.lit(1))
     start = F.greatest(F.try_subtract(position, F.pmod(position, "_width")), "_low")
+    is_crowded = F.col("_rows") > limit
+    is_divisible = is_crowded & F.col("_width").isNotNull()
 
     rows, is_cut = rows.withColumn("_block", F.lit(None).cast("long")), False
     while True:
-        measured = rows.groupBy(*block).agg(
-            F.count("*").alias("_rows"),
-            low.alias("_low"),
-            F.when(low < high, width.try_cast("long")).alias("_width"),
+        measured = materialize(
+            rows.groupBy(*block).agg(
+                F.count("*").alias("_rows"),
+                low.alias("_low"),
+                F.when(low < high, width.try_cast("long")).alias("_width"),
+            )
         )
-        crowded = materialize(measured.where(F.col("_rows") > limit).drop("_rows"))
-        n_crowded, n_divisible = crowded.agg(F.count("*"), F.count("_width")).first()
+        n_rows, n_crowded, n_divisible = measured.agg(
+            F.sum("_rows"), F.count_if(is_crowded), F.count_if(is_divisible)
+        ).first()
         if not n_divisible:
-            return Blocks(rows, is_cut, n_crowded > 0)
-        cuts = Lookup(crowded.dropna(subset="_width"), block).attach_to(rows, "left")
+            return Blocks(rows, is_cut, n_crowded > 0, n_rows or 0)
+        cuts = Lookup(measured.where(is_divisible).drop("_rows"), block).attach_to(rows, "left")
         rows = cuts.withColumn("_block", F.coalesce(start, "_block")).drop("_low", "_width")
         is_cut = True
 
 
+def _gathered(rows: DataFrame, block: Sequence[str], n_rows: int) -> DataFrame:
+    """Each block's rows together, in tasks that ``n_rows`` would fill to half of `sort_rows`.
+
+    Left to itself, Spark sizes tasks by compressed bytes, which can stand for millions of rows.
+    """
+    spark = rows.sparkSession
+    if n_rows <= sort_rows(spark):
+        return rows.repartition(*block)
+    tasks = max(math.ceil(2 * n_rows / sort_rows(spark)), spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *block)
+
+
 def _handovers(rows: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
     """For each block, the last values of the blocks before it."""
 

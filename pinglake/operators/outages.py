@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pinglake.distributed.joins import Lookup
+from pinglake.distributed.limits import tasks_sized_for
 from pinglake.distributed.sequences import with_preceding
 from pinglake.functions.aggregates import sum_where
 from pinglake.functions.health import has_errors, is_clean, is_error
@@ -115,10 +116,11 @@ def failure_streaks(pings: DataFrame, min_failures: int = 3) -> DataFrame:
         is_error().alias("failed"),
     )
     merge = [F.min("timestamp").alias("timestamp"), F.bool_or("failed").alias("failed")]
-    minutes = stage(judged.groupBy(*keys).agg(*merge))
-    troubled = Lookup(minutes.where("failed").select(*keys), keys).attach_to(judged)
+    with tasks_sized_for(pings):
+        minutes = stage(judged.groupBy(*keys).agg(*merge))
+        troubled = stage(Lookup(minutes.where("failed").select(*keys), keys).attach_to(judged))
     instants = with_preceding(
-        minutes.where(~F.col("failed")).unionByName(stage(troubled)),
+        minutes.where(~F.col("failed")).unionByName(troubled),
         keys=["url"],
         position=-F.unix_micros("timestamp"),
         merge=merge,

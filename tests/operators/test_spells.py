@@ -12,6 +12,8 @@ from pinglake.operators.timelines import (
     state_stretches,
     status_history,
 )
+from pinglake.session import scoped_settings
+from tests.effort import recorded_tasks
 from tests.rows import column_of, metrics_table, minute, ping, pings_table, sorted_rows, window
 
 # Down from 12:58 over the full hour to 13:02, then a gap, and down again at the very end.
@@ -128,3 +130,17 @@ def test_a_streak_counts_failing_instants_however_far_apart():
         ("a", minute(3), minute(900), 3, minute(901)),
         ("a", minute(902), minute(904), 3, None),
     ]
+
+
+@pytest.mark.parametrize("n_urls", [1, 50])
+def test_streaks_are_sorted_in_as_many_tasks_as_their_pings_need(spark, n_urls):
+    urls, numbers = [f"url-{n:02d}" for n in range(n_urls)], range(4000 // n_urls)
+    pings = [ping(minute(n / 60), url, 200 if n % 4 == 3 else 503) for url in urls for n in numbers]
+    with scoped_settings(spark, {"spark.pinglake.sortRows": "200"}), recorded_tasks(spark) as tasks:
+        streaks = sorted_rows(failure_streaks(pings_table(*pings)))
+    assert streaks == [
+        (url, minute(n / 60), minute((n + 2) / 60), 3, minute((n + 3) / 60))
+        for url in urls
+        for n in numbers[::4]
+    ]
+    assert max(task.shuffled_in for task in tasks) < len(pings) / 3
