@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, TimestampType
 
+from pinglake.distributed.limits import tasks_sized_for
 from pinglake.functions.aggregates import latency_from_totals, merged_totals, ping_totals
 from pinglake.functions.times import HOUR, floor_time, period_number
 from pinglake.operators.metrics import union_metrics
@@ -31,6 +32,15 @@ def with_event_hour(rows: DataFrame, instant: str = "timestamp") -> DataFrame:
     return rows.withColumn("event_hour", period_number(instant, HOUR))
 
 
+def load_pings(lake: VersionedTable, pings: DataFrame) -> None:
+    """Add stored pings to an `expiring_lake`, without a shuffle.
+
+    A task that meets many hours sorts all that it reads, so tasks are sized by rows, not by bytes.
+    """
+    with tasks_sized_for(pings):
+        lake.append(with_event_hour(pings))
+
+
 def archive_table(spark: SparkSession, path: str) -> VersionedTable:
     """The hourly totals of expired pings."""
     return VersionedTable(spark, path, HOURLY_ARCHIVE, partition_by="event_date")

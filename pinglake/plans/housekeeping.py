@@ -63,7 +63,7 @@ def expire_raw_pings(
     lake = retention.expiring_lake(spark, f"{root}/raw")
     archive = retention.archive_table(spark, f"{root}/archive")
     if not lake.exists():
-        lake.append(retention.with_event_hour(read_table(spark, data_dir, "pings")))
+        retention.load_pings(lake, read_table(spark, data_dir, "pings"))
     retention.expire_pings(lake, archive, cutoff)
     return retention.hourly_history(_tidied(lake), archive)
 

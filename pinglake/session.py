@@ -7,8 +7,12 @@ from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
-# Spark's default INT96 timestamps carry no statistics, so time filters could skip no row group.
-PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+PARQUET_SETTINGS = {
+    # Spark's default INT96 timestamps carry no statistics, so time filters could skip no row group.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task that meets fewer partitions writes its rows as they come, instead of sorting them all.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
 
 # Fixed when the session starts.
 _STARTUP_SETTINGS = {

@@ -1,6 +1,7 @@
 import pyarrow.parquet as pq
 import pytest
 
+from pinglake.distributed.limits import TASK_ROWS_SETTING
 from pinglake.maintenance.retention import (
     archive_table,
     expire_pings,
@@ -8,8 +9,12 @@ from pinglake.maintenance.retention import (
     hourly_history,
     with_event_hour,
 )
+from pinglake.plans.housekeeping import expire_raw_pings
+from pinglake.schemas import PINGS
+from pinglake.session import scoped_settings
+from tests.effort import recorded_tasks
 from tests.faults import stopped_at
-from tests.rows import at, ping, pings_table, sorted_rows
+from tests.rows import arrow_table, at, minute, ping, pings_table, sorted_rows
 
 CUTOFF = at("01:00", 7)
 TIMES = [at("23:10"), at("23:10"), at("00:59:59.999999", 7), CUTOFF, None]
@@ -58,3 +63,16 @@ def test_a_ping_that_arrives_for_an_archived_hour_is_added_to_it(lake, archive):
 def test_the_cutoff_must_be_a_whole_hour(lake, archive):
     with pytest.raises(ValueError, match="whole UTC hour"):
         expire_pings(lake, archive, at("00:30", 7))
+
+
+def test_the_working_lake_is_written_in_as_many_tasks_as_its_pings_need(spark, tmp_path):
+    (tmp_path / "pings.parquet").mkdir()
+    for number in range(12):
+        pings = [ping(minute(15 * quarter), f"url-{number}") for quarter in range(100)]
+        pq.write_table(arrow_table(PINGS, pings), tmp_path / f"pings.parquet/{number}.parquet")
+
+    with scoped_settings(spark, {TASK_ROWS_SETTING: "200"}), recorded_tasks(spark) as tasks:
+        hours = expire_raw_pings(spark, str(tmp_path))
+    expected = [("archived", 4)] * 12 * 13 + [("raw", 4)] * 12 * 12
+    assert sorted_rows(hours, "tier", "total_pings") == expected
+    assert max(task.written for task in tasks) <= 200

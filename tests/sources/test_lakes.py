@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException
 
 from pinglake.schemas import METRICS
 from pinglake.sources import lakes
+from tests.effort import recorded_tasks
 from tests.lake_folder import write_file
 from tests.rows import metrics_table, rows_of, sorted_rows, window
 
@@ -68,3 +69,11 @@ def test_listing_a_lake_takes_no_call_into_the_jvm_per_file(spark, tmp_path):
     with patch.object(client, "send_command", wraps=client.send_command) as calls:
         assert len(list(lakes.lake_files(spark, str(tmp_path)))) == 2000
     assert 0 < sum(call.args[0].startswith(CALL_COMMAND_NAME) for call in calls.mock_calls) < 100
+
+
+def test_a_write_to_a_few_partitions_holds_no_rows_back_to_sort_them(spark, tmp_path):
+    rows, path = spark.range(3000).selectExpr("id", "id % 3 AS part"), f"{tmp_path}/lake"
+    with recorded_tasks(spark) as tasks:
+        lakes.write_parquet(rows, path, ["part"])
+    assert sorted_rows(spark.read.parquet(path)) == sorted_rows(rows)
+    assert max(task.peak_bytes for task in tasks) == 0
