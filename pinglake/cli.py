@@ -119,7 +119,7 @@ def _follow(arguments: Namespace) -> None:
     """Keep a live table up to date from the lakes."""
     follower = FOLLOWERS[arguments.table]
     pace = _trigger(arguments), arguments.batch_size
-    await_writers(follower.start(_session(), arguments.folder, arguments.root, *pace))
+    follower.run(_session(), arguments.folder, arguments.root, *pace)
 
 
 def _read(arguments: Namespace) -> None:

@@ -20,13 +20,13 @@ def task_rows(spark: SparkSession) -> int:
 
 
 def sort_rows(spark: SparkSession) -> int:
-    """The most rows that a look-back sorts in one piece. Its task holds each row several times."""
+    """The most rows to merge or sort in one piece, where a task holds each row several times."""
     return int(spark.conf.get(SORT_ROWS_SETTING, str(250_000)))
 
 
-def tasks_for(rows: DataFrame) -> int:
-    """Count ``rows``, and give the fewest tasks that take at most `task_rows` of them each."""
-    return max(1, math.ceil(rows.count() / task_rows(rows.sparkSession)))
+def tasks_for(rows: DataFrame, most_rows: float = math.inf) -> int:
+    """Count ``rows``, and give the fewest tasks that stay within `task_rows` and ``most_rows``."""
+    return max(1, math.ceil(rows.count() / min(task_rows(rows.sparkSession), most_rows)))
 
 
 def tasks_sized_for(rows: DataFrame) -> AbstractContextManager[None]:

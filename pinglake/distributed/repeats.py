@@ -1,5 +1,6 @@
 """Dropping repeated rows from a table in which most rows come only once."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,14 +13,16 @@ from pinglake.distributed.limits import tasks_for
 _BUCKETS_PER_TASK = 16
 
 
-def distinct_in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Each row once, in partitions that hold a range of ``order`` with about `task_rows` rows.
+def distinct_in_ranges(
+    rows: DataFrame, order: Sequence[str], most_rows: float = math.inf
+) -> DataFrame:
+    """Each row once, in ranges of ``order`` with about `task_rows` rows, or ``most_rows`` if fewer.
 
     A plain ``distinct`` keeps a scan task's whole input in memory to combine it before the shuffle.
     That pays only for a crowded value of ``order``, so all other rows are shuffled as they are read
     and compared afterwards. ``rows`` are read several times, so pass a stored or cached table.
     """
-    tasks = tasks_for(rows)
+    tasks = tasks_for(rows, most_rows)
     others = [name for name in rows.columns if name not in order]
 
     def shuffled_first(part: DataFrame) -> DataFrame:

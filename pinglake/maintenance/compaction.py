@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType
 
 from pinglake.distributed.joins import join_null_safe
+from pinglake.distributed.limits import tasks_sized_for
 from pinglake.distributed.repeats import distinct_in_ranges
 from pinglake.operators.metrics import best_versions
 from pinglake.schemas import METRICS, PINGS, record
@@ -32,7 +33,9 @@ def compact_pings(pings: DataFrame, path: str) -> VersionedTable:
     once = distinct_in_ranges(pings.where(dated), ["timestamp", "url"])
     kept = once.unionByName(gathered_by_hour(pings.where(~dated), "timestamp"))
     table = VersionedTable(pings.sparkSession, path, DATED_PINGS, partition_by="event_date")
-    table.overwrite(with_event_date(kept, "timestamp"))
+    # A wide shuffle buffers what each scan task sends, and would spill a large one.
+    with tasks_sized_for(pings):
+        table.overwrite(with_event_date(kept, "timestamp"))
     return table
 
 

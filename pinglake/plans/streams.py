@@ -115,7 +115,7 @@ def _follow(
 ) -> DataFrame:
     """Bring a live table up to date with its lake, and read it."""
     root = output or new_run_folder(spark, "follower")
-    await_writers(follower.start(spark, data_dir, root, UNTIL_CAUGHT_UP))
+    follower.run(spark, data_dir, root, UNTIL_CAUGHT_UP)
     return follower.table(spark, root).read()
 
 

@@ -3,12 +3,14 @@
 A streaming ``dropDuplicates`` would send every copy of a ping to one task, drop late pings whose
 window is still open, and put a whole backlog into its state store only to evict it again. Here the
 pings of windows that a batch closes pass through an ordinary ``distinct``, and only those of the
-last minutes are remembered.
+last minutes are remembered. A backlog is first cut into as many ranges of time as its size needs.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pinglake.distributed.limits import sort_rows, tasks_for
+from pinglake.distributed.repeats import distinct_in_ranges
 from pinglake.functions.times import MINUTE, period_number
 from pinglake.operators.metrics import window_metrics
 from pinglake.schemas import PINGS
@@ -16,6 +18,13 @@ from pinglake.sources.lakes import metrics_scan, write_once
 from pinglake.sources.versioned import VersionedTable
 from pinglake.workspace import cached
 
+# A wide shuffle buffers what each scan task sends, and a batch cannot be counted before it is dealt
+# out. So a task takes the bytes of about a million pings, or as many tiny files as by default.
+SMALL_SCAN_TASKS = {
+    "spark.sql.files.maxPartitionBytes": "8m",
+    "spark.sql.files.openCostInBytes": "256k",
+}
+
 
 class DeduplicatedMetrics:
     """The closed one-minute windows under ``path``, and the distinct pings of the open ones.
@@ -34,15 +43,27 @@ class DeduplicatedMetrics:
         """Append the windows that a batch closes, then forget their pings; a replay skips both."""
         remembered = self.open_pings.read()
         in_time = pings.where(self._is_open_after(remembered))
-        with cached(remembered.unionByName(in_time).distinct()) as known:
+        with cached(remembered.unionByName(in_time)) as known:
             is_open = self._is_open_after(known)
-            write_once(window_metrics(known.where(~is_open)), f"{self._windows}/batch={batch_id}")
-            self.open_pings.overwrite(known.where(is_open), batch_id)
+            if tasks_for(known, sort_rows(self._spark)) > 1:
+                closed, still_open = known.where(~is_open), known.where(is_open)
+                self._store(self._distinct(closed), self._distinct(still_open), batch_id)
+            else:
+                with cached(known.distinct()) as once:
+                    self._store(once.where(~is_open), once.where(is_open), batch_id)
 
     def read(self) -> DataFrame:
         """Every closed window."""
         return metrics_scan(self._spark, self._windows)
 
+    def _store(self, closed: DataFrame, still_open: DataFrame, batch_id: int) -> None:
+        write_once(window_metrics(closed), f"{self._windows}/batch={batch_id}")
+        self.open_pings.overwrite(still_open, batch_id)
+
+    def _distinct(self, pings: DataFrame) -> DataFrame:
+        """Each ping once. Ranges of time also let a task sum up most of its windows by itself."""
+        return distinct_in_ranges(pings, ["timestamp", "url"], sort_rows(self._spark))
+
     def _is_open_after(self, seen: DataFrame) -> Column:
         """Whether a ping falls in a window that is still open once the others have been seen."""
         minute = period_number("timestamp", MINUTE)

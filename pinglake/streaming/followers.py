@@ -1,16 +1,18 @@
 """Keeping a live table up to date from the lakes of a running processor."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from types import MappingProxyType
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pinglake.session import scoped_settings
 from pinglake.sources.tables import stream_table
-from pinglake.streaming.deduplication import DeduplicatedMetrics
+from pinglake.streaming.deduplication import SMALL_SCAN_TASKS, DeduplicatedMetrics
 from pinglake.streaming.live_tables import HealthBoard, LiveMetrics
 from pinglake.streaming.sessions import ErrorBursts, SilenceAlerts
-from pinglake.streaming.sinks import NONSTOP, Trigger, batch_sink
+from pinglake.streaming.sinks import NONSTOP, Trigger, await_writers, batch_sink
 from pinglake.streaming.status_alerts import StatusAlerts
 
 
@@ -25,10 +27,11 @@ class LiveTable(Protocol):
 
 
 class Follower(NamedTuple):
-    """A kind of live table, and the ``lake`` of a data folder that feeds it."""
+    """A kind of live table, the ``lake`` of a data folder that feeds it, and how to scan it."""
 
     lake: str
     open_table: Callable[[SparkSession, str], LiveTable]
+    scan_settings: Mapping[str, str] = MappingProxyType({})
 
     def table(self, spark: SparkSession, root: str) -> LiveTable:
         """The table under ``root``, which may be read while a stream updates it."""
@@ -46,6 +49,18 @@ class Follower(NamedTuple):
         rows = stream_table(spark, data_dir, self.lake, files_per_batch=files_per_batch)
         return self.start_on(rows, root, trigger)
 
+    def run(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        root: str,
+        trigger: Trigger = NONSTOP,
+        files_per_batch: int | None = None,
+    ) -> None:
+        """`start`, and wait for the end. Spark looks up the scan's settings anew for each batch."""
+        with scoped_settings(spark, self.scan_settings):
+            await_writers(self.start(spark, data_dir, root, trigger, files_per_batch))
+
     def start_on(self, rows: DataFrame, root: str, trigger: Trigger = NONSTOP) -> StreamingQuery:
         """`start` on any other stream that has the lake's columns."""
         table = self.table(rows.sparkSession, root)
@@ -53,7 +68,7 @@ class Follower(NamedTuple):
 
 
 LIVE_METRICS = Follower("pings", LiveMetrics)
-DEDUPLICATED_METRICS = Follower("pings", DeduplicatedMetrics)
+DEDUPLICATED_METRICS = Follower("pings", DeduplicatedMetrics, SMALL_SCAN_TASKS)
 ERROR_BURSTS = Follower("pings", ErrorBursts)
 SILENCE_ALERTS = Follower("pings", SilenceAlerts)
 CURRENT_HEALTH = Follower("metric_windows", HealthBoard)

@@ -11,10 +11,9 @@ from pyspark.sql import SparkSession
 
 
 class Task(NamedTuple):
-    """The rows that a task shuffled or wrote to files, and its most working memory."""
+    """The rows that a task took from a shuffle or wrote to files, and its most working memory."""
 
     shuffled_in: int
-    shuffled_out: int
     written: int
     peak_bytes: int
 
@@ -45,7 +44,6 @@ def recorded_tasks(spark: SparkSession) -> Iterator[list[Task]]:
 def _task(metrics: dict) -> Task:
     return Task(
         metrics["Shuffle Read Metrics"]["Total Records Read"],
-        metrics["Shuffle Write Metrics"]["Shuffle Records Written"],
         metrics["Output Metrics"]["Records Written"],
         metrics["Peak Execution Memory"],
     )

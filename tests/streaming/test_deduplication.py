@@ -1,7 +1,16 @@
-from pinglake.sources.tables import read_table
+from unittest.mock import Mock
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
+
+from pinglake.distributed.limits import TASK_ROWS_SETTING
+from pinglake.session import scoped_settings
+from pinglake.sources.tables import read_table, table_path
 from pinglake.streaming.deduplication import DeduplicatedMetrics
 from pinglake.streaming.followers import DEDUPLICATED_METRICS
 from pinglake.streaming.sinks import UNTIL_CAUGHT_UP, await_writers
+from tests.effort import recorded_tasks
 from tests.faults import stopped_at
 from tests.rows import minute, ping, pings_table, sorted_rows, window
 
@@ -36,3 +45,23 @@ def test_a_stream_reads_each_ping_once(spark, small_fleet, tmp_path):
     await_writers(follower)
     read = sum(progress.numInputRows for progress in follower.recentProgress)
     assert 0 < read <= read_table(spark, small_fleet, "pings").count()
+
+
+def test_a_backlog_is_cleared_of_repeats_in_as_many_tasks_as_it_needs(spark, tmp_path):
+    metrics = DeduplicatedMetrics(spark, str(tmp_path))
+    pings = [ping(minute(number / 40)) for number in range(4000)]
+    with scoped_settings(spark, {TASK_ROWS_SETTING: "500"}), recorded_tasks(spark) as tasks:
+        metrics.apply(pings_table(*pings, *pings[::7], *[pings[0], pings[-1]] * 1000), 0)
+    assert sorted_rows(metrics.read()) == [window(number, pings=40) for number in range(98)]
+    assert sorted_rows(metrics.open_pings.read()) == pings[-80:]
+    assert max(max(task.shuffled_in, task.written) for task in tasks) < 750
+
+
+def test_a_backlog_is_read_in_small_tasks(spark, tmp_path):
+    latencies = pa.table({"latency_ms": np.random.default_rng(0).random(4_000_000)})
+    pq.write_table(latencies, table_path(tmp_path, "pings"), row_group_size=100_000)
+    tasks = []
+    table = Mock(apply=lambda batch, _: tasks.append(batch.rdd.getNumPartitions()))
+    follower = DEDUPLICATED_METRICS._replace(open_table=Mock(return_value=table))
+    follower.run(spark, str(tmp_path), f"{tmp_path}/out", UNTIL_CAUGHT_UP)
+    assert len(tasks) == 1 and tasks[0] >= 4
